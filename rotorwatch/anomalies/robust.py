@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.statistics import ROUNDING_NOISE, z_score
 from rotorwatch.operators.quantiles import exact_median
 from rotorwatch.operators.scoring import DEFAULT_THRESHOLD, flag
-from rotorwatch.operators.skew import join_lookup
+from rotorwatch.operators.skew import join_lookup, join_stored
 from rotorwatch.operators.summaries import PERIOD_KEY
 from rotorwatch.validation import require_positive
 from rotorwatch.workspace import checkpoint
@@ -64,7 +64,7 @@ def score_after_clipping(
     )
     removals = F.transform("baselines", lambda baseline: removes(baseline, power))
     while not (unstable := periods.where("unstable")).isEmpty():
-        remaining = join_lookup(rows, unstable, "period_start").where(~F.array_contains(removals, True))
+        remaining = join_stored(rows, unstable, "period_start").where(~F.array_contains(removals, True))
         periods = checkpoint(
             periods.drop("unstable")
             .join(next_baselines(remaining), "period_start", "left")
@@ -73,7 +73,7 @@ def score_after_clipping(
         )
 
     final = F.element_at("baselines", -1)
-    scored = join_lookup(rows, periods, "period_start").select(
+    scored = join_stored(rows, periods, "period_start").select(
         *rows.columns,
         F.nullif(F.array_position(removals, True), F.lit(0)).cast("int").alias("removed_in_round"),
         final["mean"].alias("baseline_avg_mw"),

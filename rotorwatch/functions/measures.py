@@ -38,6 +38,11 @@ def is_valid_direction(direction: Column | str = "wind_direction") -> Column:
     return degrees.isNotNull() & (degrees >= 0) & (degrees < FULL_CIRCLE)
 
 
+def angle_between(start: Column, end: Column) -> Column:
+    """The shorter turn from one direction to another, in [-180, 180) degrees, clockwise positive."""
+    return F.pmod(end - start + FULL_CIRCLE / 2, F.lit(FULL_CIRCLE)) - FULL_CIRCLE / 2
+
+
 def speed_bin(speed: Column | str = "wind_speed") -> Column:
     """Lower edge of the 0.5 m/s bin that holds the speed."""
     return F.floor(_column(speed) / SPEED_BIN_WIDTH) * SPEED_BIN_WIDTH

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, WindowSpec
@@ -13,6 +15,11 @@ MIN_SPREAD = 0.001
 ROUNDING_NOISE = 1e-9
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The nearest value in [low, high]; null stays null."""
+    return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)
+
+
 def z_score(value: Column, mean: Column, stddev: Column, min_stddev: float = 0.0) -> Column:
     """Distance from the mean in deviations; 0 if the deviation is null, 0 or below the minimum."""
     has_spread = (stddev > 0) & (stddev >= min_stddev)
@@ -46,13 +53,13 @@ class Moments(NamedTuple):
         """The moments as one struct column."""
         return F.struct(*(part.alias(field) for field, part in zip(self._fields, self)))
 
-    def merge(self, other: Moments) -> Moments:
-        """Moments of the two sets together."""
-        n = self.n + other.n
-        other_share = other.n / F.greatest(n, F.lit(1))
-        gap = other.mean - self.mean
-        between = gap * gap * self.n * other_share
-        return Moments(n, self.mean + gap * other_share, self.m2 + other.m2 + between)
+    @classmethod
+    def pool(cls, *parts: Moments) -> Moments:
+        """Moments of several sets together."""
+        n = reduce(add, (part.n for part in parts))
+        mean = reduce(add, (part.n * part.mean for part in parts)) / F.greatest(n, F.lit(1))
+        m2 = reduce(add, (part.m2 + part.n * (part.mean - mean) ** 2 for part in parts))
+        return cls(n, mean, m2)
 
     def without(self, value: Column) -> Moments:
         """Moments of the set less one member. Loses precision if that member dominates it."""

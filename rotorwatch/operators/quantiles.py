@@ -8,7 +8,7 @@ above the bracket, and only the few inside it are put in order.
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.operators.skew import join_lookup
@@ -26,8 +26,8 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group, with a column per level: of n sorted values, the one at ceil(level * n).
 
-    Null values are ignored; keys must not be null. ``accuracy`` only trades the size of the sketch
-    against the width of the bracket. ``rows`` is scanned more than once.
+    ``value_count`` is n. Null values are ignored; keys must not be null. ``accuracy`` only trades
+    the size of the sketch against the width of the bracket. ``rows`` is scanned more than once.
     """
     values = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("value"))
     margin = 2 / accuracy
@@ -61,16 +61,18 @@ def exact_quantiles(
         }
     )
 
-    def quantile(name: str, level: Fraction):
+    def quantile(name: str, level: Fraction) -> Column:
         target = F.col("total") * level.numerator
         below = F.col("reached") - F.col("count")
         holds = (below * level.denominator < target) & (target <= F.col("reached") * level.denominator)
         missed = F.raise_error(F.lit(f"{name} lies outside its bracket"))
         return F.coalesce(F.min(F.when(holds, F.col("value"))), missed).alias(name)
 
-    return ranked.groupBy(*keys).agg(*(quantile(name, level) for name, level in levels.items()))
+    return ranked.groupBy(*keys).agg(
+        F.sum("count").alias("value_count"), *(quantile(*each) for each in levels.items())
+    )
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The lower middle value of each group, in a column called ``name``."""
-    return exact_quantiles(rows, keys, value, {name: MEDIAN})
+    return exact_quantiles(rows, keys, value, {name: MEDIAN}).drop("value_count")

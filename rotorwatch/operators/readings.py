@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotorwatch.functions.evaluation import once
 from rotorwatch.functions.instants import local_date, parse_instant
 from rotorwatch.functions.measures import finite
 from rotorwatch.validation import require_columns
@@ -17,9 +18,7 @@ RAW_COLUMNS = ("timestamp", "turbine_id", *MEASURES)
 def with_keys(raw: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Parse ``timestamp`` into ``event_ts`` and trim spaces from the id, keeping every row."""
     require_columns(raw, RAW_COLUMNS)
-    # Going through a one-element generator stops Catalyst from copying the parse, the costliest
-    # expression of the scan, into every later filter on the time.
-    parsed = F.explode(F.array(parse_instant(F.col("timestamp"), time_zone)))
+    parsed = once(parse_instant(F.col("timestamp"), time_zone))
     return raw.withColumn("turbine_id", F.trim("turbine_id")).withColumn("event_ts", parsed)
 
 

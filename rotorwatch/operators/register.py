@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.measures import is_finite
-from rotorwatch.operators.skew import join_lookup
+from rotorwatch.operators.skew import join_stored
 
 
 def with_site(rows: DataFrame, turbines: DataFrame) -> DataFrame:
     """Add ``site_id``, keeping only the turbines that are registered with one."""
-    return join_lookup(rows, turbines.select("turbine_id", "site_id").dropna(), "turbine_id")
+    return join_stored(rows, turbines.select("turbine_id", "site_id").dropna(), "turbine_id")
 
 
 def with_model(rows: DataFrame, turbines: DataFrame) -> DataFrame:
     """Add ``model_code``, keeping only the turbines that are registered with one."""
-    return join_lookup(rows, turbines.select("turbine_id", "model_code").dropna(), "turbine_id")
+    return join_stored(rows, turbines.select("turbine_id", "model_code").dropna(), "turbine_id")
 
 
 def with_registered(rows: DataFrame, turbines: DataFrame, *columns: str) -> DataFrame:
     """Add columns of the register, keeping unregistered turbines with nulls."""
-    return join_lookup(rows, turbines.select("turbine_id", *columns), "turbine_id", "left")
+    return join_stored(rows, turbines.select("turbine_id", *columns), "turbine_id", "left")
 
 
 def with_rating(rows: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
@@ -31,4 +31,4 @@ def with_rating(rows: DataFrame, turbines: DataFrame, models: DataFrame) -> Data
     rated = turbines.join(ratings, "model_code").select(
         "turbine_id", "site_id", "model_code", "rated_mw"
     )
-    return join_lookup(rows, rated, "turbine_id")
+    return join_stored(rows, rated, "turbine_id")

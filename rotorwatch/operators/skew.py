@@ -66,18 +66,24 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join rows, whose keys may be hot, with a table that has few rows per key.
+    """:func:`join_stored` for a lookup that has yet to be computed; it is computed only once."""
+    return join_stored(rows, checkpoint(lookup), on, how)
 
-    The lookup is computed once and measured. If it is small it is broadcast and ``rows`` is not
-    shuffled at all. Otherwise the rows of each hot key are dealt into shares and only that key's
-    lookup rows are repeated; finding those keys takes one more scan of the key columns.
+
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Equi-join rows, whose keys may be hot, with a stored table that has few rows per key.
+
+    The lookup is measured first. If it is small it is broadcast and ``rows`` is not shuffled at
+    all. Otherwise the rows of each hot key are dealt into shares and only that key's lookup rows
+    are repeated; finding those keys takes one more scan of the key columns.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    lookup = checkpoint(lookup)
     if _size_in_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), keys, how)
 

@@ -26,11 +26,15 @@ def earlier_rows(window: WindowSpec) -> WindowSpec:
 
 
 def with_blocks(rows: DataFrame, keys: Sequence[str], time: str = "event_ts") -> DataFrame:
-    """Add ``block``: the start of the row's UTC day, or of its minute if that day is crowded."""
+    """Add ``block``: the start of the row's UTC day, or of its minute if that day is ``crowded``."""
     by_day = rows.withColumn("block", floor_to(time, DAY))
-    crowded = hot_keys(by_day, [*keys, "block"])
-    block = F.when(F.col("shares").isNull(), F.col("block")).otherwise(floor_to(time, MINUTE))
-    return by_day.join(crowded, [*keys, "block"], "left").withColumn("block", block).drop("shares")
+    crowded = F.col("shares").isNotNull()
+    block = F.when(crowded, floor_to(time, MINUTE)).otherwise(F.col("block"))
+    return (
+        by_day.join(hot_keys(by_day, [*keys, "block"]), [*keys, "block"], "left")
+        .withColumns({"block": block, "crowded": crowded})
+        .drop("shares")
+    )
 
 
 def look_around(
@@ -47,7 +51,7 @@ def look_around(
     Keys must not be null, and times must be distinct within a series. ``rows`` is scanned more
     than once.
     """
-    blocked = with_blocks(rows, keys, time).repartition(*keys, "block")
+    blocked = with_blocks(rows, keys, time).drop("crowded").repartition(*keys, "block")
     sides = [(name, value, F.max, F.greatest, F.asc) for name, value in (max_before or {}).items()]
     sides += [(name, value, F.min, F.least, F.desc) for name, value in (min_after or {}).items()]
 

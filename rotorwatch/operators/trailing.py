@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rotorwatch.functions.evaluation import once
 from rotorwatch.functions.instants import DAY, floor_to, shift
 from rotorwatch.functions.statistics import Moments
 from rotorwatch.operators.timeline import earlier_rows, with_blocks
@@ -27,14 +28,19 @@ def trailing_day_moments(rows: DataFrame, keys: Sequence[str], value: str) -> Da
         value,
         F.posexplode(F.array("event_ts", shift("event_ts", DAY))).alias("echo", "event_ts"),
     )
-    blocked = with_blocks(echoed, keys).repartition(*keys, "block")
+    blocked = with_blocks(echoed, keys)
     today = F.when(F.col("echo") == 0, F.col(value))
     yesterday = F.when(F.col("echo") == 1, F.col(value))
 
-    blocks = blocked.groupBy(*keys, "block").agg(
-        Moments.of(today).pack().alias("earlier_blocks"),
-        Moments.of(yesterday).pack().alias("later_blocks"),
-        floor_to("block", DAY).alias("day"),
+    # Only a crowded day has other blocks to take into account.
+    blocks = (
+        blocked.where("crowded")
+        .groupBy(*keys, "block")
+        .agg(
+            Moments.of(today).pack().alias("earlier_blocks"),
+            Moments.of(yesterday).pack().alias("later_blocks"),
+            floor_to("block", DAY).alias("day"),
+        )
     )
     same_day = Window.partitionBy(*keys, "day")
     blocks = _accumulate(blocks, "earlier_blocks", same_day.orderBy("block"))
@@ -42,18 +48,16 @@ def trailing_day_moments(rows: DataFrame, keys: Sequence[str], value: str) -> Da
 
     # At equal times the echo sorts after the row: a reading exactly 24 hours old still counts.
     same_block = Window.partitionBy(*keys, "block")
-    forwards = earlier_rows(same_block.orderBy("event_ts", "echo"))
+    forwards = earlier_rows(same_block.orderBy("event_ts"))
     backwards = earlier_rows(same_block.orderBy(F.desc("event_ts"), F.desc("echo")))
-    parts = (
-        blocked.withColumn("history", Moments.of(today, forwards).pack())
-        .withColumn("later_echoes", Moments.of(yesterday, backwards).pack())
+    parts = map(Moments.unpack, ("earlier_rows", "later_echoes", "earlier_blocks", "later_blocks"))
+    return (
+        blocked.withColumn("later_echoes", Moments.of(yesterday, backwards).pack())
         .where(F.col("echo") == 0)
-        .join(blocks.hint("merge"), [*keys, "block"])
+        .withColumn("earlier_rows", Moments.of(F.col(value), forwards).pack())
+        .join(blocks, [*keys, "block"], "left")
+        .select(*keys, "event_ts", value, once(Moments.pool(*parts).pack()).alias("history"))
     )
-    for part in ("later_echoes", "earlier_blocks", "later_blocks"):
-        merged = Moments.unpack("history").merge(Moments.unpack(part))
-        parts = parts.withColumn("history", merged.pack())
-    return parts.select(*keys, "event_ts", value, "history")
 
 
 def _accumulate(blocks: DataFrame, name: str, order: WindowSpec) -> DataFrame:
@@ -62,7 +66,7 @@ def _accumulate(blocks: DataFrame, name: str, order: WindowSpec) -> DataFrame:
     n = F.coalesce(F.sum(own.n).over(before), F.lit(0))
     mean = F.coalesce(F.try_divide(F.sum(own.n * own.mean).over(before), n), F.lit(0.0))
     so_far = Moments(F.col("n"), F.col("mean"), F.lit(0.0))
-    added_spread = so_far.merge(own).m2
+    added_spread = Moments.pool(so_far, own).m2
     return (
         blocks.withColumns({"n": n, "mean": mean})
         .withColumn(name, so_far._replace(m2=F.sum(added_spread).over(before)).pack())

@@ -30,7 +30,8 @@ def measured_curves(cleaned: DataFrame, turbines: DataFrame) -> DataFrame:
         F.avg("wind_speed").alias("avg_speed"),
         F.avg("power_output_mw").alias("avg_power_mw"),
     )
-    return means.join(exact_quantiles(binned, cell, "power_output_mw", CURVE_QUANTILES), cell)
+    quantiles = exact_quantiles(binned, cell, "power_output_mw", CURVE_QUANTILES)
+    return means.join(quantiles.drop("value_count"), cell)
 
 
 def _curve_pieces(models: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from rotorwatch.functions.instants import (
 from rotorwatch.functions.measures import is_finite
 from rotorwatch.operators.components import smallest_connected
 from rotorwatch.operators.proximity import NEIGHBOUR_RADIUS_M, POSITION, nearby_pairs
-from rotorwatch.operators.skew import join_lookup
+from rotorwatch.operators.skew import join_lookup, join_stored
 from rotorwatch.operators.timeline import find_runs
 from rotorwatch.workspace import checkpoint, materialise
 
@@ -36,7 +36,7 @@ def idle_episodes(
     speed = F.col("wind_speed")
     could_run = (speed > F.col("cut_in_speed")) & (speed < F.col("cut_out_speed"))
     runs = find_runs(
-        join_lookup(cleaned.dropna(subset="wind_speed"), ranges, "turbine_id"),
+        join_stored(cleaned.dropna(subset="wind_speed"), ranges, "turbine_id"),
         ["turbine_id"],
         state=F.when(could_run & (F.col("power_output_mw") == 0), True),
         worth_reporting=micros_between("run_start", "run_end") >= micros(min_duration),
@@ -95,7 +95,7 @@ def _links(placed: DataFrame, radius_m: int) -> DataFrame:
     spells = checkpoint(
         placed.groupBy(*spot).agg(F.min("node").alias("first"), F.max("episode_end").alias("end"))
     )
-    within = join_lookup(placed, spells, spot).select("node", "first")
+    within = join_stored(placed, spells, spot).select("node", "first")
 
     start = F.col("first.episode_start")
     starting = spells.withColumn("day", floor_to(start, DAY))

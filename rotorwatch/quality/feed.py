@@ -13,8 +13,8 @@ from rotorwatch.functions.measures import (
 )
 from rotorwatch.operators.readings import KEY, MEASURES
 from rotorwatch.operators.register import with_rating
-from rotorwatch.operators.skew import join_lookup
-from rotorwatch.workspace import materialise
+from rotorwatch.operators.skew import join_lookup, join_stored
+from rotorwatch.workspace import checkpoint, materialise
 
 LATENESS_HOURS = (24, 48, 168)
 MAX_LOAD_RATIO = 1.1
@@ -82,8 +82,8 @@ def unregistered_ids(keyed: DataFrame, turbines: DataFrame) -> DataFrame:
 
     ``likely_id`` has the same ASCII letters and digits, ignoring case.
     """
-    unknown = (
-        join_lookup(keyed.select(*KEY), turbines.select("turbine_id"), "turbine_id", "left_anti")
+    unknown = checkpoint(
+        join_stored(keyed.select(*KEY), turbines.select("turbine_id"), "turbine_id", "left_anti")
         .groupBy("turbine_id")
         .agg(
             F.count_distinct("event_ts").alias("reading_count"),

@@ -57,13 +57,15 @@ def peer_speeds(readings: DataFrame, turbines: DataFrame) -> DataFrame:
         F.count_if(~is_valid_speed()).alias("unmeasured"),
     )
     hourly = with_registered(materialise(hourly), turbines, "site_id")
+    # Decimals add and subtract exactly, so no trace of a turbine's own speed stays in its peers'.
+    own_speed = F.col("own_speed").cast("decimal(18,15)")
     sites = (
         hourly.dropna(subset=["site_id", "own_speed"])
         .groupBy("site_id", "hour_start")
-        .agg(F.count("*").alias("site_count"), F.sum("own_speed").alias("site_total"))
+        .agg(F.count("*").alias("site_count"), F.sum(own_speed).alias("site_total"))
     )
     peer_count = F.col("site_count") - F.col("own_speed").isNotNull().cast("int")
-    peer_total = F.col("site_total") - F.coalesce("own_speed", F.lit(0.0))
+    peer_total = F.coalesce(F.col("site_total") - own_speed, "site_total").cast("double")
     return join_lookup(hourly, sites, ["site_id", "hour_start"], "left").select(
         "turbine_id",
         "hour_start",

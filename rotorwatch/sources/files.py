@@ -24,6 +24,11 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
+    def uri(self, path: str) -> str:
+        """The path as a full URI, with the default file system filled in."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         system, location = self._locate(path)

@@ -6,7 +6,6 @@ the same code that serves it in production.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from rotorwatch.functions.csv_text import is_blank
 from rotorwatch.functions.instants import utc_date
 from rotorwatch.sources.exports import LANDING_OPTIONS
 from rotorwatch.sources.files import Files, join_path
+from rotorwatch.sources.text_files import write_text_files
 from rotorwatch.workspace import scratch_folder
 
 LINES_PER_FILE = 1_000_000
@@ -84,30 +84,14 @@ def export_deliveries(
     under the same name, and with the same header, in further volumes.
     """
     spark = lines.sparkSession
-    files, folder = Files(spark), scratch_folder(spark)
-    written, waiting = join_path(folder, "written"), join_path(folder, "waiting")
-    delivery = F.pmod(F.xxhash64("file_name"), F.lit(count))
-    (
-        _in_volumes(lines, lines_per_file)
-        .withColumn("target", F.concat_ws("/", delivery, "volume", "file_name"))
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "target")
-        .sortWithinPartitions("target", "line_no")
-        .select("target", "line_text")
-        .write.partitionBy("target")
-        .option("maxRecordsPerFile", 0)
-        .text(written, compression="none")
-    )
-
-    # Spark chooses the names of its output files, so each one is given its own afterwards.
+    files, waiting = Files(spark), scratch_folder(spark)
     names = [str(number) for number in range(count)]
-    targets = {name: unquote(name.removeprefix("target=")) for name in files.names_in(written)}
-    volumes = {target.rpartition("/")[0] for target in targets.values()}
-    for volume in volumes.union(f"{name}/0" for name in names):
-        files.make_folder(join_path(waiting, volume))
-    for partition, target in targets.items():
-        _require_readable_name(target.split("/", 2)[2])
-        (part,) = files.names_in(join_path(written, partition))
-        files.move(join_path(written, partition, part), join_path(waiting, target))
+    for name in names:
+        files.make_folder(join_path(waiting, name, "0"))
+
+    delivery = F.pmod(F.xxhash64("file_name"), F.lit(count))
+    path = F.concat_ws("/", delivery, "volume", _readable_name(F.col("file_name")))
+    write_text_files(_in_volumes(lines, lines_per_file).withColumn("path", path), waiting)
     return Deliveries(spark, waiting, scratch_folder(spark), names)
 
 
@@ -125,6 +109,7 @@ def _in_volumes(lines: DataFrame, lines_per_file: int) -> DataFrame:
     return lines.union(continued.select("file_name", "volume", "header.*"))
 
 
-def _require_readable_name(name: str) -> None:
-    if not name or name.startswith(("_", ".")) or "/" in name or ":" in name:
-        raise ValueError(f"Spark's file readers would skip or reject a file named {name!r}")
+def _readable_name(name: Column) -> Column:
+    """The name, unless it leaves its folder or Spark's readers would skip or reject the file."""
+    refusal = F.raise_error(F.concat(F.lit("an export cannot be stored under the name "), name))
+    return F.when(name.rlike(r"^[^_./:][^/:]*+\z"), name).otherwise(refusal)
