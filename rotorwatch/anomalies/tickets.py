@@ -13,6 +13,7 @@ from rotorwatch.functions.instants import (
     DAY,
     HOUR,
     MICROSECOND,
+    elapsed,
     micros,
     micros_between,
     period_starts,
@@ -35,13 +36,16 @@ def _ticket_days(tickets: DataFrame, days: DataFrame) -> DataFrame:
     spans = days.groupBy("turbine_id").agg(
         F.min("period_start").alias("first"), F.max("period_end").alias("last")
     )
-    tickets = tickets.select(F.trim("turbine_id").alias("turbine_id"), "opened_at", "closed_at")
+    tickets = tickets.select(
+        "ticket_id", F.trim("turbine_id").alias("turbine_id"), "opened_at", "closed_at"
+    )
     start, end = F.greatest("opened_at", "first"), F.least("closed_at", "last")
     return (
         join_lookup(tickets, spans, "turbine_id")
         .withColumn("days", F.when(start < end, period_starts(start, shift(end, -MICROSECOND), DAY)))
         .withColumn("period_start", F.explode("days"))
         .select(
+            "ticket_id",
             *PERIOD_KEY,
             F.greatest(start, "period_start").alias("covered_from"),
             F.least(end, shift("period_start", DAY)).alias("covered_until"),
@@ -80,6 +84,27 @@ def explain_flags(scores: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
+def detection_delays(scores: DataFrame, tickets: DataFrame) -> DataFrame:
+    """For each fault ticket, the end of the first day that it covers with a low flag, if any.
+
+    That is the earliest moment at which the daily scores could have reported the fault.
+    """
+    faults = tickets.where(F.col("ticket_type") == "fault")
+    low_flags = scores.where(F.col("is_anomaly") & (F.col("z_score") < 0))
+    detected = (
+        join_lookup(_ticket_days(faults, low_flags), low_flags.select(*PERIOD_KEY), PERIOD_KEY)
+        .groupBy("ticket_id")
+        .agg(shift(F.min("period_start"), DAY).alias("detected_at"))
+    )
+    return faults.join(detected, "ticket_id", "left").select(
+        "ticket_id",
+        F.trim("turbine_id").alias("turbine_id"),
+        "opened_at",
+        "detected_at",
+        elapsed("opened_at", "detected_at", HOUR).alias("delay_hours"),
+    )
+
+
 def backtest(
     scores: DataFrame, tickets: DataFrame, thresholds: Sequence[float] = CANDIDATE_THRESHOLDS
 ) -> DataFrame:

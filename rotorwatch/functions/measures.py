@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 MAX_WIND_SPEED = 75.0
 FULL_CIRCLE = 360.0
 SPEED_BIN_WIDTH = 0.5
+# A turbine may pass its rated power briefly, but not by more than this factor.
+MAX_LOAD_RATIO = 1.1
+# A mean of unit vectors that is shorter than this points nowhere.
+MIN_STEADINESS = 1e-6
 
 
 def _column(value: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.plans.inputs import Fleet
-from rotorwatch.quality import coverage, exports, feed, rejections, repair
+from rotorwatch.quality import coverage, exports, feed, instruments, rejections, repair
 from rotorwatch.sources.exports import read_exports_by_header
 from rotorwatch.sources.files import join_path
 from rotorwatch.sources.sinks import replace_table
@@ -94,6 +94,24 @@ def frozen_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.frozen_runs(Fleet(spark, data_dir).standardised())
 
 
+def implausible_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turbines with readings from a reset or fast clock, or from outside their time in service."""
+    fleet = Fleet(spark, data_dir)
+    return instruments.implausible_times(fleet.keyed(), fleet.turbines())
+
+
+def power_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turbine-days reported in kW, each of which distorts its day's fleet baseline."""
+    fleet = Fleet(spark, data_dir)
+    return instruments.kilowatt_days(fleet.unfilled(), fleet.turbines(), fleet.models())
+
+
+def wind_vane_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's wind direction relative to its site's, to find misaligned vanes."""
+    fleet = Fleet(spark, data_dir)
+    return instruments.vane_offsets(fleet.unfilled(), fleet.turbines())
+
+
 def interpolate_wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing wind speeds, repaired from the turbine's measurements just before and after."""
     return repair.interpolate_speed(Fleet(spark, data_dir).unfilled())

@@ -84,6 +84,12 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.backtest(fleet.scores(), fleet.tickets())
 
 
+def fault_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each recorded fault the daily scores first flagged it, if they ever did."""
+    fleet = Fleet(spark, data_dir)
+    return tickets.detection_delays(fleet.scores(), fleet.tickets())
+
+
 def anomaly_source_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flagged day traced back to the files that its readings came from."""
     cleaned = Fleet(spark, data_dir).unfilled("source_file")

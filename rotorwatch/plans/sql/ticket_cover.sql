@@ -2,6 +2,7 @@
 SELECT
     s.turbine_id,
     period_start,
+    ticket_id,
     ticket_type,
     greatest(make_timestamp(epoch_us(opened_at)), period_start) AS covered_from,
     least(make_timestamp(epoch_us(closed_at)), period_end) AS covered_until

@@ -68,6 +68,12 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(corrections.CORRECTED).drop("event_date")
 
 
+def correction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the corrections: which would change a reading, and why the others would not."""
+    fleet = Fleet(spark, data_dir)
+    return corrections.outcomes(fleet.corrections(), fleet.keyed())
+
+
 def date_range_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -85,7 +85,8 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which each turbine was never silent for more than three hours."""
     fleet = Fleet(spark, data_dir)
-    return _replay(fleet.feed(), fleet.scratch_store(), sessions.start).read(sessions.SESSIONS)
+    store = _replay(fleet.feed(), fleet.scratch_store(), sessions.start)
+    return store.read(sessions.SESSIONS).drop("end_date")
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:

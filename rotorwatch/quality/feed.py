@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.instants import HOUR, elapsed, micros, micros_between, utc_date
 from rotorwatch.functions.measures import (
+    MAX_LOAD_RATIO,
     finite,
     is_finite,
     is_valid_direction,
@@ -17,7 +18,6 @@ from rotorwatch.operators.skew import join_lookup, join_stored
 from rotorwatch.workspace import checkpoint, materialise
 
 LATENESS_HOURS = (24, 48, 168)
-MAX_LOAD_RATIO = 1.1
 
 
 def repeated_keys(keyed: DataFrame) -> DataFrame:

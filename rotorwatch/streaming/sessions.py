@@ -1,12 +1,12 @@
 """The unbroken stretches in which each turbine reports; its outages lie between them."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rotorwatch.functions.instants import HOUR, floor_to, micros, micros_between
+from rotorwatch.functions.instants import HOUR, floor_to, micros, micros_between, shift, utc_date
 from rotorwatch.operators.readings import KEY, keyed_rows, with_event_date
 from rotorwatch.operators.timeline import earlier_rows
 from rotorwatch.sources.store import Change, Table, TableStore, distinct_dates
@@ -18,7 +18,9 @@ MAX_SILENCE = 3 * HOUR
 INSTANTS = Table("seen_instants", "turbine_id string, event_ts timestamp, event_date date", "event_date")
 SESSIONS = Table(
     "reporting_sessions",
-    "turbine_id string, session_start timestamp, session_end timestamp, reading_count bigint",
+    "turbine_id string, session_start timestamp, session_end timestamp, reading_count bigint, "
+    "end_date date",
+    "end_date",
 )
 
 
@@ -41,19 +43,28 @@ def start(
         store.append(INSTANTS, with_event_date(unseen), batch_id)
 
         added = store.read_batch(INSTANTS, batch_id, dates)
-        sessions = add_to_sessions(store.read(SESSIONS), added, max_silence)
-        store.rewrite(Change(SESSIONS, sessions), receipt=receipt)
+        end_dates = sorted({*dates, *_end_dates_in_reach(store.read(SESSIONS), dates, max_silence)})
+        sessions = add_to_sessions(store.read(SESSIONS, end_dates), added, max_silence)
+        store.rewrite(Change(SESSIONS, sessions, end_dates), receipt=receipt)
 
     return start_stream(feed, store, "sessions", write_batch, every)
 
 
+def _end_dates_in_reach(sessions: DataFrame, dates: list[date], max_silence: timedelta) -> list[date]:
+    """The partitions of the sessions that an instant on one of ``dates`` could join."""
+    first, last = shift("session_start", -max_silence), shift("session_end", max_silence)
+    touched = F.lit(dates).cast("array<date>")
+    in_reach = F.exists(touched, lambda day: day.between(utc_date(first), utc_date(last)))
+    return distinct_dates(sessions.where(in_reach), "end_date")
+
+
 def add_to_sessions(sessions: DataFrame, instants: DataFrame, max_silence: timedelta) -> DataFrame:
     """Merge instants that have not been counted yet into existing sessions.
 
     All instants within a slot of ``max_silence`` belong to one session. They are aggregated first,
     so a turbine's window grows with the calendar and not with its reporting rate.
     """
-    slots = instants.groupBy("turbine_id", floor_to("event_ts", max_silence)).agg(
+    slots = instants.groupBy("turbine_id", floor_to("event_ts", max_silence).alias("slot")).agg(
         F.min("event_ts").alias("session_start"),
         F.max("event_ts").alias("session_end"),
         F.count("*").alias("reading_count"),
@@ -61,7 +72,7 @@ def add_to_sessions(sessions: DataFrame, instants: DataFrame, max_silence: timed
     order = Window.partitionBy("turbine_id").orderBy("session_start")
     silence = micros_between(F.max("session_end").over(earlier_rows(order)), "session_start")
     return (
-        sessions.union(slots.select(sessions.columns))
+        sessions.unionByName(slots.drop("slot"), allowMissingColumns=True)
         .withColumn("after_outage", silence > micros(max_silence))
         .withColumn("session", F.count_if("after_outage").over(order))
         .groupBy("turbine_id", "session")
@@ -71,4 +82,5 @@ def add_to_sessions(sessions: DataFrame, instants: DataFrame, max_silence: timed
             F.sum("reading_count").alias("reading_count"),
         )
         .drop("session")
+        .withColumn("end_date", utc_date("session_end"))
     )
