@@ -22,6 +22,7 @@ from rotorwatch.sources.exports import read_exports
 from rotorwatch.sources.files import Files, join_path
 from rotorwatch.sources.sinks import read_table, replace_table, require_format, require_writable
 from rotorwatch.validation import require_columns, require_positive, require_whole_hours
+from rotorwatch.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,8 @@ def write_stages(
         if schema := progress["finished"].get(table.name):
             rows = read_table(spark, path, StructType.fromJson(schema), table_format)
         else:
-            rows = replace_table(compute(rows), path, table.partition_by, table_format)
+            with scratch_scope():
+                rows = replace_table(compute(rows), path, table.partition_by, table_format)
             progress["finished"][table.name] = rows.schema.jsonValue()
             files.write_json(progress_path, progress)
         yield rows

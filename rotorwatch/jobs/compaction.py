@@ -1,7 +1,6 @@
 """Rewriting the many small files of a date-partitioned table into few large ones."""
 
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Iterable, Mapping
 from functools import partial
 from itertools import accumulate
 
@@ -11,12 +10,13 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.instants import utc_date
 from rotorwatch.jobs.tables import READING_FIELDS
 from rotorwatch.operators.readings import keyed_rows, with_event_date
-from rotorwatch.sources.files import Files, join_path
+from rotorwatch.sources.files import Files
 from rotorwatch.sources.store import Change, Table, TableStore
 from rotorwatch.validation import require_positive
 from rotorwatch.workspace import checkpoint
 
 TARGET_FILE_BYTES = 128 << 20
+ROWS_PER_APPENDING_TASK = 1_000_000
 
 DELIVERED = Table(
     "delivered_rows",
@@ -28,22 +28,12 @@ DELIVERED = Table(
 def append_by_delivery_day(store: TableStore, raw: DataFrame) -> None:
     """Append keyed rows, repeats included, in separate files for each day of arrival.
 
-    This leaves the layout of one append per day, but takes a single job for any number of days.
+    This leaves the layout of one append per day, but takes a single write for any number of days.
     """
-    rows = with_event_date(keyed_rows(raw)).select(
-        *DELIVERED.columns, utc_date("received_at").alias("day")
-    )
-    files, staging = Files(store.spark), store.new_staging_folder()
-    written, layout = join_path(staging.path, "rows"), ["event_date", "day"]
-    rows.hint("rebalance", *layout).write.partitionBy(layout).parquet(written)
-    for partition in files.names_in(written):
-        target = join_path(store.path(DELIVERED), partition)
-        files.make_folder(target)
-        for day in files.names_in(join_path(written, partition)):
-            for name in files.names_in(join_path(written, partition, day)):
-                new_name = f"{day.removeprefix('day=')}-{name}"
-                files.move(join_path(written, partition, day, name), join_path(target, new_name))
-    staging.remove()
+    day = utc_date("received_at")
+    if tasks := _per_date(raw, day, F.ceil(F.count("*") / ROWS_PER_APPENDING_TASK)):
+        rows = _deal_to_tasks(with_event_date(keyed_rows(raw)).select(DELIVERED.columns), day, tasks)
+        rows.write.parquet(store.path(DELIVERED), "append", DELIVERED.partition_by)
 
 
 def file_layout(store: TableStore, table: Table) -> DataFrame:
@@ -63,26 +53,46 @@ def compact(store: TableStore, table: Table, target_bytes: int = TARGET_FILE_BYT
     ``files_after`` for every date.
     """
     require_positive("target_bytes", target_bytes)
-    day = table.date_column
+    day = F.col(table.date_column)
     before = checkpoint(file_layout(store, table))
     needed = F.ceil(F.col("total_bytes") / target_bytes)
-    if wanted := dict(before.where(F.col("file_count") > needed).select(day, needed).collect()):
-        arrange = partial(_one_task_per_file, day=day, file_counts=wanted)
-        store.rewrite(Change(table, store.read(table, wanted), list(wanted), arrange))
+    if tasks := _per_date(before.where(F.col("file_count") > needed), day, F.max(needed)):
+        arrange = partial(_deal_to_tasks, day=day, tasks=tasks)
+        store.rewrite(Change(table, store.read(table, tasks), list(tasks), arrange))
 
     after = checkpoint(file_layout(store, table))
     return before.select(day, F.col("file_count").alias("files_before")).join(
-        after.select(day, F.col("file_count").alias("files_after")), day
+        after.select(day, F.col("file_count").alias("files_after")), table.date_column
+    )
+
+
+def contents_per_date(store: TableStore) -> DataFrame:
+    """Each date's rows, turbines, days of arrival and time span, which compaction must keep."""
+    return (
+        store.read(DELIVERED)
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("turbine_id").alias("turbine_count"),
+            F.size(F.collect_set(utc_date("received_at"))).cast("bigint").alias("delivery_days"),
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+        )
     )
 
 
-def _one_task_per_file(rows: DataFrame, day: str, file_counts: dict[date, int]) -> DataFrame:
-    """Deal each date's rows evenly to its own range of tasks, so no large date has one writer."""
+def _per_date(rows: DataFrame, day: Column, aggregate: Column) -> dict[str, int]:
+    numbers = rows.groupBy(day.alias("day")).agg(aggregate.alias("number"))
+    return dict(numbers.select(F.col("day").cast("string"), "number").collect())
+
+
+def _deal_to_tasks(rows: DataFrame, day: Column, tasks: Mapping[str, int]) -> DataFrame:
+    """Deal each date's rows evenly to its own number of tasks, each of which writes own files."""
 
-    def per_date(numbers: Iterable[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(file_counts)), F.lit(list(numbers)))[F.col(day)]
+    def of_date(numbers: Iterable[int]) -> Column:
+        dates = F.lit(list(tasks)).cast("array<date>")
+        return F.map_from_arrays(dates, F.lit(list(numbers)))[day]
 
-    counts = file_counts.values()
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), per_date(counts))
-    task = (per_date(accumulate(counts)) - 1 - dealt).cast("int")
-    return rows.withColumn("task", task).repartitionById(sum(counts), "task").drop("task")
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), of_date(tasks.values()))
+    task = (of_date(accumulate(tasks.values())) - 1 - dealt).cast("int")
+    return rows.withColumn("task", task).repartitionById(sum(tasks.values()), "task").drop("task")

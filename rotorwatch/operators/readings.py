@@ -46,6 +46,16 @@ def _deciding_measures() -> list[Column]:
     return [finite("power_output_mw"), F.col("wind_speed"), F.col("wind_direction")]
 
 
+def sortable_key() -> list[Column | str]:
+    """The key, led by a number that makes sorting by it cheap and keeps a turbine's rows together.
+
+    Spark sorts by the first eight bytes of the first column, and opens the rows only on a tie.
+    Serial numbers mostly share those bytes.
+    """
+    prefix = F.shiftright(F.xxhash64("turbine_id"), 1) + F.unix_micros("event_ts")
+    return [prefix, *KEY]
+
+
 def keep_preferred_copy(keyed: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
     """Keep one row per key, whatever the order of the input.
 
@@ -57,7 +67,7 @@ def keep_preferred_copy(keyed: DataFrame, prefer: Sequence[Column] = ()) -> Data
     order = [*prefer, *(measure.desc_nulls_last() for measure in _deciding_measures())]
     if "source_file" in keyed.columns:
         order.append(F.asc("source_file"))
-    place = F.row_number().over(Window.partitionBy(*KEY).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*sortable_key()).orderBy(*order))
     return keyed.withColumn("copy_place", place).where(F.col("copy_place") == 1).drop("copy_place")
 
 

@@ -51,20 +51,28 @@ def look_around(
     Keys must not be null, and times must be distinct within a series. ``rows`` is scanned more
     than once.
     """
-    blocked = with_blocks(rows, keys, time).drop("crowded").repartition(*keys, "block")
+    blocked, block = with_blocks(rows, keys, time).drop("crowded"), [*keys, "block"]
     sides = [(name, value, F.max, F.greatest, F.asc) for name, value in (max_before or {}).items()]
     sides += [(name, value, F.min, F.least, F.desc) for name, value in (min_after or {}).items()]
 
-    per_block, from_other_blocks, from_series = [], {}, {}
+    per_block, in_block, in_other_blocks, in_series = [], {}, {}, {}
     for name, value, extreme, combine, direction in sides:
-        blocks = earlier_rows(Window.partitionBy(*keys).orderBy(direction("block")))
-        own_block = earlier_rows(Window.partitionBy(*keys, "block").orderBy(direction(time)))
-        per_block.append(extreme(value).alias(name))
-        from_other_blocks[name] = extreme(name).over(blocks)
-        from_series[name] = combine(extreme(value).over(own_block), F.col(name))
-
-    carried = blocked.groupBy(*keys, "block").agg(*per_block).withColumns(from_other_blocks)
-    return blocked.join(carried.hint("merge"), [*keys, "block"]).withColumns(from_series).drop("block")
+        carried = f"carried_{name}"
+        own_rows = earlier_rows(Window.partitionBy(*block).orderBy(direction(time)))
+        other_blocks = earlier_rows(Window.partitionBy(*keys).orderBy(direction("block")))
+        per_block.append(extreme(value).alias(carried))
+        in_block[name] = extreme(value).over(own_rows)
+        in_other_blocks[carried] = extreme(carried).over(other_blocks)
+        in_series[name] = combine(name, carried)
+
+    # The window leaves the rows partitioned and sorted as the join needs them.
+    blocks = blocked.groupBy(*block).agg(*per_block).withColumns(in_other_blocks)
+    return (
+        blocked.withColumns(in_block)
+        .join(blocks.hint("merge"), block)
+        .withColumns(in_series)
+        .drop("block", *in_other_blocks)
+    )
 
 
 def find_runs(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.instants import midnight, utc_date
+from rotorwatch.functions.instants import midnight
 from rotorwatch.jobs import backfill, compaction, corrections, digests, incremental, retention
 from rotorwatch.jobs.inspection import range_summary
 from rotorwatch.jobs.tables import ANOMALIES, CLEANED, SUMMARY
@@ -63,7 +63,7 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the standardised readings, merge the corrections in, and return the table."""
     fleet = Fleet(spark, data_dir)
     store = fleet.scratch_store()
-    corrections.store_readings(store, fleet.standardised())
+    corrections.store_readings(store, fleet.standardised("source_file"))
     corrections.merge_corrections(store, fleet.corrections())
     return store.read(corrections.CORRECTED).drop("event_date")
 
@@ -91,18 +91,11 @@ def date_range_backfill(
 
 def compact_reading_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a table that daily appends left fragmented, and report each date's rows and files."""
-    fleet, table = Fleet(spark, data_dir), compaction.DELIVERED
+    fleet = Fleet(spark, data_dir)
     store = fleet.scratch_store()
     compaction.append_by_delivery_day(store, fleet.feed())
-    file_counts = compaction.compact(store, table)
-    contents = store.read(table).groupBy("event_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("turbine_id").alias("turbine_count"),
-        F.size(F.collect_set(utc_date("received_at"))).cast("bigint").alias("delivery_days"),
-        F.min("event_ts").alias("first_ts"),
-        F.max("event_ts").alias("last_ts"),
-    )
-    return contents.join(file_counts, "event_date")
+    file_counts = compaction.compact(store, compaction.DELIVERED)
+    return compaction.contents_per_date(store).join(file_counts, "event_date")
 
 
 def retention_downsample(

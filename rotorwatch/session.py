@@ -9,11 +9,16 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per turbine; by default Spark falls back to sorting after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Telemetry compresses to a few bytes a row, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # Eight bytes with statistics that filters can use, instead of the legacy twelve without.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Only affects how timestamps are printed.
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
 }
 
 # The settings with which the Delta Lake connector plugs into Spark.

@@ -9,6 +9,15 @@ from rotorwatch.sources.files import join_path
 _WITH_UNIT = {"power_output": "power_output_mw"}
 
 
+def _use_idle_cores(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Spread a table that is too small to be split, but packs many rows to parse and sort.
+
+    A table that Spark scans with at least half of its cores is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, spread_by)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Lazy readers for the tables in ``folder``."""
@@ -21,7 +30,8 @@ class Dataset:
 
     def feed(self) -> DataFrame:
         """Readings as delivered, with ``source_file`` and ``received_at``; power is in MW."""
-        return self._read("turbine_readings").withColumnsRenamed(_WITH_UNIT)
+        rows = self._read("turbine_readings").withColumnsRenamed(_WITH_UNIT)
+        return _use_idle_cores(rows, "timestamp")
 
     def export_lines(self) -> DataFrame:
         """An archive of CSV exports: ``file_name``, ``line_no`` and ``line_text``."""

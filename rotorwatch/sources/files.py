@@ -49,6 +49,8 @@ class Files:
     def names_in(self, folder: str) -> list[str]:
         """Sorted names of a folder's entries, without those that Spark treats as hidden."""
         system, location = self._locate(folder)
+        if not system.exists(location):
+            return []
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 

@@ -96,9 +96,11 @@ def export_deliveries(
 
 
 def _in_volumes(lines: DataFrame, lines_per_file: int) -> DataFrame:
-    lines = lines.select(
-        "file_name", F.floor(F.col("line_no") / lines_per_file).alias("volume"), "line_no", "line_text"
-    )
+    volume = F.floor(F.col("line_no") / lines_per_file).alias("volume")
+    all_are_short = lines.where(~F.col("line_no").between(0, lines_per_file - 1)).isEmpty()
+    lines = lines.select("file_name", volume, "line_no", "line_text")
+    if all_are_short:
+        return lines
     first_lines = (
         lines.where(~is_blank(F.col("line_text")))
         .groupBy("file_name", "volume")

@@ -6,18 +6,21 @@ partition overwrite. One job writes to a folder at a time.
 
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rotorwatch.sources.files import Files, TemporaryFolder, join_path
+from rotorwatch.sources.files import Files, join_path
 from rotorwatch.sources.sinks import replace_table
 
 _CONCURRENT_WRITES = 8
 
+# Dates as they are written in partition names. A broken clock can give a year that Spark accepts
+# and Python's ``date`` does not.
+Dates = Collection[str]
+
 
 class Table(NamedTuple):
     """A table's folder name, its schema as DDL and the date column that partitions it, if any."""
@@ -45,13 +48,14 @@ class Change(NamedTuple):
 
     table: Table
     rows: DataFrame
-    dates: Collection[date] | None = None
+    dates: Dates | None = None
     arrange: Callable[[DataFrame], DataFrame] | None = None
 
 
-def distinct_dates(rows: DataFrame, column: str) -> list[date]:
-    """The dates that the rows fall on: one value per partition, to prune and replace by."""
-    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+def distinct_dates(rows: DataFrame, column: str) -> list[str]:
+    """The dates that the rows fall on: one value per partition, to read and replace by."""
+    dates = rows.select(column).dropna().distinct().select(F.col(column).cast("string"))
+    return sorted(day for (day,) in dates.collect())
 
 
 class TableStore:
@@ -62,40 +66,26 @@ class TableStore:
         self.folder = folder
         self._files = Files(spark)
         self._journal_path = join_path(folder, "_pending_rewrite.json")
-        self._recover()
+        self.recover()
 
     def path(self, table: Table) -> str:
         """The table's folder."""
         return join_path(self.folder, table.name)
 
-    def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """The table, or only some of its partitions. It is empty if it was never written."""
         return self._scan(table, table.schema, dates).select(table.columns)
 
-    def read_before(
-        self, table: Table, batch_id: int, dates: Collection[date] | None = None
-    ) -> DataFrame:
+    def read_before(self, table: Table, batch_id: int, dates: Dates | None = None) -> DataFrame:
         """What batches before ``batch_id`` appended, ignoring a failed attempt at that batch."""
         rows = self._scan(table, f"{table.schema}, batch_id bigint", dates)
         return rows.where(F.col("batch_id") < batch_id).select(table.columns)
 
-    def read_batch(
-        self, table: Table, batch_id: int, dates: Collection[date] | None = None
-    ) -> DataFrame:
+    def read_batch(self, table: Table, batch_id: int, dates: Dates | None = None) -> DataFrame:
         """What the batch ``batch_id`` appended."""
         rows = self._scan(table, f"{table.schema}, batch_id bigint", dates)
         return rows.where(F.col("batch_id") == batch_id).select(table.columns)
 
-    def _scan(self, table: Table, schema: str, dates: Collection[date] | None) -> DataFrame:
-        if not self._files.exists(self.path(table)):
-            return self._no_rows(schema)
-        rows = self.spark.read.schema(schema).parquet(self.path(table))
-        return rows if dates is None else rows.where(F.col(table.date_column).isin(list(dates)))
-
-    def _no_rows(self, schema: str) -> DataFrame:
-        row = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")
-        return self.spark.range(0).select(row).select("row.*").limit(0)
-
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
         return replace_table(rows.select(table.columns), self.path(table), table.partition_by)
@@ -106,41 +96,30 @@ class TableStore:
         self._overwrite_partitions(table, rows.withColumn("batch_id", F.lit(batch_id)), "batch_id")
 
     def replace(self, change: Change) -> None:
-        """Apply a change whose rows do not come from the table itself, and so can be made again."""
+        """Apply a change whose rows do not come from the table itself and can be made again."""
         table, rows, dates, arrange = change
         if dates is None:
             self.overwrite(table, rows)
         elif dates:
             rows = rows.select(table.columns).where(F.col(table.date_column).isin(list(dates)))
-            emptied = set(dates).difference(distinct_dates(rows, table.date_column))
+            before = {path: self._files.names_in(path) for path in self._partitions(table, dates)}
             arranged = arrange(rows) if arrange else rows.hint("rebalance", table.date_column)
             self._overwrite_partitions(table, arranged)
-            self._overwrite_with_no_rows(table, emptied)
-
-    def _overwrite_partitions(self, table: Table, rows: DataFrame, *sub_partitions: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table), "overwrite", [*table.partition_by, *sub_partitions])
-
-    def _overwrite_with_no_rows(self, table: Table, dates: Collection[date]) -> None:
-        """A dynamic overwrite skips the dates that it has no rows for, so each is named here."""
-        paths = (join_path(self.path(table), f"{table.date_column}={day}") for day in dates)
-        if stale := [path for path in paths if self._files.exists(path)]:
-            nothing = self._no_rows(table.schema).drop(table.date_column)
-            with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-                list(pool.map(lambda path: nothing.write.parquet(path, "overwrite"), stale))
+            # A dynamic overwrite skips the dates that it has no rows for.
+            skipped = [path for path, names in before.items() if names == self._files.names_in(path)]
+            self._overwrite_with_no_rows(table, skipped)
 
     def rewrite(self, *changes: Change, receipt: str | None = None) -> None:
         """Apply changes that were computed from the tables themselves: all of them or none.
 
         An overwrite that stops halfway has destroyed rows that a second attempt would need. So the
-        new rows are staged and noted in a journal before any table is touched, and whoever opens
-        the store next repeats the overwrites. ``receipt`` is recorded with the changes.
+        new rows are staged and noted in a journal before any table is touched, and
+        :meth:`recover` repeats the overwrites. ``receipt`` is recorded with the changes.
         """
-        staging = self.new_staging_folder()
-        entries = []
-        for table, rows, dates, _ in changes:
+        staging = self._files.make_temporary_folder(self.folder, "_staged")
+        for table, rows, *_ in changes:
             rows.select(table.columns).write.parquet(join_path(staging.path, table.name))
-            entries.append((table, None if dates is None else [str(day) for day in dates]))
+        entries = [(table, None if dates is None else list(dates)) for table, _, dates, _ in changes]
         journal = {"staging": staging.name, "changes": entries, "receipt": receipt}
         self._files.write_json(self._journal_path, journal)
 
@@ -148,9 +127,15 @@ class TableStore:
         self._publish(staged, receipt)
         staging.remove()
 
-    def new_staging_folder(self) -> TemporaryFolder:
-        """An empty folder on the same file system as the tables."""
-        return self._files.make_temporary_folder(self.folder, "_staged")
+    def recover(self) -> None:
+        """Finish the rewrite that was under way when a job stopped, if there is one."""
+        if journal := self._files.read_json(self._journal_path):
+            tables = [(Table(*fields), dates) for fields, dates in journal["changes"]]
+            staged = [
+                Change(table, self._staged(journal["staging"], table), dates)
+                for table, dates in tables
+            ]
+            self._publish(staged, journal["receipt"])
 
     def has_receipt(self, receipt: str) -> bool:
         """Whether the work of that name is complete."""
@@ -163,6 +148,34 @@ class TableStore:
     def _receipt_path(self, receipt: str) -> str:
         return join_path(self.folder, "_receipts", receipt)
 
+    def _partitions(self, table: Table, dates: Dates) -> list[str]:
+        """The folders of those of the dates that are stored."""
+        wanted = {f"{table.date_column}={day}" for day in dates}
+        stored = self._files.names_in(self.path(table))
+        return [join_path(self.path(table), name) for name in stored if name in wanted]
+
+    def _scan(self, table: Table, schema: str, dates: Dates | None) -> DataFrame:
+        """Naming the folders, instead of filtering, spares listing the files of all other dates."""
+        root = self.path(table)
+        paths = [root] if dates is None else self._partitions(table, dates)
+        if not paths or not self._files.exists(root):
+            return self._no_rows(schema)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+
+    def _no_rows(self, schema: str) -> DataFrame:
+        row = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")
+        return self.spark.range(0).select(row).select("row.*").limit(0)
+
+    def _overwrite_partitions(self, table: Table, rows: DataFrame, *sub_partitions: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(table), "overwrite", [*table.partition_by, *sub_partitions])
+
+    def _overwrite_with_no_rows(self, table: Table, partitions: list[str]) -> None:
+        if partitions:
+            nothing = self._no_rows(table.schema).drop(table.date_column)
+            with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+                list(pool.map(lambda path: nothing.write.parquet(path, "overwrite"), partitions))
+
     def _staged(self, staging_name: str, table: Table) -> DataFrame:
         path = join_path(self.folder, staging_name, table.name)
         return self.spark.read.schema(table.schema).parquet(path)
@@ -173,14 +186,3 @@ class TableStore:
         if receipt:
             self.add_receipt(receipt)
         self._files.write_json(self._journal_path, None)
-
-    def _recover(self) -> None:
-        journal = self._files.read_json(self._journal_path)
-        if not journal:
-            return
-        staged = []
-        for fields, days in journal["changes"]:
-            table = Table(*fields)
-            dates = None if days is None else [date.fromisoformat(day) for day in days]
-            staged.append(Change(table, self._staged(journal["staging"], table), dates))
-        self._publish(staged, journal["receipt"])

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.sources.files import join_path
 from rotorwatch.sources.store import Change, Table, TableStore
-from rotorwatch.workspace import checkpoint
+from rotorwatch.workspace import checkpoint, scratch_scope
 
 
 def start_stream(
@@ -24,9 +24,15 @@ def start_stream(
     landed and ends, which suits a scheduler. Spark repeats a batch that a stop interrupted, so
     ``write_batch`` must give the same tables when it is called twice with one batch id.
     """
+
+    def in_own_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write_batch(batch, batch_id)
+
+    store.recover()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(write_batch)
+        rows.writeStream.foreachBatch(in_own_scope)
         .outputMode(output_mode)
         .option("checkpointLocation", join_path(store.folder, "_checkpoints", name))
         .trigger(**trigger)

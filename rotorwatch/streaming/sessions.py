@@ -1,6 +1,6 @@
 """The unbroken stretches in which each turbine reports; its outages lie between them."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,7 +50,7 @@ def start(
     return start_stream(feed, store, "sessions", write_batch, every)
 
 
-def _end_dates_in_reach(sessions: DataFrame, dates: list[date], max_silence: timedelta) -> list[date]:
+def _end_dates_in_reach(sessions: DataFrame, dates: list[str], max_silence: timedelta) -> list[str]:
     """The partitions of the sessions that an instant on one of ``dates`` could join."""
     first, last = shift("session_start", -max_silence), shift("session_end", max_silence)
     touched = F.lit(dates).cast("array<date>")

@@ -26,8 +26,10 @@ def record_first_arrivals(store: TableStore, raw: DataFrame, batch_id: int) -> D
     arrived = materialise(with_event_date(keyed_rows(raw)))
     dates = distinct_dates(arrived, "event_date")
     known = store.read_before(FIRST_ARRIVALS, batch_id, dates).select(*KEY)
-    first_copies = keep_preferred_copy(arrived, prefer=[F.asc("received_at")])
-    store.append(FIRST_ARRIVALS, first_copies.join(known.hint("merge"), list(KEY), "left_anti"), batch_id)
+    # A stored key competes as a copy that always wins, so one shuffle settles both kinds of repeat.
+    copies = arrived.unionByName(known.withColumn("stored", F.lit(True)), allowMissingColumns=True)
+    winners = keep_preferred_copy(copies, prefer=[F.desc("stored"), F.asc("received_at")])
+    store.append(FIRST_ARRIVALS, winners.where(F.col("stored").isNull()), batch_id)
     return store.read_batch(FIRST_ARRIVALS, batch_id, dates)
 
 

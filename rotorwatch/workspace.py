@@ -6,10 +6,15 @@ tasks, and no job leaves memory pinned in the caller's session.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorwatch.sources.files import Files, join_path
+from rotorwatch.sources.files import Files, TemporaryFolder, join_path
+
+_made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,19 +24,44 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="rotorwatch-")
+        own = Files(spark).make_temporary_folder(tempfile.gettempdir(), "rotorwatch")
+        own.remove_at_exit()
+        folder = own.path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder in shared storage that lasts until the application ends."""
+    """Make a new, empty folder in shared storage.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else until the application does.
+    """
     folder = Files(spark).make_temporary_folder(shared_folder(spark), "rotorwatch")
-    folder.remove_at_exit()
+    if (made := _made_in_scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    A job that stores its results wraps each step in one, so that a stream which runs for months
+    holds the intermediate results of one batch only.
+    """
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute an aggregate or other small frame once and cut its lineage."""
     shared_folder(rows.sparkSession)

@@ -27,8 +27,17 @@ def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
         if pa.types.is_timestamp(column.type):
             column = column.cast(pa.timestamp("us"))
         (inexact if pa.types.is_floating(column.type) else exact)[name] = column
-    sorted_table = pa.table(exact | inexact).sort_by([(name, "ascending") for name in exact | inexact])
-    return sorted_table.select(table.column_names)
+    columns = exact | inexact
+    in_order = pa.table(columns).sort_by([(name, "ascending") for name in columns])
+    return in_order.select(table.column_names)
+
+
+def _same_values(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(left.type):
+        same = np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+    else:
+        same = pc.equal(left, right).fill_null(True).to_numpy()
+    return same & pc.equal(left.is_null(), right.is_null()).to_numpy()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -36,12 +45,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = _comparable(actual), _comparable(expected)
     assert actual.schema == expected.schema, f"{actual.schema}\n\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
-    for name in actual.column_names:
-        left, right = actual[name], expected[name]
-        if pa.types.is_floating(left.type):
-            same = np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
-        else:
-            same = pc.equal(left, right).fill_null(True).to_numpy()
-        same = same & pc.equal(left.is_null(), right.is_null()).to_numpy()
-        wrong = np.flatnonzero(~same)[:2]
-        assert same.all(), f"{name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
+    for name in actual.column_names if actual.num_rows else ():
+        wrong = np.flatnonzero(~_same_values(actual[name], expected[name]))[:2]
+        found, wanted = actual.take(wrong).to_pylist(), expected.take(wrong).to_pylist()
+        assert not found, f"{name}: {found} != {wanted}"
