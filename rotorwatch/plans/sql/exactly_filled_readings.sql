@@ -5,7 +5,6 @@ SELECT
     if(speed_ok, wind_speed, median_speed) AS wind_speed,
     if(direction_ok, wind_direction, median_direction) AS wind_direction,
     power_output_mw,
-    event_date,
-    source_file
+    event_date
 FROM cleaned_rows
 JOIN exact_wind_medians USING (turbine_id)
