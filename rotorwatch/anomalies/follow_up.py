@@ -43,11 +43,12 @@ def trace_to_files(scores: DataFrame, cleaned: DataFrame, window_hours: int = 24
 
 
 def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The periods that two runs score differently: added, removed, or with another flag or count."""
+    """The periods that two runs score differently: added, removed, or another flag or count."""
     compared = ("reading_count", "z_score", "is_anomaly")
 
     def named(scores: DataFrame, run: str) -> DataFrame:
-        return scores.select(*PERIOD_KEY, *(F.col(name).alias(f"{run}_{name}") for name in compared))
+        renamed = (F.col(name).alias(f"{run}_{name}") for name in compared)
+        return scores.select(*PERIOD_KEY, *renamed)
 
     change_kind = (
         F.when(F.col("old_reading_count").isNull(), "added")

@@ -41,7 +41,9 @@ def score_against_own_week(
     return flag(scored, threshold)
 
 
-def outlying_readings(cleaned: DataFrame, threshold: float = 3.0, min_history: int = 12) -> DataFrame:
+def outlying_readings(
+    cleaned: DataFrame, threshold: float = 3.0, min_history: int = 12
+) -> DataFrame:
     """Single readings far from the same turbine's readings of the preceding 24 hours."""
     history, power = Moments.unpack("history"), F.col("power_output_mw")
     return (

@@ -7,13 +7,12 @@ checkpointed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.measures import speed_bin
 from rotorwatch.functions.statistics import MIN_SPREAD, ROUNDING_NOISE, Moments, z_score
-from rotorwatch.operators.quantiles import exact_median
-from rotorwatch.operators.register import with_model, with_registered, with_site
+from rotorwatch.operators.register import with_registered, with_site
 from rotorwatch.operators.scoring import DEFAULT_THRESHOLD, flag, score_in_groups
 from rotorwatch.operators.skew import join_lookup
 from rotorwatch.operators.summaries import PERIOD_KEY, with_period
+from rotorwatch.production.curves import with_typical_power
 from rotorwatch.workspace import checkpoint
 
 
@@ -89,17 +88,12 @@ def score_for_wind(
 
     ``cleaned`` must be unfilled: readings without a measured speed take no part.
     """
-    cell = ["model_code", "bin_start"]
-    binned = with_model(cleaned.dropna(subset="wind_speed"), turbines).select(
-        "turbine_id", "event_ts", "power_output_mw", "model_code", speed_bin().alias("bin_start")
-    )
-    expected = exact_median(binned, cell, "power_output_mw", "expected_mw")
     days = checkpoint(
-        with_period(join_lookup(binned, expected, cell))
+        with_period(with_typical_power(cleaned, turbines))
         .groupBy(*PERIOD_KEY)
         .agg(
             F.count("*").alias("reading_count"),
-            F.try_divide(F.sum("power_output_mw"), F.sum("expected_mw")).alias("performance_ratio"),
+            F.try_divide(F.sum("power_output_mw"), F.sum("typical_mw")).alias("performance_ratio"),
         )
         .where(F.col("performance_ratio").isNotNull())
     )

@@ -27,11 +27,12 @@ def accumulated_shortfall(scores: np.ndarray, allowance: float, limit: float) ->
 def segment_starts(values: np.ndarray, min_length: int, penalty: float) -> np.ndarray:
     """For each value, the index at which its segment starts in a split of least cost.
 
-    This is optimal partitioning (Jackson et al., 2005): the best split of a prefix is the best split
-    of a shorter prefix plus one segment. It takes quadratic time and linear space per series.
+    This is optimal partitioning (Jackson et al., 2005): the best split up to a value is the best
+    split up to an earlier one plus a segment. It takes quadratic time and linear space per series.
     """
     count, length = values.shape
-    totals = np.pad(np.cumsum(values - values.mean(axis=1, keepdims=True), axis=1), ((0, 0), (1, 0)))
+    centred = values - values.mean(axis=1, keepdims=True)
+    totals = np.pad(np.cumsum(centred, axis=1), ((0, 0), (1, 0)))
     best = np.full((count, length + 1), np.inf)
     best[:, 0] = 0.0
     last_start = np.zeros((count, length + 1), dtype=np.int32)

@@ -59,16 +59,17 @@ def score_after_clipping(
             (removes(baseline, F.min(power)) | removes(baseline, F.max(power))).alias("unstable"),
         )
 
-    periods = checkpoint(
-        next_baselines(rows).select("period_start", F.array("baseline").alias("baselines"), "unstable")
-    )
+    history = F.array("baseline").alias("baselines")
+    periods = checkpoint(next_baselines(rows).select("period_start", history, "unstable"))
+    extended = F.array_compact(F.array_append("baselines", F.col("baseline")))
     removals = F.transform("baselines", lambda baseline: removes(baseline, power))
     while not (unstable := periods.where("unstable")).isEmpty():
-        remaining = join_stored(rows, unstable, "period_start").where(~F.array_contains(removals, True))
+        candidates = join_stored(rows, unstable, "period_start")
+        remaining = candidates.where(~F.array_contains(removals, True))
         periods = checkpoint(
             periods.drop("unstable")
             .join(next_baselines(remaining), "period_start", "left")
-            .withColumn("baselines", F.array_compact(F.array_append("baselines", F.col("baseline"))))
+            .withColumn("baselines", extended)
             .drop("baseline")
         )
 

@@ -1,7 +1,6 @@
 """Daily fleet scores held against the service log.
 
-A ticket covers [opened_at, closed_at), without end while it is open. Scores passed to these
-functions are scanned more than once.
+Scores passed to these functions are scanned more than once.
 """
 
 from collections.abc import Sequence
@@ -9,16 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.instants import (
-    DAY,
-    HOUR,
-    MICROSECOND,
-    elapsed,
-    micros,
-    micros_between,
-    period_starts,
-    shift,
-)
+from rotorwatch.functions.instants import DAY, HOUR, elapsed, micros, micros_between, shift
+from rotorwatch.operators.service import fault_tickets, ticket_periods
 from rotorwatch.operators.skew import join_lookup
 from rotorwatch.operators.summaries import PERIOD_KEY
 from rotorwatch.operators.timeline import look_around
@@ -27,35 +18,9 @@ from rotorwatch.workspace import checkpoint
 CANDIDATE_THRESHOLDS = (1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0)
 
 
-def _ticket_days(tickets: DataFrame, days: DataFrame) -> DataFrame:
-    """Cut tickets at midnight into ``covered_from`` and ``covered_until``, one row per day.
-
-    This turns an overlap test into an equi-join. Tickets are first trimmed to the span of their
-    turbine's ``days``, which also gives the open ones an end.
-    """
-    spans = days.groupBy("turbine_id").agg(
-        F.min("period_start").alias("first"), F.max("period_end").alias("last")
-    )
-    tickets = tickets.select(
-        "ticket_id", F.trim("turbine_id").alias("turbine_id"), "opened_at", "closed_at"
-    )
-    start, end = F.greatest("opened_at", "first"), F.least("closed_at", "last")
-    return (
-        join_lookup(tickets, spans, "turbine_id")
-        .withColumn("days", F.when(start < end, period_starts(start, shift(end, -MICROSECOND), DAY)))
-        .withColumn("period_start", F.explode("days"))
-        .select(
-            "ticket_id",
-            *PERIOD_KEY,
-            F.greatest(start, "period_start").alias("covered_from"),
-            F.least(end, shift("period_start", DAY)).alias("covered_until"),
-        )
-    )
-
-
 def with_fault_label(days: DataFrame, tickets: DataFrame) -> DataFrame:
     """Add ``is_faulty``: a fault ticket of the turbine covers some of the day."""
-    faults = _ticket_days(tickets.where(F.col("ticket_type") == "fault"), days)
+    faults = ticket_periods(fault_tickets(tickets), days)
     faulty = faults.select(*PERIOD_KEY).distinct().withColumn("is_faulty", F.lit(True))
     return days.join(faulty, list(PERIOD_KEY), "left").fillna({"is_faulty": False})
 
@@ -64,7 +29,7 @@ def explain_flags(scores: DataFrame, tickets: DataFrame) -> DataFrame:
     """For each flagged day, its tickets of any type and the hours that at least one covers."""
     flagged = scores.where("is_anomaly")
     pieces = checkpoint(
-        _ticket_days(tickets, flagged)
+        ticket_periods(tickets, flagged)
         .groupBy(*PERIOD_KEY, "covered_from")
         .agg(F.count("*").alias("tickets"), F.max("covered_until").alias("covered_until"))
     )
@@ -89,16 +54,16 @@ def detection_delays(scores: DataFrame, tickets: DataFrame) -> DataFrame:
 
     That is the earliest moment at which the daily scores could have reported the fault.
     """
-    faults = tickets.where(F.col("ticket_type") == "fault")
+    faults = fault_tickets(tickets)
     low_flags = scores.where(F.col("is_anomaly") & (F.col("z_score") < 0))
     detected = (
-        join_lookup(_ticket_days(faults, low_flags), low_flags.select(*PERIOD_KEY), PERIOD_KEY)
+        join_lookup(ticket_periods(faults, low_flags), low_flags.select(*PERIOD_KEY), PERIOD_KEY)
         .groupBy("ticket_id")
         .agg(shift(F.min("period_start"), DAY).alias("detected_at"))
     )
     return faults.join(detected, "ticket_id", "left").select(
         "ticket_id",
-        F.trim("turbine_id").alias("turbine_id"),
+        "turbine_id",
         "opened_at",
         "detected_at",
         elapsed("opened_at", "detected_at", HOUR).alias("delay_hours"),

@@ -30,7 +30,8 @@ def parse_number(field: Column) -> Column:
 
     A plain cast would also accept Java literals, and turn a garbled ``12f`` into 12.
     """
-    return F.when(field.rlike(_DECIMAL) | field.isin("NaN", "Inf", "-Inf"), field.try_cast("double"))
+    is_number = field.rlike(_DECIMAL) | field.isin("NaN", "Inf", "-Inf")
+    return F.when(is_number, field.try_cast("double"))
 
 
 def field_count(line: Column) -> Column:

@@ -43,7 +43,7 @@ def is_valid_direction(direction: Column | str = "wind_direction") -> Column:
 
 
 def angle_between(start: Column, end: Column) -> Column:
-    """The shorter turn from one direction to another, in [-180, 180) degrees, clockwise positive."""
+    """The shorter turn from one direction to another, in [-180, 180) degrees clockwise."""
     return F.pmod(end - start + FULL_CIRCLE / 2, F.lit(FULL_CIRCLE)) - FULL_CIRCLE / 2
 
 

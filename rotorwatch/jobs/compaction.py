@@ -32,7 +32,8 @@ def append_by_delivery_day(store: TableStore, raw: DataFrame) -> None:
     """
     day = utc_date("received_at")
     if tasks := _per_date(raw, day, F.ceil(F.count("*") / ROWS_PER_APPENDING_TASK)):
-        rows = _deal_to_tasks(with_event_date(keyed_rows(raw)).select(DELIVERED.columns), day, tasks)
+        keyed = with_event_date(keyed_rows(raw)).select(DELIVERED.columns)
+        rows = _deal_to_tasks(keyed, day, tasks)
         rows.write.parquet(store.path(DELIVERED), "append", DELIVERED.partition_by)
 
 

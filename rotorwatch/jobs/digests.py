@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.instants import DAY, WEEK, floor_to, micros, utc_date
+from rotorwatch.operators.readings import KEY
 from rotorwatch.operators.register import with_site
 from rotorwatch.sources.store import Table
 
@@ -15,7 +16,9 @@ DISTINCT_SKETCH_BITS = 14
 PERCENTILES = {"p10_mw": 0.1, "p50_mw": 0.5, "p90_mw": 0.9}
 
 POWER_DIGESTS = Table(
-    "power_digests", "site_id bigint, reading_count bigint, power binary, event_date date", "event_date"
+    "power_digests",
+    "site_id bigint, reading_count bigint, power binary, event_date date",
+    "event_date",
 )
 COVERAGE_DIGESTS = Table(
     "coverage_digests",
@@ -57,7 +60,7 @@ def coverage_digests(keyed: DataFrame) -> DataFrame:
     ).agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg(F.xxhash64("turbine_id"), DISTINCT_SKETCH_BITS).alias("turbines"),
-        F.hll_sketch_agg(F.xxhash64("turbine_id", "event_ts"), DISTINCT_SKETCH_BITS).alias("readings"),
+        F.hll_sketch_agg(F.xxhash64(*KEY), DISTINCT_SKETCH_BITS).alias("readings"),
     )
 
 

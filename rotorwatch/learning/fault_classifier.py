@@ -28,7 +28,8 @@ HISTORY_DAYS = 14
 def day_features(cleaned: DataFrame, turbines: DataFrame, baseline: DataFrame) -> DataFrame:
     """One ``features`` vector per turbine and day, from nothing later than that day."""
     judged = F.col("expected_mw") >= MIN_EXPECTED_MW
-    ratio = F.when(judged, F.least(F.col("power_output_mw") / F.col("expected_mw"), F.lit(MAX_RATIO)))
+    uncapped = F.col("power_output_mw") / F.col("expected_mw")
+    ratio = F.when(judged, F.least(uncapped, F.lit(MAX_RATIO)))
     bands = [ratio == 0, *((low < ratio) & (ratio <= high) for low, high in pairwise(RATIO_BANDS))]
     days = (
         with_period(with_expected_power(cleaned, turbines, baseline))
@@ -52,7 +53,8 @@ def day_features(cleaned: DataFrame, turbines: DataFrame, baseline: DataFrame) -
         F.col("reading_count") / F.max("reading_count").over(history),
     )
     # The roots let a linear model tell "at all" from "for how long".
-    features = F.concat("band_shares", F.transform("band_shares", lambda share: F.sqrt(share)), "history")
+    roots = F.transform("band_shares", lambda share: F.sqrt(share))
+    features = F.concat("band_shares", roots, "history")
     return days.withColumn("history", against_history).select(
         *PERIOD_KEY, "period_end", array_to_vector(features).alias("features")
     )
@@ -63,7 +65,8 @@ def score_fault_days(
 ) -> DataFrame:
     """Train on the days before ``train_before``, and give later ones a probability of a fault."""
     baseline = checkpoint(fit_baseline(cleaned.where(F.col("event_ts") < train_before), turbines))
-    days = checkpoint(with_fault_label(checkpoint(day_features(cleaned, turbines, baseline)), tickets))
+    features = checkpoint(day_features(cleaned, turbines, baseline))
+    days = checkpoint(with_fault_label(features, tickets))
     is_training = F.col("period_start") < train_before
     training = days.where(is_training).withColumn("label", F.col("is_faulty").cast("double"))
     later = days.where(~is_training)

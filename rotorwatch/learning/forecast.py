@@ -13,8 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.instants import DAY, HOUR, shift
-from rotorwatch.operators.quantiles import exact_quantiles
+from rotorwatch.functions.instants import DAY, HOUR, SECOND, shift
+from rotorwatch.operators.quantiles import rough_quantile
 from rotorwatch.operators.skew import join_lookup
 from rotorwatch.operators.summaries import hourly_power
 from rotorwatch.validation import require_whole_hours
@@ -26,26 +26,28 @@ PLAUSIBLE_MULTIPLE = 4
 
 def _plausible_limit(hours: DataFrame) -> float:
     producing = hours.where(F.col("power_mw") > 0).withColumn("fleet", F.lit(True))
-    deciles = exact_quantiles(producing, ["fleet"], "power_mw", {"ninth": Fraction(9, 10)}).first()
-    return PLAUSIBLE_MULTIPLE * deciles["ninth"] if deciles else math.inf
+    decile = rough_quantile(producing, ["fleet"], "power_mw", "ninth", Fraction(9, 10)).first()
+    return PLAUSIBLE_MULTIPLE * decile["ninth"] if decile else math.inf
 
 
 def _examples(hours: DataFrame, lead_hours: int, limit: float) -> DataFrame:
-    """Pair each hour with the one ``lead_hours`` later. Features use no later hour than the first."""
+    """Pair each hour with the one ``lead_hours`` later. Features use no hour after the first."""
     hours = hours.withColumn("plausible", F.when(F.col("power_mw") <= limit, F.col("power_mw")))
     fleet = hours.groupBy("hour_start").agg(F.avg("plausible").alias("fleet_mw"))
     seconds, lead_seconds = F.unix_seconds("hour_start"), lead_hours * HOUR.seconds
     order = Window.partitionBy("turbine_id").orderBy(seconds)
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    hour_wanted = order.rangeBetween(lead_seconds, lead_seconds)
 
     def recent_mean(span_hours: int) -> Column:
         return F.avg("plausible").over(order.rangeBetween(-span_hours * HOUR.seconds + 1, 0))
 
     # The turbine's daily cycle so far, as a first harmonic, at the hour known and the hour wanted.
     def daily_cycle(ahead_seconds: int) -> Column:
-        known, wanted = (2 * math.pi * (seconds + at) / DAY.total_seconds() for at in (0, ahead_seconds))
+        known, wanted = (math.tau * (seconds + at) / (DAY // SECOND) for at in (0, ahead_seconds))
         sine, cosine = (
-            F.covar_pop("plausible", wave(known)).over(so_far) * wave(wanted) for wave in (F.sin, F.cos)
+            F.covar_pop("plausible", wave(known)).over(so_far) * wave(wanted)
+            for wave in (F.sin, F.cos)
         )
         return sine + cosine
 
@@ -63,7 +65,7 @@ def _examples(hours: DataFrame, lead_hours: int, limit: float) -> DataFrame:
             "turbine_id",
             shift("hour_start", lead_hours * HOUR).alias("hour_start"),
             F.col("power_mw").alias("last_known_mw"),
-            F.max("power_mw").over(order.rangeBetween(lead_seconds, lead_seconds)).alias("actual_mw"),
+            F.max("power_mw").over(hour_wanted).alias("actual_mw"),
             array_to_vector(features).alias("features"),
         )
         .dropna(subset="actual_mw")

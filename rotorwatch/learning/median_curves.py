@@ -9,10 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.operators.quantiles import MEDIAN, exact_quantiles
+from rotorwatch.operators.quantiles import rough_quantile
 from rotorwatch.operators.register import with_registered
 from rotorwatch.operators.skew import join_stored
-from rotorwatch.workspace import checkpoint
 
 CURVE_SCHEMA = "model_code string, knot bigint, level double, next_level double"
 
@@ -38,22 +37,24 @@ def fit_curves(rows: DataFrame, turbines: DataFrame, axis: Axis, target: str) ->
     cells = with_registered(rows, turbines, "model_code").select(
         F.struct("model_code").alias("model"), F.floor(axis.position() + 0.5).alias("knot"), target
     )
-    medians = checkpoint(exact_quantiles(cells, ["model", "knot"], target, {"level": MEDIAN}))
+    own_and_fleet = F.array_distinct(F.array("model.model_code", F.lit(None)))
     weight = F.col("value_count")
     known = (
-        medians.withColumn("model_code", F.explode(F.array_distinct(F.array("model.model_code", F.lit(None)))))
+        rough_quantile(cells, ["model", "knot"], target, "median")
+        .withColumn("model_code", F.explode(own_and_fleet))
         .groupBy("model_code", "knot")
-        .agg((F.sum(weight * F.col("level")) / F.sum(weight)).alias("level"))
+        .agg((F.sum(weight * F.col("median")) / F.sum(weight)).alias("level"))
         .groupBy("model_code")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("knot", "level"))).alias("levels"),
             F.min_by("level", "knot").alias("first_level"),
         )
     )
+    knots = F.sequence(F.lit(0), F.ceil(F.lit(axis.limit / axis.step)))
     along = Window.partitionBy("model_code").orderBy("knot")
     latest_level = F.last(F.try_element_at("levels", F.col("knot")), ignorenulls=True).over(along)
     return (
-        known.withColumn("knot", F.explode(F.sequence(F.lit(0), F.ceil(F.lit(axis.limit / axis.step)))))
+        known.withColumn("knot", F.explode(knots))
         .select("model_code", "knot", F.coalesce(latest_level, "first_level").alias("level"))
         .withColumn("next_level", F.coalesce(F.lead("level").over(along), "level"))
     )
@@ -72,8 +73,9 @@ def apply_curves(
         *rows.columns, curve, F.floor(axis.position()).alias("knot")
     )
     rise = (F.col("next_level") - F.col("level")) * (axis.position() - F.col("knot"))
+    pieces = curves.select(curve, "knot", "level", "next_level")
     return (
-        join_stored(placed, curves.select(curve, "knot", "level", "next_level"), ["curve", "knot"], "left")
+        join_stored(placed, pieces, ["curve", "knot"], "left")
         .withColumn(name, F.col("level") + rise)
         .drop("level", "next_level")
     )

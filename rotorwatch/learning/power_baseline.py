@@ -17,7 +17,7 @@ def fit_baseline(cleaned: DataFrame, turbines: DataFrame) -> DataFrame:
 
 
 def with_expected_power(cleaned: DataFrame, turbines: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Add ``expected_mw`` and ``residual_mw`` by a stored baseline; null without a measured speed."""
+    """Add ``expected_mw`` and ``residual_mw`` by a stored baseline; both are null without speed."""
     expected = F.when(F.col("wind_speed").isNotNull(), F.coalesce("expected_mw", F.lit(0.0)))
     return (
         apply_curves(cleaned, turbines, baseline, _SPEED, "expected_mw")

@@ -40,7 +40,8 @@ def estimate_speeds(cleaned: DataFrame, turbines: DataFrame, train_before: datet
     pull = F.col("peer_speed") - F.col("curve_speed")
     miss = F.col("wind_speed") - F.col("curve_speed")
     least_squares = (F.sum(pull * miss) + _SHRINKAGE / 2) / (F.sum(pull * pull) + _SHRINKAGE)
-    shares = clues.where(is_training).groupBy("curve", "knot").agg(least_squares.alias("peer_share"))
+    levels = clues.where(is_training).groupBy("curve", "knot")
+    shares = levels.agg(least_squares.alias("peer_share"))
 
     blend = F.col("curve_speed") + clamp(F.coalesce("peer_share", F.lit(1.0)), 0, 1) * pull
     estimate = F.coalesce(blend, "curve_speed", "peer_speed", F.lit(0.0))

@@ -7,6 +7,9 @@ Counts take one aggregation to learn, no outlier can distort them, and the large
 the operator what is odd.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +17,9 @@ from rotorwatch.functions.instants import HOUR, MINUTE, elapsed, micros, micros_
 from rotorwatch.functions.measures import angle_between
 from rotorwatch.operators.readings import KEY, MEASURES
 from rotorwatch.operators.register import with_registered
-from rotorwatch.operators.skew import join_lookup
+from rotorwatch.operators.skew import join_stored
 from rotorwatch.operators.timeline import look_around
-from rotorwatch.workspace import materialise
+from rotorwatch.workspace import checkpoint, materialise
 
 # A reading is compared with the one before only if that is at most this old.
 MAX_STEP = 3 * HOUR
@@ -36,39 +39,51 @@ def _views() -> dict[str, tuple[list[Column], Column]]:
     turn = angle_between(F.col("previous.wind_direction"), F.col("wind_direction"))
     step = _bin(elapsed("previous.event_ts", "event_ts", MINUTE), 20)
     return {
-        "power_for_speed": ([F.xxhash64("model_code"), F.floor(speed)], _bin(power, 0.1)),
+        "power_for_speed": ([F.struct("model_code"), F.floor(speed)], _bin(power, 0.1)),
         "power_change": ([speed_change], _bin(power - F.col("previous.power_output_mw"), 0.1)),
         "speed_change": ([step], speed_change),
         "direction_change": ([step, _bin(speed, 3)], _bin(turn, 5)),
     }
 
 
+def _place(view: str, given: list[Column], observed: Column) -> Column:
+    """The reading's ``row`` and ``cell`` in a histogram as 64-bit hashes; null without a value."""
+    is_complete = reduce(and_, (value.isNotNull() for value in (*given, observed)))
+    row = F.xxhash64(F.lit(view), *given)
+    return F.when(is_complete, F.struct(row.alias("row"), F.xxhash64(row, observed).alias("cell")))
+
+
 def score_readings(cleaned: DataFrame, turbines: DataFrame) -> DataFrame:
-    """Every reading with its ``unusualness``, in nats, and the histogram that is its ``main_reason``.
+    """Every reading with its ``unusualness``, in nats, and the histogram that adds most to it.
 
-    A histogram for which a reading lacks a value adds nothing; with none left the reason is null.
+    A histogram for which a reading lacks a value adds nothing; with none left, ``main_reason`` is
+    null.
     """
     previous = {"previous": F.struct("event_ts", *MEASURES)}
     is_recent = micros_between("previous.event_ts", "event_ts") <= micros(MAX_STEP)
-    steps = look_around(cleaned.select(*KEY, *MEASURES), ["turbine_id"], max_before=previous)
-    steps = with_registered(steps, turbines, "model_code").withColumn(
-        "previous", F.when(is_recent, F.col("previous"))
+    readings = with_registered(cleaned.select(*KEY, *MEASURES), turbines, "model_code")
+    views = _views()
+    placed = materialise(
+        look_around(readings, ["turbine_id"], max_before=previous)
+        .withColumn("previous", F.when(is_recent, F.col("previous")))
+        .select(*KEY, *MEASURES, *(_place(name, *view).alias(name) for name, view in views.items()))
+    )
+    row_total = F.sum("count").over(Window.partitionBy("row"))
+    surprises = checkpoint(
+        placed.select(F.inline(F.array(*views)))
+        .dropna()
+        .groupBy("row", "cell")
+        .count()
+        .select("cell", F.log((row_total + UNSEEN_READINGS) / F.col("count")).alias("surprise"))
     )
 
-    def cell(given: list[Column], observed: Column) -> Column:
-        is_complete = F.array_size(F.array_compact(F.array(*given, observed))) > len(given)
-        return F.when(is_complete, F.struct(F.array(*given).alias("given"), observed.alias("observed")))
-
-    views = _views()
-    cells = materialise(steps.select(*KEY, *MEASURES, *(cell(*views[name]).alias(name) for name in views)))
-    scored = cells
+    scored = placed
     for name in views:
-        row_total = F.sum("count").over(Window.partitionBy(f"{name}.given"))
-        surprise = F.log((row_total + UNSEEN_READINGS) / F.col("count"))
-        histogram = cells.dropna(subset=name).groupBy(name).count().select(name, surprise.alias("surprise"))
-        scored = join_lookup(scored, histogram, name, "left").withColumn(name, F.col("surprise")).drop("surprise")
+        in_cells = scored.withColumn("cell", F.col(f"{name}.cell")).drop(name)
+        scored = join_stored(in_cells, surprises.toDF("cell", name), "cell", "left")
 
-    strongest = F.greatest(*(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("view")) for name in views))
+    named = (F.struct(F.col(name).alias("surprise"), F.lit(name).alias("view")) for name in views)
+    strongest = F.greatest(*named)
     return scored.select(
         *KEY,
         *MEASURES,

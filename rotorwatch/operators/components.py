@@ -48,5 +48,7 @@ def _merge_parents(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """True if every node that has a lower neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("degree")
+    )
     return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()

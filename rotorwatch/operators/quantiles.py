@@ -1,8 +1,11 @@
-"""Exact quantiles of groups of any size.
+"""Quantiles of groups of any size, by narrowing histograms.
 
-Spark's exact percentile gathers a group's distinct values in one task. Here a mergeable sketch with
-a guaranteed rank error first brackets each quantile. A second pass counts the values below and
-above the bracket, and only the few inside it are put in order.
+Spark's exact percentile gathers a group's distinct values in one task. Here one aggregation counts
+each group's values in buckets, and the running total shows which bucket holds a quantile. Each
+further pass divides that bucket again, until it holds a single value; two passes mostly suffice.
+No task ever sees more of a group than its buckets.
+
+Null values are ignored, and keys must not be null.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,10 +14,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.operators.skew import join_lookup
+from rotorwatch.operators.skew import join_stored
+from rotorwatch.validation import require_positive
+from rotorwatch.workspace import checkpoint
 
 MEDIAN = Fraction(1, 2)
-SKETCH_ACCURACY = 10_000
+# The first pass knows no range, so a bucket is this share of 1 + |value| wide.
+FIRST_BUCKET_WIDTH = 0.005
+BUCKETS_PER_PASS = 10_000
 
 
 def exact_quantiles(
@@ -22,57 +29,79 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     levels: Mapping[str, Fraction],
-    accuracy: int = SKETCH_ACCURACY,
+    buckets: int = BUCKETS_PER_PASS,
 ) -> DataFrame:
     """One row per group, with a column per level: of n sorted values, the one at ceil(level * n).
 
-    ``value_count`` is n. Null values are ignored; keys must not be null. ``accuracy`` only trades
-    the size of the sketch against the width of the bracket. ``rows`` is scanned more than once.
+    ``value_count`` is n. ``buckets`` only trades the size of a histogram against the number of
+    passes, each of which scans ``rows``.
     """
-    values = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("value"))
-    margin = 2 / accuracy
-    edges = [
-        min(1.0, max(0.0, float(level) + side))
-        for level in sorted(levels.values())
-        for side in (-margin, margin)
-    ]
-    brackets = values.groupBy(*keys).agg(F.percentile_approx("value", edges, accuracy).alias("edges"))
-
-    # Zones are numbered upwards: even ones lie between brackets, odd ones inside a bracket.
-    zone = F.lit(len(edges))
-    for lower in reversed(range(0, len(edges), 2)):
-        zone = (
-            F.when(F.col("value") < F.col("edges")[lower], lower)
-            .when(F.col("value") <= F.col("edges")[lower + 1], lower + 1)
-            .otherwise(zone)
-        )
-    counts = (
-        join_lookup(values, brackets, keys)
-        .withColumn("zone", zone)
-        .groupBy(*keys, "zone", F.when(F.col("zone") % 2 == 1, F.col("value")).alias("value"))
-        .count()
-    )
-
-    group = Window.partitionBy(*keys)
-    ranked = counts.withColumns(
-        {
-            "reached": F.sum("count").over(group.orderBy("zone", "value")),
-            "total": F.sum("count").over(group),
-        }
-    )
+    require_positive("buckets", buckets)
+    values, low, high = _values(rows, keys, value), F.col("low"), F.col("high")
+    divided = F.rint((F.col("value") - low) / (high - low) * buckets)
+    bucket = F.when(F.col("size") > buckets, divided).otherwise(F.col("value"))
 
-    def quantile(name: str, level: Fraction) -> Column:
-        target = F.col("total") * level.numerator
-        below = F.col("reached") - F.col("count")
-        holds = (below * level.denominator < target) & (target <= F.col("reached") * level.denominator)
-        missed = F.raise_error(F.lit(f"{name} lies outside its bracket"))
-        return F.coalesce(F.min(F.when(holds, F.col("value"))), missed).alias(name)
+    brackets = checkpoint(_first_brackets(values, keys, levels))
+    while not (wide := brackets.where(low < high)).isEmpty():
+        inside = join_stored(values, wide, keys).where(F.col("value").between(low, high))
+        finer = _histogram(inside, [*keys, "value_count", "level", "rank"], bucket)
+        brackets = checkpoint(brackets.where(low == high).unionByName(_bucket_at_rank(finer)))
 
-    return ranked.groupBy(*keys).agg(
-        F.sum("count").alias("value_count"), *(quantile(*each) for each in levels.items())
-    )
+    found = (F.min(F.when(F.col("level") == name, low)).alias(name) for name in levels)
+    return brackets.groupBy(*keys, "value_count").agg(*found)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The lower middle value of each group, in a column called ``name``."""
     return exact_quantiles(rows, keys, value, {name: MEDIAN}).drop("value_count")
+
+
+def rough_quantile(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, level: Fraction = MEDIAN
+) -> DataFrame:
+    """Each group's ``value_count``, and its quantile to within a first bucket, from a single scan.
+
+    Unlike a sketch's, the result does not depend on how the rows are partitioned, so a model that
+    is trained on it can be reproduced.
+    """
+    brackets = _first_brackets(_values(rows, keys, value), keys, {name: level})
+    progress = (F.col("rank") - 0.5) / F.col("size")
+    estimate = F.col("low") + progress * (F.col("high") - F.col("low"))
+    return brackets.select(*keys, "value_count", estimate.alias(name))
+
+
+def _values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("value"))
+
+
+def _first_brackets(
+    values: DataFrame, keys: Sequence[str], levels: Mapping[str, Fraction]
+) -> DataFrame:
+    """Per group and ``level``, the bucket that holds the quantile and its ``rank`` in there."""
+
+    def target(name: str, level: Fraction) -> Column:
+        rounded_up = F.col("value_count") * level.numerator + (level.denominator - 1)
+        rank = F.call_function("div", rounded_up, F.lit(level.denominator))
+        return F.struct(F.lit(name).alias("level"), rank.alias("rank"))
+
+    bucket = F.rint(F.signum("value") * F.log1p(F.abs("value")) / FIRST_BUCKET_WIDTH)
+    return _bucket_at_rank(
+        _histogram(values, keys, bucket)
+        .withColumn("value_count", F.sum("size").over(Window.partitionBy(*keys)))
+        .select("*", F.inline(F.array(*(target(*each) for each in levels.items()))))
+    )
+
+
+def _histogram(values: DataFrame, group: Sequence[str], bucket: Column) -> DataFrame:
+    """Each bucket's ``size``, its ``low`` and ``high`` value, and how many lie ``below`` it."""
+    reached = F.sum("size").over(Window.partitionBy(*group).orderBy("low"))
+    return (
+        values.groupBy(*group, bucket.alias("bucket"))
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .select(*group, "size", "low", "high", (reached - F.col("size")).alias("below"))
+    )
+
+
+def _bucket_at_rank(histogram: DataFrame) -> DataFrame:
+    in_bucket = histogram.withColumn("rank", F.col("rank") - F.col("below")).drop("below")
+    return in_bucket.where(F.col("rank").between(1, F.col("size")))

@@ -38,7 +38,9 @@ def score_in_groups(
     )
 
 
-def flag(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD, score: str = "z_score") -> DataFrame:
+def flag(
+    scored: DataFrame, threshold: float = DEFAULT_THRESHOLD, score: str = "z_score"
+) -> DataFrame:
     """Add ``is_anomaly``: the score is strictly beyond the threshold, high or low."""
     require_positive("threshold", threshold)
     return scored.withColumn("is_anomaly", F.abs(score) > threshold)

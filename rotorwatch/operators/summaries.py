@@ -36,7 +36,7 @@ def _aggregate(readings: DataFrame, window_hours: int, time_zone: str, *more: Co
         .groupBy(*PERIOD_KEY)
         .agg(
             shift("period_start", window_hours * HOUR).alias("period_end"),
-            *(aggregate(power).alias(name) for aggregate, name in zip(aggregates, POWER_STATISTICS)),
+            *(compute(power).alias(name) for compute, name in zip(aggregates, POWER_STATISTICS)),
             local_date("period_start", time_zone).alias("period_date"),
             *more,
         )
@@ -89,6 +89,7 @@ def _pool(parts: DataFrame, start: str) -> DataFrame:
     group = Window.partitionBy("turbine_id", start)
     within = F.coalesce(F.col("power_stddev_mw") ** 2 * (count - 1), F.lit(0.0))
     between = count * (mean - F.col("pooled_mean")) ** 2
+    variance = F.try_divide(F.sum(within + between), F.sum(count) - 1)
     return (
         parts.withColumn("pooled_mean", F.sum(count * mean).over(group) / F.sum(count).over(group))
         .groupBy("turbine_id", start)
@@ -96,7 +97,7 @@ def _pool(parts: DataFrame, start: str) -> DataFrame:
             F.min("min_power_mw").alias("min_power_mw"),
             F.max("max_power_mw").alias("max_power_mw"),
             F.max("pooled_mean").alias("avg_power_mw"),
-            F.sqrt(F.try_divide(F.sum(within + between), F.sum(count) - 1)).alias("power_stddev_mw"),
+            F.sqrt(variance).alias("power_stddev_mw"),
             F.sum(count).alias("reading_count"),
         )
     )

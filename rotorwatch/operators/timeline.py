@@ -26,7 +26,7 @@ def earlier_rows(window: WindowSpec) -> WindowSpec:
 
 
 def with_blocks(rows: DataFrame, keys: Sequence[str], time: str = "event_ts") -> DataFrame:
-    """Add ``block``: the start of the row's UTC day, or of its minute if that day is ``crowded``."""
+    """Add ``block``: the start of the row's UTC day, or of its minute if the day is ``crowded``."""
     by_day = rows.withColumn("block", floor_to(time, DAY))
     crowded = F.col("shares").isNotNull()
     block = F.when(crowded, floor_to(time, MINUTE)).otherwise(F.col("block"))
@@ -90,51 +90,58 @@ def find_runs(
     of each ``summed`` column, for the runs that satisfy ``worth_reporting``. Runs inside a block
     are settled there; only the pieces at the two ends of a block are joined up per series.
     """
-    pieces = with_blocks(rows, keys).select(
+    in_block = Window.partitionBy(*keys, "block").orderBy("run_start")
+    single_rows = with_blocks(rows, keys).select(
         *keys,
         "block",
         state.alias("state"),
         F.col("event_ts").alias("run_start"),
         F.col("event_ts").alias("run_end"),
-        F.lit(1).alias("reading_count"),
         *summed,
     )
-    in_block = Window.partitionBy(*keys, "block").orderBy("run_start")
-    at_edge = F.col("opens_block") | F.col("closes_block")
-    pieces = checkpoint(
-        _join_pieces(pieces, [*keys, "block"], _continues(in_block, max_step), summed)
-        .withColumn("opens_block", F.lag("run_start").over(in_block).isNull())
-        .withColumn("closes_block", F.lead("run_start").over(in_block).isNull())
-        .where(at_edge | worth_reporting)
+    marked = single_rows.withColumns(
+        {
+            "reading_count": F.lit(1),
+            "opens_block": F.lag("run_end").over(in_block).isNull(),
+            "closes_block": F.lead("run_start").over(in_block).isNull(),
+            "continues": _continues(in_block, max_step),
+            "is_repeated": F.col("state") == F.lead("state").over(in_block),
+        }
     )
+    at_edge = F.col("opens_block") | F.col("closes_block")
+    matters = at_edge | worth_reporting
+    # Most rows differ from both their neighbours, and go no further.
+    in_runs = marked.where(F.col("continues") | F.col("is_repeated") | matters)
+    pieces = checkpoint(_join_pieces(in_runs, [*keys, "block"], summed).where(matters))
 
     in_series = Window.partitionBy(*keys).orderBy("run_start")
     continues = F.col("opens_block") & _continues(in_series, max_step)
-    across_blocks = _join_pieces(pieces.where(at_edge), keys, continues, summed)
-    inside_blocks = pieces.where(~at_edge).select(across_blocks.columns)
-    return across_blocks.union(inside_blocks).where(F.col("state").isNotNull() & worth_reporting)
+    return (
+        _join_pieces(pieces.where(at_edge).withColumn("continues", continues), keys, summed)
+        .unionByName(pieces.where(~at_edge).drop("block"))
+        .where(F.col("state").isNotNull() & worth_reporting)
+        .drop("opens_block", "closes_block")
+    )
 
 
 def _continues(order: WindowSpec, max_step: timedelta | None) -> Column:
-    same_state = F.col("state").eqNullSafe(F.lag("state").over(order))
+    same_state = F.col("state") == F.lag("state").over(order)
     if max_step is None:
         return same_state
     step = micros_between(F.lag("run_end").over(order), "run_start")
     return same_state & (step <= micros(max_step))
 
 
-def _join_pieces(
-    pieces: DataFrame, keys: Sequence[str], continues: Column, summed: Sequence[str]
-) -> DataFrame:
+def _join_pieces(pieces: DataFrame, keys: Sequence[str], summed: Sequence[str]) -> DataFrame:
+    """Merge each piece that ``continues`` into the one before it."""
+    starts_run = ~F.coalesce("continues", F.lit(False))
     order = Window.partitionBy(*keys).orderBy("run_start")
     return (
-        pieces.withColumn("starts_run", ~F.coalesce(continues, F.lit(False)))
-        .withColumn("run", F.count_if("starts_run").over(order))
+        pieces.withColumn("run", F.count_if(starts_run).over(order))
         .groupBy(*keys, "run")
         .agg(
-            F.min("state").alias("state"),
-            F.min("run_start").alias("run_start"),
-            F.max("run_end").alias("run_end"),
+            *(F.min(name).alias(name) for name in ("state", "run_start")),
+            *(F.max(name).alias(name) for name in ("run_end", "opens_block", "closes_block")),
             *(F.sum(name).alias(name) for name in ("reading_count", *summed)),
         )
         .drop("run")

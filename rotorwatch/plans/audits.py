@@ -55,7 +55,7 @@ def sensor_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unregistered_turbine_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that enter the fleet baseline without being in the register, with the likely one meant."""
+    """Ids that enter the fleet baseline without being registered, with the one probably meant."""
     fleet = Fleet(spark, data_dir)
     return feed.unregistered_ids(fleet.keyed(), fleet.turbines())
 
@@ -86,7 +86,8 @@ def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily alerts for sites with much missing data or many repeated readings."""
     fleet = Fleet(spark, data_dir)
-    return coverage.site_alerts(fleet.keyed(), daily_completeness(spark, data_dir), fleet.turbines())
+    completeness = daily_completeness(spark, data_dir)
+    return coverage.site_alerts(fleet.keyed(), completeness, fleet.turbines())
 
 
 def frozen_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +113,12 @@ def wind_vane_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return instruments.vane_offsets(fleet.unfilled(), fleet.turbines())
 
 
+def anemometer_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's wind speed relative to its site's, to find sensors that read high or low."""
+    fleet = Fleet(spark, data_dir)
+    return instruments.speed_biases(fleet.unfilled(), fleet.turbines())
+
+
 def interpolate_wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing wind speeds, repaired from the turbine's measurements just before and after."""
     return repair.interpolate_speed(Fleet(spark, data_dir).unfilled())
@@ -124,5 +131,5 @@ def fill_speed_from_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_aligned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All turbines on one hourly grid, with the last power carried over gaps of under three hours."""
+    """All turbines on one hourly grid, with the last power carried over gaps under three hours."""
     return repair.align_to_hours(Fleet(spark, data_dir).unfilled())

@@ -37,7 +37,7 @@ def robust_fleet_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clipped_fleet_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily scores against a fleet baseline from which extremes were removed until it was stable."""
+    """Daily scores against a fleet baseline that was cleared of extremes until it was stable."""
     return robust.score_after_clipping(Fleet(spark, data_dir).summary())
 
 

@@ -20,7 +20,7 @@ class Fleet(Dataset):
         return keyed_rows(self.feed())
 
     def standardised(self, *provenance: str) -> DataFrame:
-        """One row per reading. Only the named provenance columns are carried through the shuffle."""
+        """One row per reading. Only the named provenance columns go through the shuffle."""
         return standardise(self.feed().select(*RAW_COLUMNS, *provenance))
 
     def unfilled(self, *provenance: str) -> DataFrame:

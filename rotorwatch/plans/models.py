@@ -19,10 +19,11 @@ def learned_power_baseline(
 ) -> DataFrame:
     """Learn and store each model's power curve, and hold later readings against the stored one."""
     fleet, is_training = Fleet(spark, data_dir), F.col("event_ts") < midnight(hold_out_from)
-    measured = fleet.unfilled().dropna(subset="wind_speed").select(*KEY, "wind_speed", "power_output_mw")
-    turbines = fleet.turbines()
-    stored = fleet.scratch_store().overwrite(BASELINE, fit_baseline(measured.where(is_training), turbines))
-    return with_expected_power(measured.where(~is_training), turbines, stored)
+    measured, turbines = fleet.unfilled().dropna(subset="wind_speed"), fleet.turbines()
+    baseline = fit_baseline(measured.where(is_training), turbines)
+    stored = fleet.scratch_store().overwrite(BASELINE, baseline)
+    later = measured.where(~is_training).select(*KEY, "wind_speed", "power_output_mw")
+    return with_expected_power(later, turbines, stored)
 
 
 def learned_speed_fill(
@@ -30,7 +31,9 @@ def learned_speed_fill(
 ) -> DataFrame:
     """Wind speed estimated from a turbine's power and its neighbours, beside the measured one."""
     fleet = Fleet(spark, data_dir)
-    return speed_estimate.estimate_speeds(fleet.unfilled(), fleet.turbines(), midnight(hold_out_from))
+    return speed_estimate.estimate_speeds(
+        fleet.unfilled(), fleet.turbines(), midnight(hold_out_from)
+    )
 
 
 def fault_day_classifier(
@@ -46,7 +49,7 @@ def fault_day_classifier(
 def six_hour_power_forecast(
     spark: SparkSession, data_dir: str, hold_out_from: date = HOLD_OUT_FROM
 ) -> DataFrame:
-    """Each turbine's hourly power as forecast six hours earlier, beside what it turned out to be."""
+    """Each turbine's hourly power as forecast six hours earlier, beside what it really was."""
     return forecast.forecast_power(Fleet(spark, data_dir).unfilled(), midnight(hold_out_from))
 
 

@@ -1,10 +1,10 @@
-"""Production queries: energy, power curves, the wind resource, ramps and standstills."""
+"""Production queries: energy, power curves, the wind resource, standstills and their cost."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.operators.cleaning import usable_readings
 from rotorwatch.plans.inputs import Fleet
-from rotorwatch.production import curves, energy, neighbours, outages, ramps, wind
+from rotorwatch.production import curves, energy, neighbours, outages, ramps, reliability, wind
 
 
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,24 @@ def outage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.group_into_incidents(episodes, Fleet(spark, data_dir).turbines())
 
 
+def weekly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each week's hours with wind fit to run in which a turbine did run."""
+    fleet = Fleet(spark, data_dir)
+    return outages.availability(fleet.unfilled(), fleet.turbines(), fleet.models())
+
+
+def lost_energy_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's energy lost to faults, planned work and curtailment, or with no ticket."""
+    fleet = Fleet(spark, data_dir)
+    return reliability.lost_energy(fleet.unfilled(), fleet.turbines(), fleet.tickets())
+
+
+def reliability_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model's turbines fail, and how long their repairs take."""
+    fleet = Fleet(spark, data_dir)
+    return reliability.fault_rates(fleet.summary(), fleet.turbines(), fleet.tickets())
+
+
 def neighbour_power_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely turbines within a kilometre track each other, to choose ones to compare with."""
     fleet = Fleet(spark, data_dir)

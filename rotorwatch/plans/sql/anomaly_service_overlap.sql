@@ -1,9 +1,12 @@
--- Each flagged day with its tickets. Covered time is summed over the stretches between ticket edges.
+-- Each flagged day with its tickets. Covered time is summed between the edges of tickets.
 WITH edges AS (
     SELECT DISTINCT turbine_id, period_start, unnest([covered_from, covered_until]) AS edge
     FROM ticket_cover
 ), stretches AS (
-    SELECT *, epoch(lead(edge) OVER (PARTITION BY turbine_id, period_start ORDER BY edge) - edge) AS seconds
+    SELECT
+        *,
+        epoch(lead(edge) OVER (PARTITION BY turbine_id, period_start ORDER BY edge) - edge)
+            AS seconds
     FROM edges
 ), covered AS (
     SELECT turbine_id, period_start, sum(seconds) / 3600 AS hours

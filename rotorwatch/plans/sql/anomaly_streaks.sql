@@ -10,7 +10,9 @@ FROM (
     SELECT
         *,
         if(z_score < 0, 'low', 'high') AS side,
-        period_date - (row_number() OVER (PARTITION BY turbine_id, side ORDER BY period_date))::INTEGER AS streak
+        period_date
+            - (row_number() OVER (PARTITION BY turbine_id, side ORDER BY period_date))::INTEGER
+            AS streak
     FROM fleet_anomaly_flags
     WHERE is_anomaly
 )

@@ -4,7 +4,9 @@ FROM (
     SELECT * FROM standardise_readings
     UNION ALL BY NAME
     SELECT
-        * REPLACE (trim(turbine_id, ' ') AS turbine_id, make_timestamp(epoch_us(event_ts)) AS event_ts)
+        * REPLACE (
+            trim(turbine_id, ' ') AS turbine_id, make_timestamp(epoch_us(event_ts)) AS event_ts
+        )
         RENAME (power_output AS power_output_mw)
     FROM reading_corrections
     WHERE change_type IN ('upsert', 'delete')

@@ -7,5 +7,8 @@ SELECT
     count(*) FILTER (delay > 168) AS late_168h,
     avg(delay) AS avg_delay_hours,
     max(delay) AS max_delay_hours
-FROM (SELECT event_ts::DATE AS event_date, epoch(received_at - event_ts) / 3600 AS delay FROM first_arrivals)
+FROM (
+    SELECT event_ts::DATE AS event_date, epoch(received_at - event_ts) / 3600 AS delay
+    FROM first_arrivals
+)
 GROUP BY ALL

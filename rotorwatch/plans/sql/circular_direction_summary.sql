@@ -3,7 +3,8 @@ SELECT
     turbine_id,
     event_date,
     reading_count,
-    if(radius >= 1e-6, round((degrees(atan2(east, north)) + 360) % 360, 8) % 360, NULL) AS mean_direction,
+    if(radius >= 1e-6, round((degrees(atan2(east, north)) + 360) % 360, 8) % 360, NULL)
+        AS mean_direction,
     if(radius >= 1e-6, radius, 0) AS steadiness
 FROM (
     SELECT

@@ -6,14 +6,19 @@ WITH RECURSIVE members(turbine_id, period_start, mw, pass) AS (
     FROM (
         SELECT
             *,
-            stddev_samp(mw) OVER fleet >= 1e-9 AND abs(mw - avg(mw) OVER fleet) > 3 * stddev_samp(mw) OVER fleet
+            stddev_samp(mw) OVER fleet >= 1e-9
+                AND abs(mw - avg(mw) OVER fleet) > 3 * stddev_samp(mw) OVER fleet
                 AS removed
         FROM members
         WINDOW fleet AS (PARTITION BY period_start)
     )
     QUALIFY NOT removed AND bool_or(removed) OVER (PARTITION BY period_start)
 ), stable AS (
-    SELECT period_start, pass AS last_pass, avg(mw) AS baseline_avg_mw, stddev_samp(mw) AS baseline_stddev_mw
+    SELECT
+        period_start,
+        pass AS last_pass,
+        avg(mw) AS baseline_avg_mw,
+        stddev_samp(mw) AS baseline_stddev_mw
     FROM members
     GROUP BY period_start, pass
     QUALIFY pass = max(pass) OVER (PARTITION BY period_start)

@@ -14,10 +14,12 @@ FROM (
     SELECT
         correction_id, turbine_id, change_type, issued_at,
         make_timestamp(epoch_us(event_ts)) AS event_ts,
-        (trim(turbine_id, ' ') <> '' AND event_ts IS NOT NULL AND change_type IN ('upsert', 'delete'))
+        (trim(turbine_id, ' ') <> '' AND event_ts IS NOT NULL
+            AND change_type IN ('upsert', 'delete'))
             IS TRUE AS applies,
         count(*) AS deliveries
     FROM reading_corrections
     GROUP BY ALL
 ) c
-LEFT JOIN standardise_readings r ON r.turbine_id = trim(c.turbine_id, ' ') AND r.event_ts = c.event_ts
+LEFT JOIN standardise_readings r
+    ON r.turbine_id = trim(c.turbine_id, ' ') AND r.event_ts = c.event_ts

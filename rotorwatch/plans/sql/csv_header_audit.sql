@@ -8,5 +8,6 @@ SELECT
         ELSE 'ok'
     END AS verdict,
     coalesce(array_to_string(missing, ','), '') AS missing_names,
-    (SELECT count(*) FROM export_fields f WHERE f.file_name = h.file_name AND NOT is_header) AS data_lines
+    (SELECT count(*) FROM export_fields f WHERE f.file_name = h.file_name AND NOT is_header)
+        AS data_lines
 FROM export_headers h

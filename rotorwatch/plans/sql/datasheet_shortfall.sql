@@ -13,7 +13,8 @@ SELECT
     avg(power_output_mw) AS avg_power_mw,
     avg(CASE
         WHEN a.speed = b.speed THEN a.mw
-        WHEN a.speed < b.speed THEN a.mw + (b.mw - a.mw) * (wind_speed - a.speed) / (b.speed - a.speed)
+        WHEN a.speed < b.speed
+            THEN a.mw + (b.mw - a.mw) * (wind_speed - a.speed) / (b.speed - a.speed)
         ELSE 0
     END) AS avg_warranted_mw,
     avg_power_mw / nullif(avg_warranted_mw, 0) AS delivered_ratio

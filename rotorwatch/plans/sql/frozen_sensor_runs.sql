@@ -6,13 +6,15 @@ FROM (
     SELECT
         *,
         row_number() OVER (PARTITION BY turbine_id, sensor ORDER BY event_ts)
-            - row_number() OVER (PARTITION BY turbine_id, sensor, stuck_value ORDER BY event_ts) AS run
+            - row_number() OVER (PARTITION BY turbine_id, sensor, stuck_value ORDER BY event_ts)
+            AS run
     FROM (
         SELECT
             turbine_id,
             event_ts,
             unnest(['wind_speed', 'wind_direction']) AS sensor,
-            unnest([if(speed_ok, wind_speed, NULL), if(direction_ok, wind_direction, NULL)]) AS stuck_value
+            unnest([if(speed_ok, wind_speed, NULL), if(direction_ok, wind_direction, NULL)])
+                AS stuck_value
         FROM keyed_rows
         WHERE copy_place = 1
     )

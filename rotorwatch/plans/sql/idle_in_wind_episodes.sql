@@ -6,12 +6,17 @@ SELECT
     count(*) AS reading_count,
     avg(wind_speed) AS avg_speed
 FROM (
-    SELECT *, count(*) FILTER (NOT is_idle OR after_pause) OVER (PARTITION BY turbine_id ORDER BY event_ts) AS episode
+    SELECT
+        *,
+        count(*) FILTER (NOT is_idle OR after_pause)
+            OVER (PARTITION BY turbine_id ORDER BY event_ts) AS episode
     FROM (
         SELECT
             turbine_id, event_ts, wind_speed,
-            power_output_mw = 0 AND wind_speed > cut_in_speed AND wind_speed < cut_out_speed AS is_idle,
-            event_ts > lag(event_ts) OVER (PARTITION BY turbine_id ORDER BY event_ts) + INTERVAL 3 HOUR
+            power_output_mw = 0 AND wind_speed > cut_in_speed AND wind_speed < cut_out_speed
+                AS is_idle,
+            event_ts
+                > lag(event_ts) OVER (PARTITION BY turbine_id ORDER BY event_ts) + INTERVAL 3 HOUR
                 AS after_pause
         FROM binned_readings
         JOIN turbine_models USING (model_code)

@@ -5,7 +5,8 @@ SELECT
     a.event_ts AS before_ts,
     b.event_ts AS after_ts,
     CASE WHEN after_ts <= before_ts + INTERVAL 6 HOUR THEN
-        (a.wind_speed * epoch(after_ts - gap.event_ts) + b.wind_speed * epoch(gap.event_ts - before_ts))
+        (a.wind_speed * epoch(after_ts - gap.event_ts)
+            + b.wind_speed * epoch(gap.event_ts - before_ts))
         / epoch(after_ts - before_ts)
     END AS wind_speed
 FROM (SELECT * FROM cleaned_rows WHERE NOT speed_ok) gap

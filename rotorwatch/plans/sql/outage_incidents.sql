@@ -1,6 +1,7 @@
 -- Each episode with all that it reaches through links.
 WITH RECURSIVE episodes AS MATERIALIZED (
-    SELECT *, row_number() OVER (ORDER BY episode_start, turbine_id) AS id FROM idle_in_wind_episodes
+    SELECT *, row_number() OVER (ORDER BY episode_start, turbine_id) AS id
+    FROM idle_in_wind_episodes
 ), links AS MATERIALIZED (
     SELECT a.id AS source, b.id AS target
     FROM neighbours

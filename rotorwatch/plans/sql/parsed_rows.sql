@@ -2,10 +2,17 @@
 SELECT
     * REPLACE (trim(turbine_id, ' ') AS turbine_id),
     timezone('UTC', CASE
-        WHEN regexp_full_match("timestamp", ' *\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?) *')
+        WHEN regexp_full_match(
+            "timestamp",
+            ' *\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?) *'
+        )
             THEN try_cast(trim("timestamp") AS TIMESTAMPTZ)
-        WHEN regexp_full_match("timestamp", ' *\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)? *')
-            THEN timezone((SELECT time_zone FROM settings), try_cast(trim("timestamp") AS TIMESTAMP))
+        WHEN regexp_full_match(
+            "timestamp", ' *\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)? *'
+        )
+            THEN timezone(
+                (SELECT time_zone FROM settings), try_cast(trim("timestamp") AS TIMESTAMP)
+            )
     END) AS event_ts,
     CASE WHEN isfinite(power_output_mw) THEN power_output_mw END AS finite_mw,
     coalesce(finite_mw >= 0, false) AS power_ok,

@@ -9,7 +9,9 @@ SELECT
     stddev_samp(power_output_mw) AS power_stddev_mw,
     count(*) AS reading_count
 FROM (
-    SELECT *, time_bucket(INTERVAL 6 HOUR, event_ts) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+    SELECT
+        *,
+        time_bucket(INTERVAL 6 HOUR, event_ts) - to_hours(unnest([0, 6, 12, 18])) AS window_start
     FROM cleaned_rows
 )
 GROUP BY ALL

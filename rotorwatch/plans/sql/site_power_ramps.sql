@@ -8,7 +8,8 @@ SELECT
     sum(rated_mw) AS capacity_mw,
     (power_mw - previous_mw) / capacity_mw AS ramp_share
 FROM hourly_means now
-JOIN hourly_means was ON was.turbine_id = now.turbine_id AND was.hour_start = now.hour_start - INTERVAL 1 HOUR
+JOIN hourly_means was
+    ON was.turbine_id = now.turbine_id AND was.hour_start = now.hour_start - INTERVAL 1 HOUR
 JOIN rated_turbines t ON t.turbine_id = now.turbine_id
 WHERE site_id IS NOT NULL
 GROUP BY site_id, now.hour_start

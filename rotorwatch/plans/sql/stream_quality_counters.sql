@@ -7,6 +7,7 @@ SELECT
     count(*) FILTER (NOT power_ok) AS bad_power,
     count(*) FILTER (NOT speed_ok) AS bad_speed,
     count(*) FILTER (NOT direction_ok) AS bad_direction,
-    count(event_ts) FILTER (turbine_id <> '' AND power_ok AND speed_ok AND direction_ok) AS sound_rows
+    count(event_ts) FILTER (turbine_id <> '' AND power_ok AND speed_ok AND direction_ok)
+        AS sound_rows
 FROM parsed_rows
 GROUP BY ALL

@@ -2,7 +2,8 @@
 SELECT
     *,
     if(stddev_samp(performance_ratio) OVER fleet >= 1e-9,
-        (performance_ratio - avg(performance_ratio) OVER fleet) / stddev_samp(performance_ratio) OVER fleet,
+        (performance_ratio - avg(performance_ratio) OVER fleet)
+            / stddev_samp(performance_ratio) OVER fleet,
         0) AS z_score,
     abs(z_score) > 2 AS is_anomaly
 FROM (

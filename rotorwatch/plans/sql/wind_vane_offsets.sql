@@ -11,7 +11,10 @@ WITH vectors AS (
     WHERE direction_ok
     GROUP BY ALL
 ), offsets AS (
-    SELECT own.turbine_id, site_id, atan2(own.east, own.north) - atan2(sum(peer.east), sum(peer.north)) AS angle
+    SELECT
+        own.turbine_id,
+        site_id,
+        atan2(own.east, own.north) - atan2(sum(peer.east), sum(peer.north)) AS angle
     FROM vectors own
     JOIN vectors peer USING (site_id, hour_start)
     WHERE peer.turbine_id <> own.turbine_id AND own.east ** 2 + own.north ** 2 >= 1e-12

@@ -33,13 +33,15 @@ def stored_range_summary(
     last: date = date(2025, 10, 19),
 ) -> DataFrame:
     """Store the cleaned readings, and summarise one week from just its partitions."""
-    stored = Fleet(spark, data_dir).scratch_store().overwrite(CLEANED, clean_readings(spark, data_dir))
+    store = Fleet(spark, data_dir).scratch_store()
+    stored = store.overwrite(CLEANED, clean_readings(spark, data_dir))
     return range_summary(stored, first, last)
 
 
 def weekly_from_daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily summary, and derive the weekly one from it alone."""
-    stored = Fleet(spark, data_dir).scratch_store().overwrite(SUMMARY, period_summary(spark, data_dir))
+    store = Fleet(spark, data_dir).scratch_store()
+    stored = store.overwrite(SUMMARY, period_summary(spark, data_dir))
     return roll_up(stored, window_hours=168)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.instants import utc_date
 from rotorwatch.functions.measures import MAX_WIND_SPEED, is_finite, speed_bin
-from rotorwatch.operators.quantiles import MEDIAN, exact_quantiles
+from rotorwatch.operators.quantiles import MEDIAN, exact_median, exact_quantiles
 from rotorwatch.operators.register import with_model
 from rotorwatch.operators.skew import join_lookup
 
@@ -16,22 +16,34 @@ CURVE_QUANTILES = {
     "median_power_mw": MEDIAN,
     "p90_power_mw": Fraction(9, 10),
 }
+_CELL = ["model_code", "bin_start"]
+
+
+def _binned(cleaned: DataFrame, turbines: DataFrame) -> DataFrame:
+    measured = with_model(cleaned.dropna(subset="wind_speed"), turbines)
+    return measured.withColumn("bin_start", speed_bin())
 
 
 def measured_curves(cleaned: DataFrame, turbines: DataFrame) -> DataFrame:
     """Mean and exact quantiles of power per model and 0.5 m/s bin of measured speed."""
-    cell = ["model_code", "bin_start"]
-    binned = with_model(cleaned.dropna(subset="wind_speed"), turbines).withColumn(
-        "bin_start", speed_bin()
-    )
-    means = binned.groupBy(*cell).agg(
+    binned = _binned(cleaned, turbines)
+    means = binned.groupBy(*_CELL).agg(
         F.count("*").alias("reading_count"),
         F.count_distinct("turbine_id").alias("turbine_count"),
         F.avg("wind_speed").alias("avg_speed"),
         F.avg("power_output_mw").alias("avg_power_mw"),
     )
-    quantiles = exact_quantiles(binned, cell, "power_output_mw", CURVE_QUANTILES)
-    return means.join(quantiles.drop("value_count"), cell)
+    quantiles = exact_quantiles(binned, _CELL, "power_output_mw", CURVE_QUANTILES)
+    return means.join(quantiles.drop("value_count"), _CELL)
+
+
+def with_typical_power(cleaned: DataFrame, turbines: DataFrame) -> DataFrame:
+    """Add ``typical_mw``: the exact median power of the turbine's model in the same speed bin.
+
+    Readings without a measured speed or a registered model are left out.
+    """
+    binned = _binned(cleaned, turbines)
+    return join_lookup(binned, exact_median(binned, _CELL, "power_output_mw", "typical_mw"), _CELL)
 
 
 def _curve_pieces(models: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def energy_per_day(cleaned: DataFrame) -> DataFrame:
     midnight = shift(floor_to("event_ts", DAY), DAY)
 
     def piece(start: Column, end: Column) -> Column:
-        return F.struct(utc_date(start).alias("event_date"), micros_between(start, end).alias("held"))
+        duration = micros_between(start, end)
+        return F.struct(utc_date(start).alias("event_date"), duration.alias("held"))
 
     pieces = F.array(piece(F.col("event_ts"), F.least(until, midnight)), piece(midnight, until))
     return (
@@ -71,7 +72,7 @@ def capacity_factors(energy: DataFrame, turbines: DataFrame, models: DataFrame)
 
 
 def _is_zone_name(zone: Column) -> Column:
-    """Exactly an IANA name that Spark knows too. Spark alone would accept offsets such as +02:00."""
+    """Exactly an IANA name that Spark knows too. Spark alone would accept offsets like +02:00."""
     names = F.split(F.lit(",".join(sorted(available_timezones()))), ",")
     probe = F.concat(F.lit("2000-01-01 00:00:00 "), zone).try_cast("timestamp")
     return F.array_contains(names, zone) & probe.isNotNull()

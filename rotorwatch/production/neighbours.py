@@ -12,7 +12,7 @@ MIN_SHARED_HOURS = 24
 
 
 def _daily_vectors(cleaned: DataFrame) -> DataFrame:
-    """One row per turbine and day, with its 24 hourly means in an array; null for a missing hour."""
+    """One row per turbine and day, with an array of its 24 hourly means; null for missing hours."""
     day = floor_to("event_ts", DAY)
     hours = list(range(DAY // HOUR))
     return (

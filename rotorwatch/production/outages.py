@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.instants import (
     DAY,
     HOUR,
+    WEEK,
     ceil_to,
     floor_to,
     micros,
@@ -22,6 +23,39 @@ from rotorwatch.operators.timeline import find_runs
 from rotorwatch.workspace import checkpoint, materialise
 
 
+def _with_could_run(cleaned: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
+    """Add whether the measured speed is in the model's operating range, where both are known."""
+    ranges = turbines.join(
+        models.where(is_finite("cut_in_speed") & is_finite("cut_out_speed")), "model_code"
+    ).select("turbine_id", "cut_in_speed", "cut_out_speed")
+    speed = F.col("wind_speed")
+    return join_stored(cleaned.dropna(subset="wind_speed"), ranges, "turbine_id").withColumn(
+        "could_run", (speed > F.col("cut_in_speed")) & (speed < F.col("cut_out_speed"))
+    )
+
+
+def availability(
+    cleaned: DataFrame, turbines: DataFrame, models: DataFrame, period: timedelta = WEEK
+) -> DataFrame:
+    """Per turbine and period, the share of its hours with wind fit to run in which it produced.
+
+    Every such UTC hour weighs the same, and counts as running by the share of its readings in that
+    wind that show power.
+    """
+    return (
+        _with_could_run(cleaned, turbines, models)
+        .where("could_run")
+        .groupBy("turbine_id", floor_to("event_ts", HOUR).alias("hour_start"))
+        .agg((F.count_if(F.col("power_output_mw") > 0) / F.count("*")).alias("running"))
+        .groupBy("turbine_id", floor_to("hour_start", period).alias("period_start"))
+        .agg(
+            F.count("*").alias("windy_hours"),
+            F.sum("running").alias("running_hours"),
+            F.avg("running").alias("availability"),
+        )
+    )
+
+
 def idle_episodes(
     cleaned: DataFrame,
     turbines: DataFrame,
@@ -29,16 +63,11 @@ def idle_episodes(
     max_step: timedelta = 3 * HOUR,
     min_duration: timedelta = 2 * HOUR,
 ) -> DataFrame:
-    """Stretches of readings with no power although the wind is within the model's operating range."""
-    ranges = turbines.join(
-        models.where(is_finite("cut_in_speed") & is_finite("cut_out_speed")), "model_code"
-    ).select("turbine_id", "cut_in_speed", "cut_out_speed")
-    speed = F.col("wind_speed")
-    could_run = (speed > F.col("cut_in_speed")) & (speed < F.col("cut_out_speed"))
+    """Stretches of readings with no power although the wind is in the model's operating range."""
     runs = find_runs(
-        join_stored(cleaned.dropna(subset="wind_speed"), ranges, "turbine_id"),
+        _with_could_run(cleaned, turbines, models),
         ["turbine_id"],
-        state=F.when(could_run & (F.col("power_output_mw") == 0), True),
+        state=F.when(F.col("could_run") & (F.col("power_output_mw") == 0), True),
         worth_reporting=micros_between("run_start", "run_end") >= micros(min_duration),
         max_step=max_step,
         summed=["wind_speed"],
@@ -48,7 +77,7 @@ def idle_episodes(
         F.col("run_start").alias("episode_start"),
         F.col("run_end").alias("episode_end"),
         "reading_count",
-        (speed / F.col("reading_count")).alias("avg_speed"),
+        (F.col("wind_speed") / F.col("reading_count")).alias("avg_speed"),
     )
 
 
@@ -66,7 +95,7 @@ def group_into_incidents(
     )
     roots = smallest_connected(_links(placed.dropna(subset=POSITION), radius_m))
     members = placed.join(roots, "node", "left").select(
-        "node.turbine_id", "node.episode_start", "episode_end", F.coalesce("root", "node").alias("lead")
+        "node.*", "episode_end", F.coalesce("root", "node").alias("lead")
     )
     incidents = members.groupBy("lead").agg(
         F.max("episode_end").alias("incident_end"),
@@ -91,7 +120,8 @@ def _links(placed: DataFrame, radius_m: int) -> DataFrame:
     day of that start.
     """
     spot = [*POSITION, "instant"]
-    placed = placed.withColumn("instant", F.least(ceil_to("node.episode_start", HOUR), "episode_end"))
+    instant = F.least(ceil_to("node.episode_start", HOUR), "episode_end")
+    placed = placed.withColumn("instant", instant)
     spells = checkpoint(
         placed.groupBy(*spot).agg(F.min("node").alias("first"), F.max("episode_end").alias("end"))
     )
@@ -102,7 +132,7 @@ def _links(placed: DataFrame, radius_m: int) -> DataFrame:
     lasting = spells.withColumn("day", F.explode(period_starts(start, "end", DAY)))
     between = (
         nearby_pairs(starting, lasting, radius_m, also_equal=["day"])
-        .where(F.col("a.first.episode_start").between(F.col("b.first.episode_start"), F.col("b.end")))
+        .where("a.first.episode_start BETWEEN b.first.episode_start AND b.end")
         .select("a.first", "b.first")
     )
     return within.union(between).toDF("a", "b")

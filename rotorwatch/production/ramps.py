@@ -19,8 +19,9 @@ def steep_ramps(
     """
     order = Window.partitionBy("turbine_id").orderBy("hour_start")
     follows = F.lag("hour_start").over(order) == shift("hour_start", -HOUR)
+    rated = with_rating(cleaned, turbines, models).dropna(subset="site_id")
     return (
-        hourly_power(with_rating(cleaned, turbines, models).dropna(subset="site_id"), "site_id", "rated_mw")
+        hourly_power(rated, "site_id", "rated_mw")
         .withColumn("previous_mw", F.when(follows, F.lag("power_mw").over(order)))
         .dropna(subset="previous_mw")
         .groupBy("site_id", "hour_start")

@@ -45,7 +45,7 @@ def repeated_keys(keyed: DataFrame) -> DataFrame:
 
 
 def value_profile(raw: DataFrame) -> DataFrame:
-    """Per day of arrival and measure: how many values are null, not finite, out of range or valid."""
+    """Per day of arrival and measure, the values that are null, not finite, invalid or valid."""
 
     def profile(measure: str, value: Column, valid: Column) -> Column:
         valid_value = F.when(valid, value)
@@ -118,7 +118,10 @@ def arrival_delays(keyed: DataFrame) -> DataFrame:
     delay = micros_between("event_ts", "arrived")
     return readings.groupBy(utc_date("event_ts").alias("event_date")).agg(
         F.count("*").alias("reading_count"),
-        *(F.count_if(delay > micros(late * HOUR)).alias(f"late_{late}h") for late in LATENESS_HOURS),
+        *(
+            F.count_if(delay > micros(hours * HOUR)).alias(f"late_{hours}h")
+            for hours in LATENESS_HOURS
+        ),
         F.avg(elapsed("event_ts", "arrived", HOUR)).alias("avg_delay_hours"),
         F.max(elapsed("event_ts", "arrived", HOUR)).alias("max_delay_hours"),
     )

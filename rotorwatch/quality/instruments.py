@@ -1,4 +1,4 @@
-"""Faults of loggers and sensors whose values pass every range check: clocks, units and vanes."""
+"""Faults whose values pass every range check: wrong clocks and units, and biased wind sensors."""
 
 from datetime import timedelta
 
@@ -10,6 +10,7 @@ from rotorwatch.functions.measures import MAX_LOAD_RATIO, MIN_STEADINESS
 from rotorwatch.operators.readings import KEY
 from rotorwatch.operators.register import with_rating, with_registered, with_site
 from rotorwatch.operators.skew import join_lookup
+from rotorwatch.quality.repair import peer_speeds
 from rotorwatch.workspace import materialise
 
 KILOWATTS_PER_MEGAWATT = 1000
@@ -92,8 +93,9 @@ def vane_offsets(cleaned: DataFrame, turbines: DataFrame, min_peers: int = 2) ->
     peers = F.col("site_east") - F.col("east"), F.col("site_north") - F.col("north")
     offset = F.atan2(*own) - F.atan2(*peers)
     mean_offset = F.avg(F.sin(offset)), F.avg(F.cos(offset))
+    with_peers = sites.where(F.col("site_count") > min_peers)
     return (
-        join_lookup(vectors, sites.where(F.col("site_count") > min_peers), ["site_id", "hour_start"])
+        join_lookup(vectors, with_peers, ["site_id", "hour_start"])
         .where(F.least(F.hypot(*own), F.hypot(*peers)) >= MIN_STEADINESS)
         .groupBy("turbine_id", "site_id")
         .agg(
@@ -102,3 +104,22 @@ def vane_offsets(cleaned: DataFrame, turbines: DataFrame, min_peers: int = 2) ->
             F.hypot(*mean_offset).alias("consistency"),
         )
     )
+
+
+def speed_biases(cleaned: DataFrame, turbines: DataFrame, min_peers: int = 2) -> DataFrame:
+    """How each turbine's hourly wind speed compares with that of the others on its site.
+
+    An anemometer that reads low makes its turbine look better than it is against every power curve.
+    """
+    difference = F.col("own_speed") - F.col("peer_speed")
+    return (
+        peer_speeds(cleaned.dropna(subset="wind_speed"), turbines)
+        .where(F.col("peer_count") >= min_peers)
+        .groupBy("turbine_id")
+        .agg(
+            F.count("*").alias("compared_hours"),
+            F.try_divide(F.sum("own_speed"), F.sum("peer_speed")).alias("speed_ratio"),
+            F.avg(difference).alias("mean_difference"),
+            F.stddev_samp(difference).alias("difference_stddev"),
+        )
+    )

@@ -10,28 +10,29 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.measures import finite, is_valid_direction, is_valid_power, is_valid_speed
 from rotorwatch.operators.cleaning import turbines_without_wind, usable_readings, wind_counts
-from rotorwatch.operators.readings import has_id, has_key, has_time, keep_preferred_copy, with_keys
+from rotorwatch.operators.readings import (
+    KEY,
+    MEASURES,
+    RAW_COLUMNS,
+    has_id,
+    has_key,
+    has_time,
+    keep_preferred_copy,
+    standardise,
+    with_keys,
+)
 from rotorwatch.operators.skew import join_lookup
-from rotorwatch.workspace import materialise
-
-
-def _parse(raw: DataFrame) -> DataFrame:
-    """Every row with its key; the text of the time is kept only where it was unreadable."""
-    unreadable = F.when(~has_time(), F.col("timestamp"))
-    return with_keys(raw).withColumn("raw_time", unreadable).drop("timestamp", "received_at")
+from rotorwatch.workspace import checkpoint, materialise
 
 
 def _key_defect() -> Column:
     return F.when(~has_time(), "bad_time").when(~has_id(), "blank_id")
 
 
-def _judge_kept_copies(parsed: DataFrame) -> DataFrame:
-    """The kept copy of each key, with the ``reason`` for which cleaning drops it, or null."""
-    kept = materialise(keep_preferred_copy(parsed.where(has_key())))
-    counts = usable_readings(kept).groupBy("turbine_id").agg(*wind_counts())
+def _mark_windless(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``reason``: ``no_wind`` for the turbines that ``counts`` show to lack wind, else null."""
     windless = turbines_without_wind(counts).withColumn("reason", F.lit("no_wind"))
-    reason = F.when(~is_valid_power(), "bad_power").otherwise(F.col("reason"))
-    return join_lookup(kept, windless, "turbine_id", "left").withColumn("reason", reason)
+    return join_lookup(rows, windless, "turbine_id", "left")
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -40,20 +41,22 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     Losing copies are found by an anti-join on a row number that is fixed by being written down.
     Ranking the copies instead would bring all of one reading's copies into a single task.
     """
-    parsed = materialise(_parse(raw).withColumn("row_id", F.monotonically_increasing_id()))
-    kept = _judge_kept_copies(parsed)
-    not_kept = parsed.join(kept.select("row_id").hint("merge"), "row_id", "left_anti").withColumn(
-        "reason", _key_defect().otherwise("duplicate")
+    parsed = materialise(
+        with_keys(raw)
+        .withColumn("raw_time", F.when(~has_time(), F.col("timestamp")))
+        .withColumn("row_id", F.monotonically_increasing_id())
+        .drop("timestamp", "received_at")
     )
-    return not_kept.unionByName(kept.where(F.col("reason").isNotNull())).select(
-        "reason",
-        "turbine_id",
-        "event_ts",
-        "wind_speed",
-        "wind_direction",
-        "power_output_mw",
-        "raw_time",
-        "source_file",
+    kept = materialise(keep_preferred_copy(parsed.where(has_key())))
+    not_kept = parsed.join(kept.select("row_id").hint("merge"), "row_id", "left_anti")
+
+    counts = usable_readings(kept).groupBy("turbine_id").agg(*wind_counts())
+    reason = F.when(~is_valid_power(), "bad_power").otherwise(F.col("reason"))
+    not_cleaned = _mark_windless(kept, counts).withColumn("reason", reason).dropna(subset="reason")
+    return (
+        not_kept.withColumn("reason", _key_defect().otherwise("duplicate"))
+        .unionByName(not_cleaned)
+        .select("reason", *KEY, *MEASURES, "raw_time", "source_file")
     )
 
 
@@ -66,26 +69,39 @@ def file_funnel(raw: DataFrame) -> DataFrame:
     """Per ``source_file``: rows read, rejected for each reason, kept, and kept with a fill.
 
     Duplicates are what remains of a file's keyed rows after its kept copies, so they are counted
-    without being identified.
+    without being identified. ``raw`` is scanned twice.
     """
-    parsed = materialise(_parse(raw))
-    delivered = parsed.groupBy("source_file").agg(
-        F.count("*").alias("rows_read"),
-        F.count_if(_key_defect() == "bad_time").alias("bad_time_rows"),
-        F.count_if(_key_defect() == "blank_id").alias("blank_id_rows"),
-        F.count_if(has_key()).alias("duplicate_rows"),
+    delivered = (
+        with_keys(raw)
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("rows_read"),
+            F.count_if(_key_defect() == "bad_time").alias("bad_time_rows"),
+            F.count_if(_key_defect() == "blank_id").alias("blank_id_rows"),
+            F.count_if(has_key()).alias("duplicate_rows"),
+        )
     )
-    is_cleaned = F.col("reason").isNull()
+    per_turbine = checkpoint(
+        standardise(raw.select(*RAW_COLUMNS, "source_file"))
+        .groupBy("source_file", "turbine_id")
+        .agg(
+            F.count("*").alias("kept_copies"),
+            F.count_if(is_valid_power()).alias("usable"),
+            F.count_if(is_valid_power() & is_valid_speed()).alias("speed_count"),
+            F.count_if(is_valid_power() & is_valid_direction()).alias("direction_count"),
+        )
+    )
+    usable, has_wind = F.col("usable"), F.col("reason").isNull()
     judged = (
-        _judge_kept_copies(parsed)
+        _mark_windless(per_turbine, per_turbine)
         .groupBy("source_file")
         .agg(
-            F.count("*").alias("kept_copies"),
-            F.count_if(F.col("reason") == "bad_power").alias("bad_power_rows"),
-            F.count_if(F.col("reason") == "no_wind").alias("no_wind_rows"),
-            F.count_if(is_cleaned).alias("kept_rows"),
-            F.count_if(is_cleaned & ~is_valid_speed()).alias("speed_filled"),
-            F.count_if(is_cleaned & ~is_valid_direction()).alias("direction_filled"),
+            F.sum("kept_copies").alias("kept_copies"),
+            F.sum(F.col("kept_copies") - usable).alias("bad_power_rows"),
+            F.sum(F.when(~has_wind, usable)).alias("no_wind_rows"),
+            F.sum(F.when(has_wind, usable)).alias("kept_rows"),
+            F.sum(F.when(has_wind, usable - F.col("speed_count"))).alias("speed_filled"),
+            F.sum(F.when(has_wind, usable - F.col("direction_count"))).alias("direction_filled"),
         )
     )
     return (

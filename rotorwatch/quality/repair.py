@@ -5,14 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.instants import (
-    HOUR,
-    ceil_to,
-    floor_to,
-    micros,
-    micros_between,
-    shift,
-)
+from rotorwatch.functions.instants import HOUR, ceil_to, floor_to, micros, micros_between, shift
 from rotorwatch.functions.measures import is_valid_power, is_valid_speed
 from rotorwatch.operators.readings import KEY
 from rotorwatch.operators.register import with_registered
@@ -46,7 +39,7 @@ def interpolate_speed(cleaned: DataFrame, max_span: timedelta = 6 * HOUR) -> Dat
 
 
 def peer_speeds(readings: DataFrame, turbines: DataFrame) -> DataFrame:
-    """For each turbine and hour with a reading, the wind at the other turbines of its site.
+    """For each turbine and hour with a reading, its ``own_speed`` and the rest of its site's.
 
     ``peer_speed`` is the mean of the hourly means of ``peer_count`` turbines, or null without any.
     It comes from the site's total less the turbine's own part, so no pairs are formed.
@@ -69,6 +62,7 @@ def peer_speeds(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     return join_lookup(hourly, sites, ["site_id", "hour_start"], "left").select(
         "turbine_id",
         "hour_start",
+        "own_speed",
         "unmeasured",
         F.coalesce(peer_count, F.lit(0)).alias("peer_count"),
         F.try_divide(peer_total, peer_count).alias("peer_speed"),
@@ -76,7 +70,7 @@ def peer_speeds(readings: DataFrame, turbines: DataFrame) -> DataFrame:
 
 
 def speed_from_site(readings: DataFrame, turbines: DataFrame) -> DataFrame:
-    """For each standardised reading with valid power but no speed, its peers' speed in that hour."""
+    """For each standardised reading with valid power but no speed, its peers' speed that hour."""
     readings = materialise(readings.select(*KEY, "wind_speed", "power_output_mw"))
     wanted = readings.where(is_valid_power() & ~is_valid_speed()).select(
         *KEY, floor_to("event_ts", HOUR).alias("hour_start")

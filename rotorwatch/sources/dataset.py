@@ -1,58 +1,104 @@
-"""The input tables of a fleet, kept as ``<name>.parquet`` in one folder."""
+"""The input tables of a fleet, as Parquet. Any column but a table's key may be null."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rotorwatch.sources.exports import LANDING_OPTIONS
 from rotorwatch.sources.files import join_path
 
+FEED_SCHEMA = (
+    "timestamp string, turbine_id string, wind_speed double, wind_direction double, "
+    "power_output double, source_file string, received_at timestamp"
+)
+TICKET_SCHEMA = (
+    "ticket_id bigint, turbine_id string, ticket_type string, opened_at timestamp, "
+    "closed_at timestamp"
+)
+
 _WITH_UNIT = {"power_output": "power_output_mw"}
+_ROWS_PER_STRIPE = 1024
+
+
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Readings as delivered, in ``FEED_SCHEMA``; their power is renamed ``power_output_mw``."""
+    return _use_idle_cores(spark.read.parquet(path)).withColumnsRenamed(_WITH_UNIT)
+
+
+def read_corrections(spark: SparkSession, path: str) -> DataFrame:
+    """Changes to single readings, in no particular order.
+
+    A ``correction_id`` names a ``turbine_id`` and ``event_ts``, and has a ``change_type``, the
+    three new measures and the time it was ``issued_at``.
+    """
+    return spark.read.parquet(path).withColumnsRenamed(_WITH_UNIT)
+
 
+def stream_landed(spark: SparkSession, folder: str, schema: str = FEED_SCHEMA) -> DataFrame:
+    """The rows of the Parquet files that land anywhere below ``folder``, as a stream."""
+    reader = spark.readStream.schema(schema).options(**LANDING_OPTIONS)
+    return reader.parquet(folder).withColumnsRenamed(_WITH_UNIT)
 
-def _use_idle_cores(rows: DataFrame, spread_by: str) -> DataFrame:
+
+def _use_idle_cores(scan: DataFrame) -> DataFrame:
     """Spread a table that is too small to be split, but packs many rows to parse and sort.
 
-    A table that Spark scans with at least half of its cores is not shuffled.
+    Rows are dealt out by their position, so that no frequent value can overload a task. A table
+    that Spark scans with at least half of its cores is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, spread_by)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() >= cores:
+        return scan
+    stripe = (F.col("_metadata.row_index") / _ROWS_PER_STRIPE).cast("int")
+    return scan.withColumn("stripe", stripe).repartitionById(cores, "stripe").drop("stripe")
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Lazy readers for the tables in ``folder``."""
+    """Lazy readers for the tables that lie in ``folder`` as ``<name>.parquet``."""
 
     spark: SparkSession
     folder: str
 
+    def _path(self, name: str) -> str:
+        return join_path(self.folder, f"{name}.parquet")
+
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(join_path(self.folder, f"{name}.parquet"))
+        return self.spark.read.parquet(self._path(name))
 
     def feed(self) -> DataFrame:
-        """Readings as delivered, with ``source_file`` and ``received_at``; power is in MW."""
-        rows = self._read("turbine_readings").withColumnsRenamed(_WITH_UNIT)
-        return _use_idle_cores(rows, "timestamp")
+        """``turbine_readings``; see :func:`read_feed`."""
+        return read_feed(self.spark, self._path("turbine_readings"))
+
+    def corrections(self) -> DataFrame:
+        """``reading_corrections``; see :func:`read_corrections`."""
+        return read_corrections(self.spark, self._path("reading_corrections"))
 
     def export_lines(self) -> DataFrame:
         """An archive of CSV exports: ``file_name``, ``line_no`` and ``line_text``."""
         return self._read("export_lines")
 
-    def corrections(self) -> DataFrame:
-        """Upserts and deletes of single readings, in no particular order."""
-        return self._read("reading_corrections").withColumnsRenamed(_WITH_UNIT)
-
     def turbines(self) -> DataFrame:
-        """The register: each turbine's site, model, position, reporting rate and service dates."""
+        """The register, by ``turbine_id``.
+
+        It has ``site_id``, ``model_code``, the position ``east_m`` and ``north_m`` on the site's
+        grid, the expected ``report_seconds``, and the dates ``commissioned_on`` and ``retired_on``.
+        """
         return self._read("turbines")
 
     def sites(self) -> DataFrame:
-        """Each site's name and time zone."""
+        """``wind_sites``: the ``site_name`` and IANA ``time_zone`` of each ``site_id``."""
         return self._read("wind_sites")
 
     def models(self) -> DataFrame:
-        """Data sheets: rated power, operating range and warranted power curve."""
+        """``turbine_models``: the data sheets, by ``model_code``.
+
+        They give ``rated_mw``, ``cut_in_speed``, ``cut_out_speed`` and the warranted
+        ``power_curve``, an array of ``wind_speed`` and ``power_mw``.
+        """
         return self._read("turbine_models")
 
     def tickets(self) -> DataFrame:
-        """The service log: faults, planned work and curtailments."""
+        """``service_log``, in ``TICKET_SCHEMA``: faults, planned work and curtailments."""
         return self._read("service_log")

@@ -1,7 +1,7 @@
 """Reading CSV exports, in batch or as a stream.
 
 The schema is declared, never inferred. Blank lines give no row, a file's first non-blank line is
-its header, and a malformed line is kept: absent or unreadable fields are null, surplus ones ignored.
+its header, and a malformed line is kept: absent or unreadable fields are null, extra ones ignored.
 """
 
 from datetime import datetime, timezone
@@ -84,9 +84,8 @@ def read_exports_by_header(spark: SparkSession, path: str) -> HeaderScan:
     One scan finds the headers and a second reads all files together, so the number of jobs does
     not grow with the number of files or layouts.
     """
-    headers = checkpoint(
-        _read_headers(spark, path).withColumn("missing_names", csv_text.missing_names(F.col("names")))
-    )
+    missing = csv_text.missing_names(F.col("names"))
+    headers = checkpoint(_read_headers(spark, path).withColumn("missing_names", missing))
     places = {name: f"{name}_place" for name in EXPORT_COLUMNS}
     layouts = headers.where(F.col("missing_names") == "").select(
         "path",

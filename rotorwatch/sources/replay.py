@@ -9,11 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rotorwatch.functions.csv_text import is_blank
 from rotorwatch.functions.instants import utc_date
-from rotorwatch.sources.exports import LANDING_OPTIONS
+from rotorwatch.sources.dataset import stream_landed
 from rotorwatch.sources.files import Files, join_path
 from rotorwatch.sources.text_files import write_text_files
 from rotorwatch.workspace import scratch_folder
@@ -29,7 +28,7 @@ class Deliveries:
     waiting: str
     landing: str
     names: list[str]
-    schema: StructType | None = None
+    schema: str | None = None
 
     def land(self) -> Iterator[str]:
         """Move one delivery at a time to the landing folder, and yield its name."""
@@ -40,8 +39,7 @@ class Deliveries:
 
     def stream(self) -> DataFrame:
         """The Parquet rows that land, as a stream."""
-        reader = self.spark.readStream.schema(self.schema).options(**LANDING_OPTIONS)
-        return reader.parquet(self.landing)
+        return stream_landed(self.spark, self.landing, self.schema)
 
     def batches(self) -> Iterator[tuple[str, DataFrame]]:
         """The name and the Parquet rows of each delivery."""
@@ -54,7 +52,7 @@ def _split(rows: DataFrame, delivery: Column) -> Deliveries:
     waiting = join_path(scratch_folder(spark), "waiting")
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
     names = Files(spark).names_in(waiting)
-    return Deliveries(spark, waiting, scratch_folder(spark), names, rows.schema)
+    return Deliveries(spark, waiting, scratch_folder(spark), names, rows.schema.toDDL())
 
 
 def weekly_deliveries(rows: DataFrame, time: str = "received_at") -> Deliveries:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from rotorwatch.sources.files import Files, join_path
 from rotorwatch.sources.sinks import replace_table
@@ -72,6 +72,16 @@ class TableStore:
         """The table's folder."""
         return join_path(self.folder, table.name)
 
+    def describe(self, name: str) -> Table:
+        """A stored table that is partitioned by date, with every column that its files have."""
+        path = join_path(self.folder, name)
+        schema = self.spark.read.parquet(path, mergeSchema=True).schema
+        # Spark puts the partition columns last.
+        last, entries = schema[-1], self._files.names_in(path)
+        if last.dataType != DateType() or not entries[0].startswith(f"{last.name}="):
+            raise ValueError(f"{path} is not partitioned by a date alone")
+        return Table(name, schema.toDDL(), last.name)
+
     def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """The table, or only some of its partitions. It is empty if it was never written."""
         return self._scan(table, table.schema, dates).select(table.columns)
@@ -106,7 +116,7 @@ class TableStore:
             arranged = arrange(rows) if arrange else rows.hint("rebalance", table.date_column)
             self._overwrite_partitions(table, arranged)
             # A dynamic overwrite skips the dates that it has no rows for.
-            skipped = [path for path, names in before.items() if names == self._files.names_in(path)]
+            skipped = [path for path in before if self._files.names_in(path) == before[path]]
             self._overwrite_with_no_rows(table, skipped)
 
     def rewrite(self, *changes: Change, receipt: str | None = None) -> None:
@@ -119,7 +129,7 @@ class TableStore:
         staging = self._files.make_temporary_folder(self.folder, "_staged")
         for table, rows, *_ in changes:
             rows.select(table.columns).write.parquet(join_path(staging.path, table.name))
-        entries = [(table, None if dates is None else list(dates)) for table, _, dates, _ in changes]
+        entries = [(table, None if days is None else list(days)) for table, _, days, _ in changes]
         journal = {"staging": staging.name, "changes": entries, "receipt": receipt}
         self._files.write_json(self._journal_path, journal)
 

@@ -43,7 +43,8 @@ def start(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = materialise(with_event_date(keyed_rows(batch)))
         was_open_from = _open_from(store, batch_id)
-        is_late = F.col("event_date") < F.greatest(open_on_arrival, F.lit(was_open_from).cast("date"))
+        open_from = F.greatest(open_on_arrival, F.lit(was_open_from).cast("date"))
+        is_late = F.col("event_date") < open_from
         store.append(TOO_LATE, rows.where(is_late), batch_id)
         store.append(ON_TIME, rows.where(~is_late), batch_id)
         if now_open_from := rows.agg(F.max(open_on_arrival)).first()[0]:

@@ -9,7 +9,7 @@ from rotorwatch.operators.readings import RAW_COLUMNS, standardise
 from rotorwatch.sources.store import Table, TableStore
 from rotorwatch.streaming.runner import start_stream
 from rotorwatch.streaming.unique import record_first_arrivals
-from rotorwatch.workspace import materialise
+from rotorwatch.workspace import materialise, scratch_scope
 
 MEDIANS = Table("wind_medians", "turbine_id string, median_speed double, median_direction double")
 CLEANED_ARRIVALS = Table(
@@ -19,10 +19,17 @@ _HISTORY_BATCH = -1
 
 
 def prepare(history: DataFrame, store: TableStore) -> None:
-    """Store the exact medians of raw history, and note its readings as already passed on."""
-    usable = materialise(usable_readings(standardise(history.select(*RAW_COLUMNS))))
-    store.overwrite(MEDIANS, exact_wind_medians(usable))
-    record_first_arrivals(store, history, _HISTORY_BATCH)
+    """Store the exact medians of raw history, and note its readings as already passed on.
+
+    A store is prepared only once, so the medians stay the same across restarts.
+    """
+    if store.has_receipt("history"):
+        return
+    with scratch_scope():
+        usable = materialise(usable_readings(standardise(history.select(*RAW_COLUMNS))))
+        store.overwrite(MEDIANS, exact_wind_medians(usable))
+        record_first_arrivals(store, history, _HISTORY_BATCH)
+    store.add_receipt("history")
 
 
 def start(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.functions.instants import HOUR, floor_to, period_starts, shift, utc_date
 from rotorwatch.jobs.tables import READING_FIELDS
+from rotorwatch.operators.service import fault_tickets
 from rotorwatch.operators.skew import join_lookup
 from rotorwatch.sources.store import Table, TableStore, distinct_dates
 from rotorwatch.streaming.runner import start_stream
@@ -32,9 +33,7 @@ def start(
     lead_up: timedelta = LEAD_UP,
 ) -> StreamingQuery:
     """Append to ``CONTEXT`` each pair of a fault and a reading in the ``lead_up`` before it."""
-    faults = tickets.where(F.col("ticket_type") == "fault").select(
-        "ticket_id", F.trim("turbine_id").alias("turbine_id"), "opened_at"
-    )
+    faults = fault_tickets(tickets).select(FAULTS.columns)
     is_ticket = F.col("ticket_id").isNotNull()
 
     def by_hour(some_faults: DataFrame) -> DataFrame:
@@ -54,8 +53,8 @@ def start(
         store.append(FAULTS, batch.where(is_ticket), batch_id)
         new_faults = store.read_batch(FAULTS, batch_id)
 
-        wanted = distinct_dates(by_hour(new_faults).withColumn("day", utc_date("hour_start")), "day")
-        earlier_readings = store.read_before(FIRST_ARRIVALS, batch_id, wanted)
+        days = by_hour(new_faults).withColumn("day", utc_date("hour_start"))
+        earlier_readings = store.read_before(FIRST_ARRIVALS, batch_id, distinct_dates(days, "day"))
         added = pairs(new_readings, store.read(FAULTS)).union(pairs(earlier_readings, new_faults))
         store.append(CONTEXT, added, batch_id)
 

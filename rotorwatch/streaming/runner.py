@@ -43,7 +43,7 @@ def start_stream(
 def start_upserts(
     aggregate: DataFrame, store: TableStore, table: Table, key: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate, by upserting the rows that each batch changes."""
+    """Keep ``table`` equal to a streaming aggregate, by upserting the rows that a batch changes."""
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         changed = checkpoint(batch)

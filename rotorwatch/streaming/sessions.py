@@ -15,7 +15,9 @@ from rotorwatch.workspace import materialise
 
 MAX_SILENCE = 3 * HOUR
 
-INSTANTS = Table("seen_instants", "turbine_id string, event_ts timestamp, event_date date", "event_date")
+INSTANTS = Table(
+    "seen_instants", "turbine_id string, event_ts timestamp, event_date date", "event_date"
+)
 SESSIONS = Table(
     "reporting_sessions",
     "turbine_id string, session_start timestamp, session_end timestamp, reading_count bigint, "

@@ -14,4 +14,8 @@ def start(feed: DataFrame, store: TableStore, every: str | None = None) -> Strea
     A streaming aggregate would not do: a better copy of a reading replaces the one already counted,
     and a minimum or maximum cannot be taken back.
     """
-    return start_stream(feed, store, "summaries", lambda batch, _: refresh_summary(store, batch), every)
+
+    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+        refresh_summary(store, batch)
+
+    return start_stream(feed, store, "summaries", write_batch, every)

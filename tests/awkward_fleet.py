@@ -1,4 +1,4 @@
-"""A small fleet with every defect that the library has a rule for. All of it is made up for tests."""
+"""A small fleet with every defect that the library has a rule for. It is all made up for tests."""
 
 import math
 import random
@@ -175,7 +175,8 @@ def _export_lines(chance: random.Random) -> list[tuple]:
         for number in range(40):
             # The night in which New York's clocks go forward.
             instant = _instant(date(2025, 3, 8), number)
-            values = ("" if value is None else str(value) for value in _measures(turbine, instant, chance))
+            measures = _measures(turbine, instant, chance)
+            values = ("" if value is None else str(value) for value in measures)
             text = ",".join([_notation(instant, chance), turbine, *values])
             lines.append(text.replace("nan", "NaN").replace("inf", "Inf"))
         return lines
@@ -199,7 +200,10 @@ def _export_lines(chance: random.Random) -> list[tuple]:
     files |= {
         "corrupted 100% + more é.csv": ["", "  ", HEADER, *corrupted],
         "marked.csv": [f"\ufeff{HEADER.upper()}", *data("T12")],
-        "swapped.csv": ['"turbine_id", timestamp ,power_output,wind_direction,wind_speed', "A,b,1,2,3"],
+        "swapped.csv": [
+            '"turbine_id", timestamp ,power_output,wind_direction,wind_speed',
+            "A,b,1,2,3",
+        ],
         "wide.csv": [f"{HEADER},status,wind_speed", "2025-03-08,T13,1,2,3,ok,4"],
         "wider.csv": [f"a,b,c,{HEADER}", "x,y,z,2025-03-08,T13,1,2,3", "x,y"],
         "narrow.csv": ["timestamp,turbine_id,power_output", "2025-03-08,T14,1"],
@@ -232,7 +236,8 @@ def _corrections(chance: random.Random) -> list[tuple]:
         )
         rows += [row] * chance.choice([1, 1, 2])
     # The only reading of its date goes.
-    return [*rows, (1000, "T01", _instant(date(2000, 1, 1)), "delete", None, None, None, rows[0][-1])]
+    last = (1000, "T01", _instant(date(2000, 1, 1)), "delete", None, None, None, rows[0][-1])
+    return [*rows, last]
 
 
 def _tickets(chance: random.Random) -> list[tuple]:

@@ -19,6 +19,10 @@ TICKETS = (
     "ticket_id bigint, turbine_id string, ticket_type string, opened_at timestamp, "
     "closed_at timestamp"
 )
+CORRECTIONS = (
+    "correction_id bigint, turbine_id string, event_ts timestamp, change_type string, "
+    f"{MEASURE_FIELDS}, issued_at timestamp"
+)
 HEADER = "timestamp,turbine_id,wind_speed,wind_direction,power_output"
 
 

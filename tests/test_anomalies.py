@@ -1,4 +1,4 @@
-"""Other baselines, trends and tickets, on cases small enough to work out by hand or by brute force."""
+"""Other baselines, trends and tickets, on cases small enough to solve by hand or by brute force."""
 
 import random
 import statistics
@@ -96,6 +96,7 @@ def test_no_split_costs_less_than_the_segments_found(spark):
 def test_overlapping_tickets_count_their_hours_once(any_spark):
     spans = [(1, 9), (2, 3), (8, 10.5), (22, 48), (5, 4), (6, 6), (95, None)]
     log = [(n, " A", None, hour(a), b and hour(b)) for n, (a, b) in enumerate(spans)]
-    explained = tickets.explain_flags(scores_of(any_spark, A=[3] * 5), frame(any_spark, TICKETS, log))
+    scores = scores_of(any_spark, A=[3] * 5)
+    explained = tickets.explain_flags(scores, frame(any_spark, TICKETS, log))
     assert values(explained, "ticket_count", "period_start") == [4, 1, 0, 1, 1]
     assert values(explained, "covered_hours", "period_start") == [11.5, 24.0, 0.0, 1.0, 24.0]

@@ -13,11 +13,11 @@ from rotorwatch.functions.instants import HOUR
 from rotorwatch.functions.statistics import Moments
 from rotorwatch.operators.components import smallest_connected
 from rotorwatch.operators.proximity import nearby_pairs
-from rotorwatch.operators.quantiles import exact_quantiles
+from rotorwatch.operators.quantiles import FIRST_BUCKET_WIDTH, exact_quantiles, rough_quantile
 from rotorwatch.operators.skew import BROADCAST_BYTES, GROUP_ROWS, join_lookup
 from rotorwatch.operators.timeline import find_runs, look_around
 from rotorwatch.operators.trailing import trailing_day_moments
-from tests.builders import TURBINES, frame, hour, plan_of, tuples
+from tests.builders import INF, TURBINES, frame, hour, plan_of, tuples
 from tests.comparison import assert_same_rows
 
 SERIES = "turbine_id string, event_ts timestamp, value double"
@@ -63,22 +63,47 @@ def test_a_lookup_is_broadcast_only_below_its_limit_and_hot_keys_are_spread_abov
     assert sum(per_task) == 20_000 and max(per_task) < 5_000
 
 
-@pytest.mark.parametrize("accuracy", [5, 10_000])
-def test_quantiles_are_exact_however_coarse_the_sketch(any_spark, chance, accuracy):
-    groups = {
+@pytest.fixture
+def groups(chance):
+    return {
         "one": [3.0],
         "two": [2.0, 1.0],
         "equal": [0.0] * 50,
         "ties": [float(chance.randrange(4)) for _ in range(300)],
         "spread": [chance.lognormvariate(0, 3) for _ in range(1000)],
+        "packed": [1 + step * 2**-52 for step in range(200)],
+        "signed": [-INF, -1e308, -2.0, -1e-300, 5e-324, 1e-9, 1e308, INF],
     }
-    levels = {"low": Fraction(1, 10), "middle": Fraction(1, 2), "high": Fraction(9, 10), "top": 1}
+
+
+def grouped_values(spark, groups):
     rows = [(name, value) for name, group in groups.items() for value in [*group, None]]
-    values = frame(any_spark, "name string, value double", rows).repartition(4)
-    assert tuples(exact_quantiles(values, ["name"], "value", levels, accuracy)) == sorted(
-        (name, len(group), *(sorted(group)[math.ceil(at * len(group)) - 1] for at in levels.values()))
-        for name, group in groups.items()
+    return frame(spark, "name string, value double", rows)
+
+
+@pytest.mark.parametrize("buckets", [5, 10_000])
+def test_quantiles_are_exact_however_coarse_the_histograms(any_spark, groups, buckets):
+    levels = {"low": Fraction(1, 10), "middle": Fraction(1, 2), "high": Fraction(9, 10), "top": 1}
+
+    def quantiles(group):
+        return [sorted(group)[math.ceil(at * len(group)) - 1] for at in levels.values()]
+
+    values = grouped_values(any_spark, groups).repartition(4)
+    assert tuples(exact_quantiles(values, ["name"], "value", levels, buckets)) == sorted(
+        (name, len(group), *quantiles(group)) for name, group in groups.items()
+    )
+
+
+def test_a_rough_median_is_close_and_the_same_for_any_partitioning(spark, groups):
+    values = grouped_values(spark, groups)
+    whole, split = (
+        tuples(rough_quantile(values.repartition(count), ["name"], "value", "median"))
+        for count in (1, 7)
     )
+    assert whole == split and len(whole) == len(groups)
+    for name, _, median in whole:
+        exact = statistics.median_low(groups[name])
+        assert abs(median - exact) <= FIRST_BUCKET_WIDTH * (1 + abs(exact))
 
 
 def test_looking_around_skips_nulls_and_crosses_blocks(any_spark, chance):
@@ -128,7 +153,8 @@ def test_trailing_moments_forget_a_spike_without_a_trace(any_spark, chance):
     rows[3] = (*rows[3][:2], 1e9)
     history = Moments.unpack("history")
     moments = trailing_day_moments(frame(any_spark, SERIES, rows), ["turbine_id"], "value")
-    found = tuples(moments.select("turbine_id", "event_ts", history.n.alias("n"), history.stddev.alias("s")))
+    moments = moments.withColumns({"count": history.n, "stddev": history.stddev})
+    found = tuples(moments, "turbine_id", "event_ts", "count", "stddev")
 
     for (name, instant, _), (*_, count, stddev) in zip(rows, found, strict=True):
         window = [v for other, t, v in rows if other == name and instant - 24 * HOUR <= t < instant]
@@ -147,7 +173,8 @@ def test_nearby_pairs_equal_comparing_all_points_of_a_site(spark, chance):
         if None not in (a[1], *a[3:], *b[3:]) and a[1] == b[1] and math.dist(a[3:], b[3:]) <= 1000
     ]
     turbines = frame(spark, TURBINES, points)
-    pairs = nearby_pairs(turbines, turbines, 1000).select("a.turbine_id", "b.turbine_id", "distance_m")
+    near = nearby_pairs(turbines, turbines, 1000)
+    pairs = near.select("a.turbine_id", "b.turbine_id", "distance_m")
     assert tuples(pairs.toDF("a", "b", "distance_m").where("a < b")) == expected
 
 

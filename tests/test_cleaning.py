@@ -69,7 +69,10 @@ def test_medians_of_a_long_history_stay_within_their_rank_error(spark):
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(core.clean_readings, "exactly_filled_readings"), (core.approx_wind_medians, "exact_wind_medians")],
+    [
+        (core.clean_readings, "exactly_filled_readings"),
+        (core.approx_wind_medians, "exact_wind_medians"),
+    ],
 )
 def test_short_histories_have_exact_medians(crowded_spark, awkward_fleet, query, statement):
     result = query(crowded_spark, awkward_fleet).toArrow()

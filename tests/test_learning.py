@@ -1,4 +1,4 @@
-"""Learned models: their accuracy on held-out days, and that they see nothing of what they predict."""
+"""Learned models: their accuracy on held-out days, and that they never see what they predict."""
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ def table(rows):
 
 
 def split_readings(folder):
-    """The cleaned readings before and after the cut, with null for speeds that were not measured."""
+    """The cleaned readings before and after the cut, with null for unmeasured speeds."""
     readings = run_statement("cleaned_rows", folder).to_pandas()
     readings["wind_speed"] = readings.wind_speed.where(readings.speed_ok)
     is_later = readings.event_ts >= CUT.replace(tzinfo=None)
@@ -67,7 +67,8 @@ def test_the_forecast_beats_the_last_known_power(spark, small_fleet):
     made = table(models.six_hour_power_forecast(spark, small_fleet))
     assert len(made) == len(wanted)
     assert np.isfinite(made.forecast_mw).all() and (made.forecast_mw >= 0).all()
-    errors = [np.linalg.norm(made.actual_mw - guess) for guess in (made.forecast_mw, made.last_known_mw)]
+    guesses = made.forecast_mw, made.last_known_mw
+    errors = [np.linalg.norm(made.actual_mw - guess) for guess in guesses]
     assert errors[0] <= 0.97 * errors[1]
 
 

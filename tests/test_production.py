@@ -15,7 +15,8 @@ from tests.comparison import run_statement
 
 def test_power_holds_for_an_hour_at_most_and_is_split_at_midnight(any_spark):
     powers = {20: 1.0, 20.25: 2.0, 23.5: 4.0}
-    cleaned = frame(any_spark, READINGS, [("A", hour(at), 5.0, 5.0, mw) for at, mw in powers.items()])
+    rows = [("A", hour(at), 5.0, 5.0, mw) for at, mw in powers.items()]
+    cleaned = frame(any_spark, READINGS, rows)
     assert tuples(energy.energy_per_day(cleaned), "event_date", "covered_hours", "energy_mwh") == [
         (date(2025, 6, 2), 1.75, 4.25),
         (date(2025, 6, 3), 0.5, 2.0),
@@ -39,7 +40,8 @@ def weibull_by_bisection(speeds):
     low, high = 1e-3, 1e7
     for _ in range(100):
         shape = math.sqrt(low * high)
-        score = np.average(np.log(scaled), weights=scaled**shape) - np.log(scaled).mean() - 1 / shape
+        logs = np.log(scaled)
+        score = np.average(logs, weights=scaled**shape) - logs.mean() - 1 / shape
         low, high = (shape, high) if score < 0 else (low, shape)
     scale = max(speeds) * np.mean(scaled**shape) ** (1 / shape)
     return pytest.approx(shape, rel=1e-9), pytest.approx(scale, rel=1e-9)
@@ -69,14 +71,19 @@ def test_weibull_fits_of_ordinary_and_extreme_sites(any_spark):
 
 def test_weibull_fits_of_a_fleet(spark, awkward_fleet):
     sites = run_statement("site_speeds", awkward_fleet).sort_by("site_id").to_pylist()
-    assert tuples(site_weibull_fit(spark, awkward_fleet), "site_id", "weibull_shape", "weibull_scale") == [
+    fits = site_weibull_fit(spark, awkward_fleet)
+    assert tuples(fits, "site_id", "weibull_shape", "weibull_scale") == [
         (site["site_id"], *weibull_by_bisection(site["speeds"])) for site in sites
     ]
 
 
 def test_a_trip_that_spreads_along_a_row_is_one_incident(spark):
     row = [(f"T{n:02}", 1, None, 1000 * n, 0) for n in range(12)]
-    apart = [("far", 1, None, 0, 1001), ("other site", 2, None, 0, 0), ("nowhere", 1, None, None, 0)]
+    apart = [
+        ("far", 1, None, 0, 1001),
+        ("other site", 2, None, 0, 0),
+        ("nowhere", 1, None, None, 0),
+    ]
     episodes = [(name, hour(9 * n), hour(9 * n + 9)) for n, (name, *_) in enumerate(row)]
     episodes += [(name, hour(0), hour(5)) for name, *_ in apart] + [("T00", hour(18.5), hour(21))]
     incidents = outages.group_into_incidents(

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.instants import parse_instant
-from rotorwatch.operators.readings import KEY, copy_rank, keep_preferred_copy, keyed_rows, standardise
+from rotorwatch.operators.readings import (
+    KEY,
+    copy_rank,
+    keep_preferred_copy,
+    keyed_rows,
+    standardise,
+)
 from tests.builders import INF, NAN, RAW, frame, hour, plan_of, tuples, utc, values
 
 READABLE = {

@@ -1,4 +1,4 @@
-"""The core rules against a plain Python model of them, on generated rows that are full of defects."""
+"""The core rules against a plain Python model of them, on generated rows full of defects."""
 
 import math
 import statistics

@@ -13,8 +13,8 @@ from rotorwatch.operators.summaries import clean_and_summarise
 from rotorwatch.plans import stored
 from rotorwatch.sources.store import TableStore
 from tests.builders import (
+    CORRECTIONS,
     FEED,
-    MEASURE_FIELDS,
     READINGS,
     Stopped,
     data_files,
@@ -26,11 +26,6 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows, run_statement
 
-CORRECTIONS = (
-    "correction_id bigint, turbine_id string, event_ts timestamp, change_type string, "
-    f"{MEASURE_FIELDS}, issued_at timestamp"
-)
-
 
 def files_of(store, day):
     return {name for name in data_files(store.folder) if f"={day}/" in name}
@@ -45,7 +40,8 @@ def test_an_upsert_rewrites_only_its_dates_and_can_be_repeated(spark, store):
         assert incremental.upsert_readings(store, frame(spark, FEED, second)) == ["2025-06-03"]
 
     assert files_of(store, "2025-06-02") == untouched
-    assert tuples(store.read(incremental.READINGS), "event_ts", "power_output_mw", "first_received") == [
+    readings = store.read(incremental.READINGS)
+    assert tuples(readings, "event_ts", "power_output_mw", "first_received") == [
         (hour(1), 1.0, hour(30)),
         (hour(25), 3.0, hour(30)),
         (hour(26), 1.0, hour(90)),
@@ -95,8 +91,10 @@ def test_a_backfill_replaces_its_range_exactly_and_nothing_else(spark, store):
     untouched = files_of(store, "2025-06-02")
     # B measured a speed only outside the range, which still keeps it in the summary.
     revised = [delivered("A", 2), delivered("B", 3), delivered("B", 26, speed=None)]
-    backfill.backfill_summary(store, frame(spark, FEED, revised), date(2025, 6, 3), date(2025, 6, 4))
-    assert tuples(store.read(backfill.NAMED_SUMMARY), "turbine_id", "period_start", "load_name") == [
+    first, last = date(2025, 6, 3), date(2025, 6, 4)
+    backfill.backfill_summary(store, frame(spark, FEED, revised), first, last)
+    summary = store.read(backfill.NAMED_SUMMARY)
+    assert tuples(summary, "turbine_id", "period_start", "load_name") == [
         ("A", hour(0), "initial"),
         ("B", hour(24), "backfill"),
     ]
@@ -106,7 +104,8 @@ def test_a_backfill_replaces_its_range_exactly_and_nothing_else(spark, store):
 def test_compaction_keeps_every_row_through_a_stop(spark, store, monkeypatch):
     rows = [delivered("A", 1, received=24 * day) for day in (1, 1, 2, 3)] + [delivered("A", 25)]
     compaction.append_by_delivery_day(store, frame(spark, FEED, rows))
-    before, compact_already = store.read(compaction.DELIVERED).toArrow(), files_of(store, "2025-06-03")
+    before = store.read(compaction.DELIVERED).toArrow()
+    compact_already = files_of(store, "2025-06-03")
     assert len(files_of(store, "2025-06-02")) == 3
 
     stop_at_call(monkeypatch, TableStore, "replace", 1)
@@ -177,6 +176,7 @@ def test_distinct_counts_from_digests_are_within_five_percent(spark, request, fl
     folder = request.getfixturevalue(fleet)
     exact = run_statement("exact_feed_coverage", folder).sort_by("scope").to_pylist()
     estimates = stored.approx_feed_coverage(spark, folder).orderBy(F.col("scope")).collect()
-    for estimate, (scope, row_count, *distinct) in zip(estimates, map(dict.values, exact), strict=True):
+    for estimate, counts in zip(estimates, exact, strict=True):
+        scope, row_count, *distinct = counts.values()
         assert estimate[:2] == (scope, row_count)
         assert list(estimate[2:]) == pytest.approx(distinct, rel=0.05, abs=2)

@@ -80,7 +80,8 @@ def test_each_file_is_loaded_once_however_old_it_looks(store, tmp_path, run_twic
 def test_the_first_arrival_stands_and_no_scratch_space_is_left(spark, store, feed, run_twice):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     scratch_before = set(shared.glob("rotorwatch-*"))
-    feed.add(*(delivered("A", 1, power, received=at) for power, at in [(1.0, 2), (2.0, 2), (8.0, 3)]))
+    copies = [(1.0, 2), (2.0, 2), (8.0, 3)]
+    feed.add(*(delivered("A", 1, power, received=at) for power, at in copies))
     unique.start(feed.stream(), store).awaitTermination()
     feed.add(delivered("A", 1, 9.0, received=9000), delivered("A", 0, 5.0, received=9000))
     run_twice(lambda: unique.start(feed.stream(), store))
@@ -140,7 +141,8 @@ def test_a_late_row_joins_two_sessions_over_midnight(store, feed, run_twice):
 
     feed.add(delivered("A", 23, received=9000), delivered("A", 20, received=9000))
     run_twice(lambda: sessions.start(feed.stream(), store))
-    assert tuples(store.read(sessions.SESSIONS), "session_start", "session_end", "reading_count") == [
+    stored = store.read(sessions.SESSIONS)
+    assert tuples(stored, "session_start", "session_end", "reading_count") == [
         (hour(18), hour(29), 5),
         (hour(32.001), hour(32.001), 1),
     ]
@@ -171,7 +173,7 @@ def test_counters_are_not_doubled_by_a_restart_and_can_run_continuously(store, f
     assert tuples(store.read(counters.COUNTERS)) == [(hour(1), 3, 0, 1, 1, 1, 0, 1)]
 
 
-def test_tickets_and_readings_pair_once_whichever_comes_first(spark, store, feed, tmp_path, run_twice):
+def test_tickets_and_readings_pair_once_in_either_order(spark, store, feed, tmp_path, run_twice):
     tickets = Landing(spark, tmp_path / "tickets", TICKETS)
 
     def start():
