@@ -88,7 +88,9 @@ def write_stages(
             rows = read_table(spark, path, StructType.fromJson(schema), table_format)
         else:
             with scratch_scope():
-                rows = replace_table(compute(rows), path, table.partition_by, table_format)
+                rows = replace_table(
+                    compute(rows), path, table.partition_by, table_format, table.sort_by
+                )
             progress["finished"][table.name] = rows.schema.jsonValue()
             files.write_json(progress_path, progress)
         yield rows

@@ -1,5 +1,6 @@
 """The stored tables that several jobs share."""
 
+from rotorwatch.operators.readings import KEY
 from rotorwatch.sources.store import Table
 
 READING_FIELDS = (
@@ -13,7 +14,8 @@ SUMMARY_FIELDS = (
 )
 SCORE_FIELDS = "fleet_avg_power_mw double, fleet_stddev_mw double, z_score double"
 
-CLEANED = Table("cleaned_measurements", f"{READING_FIELDS}, event_date date", "event_date")
+# With a turbine's readings side by side, they compress well and are summarised before any shuffle.
+CLEANED = Table("cleaned_measurements", f"{READING_FIELDS}, event_date date", "event_date", KEY)
 SUMMARY = Table("turbine_summary", SUMMARY_FIELDS, "period_date")
 ANOMALIES = Table(
     "turbine_anomalies", f"{SUMMARY_FIELDS}, {SCORE_FIELDS}, is_anomaly boolean", "period_date"

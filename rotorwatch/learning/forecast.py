@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.instants import DAY, HOUR, SECOND, shift
+from rotorwatch.functions.instants import HOUR, shift
 from rotorwatch.operators.quantiles import rough_quantile
 from rotorwatch.operators.skew import join_lookup
 from rotorwatch.operators.summaries import hourly_power
@@ -22,6 +22,7 @@ from rotorwatch.workspace import materialise
 
 # Power above this multiple of the ninth decile of producing hours is a unit error or a spike.
 PLAUSIBLE_MULTIPLE = 4
+FEATURES = ("usual", "now", "last_3_hours", "last_day", "fleet_now", "cycle_now", "cycle_ahead")
 
 
 def _plausible_limit(hours: DataFrame) -> float:
@@ -32,41 +33,49 @@ def _plausible_limit(hours: DataFrame) -> float:
 
 def _examples(hours: DataFrame, lead_hours: int, limit: float) -> DataFrame:
     """Pair each hour with the one ``lead_hours`` later. Features use no hour after the first."""
-    hours = hours.withColumn("plausible", F.when(F.col("power_mw") <= limit, F.col("power_mw")))
-    fleet = hours.groupBy("hour_start").agg(F.avg("plausible").alias("fleet_mw"))
-    seconds, lead_seconds = F.unix_seconds("hour_start"), lead_hours * HOUR.seconds
-    order = Window.partitionBy("turbine_id").orderBy(seconds)
+    hour, power = F.col("hour"), F.col("plausible_mw")
+    hours = hours.withColumns(
+        {
+            "hour": F.floor(F.unix_seconds("hour_start") / HOUR.seconds),
+            "plausible_mw": F.when(F.col("power_mw") <= limit, F.col("power_mw")),
+        }
+    )
+    fleet = hours.groupBy("hour").agg(F.avg(power).alias("fleet_mw"))
+    order = Window.partitionBy("turbine_id").orderBy(hour)
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    hour_wanted = order.rangeBetween(lead_seconds, lead_seconds)
 
+    # A difference of running totals, since Spark would add up a sliding frame anew for every row.
     def recent_mean(span_hours: int) -> Column:
-        return F.avg("plausible").over(order.rangeBetween(-span_hours * HOUR.seconds + 1, 0))
+        older = order.rangeBetween(Window.unboundedPreceding, -span_hours)
+        total, count = (
+            tally(power).over(so_far) - F.coalesce(tally(power).over(older), F.lit(0))
+            for tally in (F.sum, F.count)
+        )
+        return F.try_divide(total, count)
 
-    # The turbine's daily cycle so far, as a first harmonic, at the hour known and the hour wanted.
-    def daily_cycle(ahead_seconds: int) -> Column:
-        known, wanted = (math.tau * (seconds + at) / (DAY // SECOND) for at in (0, ahead_seconds))
+    # The turbine's daily cycle so far, as a first harmonic, some hours after the one known.
+    def daily_cycle(hours_ahead: int) -> Column:
+        known, wanted = (math.tau * ((hour + ahead) % 24) / 24 for ahead in (0, hours_ahead))
         sine, cosine = (
-            F.covar_pop("plausible", wave(known)).over(so_far) * wave(wanted)
-            for wave in (F.sin, F.cos)
+            F.covar_pop(power, wave(known)).over(so_far) * wave(wanted) for wave in (F.sin, F.cos)
         )
         return sine + cosine
 
-    usual = F.coalesce(F.avg("plausible").over(so_far), F.lit(0.0))
-    levels = (F.col("plausible"), recent_mean(3), recent_mean(24), F.col("fleet_mw"))
-    cycles = (daily_cycle(0), daily_cycle(lead_seconds))
-    features = F.array(
+    usual = F.coalesce(F.avg(power).over(so_far), F.lit(0.0))
+    levels = (power, recent_mean(3), recent_mean(24), F.col("fleet_mw"))
+    features = (
         usual,
         *(F.coalesce(level, usual) for level in levels),
-        *(F.coalesce(cycle, F.lit(0.0)) for cycle in cycles),
+        *(F.coalesce(daily_cycle(ahead), F.lit(0.0)) for ahead in (0, lead_hours)),
     )
     return (
-        join_lookup(hours, fleet, "hour_start")
+        join_lookup(hours, fleet, "hour")
         .select(
             "turbine_id",
             shift("hour_start", lead_hours * HOUR).alias("hour_start"),
             F.col("power_mw").alias("last_known_mw"),
-            F.max("power_mw").over(hour_wanted).alias("actual_mw"),
-            array_to_vector(features).alias("features"),
+            F.max("power_mw").over(order.rangeBetween(lead_hours, lead_hours)).alias("actual_mw"),
+            *(feature.alias(name) for feature, name in zip(features, FEATURES, strict=True)),
         )
         .dropna(subset="actual_mw")
     )
@@ -82,6 +91,7 @@ def forecast_power(cleaned: DataFrame, train_before: datetime, lead_hours: int =
     hours = materialise(hourly_power(cleaned))
     limit = _plausible_limit(hours.where(F.col("hour_start") < train_before))
     examples = materialise(_examples(hours, lead_hours, limit))
+    examples = examples.withColumn("features", array_to_vector(F.array(*FEATURES))).drop(*FEATURES)
     training = examples.where((F.col("hour_start") < train_before) & (F.col("actual_mw") <= limit))
     later = examples.where(F.col("hour_start") >= train_before + lead_hours * HOUR)
 

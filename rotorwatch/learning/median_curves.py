@@ -67,7 +67,8 @@ def apply_curves(
 
     A turbine whose model has no curve uses the fleet's. The value is null only without any curve.
     """
-    with_curve = turbines.join(curves.select("model_code"), "model_code", "left_semi")
+    modelled = curves.where(F.col("knot") == 0).select("model_code")
+    with_curve = join_stored(turbines, modelled, "model_code", "left_semi")
     curve = F.struct("model_code").alias("curve")
     placed = with_registered(rows, with_curve, "model_code").select(
         *rows.columns, curve, F.floor(axis.position()).alias("knot")

@@ -9,7 +9,7 @@ behind once it is more than a day old.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.evaluation import once
@@ -45,21 +45,27 @@ def trailing_day_moments(rows: DataFrame, keys: Sequence[str], value: str) -> Da
     same_day = Window.partitionBy(*keys, "day")
     blocks = _accumulate(blocks, "earlier_blocks", same_day.orderBy("block"))
     blocks = _accumulate(blocks, "later_blocks", same_day.orderBy(F.desc("block")))
+    others = _pooled("earlier_blocks", "later_blocks").alias("other_blocks")
 
     # At equal times the echo sorts after the row: a reading exactly 24 hours old still counts.
     same_block = Window.partitionBy(*keys, "block")
     forwards = earlier_rows(same_block.orderBy("event_ts"))
     backwards = earlier_rows(same_block.orderBy(F.desc("event_ts"), F.desc("echo")))
-    parts = map(Moments.unpack, ("earlier_rows", "later_echoes", "earlier_blocks", "later_blocks"))
     return (
         blocked.withColumn("later_echoes", Moments.of(yesterday, backwards).pack())
         .where(F.col("echo") == 0)
         .withColumn("earlier_rows", Moments.of(F.col(value), forwards).pack())
-        .join(blocks, [*keys, "block"], "left")
-        .select(*keys, "event_ts", value, once(Moments.pool(*parts).pack()).alias("history"))
+        .join(blocks.select(*keys, "block", others), [*keys, "block"], "left")
+        # Pooled in a step of its own, since only a projection shares its repeated terms.
+        .withColumn("history", _pooled("earlier_rows", "later_echoes", "other_blocks"))
+        .select(*keys, "event_ts", value, once(F.col("history")).alias("history"))
     )
 
 
+def _pooled(*names: str) -> Column:
+    return Moments.pool(*map(Moments.unpack, names)).pack()
+
+
 def _accumulate(blocks: DataFrame, name: str, order: WindowSpec) -> DataFrame:
     """Replace each block's moments by those of all the blocks before it in ``order``."""
     own, before = Moments.unpack(name), earlier_rows(order)

@@ -17,6 +17,7 @@ from rotorwatch.functions.instants import (
 )
 from rotorwatch.operators.readings import KEY
 from rotorwatch.operators.register import with_rating, with_registered
+from rotorwatch.operators.skew import join_stored
 from rotorwatch.operators.timeline import look_around
 from rotorwatch.workspace import checkpoint
 
@@ -80,7 +81,8 @@ def _is_zone_name(zone: Column) -> Column:
 
 def local_day_summary(cleaned: DataFrame, turbines: DataFrame, sites: DataFrame) -> DataFrame:
     """Power per turbine and calendar day of its site, or of UTC where no zone is known."""
-    zones = turbines.join(sites.where(_is_zone_name(F.col("time_zone"))), "site_id")
+    known = sites.where(_is_zone_name(F.col("time_zone"))).select("site_id", "time_zone")
+    zones = join_stored(turbines.select("turbine_id", "site_id"), known, "site_id")
     return (
         with_registered(cleaned, zones, "time_zone")
         .fillna({"time_zone": "UTC"})

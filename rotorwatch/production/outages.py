@@ -18,6 +18,7 @@ from rotorwatch.functions.instants import (
 from rotorwatch.functions.measures import is_finite
 from rotorwatch.operators.components import smallest_connected
 from rotorwatch.operators.proximity import NEIGHBOUR_RADIUS_M, POSITION, nearby_pairs
+from rotorwatch.operators.register import with_data_sheet
 from rotorwatch.operators.skew import join_lookup, join_stored
 from rotorwatch.operators.timeline import find_runs
 from rotorwatch.workspace import checkpoint, materialise
@@ -25,11 +26,11 @@ from rotorwatch.workspace import checkpoint, materialise
 
 def _with_could_run(cleaned: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
     """Add whether the measured speed is in the model's operating range, where both are known."""
-    ranges = turbines.join(
-        models.where(is_finite("cut_in_speed") & is_finite("cut_out_speed")), "model_code"
-    ).select("turbine_id", "cut_in_speed", "cut_out_speed")
+    ranges = models.where(is_finite("cut_in_speed") & is_finite("cut_out_speed")).select(
+        "model_code", "cut_in_speed", "cut_out_speed"
+    )
     speed = F.col("wind_speed")
-    return join_stored(cleaned.dropna(subset="wind_speed"), ranges, "turbine_id").withColumn(
+    return with_data_sheet(cleaned.dropna(subset="wind_speed"), turbines, ranges).withColumn(
         "could_run", (speed > F.col("cut_in_speed")) & (speed < F.col("cut_out_speed"))
     )
 

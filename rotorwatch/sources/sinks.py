@@ -28,19 +28,25 @@ def require_writable(spark: SparkSession, path: str, table_format: str) -> None:
 
 
 def replace_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), table_format: str = "parquet"
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    table_format: str = "parquet",
+    sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the rows, partitions and schema of the table at ``path``, and return it as stored.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    One shuffle gives a small partition few files and spreads a large one over many tasks. With
+    ``sort_by`` it also puts each partition in that order, for which ``rows`` is scanned twice.
     """
     spark = rows.sparkSession
     require_writable(spark, path, table_format)
-    (
-        rows.hint("rebalance", *partition_by)
-        .write.options(partitionOverwriteMode="static", overwriteSchema=True)
-        .save(path, table_format, "overwrite", list(partition_by))
-    )
+    if sort_by:
+        arranged = rows.orderBy(*partition_by, *sort_by)
+    else:
+        arranged = rows.hint("rebalance", *partition_by)
+    writer = arranged.write.options(partitionOverwriteMode="static", overwriteSchema=True)
+    writer.save(path, table_format, "overwrite", list(partition_by))
     return read_table(spark, path, rows.schema, table_format)
 
 

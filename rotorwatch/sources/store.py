@@ -4,7 +4,7 @@ The tables are plain Parquet that any reader can open. Rows leave a table only t
 partition overwrite. One job writes to a folder at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -23,11 +23,15 @@ Dates = Collection[str]
 
 
 class Table(NamedTuple):
-    """A table's folder name, its schema as DDL and the date column that partitions it, if any."""
+    """A table's folder name, its schema as DDL and the date column that partitions it, if any.
+
+    When the whole table is written, each partition is put in the order of ``sort_by``.
+    """
 
     name: str
     schema: str
     date_column: str | None = None
+    sort_by: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -98,7 +102,8 @@ class TableStore:
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        return replace_table(rows.select(table.columns), self.path(table), table.partition_by)
+        rows = rows.select(table.columns)
+        return replace_table(rows, self.path(table), table.partition_by, sort_by=table.sort_by)
 
     def append(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows in a sub-partition of its own, so that a retry replaces them."""
