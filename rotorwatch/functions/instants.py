@@ -19,12 +19,13 @@ WEEK = timedelta(weeks=1)
 
 # The parts of the ISO-8601 notations that loggers may use.
 _DATE = r"\d\d\d\d-\d\d-\d\d"
-_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?+"
-_OFFSET = r"(?:[+-]\d\d:?+\d\d|Z|[+-]\d\d)"
+_MINUTE = r"[T ]\d\d:\d\d"
+_CLOCK = _MINUTE + r":\d\d(?:\.\d++)?+"
+_ZONE = r" *+(?:[+-]\d\d:?+\d\d|[+-]\d\d|[A-Z][\w/+:-]*+)"
 
 
 def parse_instant(text: Column, time_zone: str = "UTC") -> Column:
-    """Read ISO-8601 text as an instant, or null; text without an offset is in ``time_zone``.
+    """Read ISO-8601 text as an instant, or null. It is in ``time_zone`` unless it names its own.
 
     The shape is checked before the cast because Spark alone is too lenient: it would put a bare
     clock time on today's date, and the same file would load differently tomorrow.
@@ -33,10 +34,14 @@ def parse_instant(text: Column, time_zone: str = "UTC") -> Column:
     def shaped(pattern: str) -> Column:
         return text.rlike(rf"^ *+{pattern} *+\z")
 
+    def completed(rest_of_clock: str) -> Column:
+        return F.concat(F.rtrim(text), F.lit(f"{rest_of_clock} {time_zone}"))
+
     return (
-        F.when(shaped(_DATE + _CLOCK + _OFFSET), text)
-        .when(shaped(_DATE + _CLOCK), F.concat(F.rtrim(text), F.lit(f" {time_zone}")))
-        .when(shaped(_DATE), F.concat(F.rtrim(text), F.lit(f"T00:00:00 {time_zone}")))
+        F.when(shaped(_DATE + _CLOCK + _ZONE), text)
+        .when(shaped(_DATE + _CLOCK), completed(""))
+        .when(shaped(_DATE + _MINUTE), completed(":00"))
+        .when(shaped(_DATE), completed("T00:00:00"))
         .try_cast("timestamp")
     )
 

@@ -1,15 +1,17 @@
 """Rewriting the many small files of a date-partitioned table into few large ones."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import partial
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.instants import utc_date
 from rotorwatch.jobs.tables import READING_FIELDS
 from rotorwatch.operators.readings import keyed_rows, with_event_date
+from rotorwatch.operators.skew import join_stored
 from rotorwatch.sources.files import Files
 from rotorwatch.sources.store import Change, Table, TableStore
 from rotorwatch.validation import require_positive
@@ -89,11 +91,13 @@ def _per_date(rows: DataFrame, day: Column, aggregate: Column) -> dict[str, int]
 
 def _deal_to_tasks(rows: DataFrame, day: Column, tasks: Mapping[str, int]) -> DataFrame:
     """Deal each date's rows evenly to its own number of tasks, each of which writes own files."""
-
-    def of_date(numbers: Iterable[int]) -> Column:
-        dates = F.lit(list(tasks)).cast("array<date>")
-        return F.map_from_arrays(dates, F.lit(list(numbers)))[day]
-
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), of_date(tasks.values()))
-    task = (of_date(accumulate(tasks.values())) - 1 - dealt).cast("int")
-    return rows.withColumn("task", task).repartitionById(sum(tasks.values()), "task").drop("task")
+    plan = {"day": list(tasks), "tasks": list(tasks.values()), "end": [*accumulate(tasks.values())]}
+    per_date = rows.sparkSession.createDataFrame(pa.table(plan))
+    per_date = per_date.withColumn("day", F.col("day").cast("date"))
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "tasks")
+    return (
+        join_stored(rows.withColumn("day", day), per_date, "day", "left")
+        .select(*rows.columns, (F.col("end") - 1 - dealt).cast("int").alias("task"))
+        .repartitionById(sum(tasks.values()), "task")
+        .drop("task")
+    )

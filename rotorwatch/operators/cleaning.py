@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.measures import is_valid_direction, is_valid_power, is_valid_speed
-from rotorwatch.operators.quantiles import exact_median
-from rotorwatch.operators.skew import join_lookup
+from rotorwatch.operators.quantiles import MEDIAN, exact_quantiles
+from rotorwatch.operators.skew import hot_keys, join_lookup
 from rotorwatch.validation import require_positive
 from rotorwatch.workspace import materialise
 
@@ -55,9 +55,19 @@ def turbines_without_wind(counts: DataFrame) -> DataFrame:
 def wind_medians(usable: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Each turbine's lower middle speed and direction, for the turbines that have both.
 
-    The sketches are merged across tasks, so a long history is never gathered in one place.
+    Sketches need only one pass, but all those of a turbine are merged by a single task. A turbine
+    with too many readings for that gets :func:`exact_wind_medians`, which stay spread out.
+    ``usable`` is scanned more than once.
     """
     require_positive("accuracy", accuracy)
+    hot = hot_keys(usable, ["turbine_id"])
+    if hot.isEmpty():
+        return _sketched_medians(usable, accuracy)
+    sketched = _sketched_medians(usable.join(hot, "turbine_id", "left_anti"), accuracy)
+    return sketched.unionByName(exact_wind_medians(usable.join(hot, "turbine_id", "left_semi")))
+
+
+def _sketched_medians(usable: DataFrame, accuracy: int) -> DataFrame:
     return (
         usable.groupBy("turbine_id")
         .agg(
@@ -70,18 +80,20 @@ def wind_medians(usable: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFram
 
 
 def exact_wind_medians(usable: DataFrame) -> DataFrame:
-    """The medians of :func:`wind_medians` without any rank error, at the cost of another scan."""
+    """The result of :func:`wind_medians` without any rank error, at the cost of more scans."""
     values = usable.unpivot("turbine_id", ["wind_speed", "wind_direction"], "sensor", "value")
 
-    def median_of(sensor: str) -> Column:
-        return F.max(F.when(F.col("sensor") == sensor, F.col("median")))
+    def of_sensor(sensor: str, statistic: str) -> Column:
+        return F.max(F.when(F.col("sensor") == sensor, F.col(statistic)))
 
     return (
-        exact_median(values, ["turbine_id", "sensor"], "value", "median")
+        exact_quantiles(values, ["turbine_id", "sensor"], "value", {"median": MEDIAN})
         .groupBy("turbine_id")
         .agg(
-            median_of("wind_speed").alias("median_speed"),
-            median_of("wind_direction").alias("median_direction"),
+            of_sensor("wind_speed", "value_count").alias("speed_count"),
+            of_sensor("wind_direction", "value_count").alias("direction_count"),
+            of_sensor("wind_speed", "median").alias("median_speed"),
+            of_sensor("wind_direction", "median").alias("median_direction"),
         )
         .dropna()
     )

@@ -8,6 +8,7 @@ from rotorwatch.operators.scoring import baseline_series
 from rotorwatch.operators.summaries import clean_and_summarise, rolling_windows
 from rotorwatch.plans.inputs import Fleet
 from rotorwatch.sources.exports import read_exports
+from rotorwatch.workspace import materialise
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_wind_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The medians that cleaning fills from, with the number of measurements behind each."""
-    return wind_medians(usable_readings(Fleet(spark, data_dir).standardised()))
+    return wind_medians(materialise(usable_readings(Fleet(spark, data_dir).standardised())))
 
 
 def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:

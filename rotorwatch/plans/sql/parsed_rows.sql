@@ -4,11 +4,12 @@ SELECT
     timezone('UTC', CASE
         WHEN regexp_full_match(
             "timestamp",
-            ' *\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?) *'
+            ' *\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?'
+                || ' *([+-]\d\d(:?\d\d)?|[A-Z][\w/+:-]*) *'
         )
             THEN try_cast(trim("timestamp") AS TIMESTAMPTZ)
         WHEN regexp_full_match(
-            "timestamp", ' *\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)? *'
+            "timestamp", ' *\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?)? *'
         )
             THEN timezone(
                 (SELECT time_zone FROM settings), try_cast(trim("timestamp") AS TIMESTAMP)

@@ -13,6 +13,9 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "1m",
     # Eight bytes with statistics that filters can use, instead of the legacy twelve without.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Each batch of a stream repeats over 100 generated classes; evicted ones must warm up again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Otherwise a stream would keep the checkpointed frames of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -132,8 +132,12 @@ class TableStore:
         :meth:`recover` repeats the overwrites. ``receipt`` is recorded with the changes.
         """
         staging = self._files.make_temporary_folder(self.folder, "_staged")
-        for table, rows, *_ in changes:
-            rows.select(table.columns).write.parquet(join_path(staging.path, table.name))
+        try:
+            for table, rows, *_ in changes:
+                rows.select(table.columns).write.parquet(join_path(staging.path, table.name))
+        except Exception:
+            staging.remove()
+            raise
         entries = [(table, None if days is None else list(days)) for table, _, days, _ in changes]
         journal = {"staging": staging.name, "changes": entries, "receipt": receipt}
         self._files.write_json(self._journal_path, journal)

@@ -154,6 +154,7 @@ def _readings(chance: random.Random) -> list[tuple]:
     arrival = _instant(DAYS[-1], 30)
     bad_times = [None, "", "n/a", "05:00:00", "2025-02-30T10:00:00Z", "12/10/2025 10:00"]
     odd_times = ["2025-10-27", "2000-01-01T00:00:00Z", "1969-12-31T23:59:59.5Z", "2025-11-09"]
+    odd_times += ["2025-10-27T10:30", "2025-10-27 10:30:00 Europe/Berlin"]
     rows += [(text, "T01", 5.0, 5.0, 1.0, "odd.csv", arrival) for text in bad_times + odd_times]
     rows += [("2025-10-27", name, 5.0, 5.0, 1.0, "odd.csv", arrival) for name in (None, "", "  ")]
     rows += [(None, None, None, None, None, "nothing.csv", arrival)] * 3

@@ -15,7 +15,7 @@ from rotorwatch.operators.components import smallest_connected
 from rotorwatch.operators.proximity import nearby_pairs
 from rotorwatch.operators.quantiles import FIRST_BUCKET_WIDTH, exact_quantiles, rough_quantile
 from rotorwatch.operators.skew import BROADCAST_BYTES, GROUP_ROWS, join_lookup
-from rotorwatch.operators.timeline import find_runs, look_around
+from rotorwatch.operators.timeline import find_runs, look_around, with_blocks
 from rotorwatch.operators.trailing import trailing_day_moments
 from tests.builders import INF, TURBINES, frame, hour, plan_of, tuples
 from tests.comparison import assert_same_rows
@@ -106,6 +106,13 @@ def test_a_rough_median_is_close_and_the_same_for_any_partitioning(spark, groups
         assert abs(median - exact) <= FIRST_BUCKET_WIDTH * (1 + abs(exact))
 
 
+def test_only_a_crowded_day_is_cut_into_minutes(crowded_spark):
+    rows = [("A", hour(minute / 60), 1.0) for minute in [*range(30), 1500, 1600]]
+    blocked = with_blocks(frame(crowded_spark, SERIES, rows), ["turbine_id"])
+    sizes = tuples(blocked.groupBy("block").count())
+    assert sizes == [*((hour(minute / 60), 1) for minute in range(30)), (hour(24), 2)]
+
+
 def test_looking_around_skips_nulls_and_crosses_blocks(any_spark, chance):
     rows = random_series(chance, [None] * 6 + [1.0])
     known = F.when(F.col("value").isNotNull(), F.col("event_ts"))

@@ -74,7 +74,7 @@ def test_medians_of_a_long_history_stay_within_their_rank_error(spark):
         (core.approx_wind_medians, "exact_wind_medians"),
     ],
 )
-def test_short_histories_have_exact_medians(crowded_spark, awkward_fleet, query, statement):
-    result = query(crowded_spark, awkward_fleet).toArrow()
+def test_short_histories_have_exact_medians(any_spark, awkward_fleet, query, statement):
+    result = query(any_spark, awkward_fleet).toArrow()
     assert_same_rows(result, run_statement(statement, awkward_fleet))
     assert not np.any([column.null_count for column in result.columns])

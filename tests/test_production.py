@@ -1,4 +1,4 @@
-"""Energy, directions, wind distributions and incidents."""
+"""Energy and its losses, directions, wind distributions and incidents."""
 
 import math
 import random
@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 
 from rotorwatch.plans.reports import site_weibull_fit
-from rotorwatch.production import energy, outages, wind
-from tests.builders import READINGS, TURBINES, frame, hour, tuples
+from rotorwatch.production import energy, outages, reliability, wind
+from tests.builders import READINGS, TICKETS, TURBINES, frame, hour, tuples
 from tests.comparison import run_statement
 
+RANGES = "model_code string, cut_in_speed double, cut_out_speed double"
+
 
 def test_power_holds_for_an_hour_at_most_and_is_split_at_midnight(any_spark):
     powers = {20: 1.0, 20.25: 2.0, 23.5: 4.0}
@@ -23,6 +25,32 @@ def test_power_holds_for_an_hour_at_most_and_is_split_at_midnight(any_spark):
     ]
 
 
+def test_an_hour_under_two_tickets_is_lost_once_to_the_fault(any_spark):
+    powers = [3.0, 3.0, 3.0, 3.0, 0.0, 1.0, 2.5]
+    rows = [("A", hour(at), 9.0, 5.0, mw) for at, mw in enumerate(powers)]
+    log = [(1, "A", "planned", hour(4), hour(6)), (2, " A", "fault", hour(4.9), hour(5))]
+    losses = reliability.lost_energy(
+        frame(any_spark, READINGS, rows),
+        frame(any_spark, TURBINES, [("A", 1, "big", 0, 0)]),
+        frame(any_spark, TICKETS, log),
+    )
+    assert tuples(losses, "cause", "hour_count", "lost_mwh") == [
+        ("fault", 1, 3.0),
+        ("no_ticket", 5, 0.5),
+        ("planned", 1, 2.0),
+    ]
+
+
+def test_availability_weighs_hours_and_excuses_calm_and_storm(spark):
+    readings = [(0, 9.0, 1.0), (1, 9.0, 0.0), (1.5, 9.0, 1.0), (2, 3.0, 0.0), (3, 30.0, 0.0)]
+    weeks = outages.availability(
+        frame(spark, READINGS, [("A", hour(at), speed, 5.0, mw) for at, speed, mw in readings]),
+        frame(spark, TURBINES, [("A", 1, "big", 0, 0)]),
+        frame(spark, RANGES, [("big", 3.0, 25.0)]),
+    )
+    assert tuples(weeks, "windy_hours", "running_hours", "availability") == [(2, 1.5, 0.75)]
+
+
 def test_directions_average_as_angles(spark):
     directions = {"across north": (350.0, 10.0, None), "opposed": (90.0, 270.0)}
     rows = [(name, hour(1), 5.0, each, 1.0) for name, both in directions.items() for each in both]

@@ -23,6 +23,10 @@ READABLE = {
     "2025-03-04T05:06:07.123456789Z": "2025-03-04 05:06:07.123456",
     "2025-03-04T00:00:00+05:30": "2025-03-03 18:30:00",
     "2025-03-04T23:00:00-0200": "2025-03-05 01:00:00",
+    "2025-03-04 05:06:07 +01": "2025-03-04 04:06:07",
+    "2025-03-04 05:06:07 UTC": "2025-03-04 05:06:07",
+    "2025-03-04T05:06:07 Asia/Tokyo": "2025-03-03 20:06:07",
+    "2025-03-04T05:06": "2025-03-04 05:06:00",
     " 2024-02-29 ": "2024-02-29 00:00:00",
     "1969-12-31T23:59:59Z": "1969-12-31 23:59:59",
 }
@@ -35,6 +39,7 @@ UNREADABLE = [
     "2025-02-30",
     "2025-03-04T25:00:00Z",
     "2025-03-04T05:06:07+99:00",
+    "2025-03-04 05:06:07 PM",
     "\t2025-03-04",
     "2025-03-04\n",
     "1760263200",

@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rotorwatch.sources.store import Change, Table, TableStore, distinct_dates
@@ -63,6 +64,14 @@ def test_a_stopped_rewrite_is_finished_once_by_the_next_job(spark, store, monkey
     assert reopened.has_receipt("doubling")
 
 
+def test_a_rewrite_that_cannot_be_computed_leaves_no_trace(spark, store):
+    store.overwrite(NOTES, notes(spark, (1, FIRST)))
+    before = data_files(store.folder)
+    with pytest.raises(AnalysisException):
+        store.rewrite(Change(NOTES, notes(spark, (2, FIRST))), Change(TOTALS, spark.range(1)))
+    assert data_files(store.folder) == before
+
+
 def test_years_outside_the_usual_calendar_are_ordinary_partitions(spark, store):
     rows = spark.sql("SELECT * FROM VALUES (1, DATE'0000-12-31'), (2, DATE'+10000-01-01')")
     dates = distinct_dates(rows := rows.toDF("number", "day"), "day")
