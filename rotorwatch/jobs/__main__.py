@@ -8,19 +8,23 @@ from pyspark.sql import SparkSession
 
 from rotorwatch.jobs import backfill, compaction, corrections, incremental, retention
 from rotorwatch.operators.readings import standardise
+from rotorwatch.operators.scoring import DEFAULT_THRESHOLD
 from rotorwatch.session import open_session
 from rotorwatch.sources.dataset import read_corrections, read_feed
 from rotorwatch.sources.store import TableStore
+from rotorwatch.validation import require_positive
 
 
 def _merge(store: TableStore, given: argparse.Namespace) -> None:
     """Merge a delivery into the unique readings, and refresh its dates' summaries and scores."""
-    incremental.refresh_anomalies(store, read_feed(store.spark, given.feed))
+    incremental.refresh_summary(store, read_feed(store.spark, given.feed), given.threshold)
 
 
 def _backfill(store: TableStore, given: argparse.Namespace) -> None:
-    """Recompute a range of dates of the daily summary from the whole feed."""
-    backfill.backfill_summary(store, read_feed(store.spark, given.feed), given.first, given.last)
+    """Recompute the summaries and scores of a range of dates from the whole feed."""
+    feed = read_feed(store.spark, given.feed)
+    dates = backfill.backfill_summary(store, feed, given.first, given.last)
+    incremental.rescore(store, dates, given.threshold)
 
 
 def _correct(store: TableStore, given: argparse.Namespace) -> None:
@@ -40,6 +44,12 @@ def _thin(store: TableStore, given: argparse.Namespace) -> None:
     retention.downsample_before(store, given.keep_from)
 
 
+def positive_number(text: str) -> float:
+    """An argument that must be above zero."""
+    require_positive("the argument", number := float(text))
+    return number
+
+
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """Read and check the arguments; invalid ones end the program before Spark starts."""
     parser = argparse.ArgumentParser(
@@ -56,11 +66,13 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 
     option = add_job("merge", _merge)
     option("--feed", required=True, metavar="PATH", help="newly delivered readings, as Parquet")
+    option("--threshold", type=positive_number, default=DEFAULT_THRESHOLD)
 
     option = add_job("backfill", _backfill)
     option("--feed", required=True, metavar="PATH", help="all delivered readings, as Parquet")
     option("--first", required=True, type=date.fromisoformat, metavar="DATE")
     option("--last", required=True, type=date.fromisoformat, metavar="DATE")
+    option("--threshold", type=positive_number, default=DEFAULT_THRESHOLD)
 
     option = add_job("correct", _correct)
     option("--corrections", required=True, metavar="PATH", help="the corrections, as Parquet")

@@ -91,13 +91,13 @@ def _per_date(rows: DataFrame, day: Column, aggregate: Column) -> dict[str, int]
 
 def _deal_to_tasks(rows: DataFrame, day: Column, tasks: Mapping[str, int]) -> DataFrame:
     """Deal each date's rows evenly to its own number of tasks, each of which writes own files."""
-    plan = {"day": list(tasks), "tasks": list(tasks.values()), "end": [*accumulate(tasks.values())]}
-    per_date = rows.sparkSession.createDataFrame(pa.table(plan))
-    per_date = per_date.withColumn("day", F.col("day").cast("date"))
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "tasks")
+    counts = list(tasks.values())
+    plan = pa.table({"_day": list(tasks), "_count": counts, "_end": list(accumulate(counts))})
+    dated = rows.sparkSession.createDataFrame(plan).withColumn("_day", F.col("_day").cast("date"))
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_count")
     return (
-        join_stored(rows.withColumn("day", day), per_date, "day", "left")
-        .select(*rows.columns, (F.col("end") - 1 - dealt).cast("int").alias("task"))
-        .repartitionById(sum(tasks.values()), "task")
-        .drop("task")
+        join_stored(rows.withColumn("_day", day), dated, "_day", "left")
+        .select(*rows.columns, (F.col("_end") - 1 - dealt).cast("int").alias("_task"))
+        .repartitionById(sum(counts), "_task")
+        .drop("_task")
     )

@@ -77,7 +77,8 @@ def join_stored(
 
     The lookup is measured first. If it is small it is broadcast and ``rows`` is not shuffled at
     all. Otherwise the rows of each hot key are dealt into shares and only that key's lookup rows
-    are repeated; finding those keys takes one more scan of the key columns.
+    are repeated; finding those keys takes one more scan of the key columns. A hot key's rows must
+    come out the same when they are computed again, as stored rows do.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -87,12 +88,12 @@ def join_stored(
     if _size_in_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    hot = hot_keys(rows, keys)
-    shares = F.coalesce("shares", F.lit(1))
+    hot = hot_keys(rows, keys).withColumnRenamed("shares", "_shares")
+    shares = F.coalesce("_shares", F.lit(1))
     # The partition number spreads identical rows. Unlike a random number, it is the same when a
     # lost task is run again.
     dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shares)
     repeated = F.explode(F.sequence(F.lit(0), shares - 1))
-    left = rows.join(hot, keys, "left").withColumn("share", dealt).drop("shares")
-    right = lookup.join(hot, keys, "left").withColumn("share", repeated).drop("shares")
-    return left.join(right.hint("merge"), [*keys, "share"], how).drop("share")
+    left = rows.join(hot, keys, "left").withColumn("_share", dealt).drop("_shares")
+    right = lookup.join(hot, keys, "left").withColumn("_share", repeated).drop("_shares")
+    return left.join(right.hint("merge"), [*keys, "_share"], how).drop("_share")

@@ -50,8 +50,9 @@ def _use_idle_cores(scan: DataFrame) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() >= cores:
         return scan
-    stripe = (F.col("_metadata.row_index") / _ROWS_PER_STRIPE).cast("int")
-    return scan.withColumn("stripe", stripe).repartitionById(cores, "stripe").drop("stripe")
+    stripe = F.floor(F.col("_metadata.row_index") / _ROWS_PER_STRIPE)
+    task = F.pmod(F.hash("_metadata.file_path") + stripe, F.lit(cores)).cast("int")
+    return scan.withColumn("_task", task).repartitionById(cores, "_task").drop("_task")
 
 
 @dataclass(frozen=True)

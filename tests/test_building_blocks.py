@@ -41,9 +41,9 @@ def random_series(chance, choices):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(any_spark, how):
     keys = ["hot"] * 60 + ["cold", "absent"] + [None] * 30
-    rows = frame(any_spark, "key string, number int", [(key, n % 40) for n, key in enumerate(keys)])
+    rows = frame(any_spark, "key string, share int", [(key, n % 40) for n, key in enumerate(keys)])
     entries = [("hot", 1), ("hot", 2), ("cold", 3), ("unused", 4), (None, 5)]
-    lookup = frame(any_spark, "key string, entry int", entries)
+    lookup = frame(any_spark, "key string, shares int", entries)
     assert_same_rows(join_lookup(rows, lookup, "key", how), rows.join(lookup, "key", how))
 
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from rotorwatch.jobs import __main__ as upkeep
 from rotorwatch.jobs import corrections, retention
@@ -38,10 +39,9 @@ def test_a_merge_and_then_a_backfill_of_one_date(store, parquet):
 
     parquet("feed", FEED, delivered("A", 2), delivered("A", 26))
     run_upkeep(store, f"backfill --feed {feed} --first 2025-06-03 --last 2025-06-03")
-    assert tuples(store.read(SUMMARY), "period_start", "reading_count") == [
-        (hour(0), 1),
-        (hour(24), 2),
-    ]
+    for table in (SUMMARY, ANOMALIES):
+        counts = tuples(store.read(table), "period_start", "reading_count")
+        assert counts == [(hour(0), 1), (hour(24), 2)]
 
 
 def test_corrections_stay_in_force_when_the_readings_are_loaded_afresh(store, parquet):
@@ -55,11 +55,11 @@ def test_corrections_stay_in_force_when_the_readings_are_loaded_afresh(store, pa
 
 def test_compaction_keeps_every_stored_column_and_thinning_follows(spark, store):
     rows = with_event_date(keyed_rows(frame(spark, FEED, [delivered("A", 1)])))
-    for appended in (rows.drop("source_file"), rows):
+    for appended in (rows, rows.withColumn("day", F.lit("Monday"))):
         appended.write.parquet(store.path(CLEANED), "append", "event_date")
     run_upkeep(store, f"compact --table {CLEANED.name}")
     assert len(data_files(store.path(CLEANED))) == 1
-    assert tuples(spark.read.parquet(store.path(CLEANED)), "source_file") == [(None,), ("a.csv",)]
+    assert tuples(spark.read.parquet(store.path(CLEANED)), "day") == [(None,), ("Monday",)]
 
     run_upkeep(store, "thin --keep-from 2025-06-03")
     assert tuples(retention.read_history(store), "tier", "reading_count") == [("hourly", 2)]
@@ -93,6 +93,7 @@ def test_streams_that_share_a_folder_keep_their_own_tables(spark, store, parquet
     ("command", "arguments"),
     [
         (upkeep, "merge --tables t"),
+        (upkeep, "merge --tables t --feed f --threshold 0"),
         (upkeep, "thin --tables t --keep-from yesterday"),
         (streaming, "faults --landing l --tables t"),
         (streaming, "unknown --landing l --tables t"),
