@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Two session settings steer this module and the operators built on it:
+Two session settings steer this module and the operators built on it. They change plans, never
+results.
 
 ``spark.rotorwatch.broadcastBytes``
     Largest measured size of a table that is broadcast. Nothing is broadcast by size in a session
@@ -9,12 +10,15 @@ Two session settings steer this module and the operators built on it:
     Number of rows above which a group is spread over several tasks.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rotorwatch.functions.names import quoted, unused_name
 from rotorwatch.workspace import checkpoint
 
 BROADCAST_BYTES = "spark.rotorwatch.broadcastBytes"
@@ -22,10 +26,15 @@ GROUP_ROWS = "spark.rotorwatch.groupRows"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 DEFAULT_GROUP_ROWS = 250_000
 
-# A key outside the 10,000 largest holds under 0.01% of the rows and needs no spreading.
 MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_GROUP = 100
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
+_UNHASHABLE = ("map<", "variant")
+
+
+def group_rows(spark: SparkSession) -> int:
+    """The number of rows above which a group is spread over several tasks."""
+    return int(spark.conf.get(GROUP_ROWS, str(DEFAULT_GROUP_ROWS)))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -34,22 +43,23 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    width = F.lit(8 * (len(rows.columns) + 1))
-    for field in rows.schema:
-        if not isinstance(field.dataType, _FIXED_WIDTH):
-            width += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return rows.agg(F.sum(width)).first()[0] or 0
+def _size_in_bytes(rows: DataFrame) -> Column:
+    lengths = (
+        f" + coalesce(octet_length(cast({quoted(field.name)} AS string)), 0)"
+        for field in rows.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    )
+    return F.expr(f"coalesce(sum({8 * (len(rows.columns) + 1)}L{''.join(lengths)}), 0L)")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, and the number of ``shares`` each needs.
 
     The sizes are estimated from a sample; they decide where rows go, never which rows count. The
-    list is checkpointed so that every use sees the same one, and its length is bounded, so it is
-    marked for broadcast.
+    list is checkpointed so that every use sees the same one. It holds the ``MAX_HOT_KEYS`` largest
+    keys at most, so it is marked for broadcast.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS, str(DEFAULT_GROUP_ROWS)))
+    limit = group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / limit)
     largest = (
         rows.select(*keys)
@@ -63,11 +73,28 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(checkpoint(largest))
 
 
+def row_salt(rows: DataFrame) -> Column:
+    """A number that spreads rows, even identical ones, and is the same when a task is run again."""
+    hashable = (
+        quoted(name) for name, kind in rows.dtypes if not any(word in kind for word in _UNHASHABLE)
+    )
+    return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """:func:`join_stored` for a lookup that has yet to be computed; it is computed only once."""
-    return join_stored(rows, checkpoint(lookup), on, how)
+    """:func:`join_stored` for a lookup that has yet to be computed.
+
+    One job computes, stores and measures it.
+    """
+    observed = lookup.observe("size", _size_in_bytes(lookup))
+    stored = checkpoint(observed)
+    # An Observation would wait for a listener's event, which a busy application may drop.
+    measured = observed._jdf.queryExecution().observedMetrics().get("size")
+    if measured.isEmpty():
+        return join_stored(rows, stored, on, how)
+    return _join_measured(rows, stored, measured.get().getLong(0), on, how)
 
 
 def join_stored(
@@ -77,23 +104,33 @@ def join_stored(
 
     The lookup is measured first. If it is small it is broadcast and ``rows`` is not shuffled at
     all. Otherwise the rows of each hot key are dealt into shares and only that key's lookup rows
-    are repeated; finding those keys takes one more scan of the key columns. A hot key's rows must
-    come out the same when they are computed again, as stored rows do.
+    are repeated; finding those keys takes one more scan of the key columns. Rows with a null key
+    match nothing and are dealt freely. A hot key's rows must come out the same when they are
+    computed again, as stored rows do.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    return _join_measured(rows, lookup, lookup.agg(_size_in_bytes(lookup)).first()[0], on, how)
+
+
+def _join_measured(
+    rows: DataFrame, lookup: DataFrame, size: int, on: str | Sequence[str], how: str
+) -> DataFrame:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if _size_in_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
+    if size <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    hot = hot_keys(rows, keys).withColumnRenamed("shares", "_shares")
-    shares = F.coalesce("_shares", F.lit(1))
-    # The partition number spreads identical rows. Unlike a random number, it is the same when a
-    # lost task is run again.
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shares)
+    hot = hot_keys(rows, keys)
+    listed, fewest = hot.agg(F.count("*"), F.min("shares")).first()
+    count, share = unused_name("shares", rows, lookup), unused_name("share", rows, lookup)
+    hot = hot.withColumnRenamed("shares", count)
+    # When the list is full, a key that is not on it may be as hot as the last one that is.
+    shares = F.coalesce(count, F.lit(fewest if listed == MAX_HOT_KEYS else 1))
+    keyless = reduce(operator.or_, (F.col(key).isNull() for key in keys))
+    dealt = F.when(keyless, row_salt(rows)).otherwise(F.pmod(row_salt(rows), shares))
     repeated = F.explode(F.sequence(F.lit(0), shares - 1))
-    left = rows.join(hot, keys, "left").withColumn("_share", dealt).drop("_shares")
-    right = lookup.join(hot, keys, "left").withColumn("_share", repeated).drop("_shares")
-    return left.join(right.hint("merge"), [*keys, "_share"], how).drop("_share")
+    left = rows.join(hot, keys, "left").withColumn(share, dealt).drop(count)
+    right = lookup.join(hot, keys, "left").withColumn(share, repeated).drop(count)
+    return left.join(right.hint("merge"), [*keys, share], how).drop(share)

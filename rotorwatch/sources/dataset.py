@@ -18,12 +18,11 @@ TICKET_SCHEMA = (
 )
 
 _WITH_UNIT = {"power_output": "power_output_mw"}
-_ROWS_PER_STRIPE = 1024
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Readings as delivered, in ``FEED_SCHEMA``; their power is renamed ``power_output_mw``."""
-    return _use_idle_cores(spark.read.parquet(path)).withColumnsRenamed(_WITH_UNIT)
+    return use_idle_cores(spark.read.parquet(path)).withColumnsRenamed(_WITH_UNIT)
 
 
 def read_corrections(spark: SparkSession, path: str) -> DataFrame:
@@ -41,8 +40,8 @@ def stream_landed(spark: SparkSession, folder: str, schema: str = FEED_SCHEMA) -
     return reader.parquet(folder).withColumnsRenamed(_WITH_UNIT)
 
 
-def _use_idle_cores(scan: DataFrame) -> DataFrame:
-    """Spread a table that is too small to be split, but packs many rows to parse and sort.
+def use_idle_cores(scan: DataFrame, rows_per_stripe: int = 1024) -> DataFrame:
+    """Spread a table that is too small to be split, but packs much work.
 
     Rows are dealt out by their position, so that no frequent value can overload a task. A table
     that Spark scans with at least half of its cores is not shuffled.
@@ -50,7 +49,7 @@ def _use_idle_cores(scan: DataFrame) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() >= cores:
         return scan
-    stripe = F.floor(F.col("_metadata.row_index") / _ROWS_PER_STRIPE)
+    stripe = F.floor(F.col("_metadata.row_index") / rows_per_stripe)
     task = F.pmod(F.hash("_metadata.file_path") + stripe, F.lit(cores)).cast("int")
     return scan.withColumn("_task", task).repartitionById(cores, "_task").drop("_task")
 

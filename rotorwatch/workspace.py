@@ -6,7 +6,7 @@ tasks, and no job leaves memory pinned in the caller's session.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -70,7 +70,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute a large frame once, as Parquet, so that later scans read only what they need."""
-    spark = rows.sparkSession
-    path = join_path(scratch_folder(spark), "rows")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+def materialise_step(spark: SparkSession, step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialise ``step(*arguments)``, and remove the scratch folders that the step made."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _write_and_read(step(*arguments), folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    path = join_path(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
