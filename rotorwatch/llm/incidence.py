@@ -1,8 +1,9 @@
 """The document by n-gram incidence matrix, without the columns that hold a single document.
 
 Such columns are most of the matrix and add to no overlap. To find them, the entries are dealt by
-column into stripes of bounded size. They travel packed, at about seven bytes each, since a row per
-entry would be several times the size of the corpus.
+column into stripes of bounded size, and those of the shared columns are then dealt back by
+document. They travel packed, at about seven bytes each, since a row per entry would be several
+times the size of the corpus.
 
 A shingle that too many documents share would overload its stripe. Those are found in a sample, and
 their entries are dealt by document instead. The sample decides only where entries go and in which
@@ -28,7 +29,7 @@ STRIPE_ENTRIES = 2_000_000
 MAX_FREQUENT_SHINGLES = 1_000_000
 _SAMPLED_PER_FREQUENT_SHINGLE = 20
 _TEXT_BYTES_PER_PACKING = 8 << 20
-_HASH_BYTES = HASH_BITS // 8
+_PACKED = "stripe int, nodes binary, values binary"
 
 
 def shared_columns(texts: DataFrame, width: int, entries: int, frequent: np.ndarray) -> DataFrame:
@@ -44,22 +45,27 @@ def shared_columns(texts: DataFrame, width: int, entries: int, frequent: np.ndar
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes, hashes in _entries(batches, width):
-            by_node = _look_up(known.value, hashes) > 0
-            stripe = np.where(by_node, nodes * 0x2545F4914F6CDD1D >> 16, hashes) % stripes
-            yield _pack(stripe.astype(np.min_scalar_type(stripes)), nodes, hashes)
+            is_frequent = _look_up(known.value, hashes) > 0
+            keys = np.where(is_frequent, _scattered(nodes), hashes)
+            yield _pack(keys % stripes, nodes, hashes, HASH_BITS // 8)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := [part for batch in batches for part in _unpack(batch)]:
-            nodes, hashes = map(np.concatenate, zip(*parts))
-            parts.clear()
-            yield _keep_shared(nodes, hashes, known.value)
+        nodes, columns = _keep_shared(*_unpack(batches), known.value)
+        yield _pack(_scattered(nodes) % stripes, nodes, columns, columns.itemsize)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, columns = _unpack(batches)
+        order = np.lexsort((columns, nodes))
+        starts, counts = runs(nodes[order])
+        lists = as_lists(columns[order], counts)
+        yield pa.record_batch({"node": nodes[order[starts]], "columns": lists})
 
     return (
-        texts.mapInArrow(deal, "stripe int, nodes binary, hashes binary")
+        texts.mapInArrow(deal, _PACKED)
+        .repartitionById(stripes, "stripe")
+        .mapInArrow(count, _PACKED)
         .repartitionById(stripes, "stripe")
-        .mapInArrow(count, "node long, columns array<long>")
-        .groupBy("node")
-        .agg(F.sort_array(F.flatten(F.collect_list("columns"))).alias("columns"))
+        .mapInArrow(gather, "node long, columns array<long>")
     )
 
 
@@ -104,49 +110,58 @@ def _look_up(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(listed[place] == hashes, counts[place], 0)
 
 
-def _pack(stripe: np.ndarray, nodes: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """One row per stripe. The nodes are in order, so their differences compress to a few bits."""
-    order = np.argsort(stripe, kind="stable")
+def _scattered(nodes: np.ndarray) -> np.ndarray:
+    """A multiplicative hash, so that no pattern in the ids favours a stripe."""
+    return nodes * 0x2545F4914F6CDD1D >> 32
+
+
+def _pack(stripe: np.ndarray, nodes: np.ndarray, values: np.ndarray, size: int) -> pa.RecordBatch:
+    """One row per stripe, with ``size`` bytes for each value.
+
+    The nodes are in order, so their differences compress to a few bits.
+    """
+    order = np.argsort(stripe.astype(np.min_scalar_type(stripe.max(initial=0))), kind="stable")
     starts, counts = runs(stripe[order])
     groups = [order[start : start + count] for start, count in zip(starts, counts)]
     compress = zstandard.ZstdCompressor(1).compress
-    hash_bytes = hashes.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES]
+    value_bytes = values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)[:, :size]
     steps = [compress(np.diff(nodes[group], prepend=0)) for group in groups]
     return pa.record_batch(
         {
             "stripe": stripe[order[starts]].astype(np.int32),
             "nodes": pa.array(steps, pa.binary()),
-            "hashes": pa.array([hash_bytes[group].tobytes() for group in groups], pa.binary()),
+            "values": pa.array([value_bytes[group].tobytes() for group in groups], pa.binary()),
         }
     )
 
 
-def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _unpack(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes and values of a whole stripe."""
     decompress = zstandard.ZstdDecompressor().decompress
-    for steps, packed in zip(batch["nodes"].to_pylist(), batch["hashes"].to_pylist()):
-        nodes = np.cumsum(np.frombuffer(decompress(steps), np.int64))
-        hash_bytes = np.zeros((len(nodes), 8), np.uint8)
-        hash_bytes[:, :_HASH_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, _HASH_BYTES)
-        yield nodes, hash_bytes.view("<i8").ravel()
+    nodes, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for batch in batches:
+        for steps, packed in zip(batch["nodes"].to_pylist(), batch["values"].to_pylist()):
+            nodes.append(np.cumsum(np.frombuffer(decompress(steps), np.int64)))
+            short = np.frombuffer(packed, np.uint8).reshape(len(nodes[-1]), -1)
+            values.append(np.pad(short, [(0, 0), (0, 8 - short.shape[1])]).view("<i8").ravel())
+    return np.concatenate(nodes), np.concatenate(values)
 
 
-def _keep_shared(nodes: np.ndarray, hashes: np.ndarray, frequent: np.ndarray) -> pa.RecordBatch:
-    """Count the documents of each column in one stripe, and list the shared columns by node."""
+def _keep_shared(
+    nodes: np.ndarray, hashes: np.ndarray, frequent: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Count the documents of each column in one stripe, and give the shared entries by node."""
     order = np.argsort(hashes)
-    hashes = hashes[order]
-    starts, counts = runs(hashes)
-    documents = np.maximum(counts, _look_up(frequent, hashes[starts]))
-    is_shared = documents > 1
-    hashes, documents = hashes[starts[is_shared]], documents[is_shared]
-    # A frequent column lies in many stripes, which must all give it the same number.
-    estimates = _look_up(frequent, hashes)
-    magnitude = np.frexp(np.where(estimates > 0, estimates, documents))[1].astype(np.int64)
-    columns = np.repeat(magnitude << HASH_BITS | hashes, counts[is_shared])
+    starts, counts = runs(hashes[order])
+    hashes = hashes[order[starts]]
+    is_shared = (counts > 1) | (_look_up(frequent, hashes) > 0)
     nodes = nodes[order[np.repeat(is_shared, counts)]]
+    hashes, counts = hashes[is_shared], counts[is_shared]
 
+    # A frequent column lies in many stripes, which must all give it the same number.
+    estimates = _look_up(frequent, hashes)
+    magnitude = np.frexp(np.where(estimates > 0, estimates, counts))[1].astype(np.int64)
+    columns = np.repeat(magnitude << HASH_BITS | hashes, counts)
     by_node = np.argsort(nodes, kind="stable")
     distinct = by_node[runs(nodes[by_node], columns[by_node])[0]]
-    starts, counts = runs(nodes[distinct])
-    return pa.record_batch(
-        {"node": nodes[distinct[starts]], "columns": as_lists(columns[distinct], counts)}
-    )
+    return nodes[distinct], columns[distinct]
