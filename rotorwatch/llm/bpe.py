@@ -23,7 +23,7 @@ from rotorwatch.llm.words import WordCutter, byte_alphabet, token_bytes
 from rotorwatch.validation import require_columns
 
 # Bytes of text, or tokens, that a task works on at once.
-BATCH_SIZE = 4 << 20
+BATCH_SIZE = 2 << 20
 
 
 class Tokenizer:

@@ -11,7 +11,6 @@ nothing can be skipped, and the work is quadratic though evenly spread.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

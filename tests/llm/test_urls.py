@@ -14,9 +14,10 @@ LIST = "host string, path string, verdict string"
 
 def labelled_urls(sites: range) -> list[tuple[str, str]]:
     """Neither "free" nor "pills" is bad by itself, but the two together are."""
+    hosts, paths = ("free", "shop", "news"), ("pills", "books", "maps")
     return [
         (f"https://{a}.site{n}.test/{b}/{n}", "block" if (a, b) == ("free", "pills") else "allow")
-        for a, b, n in itertools.product(("free", "shop", "news"), ("pills", "books", "maps"), sites)
+        for a, b, n in itertools.product(hosts, paths, sites)
     ]
 
 
