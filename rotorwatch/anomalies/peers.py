@@ -81,14 +81,9 @@ def score_against_site(
     return flag(scored, threshold)
 
 
-def score_for_wind(
-    cleaned: DataFrame, turbines: DataFrame, threshold: float = DEFAULT_THRESHOLD
-) -> DataFrame:
-    """Score each turbine's daily output relative to its model's median output in the same wind.
-
-    ``cleaned`` must be unfilled: readings without a measured speed take no part.
-    """
-    days = checkpoint(
+def daily_performance(cleaned: DataFrame, turbines: DataFrame) -> DataFrame:
+    """Each turbine's daily output as a ratio to its model's median output in the same wind."""
+    return (
         with_period(with_typical_power(cleaned, turbines))
         .groupBy(*PERIOD_KEY)
         .agg(
@@ -97,6 +92,16 @@ def score_for_wind(
         )
         .where(F.col("performance_ratio").isNotNull())
     )
+
+
+def score_for_wind(
+    cleaned: DataFrame, turbines: DataFrame, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Score each turbine's daily output relative to its model's median output in the same wind.
+
+    ``cleaned`` must be unfilled: readings without a measured speed take no part.
+    """
+    days = checkpoint(daily_performance(cleaned, turbines))
     scored = score_in_groups(
         days, ["period_start"], "performance_ratio", "mean", "stddev", min_stddev=ROUNDING_NOISE
     )

@@ -8,7 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.instants import DAY, HOUR, elapsed, micros, micros_between, shift
+from rotorwatch.functions.instants import (
+    DAY,
+    HOUR,
+    elapsed,
+    floor_to,
+    micros,
+    micros_between,
+    shift,
+)
 from rotorwatch.operators.service import fault_tickets, ticket_periods
 from rotorwatch.operators.skew import join_lookup
 from rotorwatch.operators.summaries import PERIOD_KEY
@@ -52,7 +60,9 @@ def explain_flags(scores: DataFrame, tickets: DataFrame) -> DataFrame:
 def detection_delays(scores: DataFrame, tickets: DataFrame) -> DataFrame:
     """For each fault ticket, the end of the first day that it covers with a low flag, if any.
 
-    That is the earliest moment at which the daily scores could have reported the fault.
+    That is the earliest moment at which the daily scores could have reported the fault. Where
+    ``already_flagged``, the turbine had a low flag on the day before the ticket, and the detection
+    may be no credit to this fault.
     """
     faults = fault_tickets(tickets)
     low_flags = scores.where(F.col("is_anomaly") & (F.col("z_score") < 0))
@@ -61,12 +71,16 @@ def detection_delays(scores: DataFrame, tickets: DataFrame) -> DataFrame:
         .groupBy("ticket_id")
         .agg(shift(F.min("period_start"), DAY).alias("detected_at"))
     )
-    return faults.join(detected, "ticket_id", "left").select(
+    day_before = faults.withColumn("period_start", shift(floor_to("opened_at", DAY), -DAY))
+    marks = low_flags.select(*PERIOD_KEY, F.lit(True).alias("flagged"))
+    marked = join_lookup(day_before, marks, PERIOD_KEY, "left")
+    return marked.join(detected, "ticket_id", "left").select(
         "ticket_id",
         "turbine_id",
         "opened_at",
         "detected_at",
         elapsed("opened_at", "detected_at", HOUR).alias("delay_hours"),
+        F.col("flagged").isNotNull().alias("already_flagged"),
     )
 
 

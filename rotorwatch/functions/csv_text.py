@@ -11,6 +11,8 @@ EXPORT_COLUMNS = TEXT_COLUMNS + NUMBER_COLUMNS
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 DIALECT = {"mode": "PERMISSIVE", "escape": '"'}
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _DECIMAL = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _QUOTED = r'"[^"]*+"'
 
@@ -41,7 +43,7 @@ def field_count(line: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """Lower-case column names of a header line, without byte-order mark, padding and quotes."""
-    text = F.concat(F.lit(","), F.regexp_replace(line, "^\ufeff", ""))
+    text = F.concat(F.lit(","), F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", ""))
     fields = F.regexp_extract_all(text, F.lit(rf",((?:{_QUOTED}|[^,])*+)"))
     names = F.transform(fields, lambda field: F.lower(F.btrim(field, F.lit(' "'))))
     return F.coalesce(names, F.array().cast("array<string>"))

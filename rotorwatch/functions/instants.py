@@ -46,6 +46,14 @@ def parse_instant(text: Column, time_zone: str = "UTC") -> Column:
     )
 
 
+def parse_legacy_instant(text: Column) -> Column:
+    """Read ten digits as seconds since 1970, or ``dd/MM/yyyy HH:mm`` in UTC; else null."""
+    trimmed, day_first = F.trim(text), r"^(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)\z"
+    return F.when(trimmed.rlike(r"^\d{10}\z"), F.timestamp_seconds(trimmed.try_cast("long"))).when(
+        trimmed.rlike(day_first), parse_instant(F.regexp_replace(trimmed, day_first, "$3-$2-$1 $4"))
+    )
+
+
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""
     return span // MICROSECOND

@@ -50,3 +50,9 @@ def angle_between(start: Column, end: Column) -> Column:
 def speed_bin(speed: Column | str = "wind_speed") -> Column:
     """Lower edge of the 0.5 m/s bin that holds the speed."""
     return F.floor(_column(speed) / SPEED_BIN_WIDTH) * SPEED_BIN_WIDTH
+
+
+def is_over_rated() -> Column:
+    """The power is more than the turbine's ``rated_mw`` allows; false if that is unknown."""
+    ratio = F.col("power_output_mw") / F.col("rated_mw")
+    return F.coalesce(ratio > MAX_LOAD_RATIO, F.lit(False))

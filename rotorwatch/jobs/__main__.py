@@ -6,8 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from rotorwatch.jobs import backfill, compaction, corrections, incremental, retention
-from rotorwatch.operators.readings import standardise
+from rotorwatch.jobs import compaction, retention, upkeep
 from rotorwatch.operators.scoring import DEFAULT_THRESHOLD
 from rotorwatch.session import open_session
 from rotorwatch.sources.dataset import read_corrections, read_feed
@@ -15,33 +14,41 @@ from rotorwatch.sources.store import TableStore
 from rotorwatch.validation import require_positive
 
 
+def _load(store: TableStore, given: argparse.Namespace) -> None:
+    """Replace all tables by those of the feed, keeping what later merges need."""
+    upkeep.load(store, read_feed(store.spark, given.feed), given.threshold)
+
+
 def _merge(store: TableStore, given: argparse.Namespace) -> None:
-    """Merge a delivery into the unique readings, and refresh its dates' summaries and scores."""
-    incremental.refresh_summary(store, read_feed(store.spark, given.feed), given.threshold)
+    """Merge a delivery into the readings, summaries and scores of its dates."""
+    upkeep.merge(store, read_feed(store.spark, given.feed), given.threshold)
 
 
 def _backfill(store: TableStore, given: argparse.Namespace) -> None:
-    """Recompute the summaries and scores of a range of dates from the whole feed."""
+    """Recompute the readings, summaries and scores of a range of dates from the feed."""
     feed = read_feed(store.spark, given.feed)
-    dates = backfill.backfill_summary(store, feed, given.first, given.last)
-    incremental.rescore(store, dates, given.threshold)
+    upkeep.backfill(store, feed, given.first, given.last, given.threshold)
 
 
 def _correct(store: TableStore, given: argparse.Namespace) -> None:
-    """Merge a delivery of corrections into the corrected readings."""
-    if given.feed:
-        corrections.store_readings(store, standardise(read_feed(store.spark, given.feed)))
-    corrections.merge_corrections(store, read_corrections(store.spark, given.corrections))
+    """Carry a delivery of corrections through to the readings, summaries and scores."""
+    upkeep.correct(store, read_corrections(store.spark, given.corrections), given.threshold)
 
 
 def _compact(store: TableStore, given: argparse.Namespace) -> None:
-    """Rewrite the small files of a date-partitioned table into files of about 128 MB."""
-    compaction.compact(store, store.describe(given.table))
+    """Rewrite a table's small files, or the batches that a stream appended, into large files."""
+    table = store.describe(given.table)
+    if store.batches(table):
+        store.fold(table)
+    else:
+        compaction.compact(store, table)
 
 
 def _thin(store: TableStore, given: argparse.Namespace) -> None:
     """Replace the cleaned readings before a date by hourly summaries."""
     retention.downsample_before(store, given.keep_from)
+    if given.seal:
+        retention.seal_before(store, given.keep_from)
 
 
 def positive_number(text: str) -> float:
@@ -64,6 +71,10 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         command.add_argument("--tables", required=True, metavar="FOLDER", help="what is changed")
         return command.add_argument
 
+    option = add_job("load", _load)
+    option("--feed", required=True, metavar="PATH", help="all delivered readings, as Parquet")
+    option("--threshold", type=positive_number, default=DEFAULT_THRESHOLD)
+
     option = add_job("merge", _merge)
     option("--feed", required=True, metavar="PATH", help="newly delivered readings, as Parquet")
     option("--threshold", type=positive_number, default=DEFAULT_THRESHOLD)
@@ -76,13 +87,14 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 
     option = add_job("correct", _correct)
     option("--corrections", required=True, metavar="PATH", help="the corrections, as Parquet")
-    option("--feed", metavar="PATH", help="first load the table afresh from these readings")
+    option("--threshold", type=positive_number, default=DEFAULT_THRESHOLD)
 
     option = add_job("compact", _compact)
     option("--table", required=True, metavar="NAME", help="such as cleaned_measurements")
 
     option = add_job("thin", _thin)
     option("--keep-from", required=True, type=date.fromisoformat, metavar="DATE")
+    option("--seal", action="store_true", help="also give up what merges into those dates need")
     return parser.parse_args(arguments)
 
 

@@ -1,7 +1,8 @@
 """The full load: raw telemetry in; cleaned readings, summaries and fleet scores out.
 
 Each table is computed from the stored table before it. The input is therefore parsed once, and the
-three tables always agree with each other.
+three tables always agree with each other. Whatever upkeep had derived from an earlier load, such
+as hourly summaries, is emptied first.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rotorwatch.jobs.tables import ANOMALIES, CLEANED, SUMMARY
+from rotorwatch.jobs.tables import ANOMALIES, CLEANED, SUMMARY, UPKEEP_TABLES
 from rotorwatch.operators.cleaning import clean
 from rotorwatch.operators.readings import RAW_COLUMNS, standardise, with_event_date
 from rotorwatch.operators.scoring import DEFAULT_THRESHOLD, score_fleet
@@ -21,6 +22,7 @@ from rotorwatch.operators.summaries import summarise
 from rotorwatch.sources.exports import read_exports
 from rotorwatch.sources.files import Files, join_path
 from rotorwatch.sources.sinks import read_table, replace_table, require_format, require_writable
+from rotorwatch.sources.store import TableStore
 from rotorwatch.validation import require_columns, require_positive, require_whole_hours
 from rotorwatch.workspace import scratch_scope
 
@@ -78,6 +80,7 @@ def write_stages(
     run = {"id": run_id, **asdict(settings)}
     progress = files.read_json(progress_path)
     if run_id is None or not progress or progress["run"] != run:
+        TableStore(spark, output).clear(*UPKEEP_TABLES)
         progress = {"run": run, "finished": {}}
         files.write_json(progress_path, progress)
 

@@ -43,8 +43,8 @@ def file_layout(store: TableStore, table: Table) -> DataFrame:
     """Per date, the ``file_count`` and ``total_bytes`` of its data files. No file is opened."""
     Files(store.spark).make_folder(store.path(table))
     listing = store.spark.read.load(store.path(table), "binaryFile", recursiveFileLookup=True)
-    day = F.regexp_extract("path", rf".*/{table.date_column}=([^/]+)/", 1).cast("date")
-    return listing.groupBy(day.alias(table.date_column)).agg(
+    day = F.regexp_extract("path", rf".*/{table.partition_column}=([^/]+)/", 1).cast("date")
+    return listing.groupBy(day.alias(table.partition_column)).agg(
         F.count("*").alias("file_count"), F.sum("length").alias("total_bytes")
     )
 
@@ -56,7 +56,7 @@ def compact(store: TableStore, table: Table, target_bytes: int = TARGET_FILE_BYT
     ``files_after`` for every date.
     """
     require_positive("target_bytes", target_bytes)
-    day = F.col(table.date_column)
+    day = F.col(table.partition_column)
     before = checkpoint(file_layout(store, table))
     needed = F.ceil(F.col("total_bytes") / target_bytes)
     if tasks := _per_date(before.where(F.col("file_count") > needed), day, F.max(needed)):
@@ -65,7 +65,7 @@ def compact(store: TableStore, table: Table, target_bytes: int = TARGET_FILE_BYT
 
     after = checkpoint(file_layout(store, table))
     return before.select(day, F.col("file_count").alias("files_before")).join(
-        after.select(day, F.col("file_count").alias("files_after")), table.date_column
+        after.select(day, F.col("file_count").alias("files_after")), table.partition_column
     )
 
 

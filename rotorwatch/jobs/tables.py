@@ -20,3 +20,27 @@ SUMMARY = Table("turbine_summary", SUMMARY_FIELDS, "period_date")
 ANOMALIES = Table(
     "turbine_anomalies", f"{SUMMARY_FIELDS}, {SCORE_FIELDS}, is_anomaly boolean", "period_date"
 )
+
+READINGS = Table(
+    "unique_readings",
+    f"{READING_FIELDS}, source_file string, first_received timestamp, event_date date",
+    "event_date",
+)
+_WIND_COUNTS = "speed_count bigint, direction_count bigint"
+# Daily summaries of all turbines, so that one can enter old periods without rereading readings.
+PROVISIONAL = Table("provisional_summary", f"{SUMMARY_FIELDS}, {_WIND_COUNTS}", "period_date")
+WIND_TOTALS = Table(
+    "wind_totals", f"turbine_id string, {_WIND_COUNTS}, first_date date, last_date date"
+)
+MEDIANS = Table("wind_medians", "turbine_id string, median_speed double, median_direction double")
+HOURLY = Table(
+    "hourly_power",
+    "turbine_id string, start_ts timestamp, reading_count bigint, min_power_mw double, "
+    "max_power_mw double, avg_power_mw double, event_date date",
+    "event_date",
+)
+# The dates whose unique readings were given up, with their number.
+SEALED = Table("sealed_dates", "reading_count bigint, event_date date", "event_date")
+
+# What upkeep stores beside the three tables. A full load makes all of it stale.
+UPKEEP_TABLES = (WIND_TOTALS, PROVISIONAL, READINGS, MEDIANS, HOURLY, SEALED)

@@ -4,18 +4,17 @@ Power is never made up: a reading with invalid power is dropped. An invalid wind
 by the turbine's median, and a turbine that has no median to offer loses all its readings.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.measures import is_valid_direction, is_valid_power, is_valid_speed
+from rotorwatch.functions.names import quoted, unused_name
 from rotorwatch.operators.quantiles import MEDIAN, exact_quantiles
 from rotorwatch.operators.skew import hot_keys, join_lookup
-from rotorwatch.validation import require_positive
 from rotorwatch.workspace import materialise
 
-# Of n values, the median sketch is at most n / 20,000 ranks off.
-MEDIAN_ACCURACY = 20_000
-
 
 def mask_wind(readings: DataFrame) -> DataFrame:
     """Set wind values outside their physical range to null."""
@@ -52,42 +51,63 @@ def turbines_without_wind(counts: DataFrame) -> DataFrame:
     return totals.where(F.col("fewest") == 0).select("turbine_id")
 
 
-def wind_medians(usable: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
-    """Each turbine's lower middle speed and direction, for the turbines that have both.
+def drop_turbines_without_wind(groups: DataFrame) -> DataFrame:
+    """From a few rows per turbine with :func:`wind_counts`, drop what cleaning would drop.
+
+    A report that aggregates once carries the counts along, and so needs no copy of the readings.
+    """
+    turbine = Window.partitionBy("turbine_id")
+    fewest = F.least(F.sum("speed_count").over(turbine), F.sum("direction_count").over(turbine))
+    judged = groups.withColumn("has_wind", fewest > 0)
+    return judged.where("has_wind").drop("has_wind", "speed_count", "direction_count")
+
+
+def aggregate_cleaned(usable: DataFrame, keys: Sequence[Column], *aggregates: Column) -> DataFrame:
+    """Aggregate per turbine and ``keys`` the usable readings that cleaning keeps, in one pass."""
+    groups = usable.groupBy("turbine_id", *keys).agg(*aggregates, *wind_counts())
+    return drop_turbines_without_wind(groups)
+
+
+def wind_medians(usable: DataFrame) -> DataFrame:
+    """Each turbine's exact lower middle speed and direction, for the turbines that have both.
 
-    Sketches need only one pass, but all those of a turbine are merged by a single task. A turbine
-    with too many readings for that gets :func:`exact_wind_medians`, which stay spread out.
-    ``usable`` is scanned more than once.
+    A turbine's values are sorted in one task if they fit. If not, :func:`exact_wind_medians` finds
+    the very same medians while they stay spread out. ``usable`` is scanned more than once.
     """
-    require_positive("accuracy", accuracy)
     hot = hot_keys(usable, ["turbine_id"])
     if hot.isEmpty():
-        return _sketched_medians(usable, accuracy)
-    sketched = _sketched_medians(usable.join(hot, "turbine_id", "left_anti"), accuracy)
-    return sketched.unionByName(exact_wind_medians(usable.join(hot, "turbine_id", "left_semi")))
+        return _gathered_medians(usable)
+    gathered = _gathered_medians(usable.join(hot, "turbine_id", "left_anti"))
+    return gathered.unionByName(exact_wind_medians(usable.join(hot, "turbine_id", "left_semi")))
 
 
-def _sketched_medians(usable: DataFrame, accuracy: int) -> DataFrame:
+def _gathered_medians(usable: DataFrame) -> DataFrame:
+    def lower_middle(sensor: str) -> Column:
+        middle = F.shiftright(F.count(sensor) - 1, 1).cast("int")
+        return F.get(F.sort_array(F.collect_list(sensor)), middle)
+
     return (
         usable.groupBy("turbine_id")
         .agg(
             *wind_counts(),
-            F.percentile_approx("wind_speed", 0.5, accuracy).alias("median_speed"),
-            F.percentile_approx("wind_direction", 0.5, accuracy).alias("median_direction"),
+            lower_middle("wind_speed").alias("median_speed"),
+            lower_middle("wind_direction").alias("median_direction"),
         )
         .dropna()
     )
 
 
-def exact_wind_medians(usable: DataFrame) -> DataFrame:
-    """The result of :func:`wind_medians` without any rank error, at the cost of more scans."""
+def exact_wind_medians(
+    usable: DataFrame, quantiles: Callable[..., DataFrame] = exact_quantiles
+) -> DataFrame:
+    """The result of :func:`wind_medians` from histograms, which suit a history of any length."""
     values = usable.unpivot("turbine_id", ["wind_speed", "wind_direction"], "sensor", "value")
 
     def of_sensor(sensor: str, statistic: str) -> Column:
         return F.max(F.when(F.col("sensor") == sensor, F.col(statistic)))
 
     return (
-        exact_quantiles(values, ["turbine_id", "sensor"], "value", {"median": MEDIAN})
+        quantiles(values, ["turbine_id", "sensor"], "value", {"median": MEDIAN})
         .groupBy("turbine_id")
         .agg(
             of_sensor("wind_speed", "value_count").alias("speed_count"),
@@ -99,26 +119,37 @@ def exact_wind_medians(usable: DataFrame) -> DataFrame:
     )
 
 
+def with_medians_filled(
+    usable: DataFrame, medians: DataFrame, join: Callable[..., DataFrame], how: str
+) -> DataFrame:
+    """Join the ``medians`` in the given way, and put them where a wind value is null."""
+    name = unused_name("medians", usable)
+    packed = medians.select("turbine_id", F.struct("median_speed", "median_direction").alias(name))
+    fills = {
+        "wind_speed": F.coalesce("wind_speed", f"{name}.median_speed"),
+        "wind_direction": F.coalesce("wind_direction", f"{name}.median_direction"),
+    }
+    filled = join(usable, packed, "turbine_id", how).withColumns(fills)
+    return filled.select(*map(quoted, usable.columns))
+
+
 def fill_wind(usable: DataFrame, medians: DataFrame) -> DataFrame:
     """Fill null wind values from ``medians``, and drop the readings that cannot be filled.
 
     Complete readings, nearly all of them, bypass the join, so they are not shuffled even when the
     fleet is too large for its medians to be broadcast.
     """
-    medians = medians.select("turbine_id", "median_speed", "median_direction")
-    repaired = join_lookup(usable.where(lacks_wind()), medians, "turbine_id").withColumns(
-        {
-            "wind_speed": F.coalesce("wind_speed", "median_speed"),
-            "wind_direction": F.coalesce("wind_direction", "median_direction"),
-        }
-    )
-    return usable.where(~lacks_wind()).union(repaired.select(usable.columns))
+    repaired = with_medians_filled(usable.where(lacks_wind()), medians, join_lookup, "inner")
+    return usable.where(~lacks_wind()).union(repaired)
 
 
-def clean(readings: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
-    """Cleaned readings: valid power, and wind values measured or filled with the median."""
+def clean(readings: DataFrame) -> DataFrame:
+    """Cleaned readings: valid power, and wind values measured or filled with the median.
+
+    The input is read once, into a scratch copy. ``rotorwatch.transforms.clean`` needs no such copy.
+    """
     usable = materialise(usable_readings(readings))
-    return fill_wind(usable, wind_medians(usable, accuracy))
+    return fill_wind(usable, wind_medians(usable))
 
 
 def clean_unfilled(readings: DataFrame) -> DataFrame:

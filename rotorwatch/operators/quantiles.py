@@ -8,13 +8,13 @@ No task ever sees more of a group than its buckets.
 Null values are ignored, and keys must not be null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.operators.skew import join_stored
+from rotorwatch.operators.skew import join_planned, join_stored
 from rotorwatch.validation import require_positive
 from rotorwatch.workspace import checkpoint
 
@@ -37,18 +37,26 @@ def exact_quantiles(
     passes, each of which scans ``rows``.
     """
     require_positive("buckets", buckets)
-    values, low, high = _values(rows, keys, value), F.col("low"), F.col("high")
-    divided = F.rint((F.col("value") - low) / (high - low) * buckets)
-    bucket = F.when(F.col("size") > buckets, divided).otherwise(F.col("value"))
-
+    values, is_wide = _values(rows, keys, value), F.col("low") < F.col("high")
     brackets = checkpoint(_first_brackets(values, keys, levels))
-    while not (wide := brackets.where(low < high)).isEmpty():
-        inside = join_stored(values, wide, keys).where(F.col("value").between(low, high))
-        finer = _histogram(inside, [*keys, "value_count", "level", "rank"], bucket)
-        brackets = checkpoint(brackets.where(low == high).unionByName(_bucket_at_rank(finer)))
+    while not (wide := brackets.where(is_wide)).isEmpty():
+        finer = _narrowed(join_stored(values, wide, keys), keys, _part_of_bracket(buckets))
+        brackets = checkpoint(brackets.where(~is_wide).unionByName(finer))
+    return _by_level(brackets, keys, levels)
 
-    found = (F.min(F.when(F.col("level") == name, low)).alias(name) for name in levels)
-    return brackets.groupBy(*keys, "value_count").agg(*found)
+
+def planned_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, Fraction]
+) -> DataFrame:
+    """:func:`exact_quantiles` as one plan of three passes that starts no job.
+
+    The last one lists the distinct values that are left, from a millionth of the range.
+    """
+    values = _values(rows, keys, value)
+    brackets = _first_brackets(values, keys, levels)
+    for bucket in (_part_of_bracket(BUCKETS_PER_PASS), F.col("value")):
+        brackets = _narrowed(join_planned(values, brackets, keys), keys, bucket)
+    return _by_level(brackets, keys, levels)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -92,6 +100,22 @@ def _first_brackets(
     )
 
 
+def _part_of_bracket(buckets: int) -> Column:
+    divided = F.rint((F.col("value") - F.col("low")) / (F.col("high") - F.col("low")) * buckets)
+    is_crowded = (F.col("size") > buckets) & (F.col("low") < F.col("high"))
+    return F.when(is_crowded, divided).otherwise(F.col("value"))
+
+
+def _narrowed(bracketed: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    inside = bracketed.where(F.col("value").between(F.col("low"), F.col("high")))
+    return _bucket_at_rank(_histogram(inside, [*keys, "value_count", "level", "rank"], bucket))
+
+
+def _by_level(brackets: DataFrame, keys: Sequence[str], levels: Iterable[str]) -> DataFrame:
+    found = (F.min(F.when(F.col("level") == name, F.col("low"))).alias(name) for name in levels)
+    return brackets.groupBy(*keys, "value_count").agg(*found)
+
+
 def _histogram(values: DataFrame, group: Sequence[str], bucket: Column) -> DataFrame:
     """Each bucket's ``size``, its ``low`` and ``high`` value, and how many lie ``below`` it."""
     reached = F.sum("size").over(Window.partitionBy(*group).orderBy("low"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.evaluation import once
 from rotorwatch.functions.instants import local_date, parse_instant
 from rotorwatch.functions.measures import finite
+from rotorwatch.functions.names import unused_name
 from rotorwatch.validation import require_columns
 
 KEY = ("turbine_id", "event_ts")
@@ -68,7 +69,8 @@ def keep_preferred_copy(keyed: DataFrame, prefer: Sequence[Column] = ()) -> Data
     if "source_file" in keyed.columns:
         order.append(F.asc("source_file"))
     place = F.row_number().over(Window.partitionBy(*sortable_key()).orderBy(*order))
-    return keyed.withColumn("copy_place", place).where(F.col("copy_place") == 1).drop("copy_place")
+    name = unused_name("place", keyed)
+    return keyed.withColumn(name, place).where(F.col(name) == 1).drop(name)
 
 
 def copy_rank() -> Column:

@@ -25,13 +25,17 @@ def with_registered(rows: DataFrame, turbines: DataFrame, *columns: str) -> Data
     return join_stored(rows, turbines.select("turbine_id", *columns), "turbine_id", "left")
 
 
-def with_data_sheet(rows: DataFrame, turbines: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Add ``site_id`` and the columns of ``sheets``, keeping only the models that have a sheet."""
+def with_data_sheet(
+    rows: DataFrame, turbines: DataFrame, sheets: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Add ``site_id`` and the columns of ``sheets``. A ``left`` join keeps rows without a sheet."""
     placed = turbines.select("turbine_id", "site_id", "model_code")
-    return join_stored(rows, join_stored(placed, sheets, "model_code"), "turbine_id")
+    return join_stored(rows, join_stored(placed, sheets, "model_code"), "turbine_id", how)
 
 
-def with_rating(rows: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
+def with_rating(
+    rows: DataFrame, turbines: DataFrame, models: DataFrame, how: str = "inner"
+) -> DataFrame:
     """Add ``site_id``, ``model_code`` and ``rated_mw`` where the rating is finite and positive."""
     ratings = models.where(is_finite("rated_mw") & (F.col("rated_mw") > 0))
-    return with_data_sheet(rows, turbines, ratings.select("model_code", "rated_mw"))
+    return with_data_sheet(rows, turbines, ratings.select("model_code", "rated_mw"), how)

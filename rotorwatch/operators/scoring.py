@@ -1,6 +1,6 @@
 """Scoring each turbine against the fleet of the same period."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ def score_in_groups(
     stddev: str,
     size: str | None = None,
     min_stddev: float = 0.0,
+    join: Callable[..., DataFrame] = join_lookup,
 ) -> DataFrame:
     """Add the group's ``size``, ``mean`` and ``stddev`` under these names, and ``z_score``.
 
@@ -32,7 +33,7 @@ def score_in_groups(
     rows = rows.drop(*statistics)
     baseline = rows.groupBy(*keys).agg(*(column.alias(name) for name, column in statistics.items()))
     return (
-        join_lookup(rows, baseline, keys)
+        join(rows, baseline, keys)
         .select(*rows.columns, *statistics)
         .withColumn("z_score", z_score(F.col(value), F.col(mean), F.col(stddev), min_stddev))
     )
@@ -47,7 +48,10 @@ def flag(
 
 
 def score_fleet(
-    summary: DataFrame, threshold: float = DEFAULT_THRESHOLD, min_stddev: float = 0.0
+    summary: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    min_stddev: float = 0.0,
+    join: Callable[..., DataFrame] = join_lookup,
 ) -> DataFrame:
     """Every summary row with its period's fleet mean and deviation, its z-score and its flag.
 
@@ -64,6 +68,7 @@ def score_fleet(
         mean="fleet_avg_power_mw",
         stddev="fleet_stddev_mw",
         min_stddev=min_stddev,
+        join=join,
     )
     return flag(scored, threshold)
 

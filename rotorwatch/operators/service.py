@@ -9,10 +9,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.instants import DAY, MICROSECOND, period_starts, shift
+from rotorwatch.functions.instants import DAY, MICROSECOND, floor_to, period_starts, shift
 from rotorwatch.operators.skew import join_lookup
 from rotorwatch.operators.summaries import PERIOD_KEY
 
+PERIODS_PER_BLOCK = 24
+
 
 def _trimmed(tickets: DataFrame) -> DataFrame:
     turbine_id = F.trim("turbine_id").alias("turbine_id")
@@ -27,10 +29,12 @@ def fault_tickets(tickets: DataFrame) -> DataFrame:
 def ticket_periods(tickets: DataFrame, periods: DataFrame, length: timedelta = DAY) -> DataFrame:
     """Cut tickets into ``covered_from`` and ``covered_until``, one row per period of ``length``.
 
-    This turns an overlap test into an equi-join. Tickets are first trimmed to the span of their
-    turbine's ``periods``, which also gives the open ones an end.
+    This turns an overlap test into an equi-join. Tickets are first cut to the spans of their
+    turbine's ``periods`` within each block of ``PERIODS_PER_BLOCK``. So an open ticket has an end,
+    and a reading from a clock that is years ahead adds one block, not all the time up to it.
     """
-    spans = periods.groupBy("turbine_id").agg(
+    block = floor_to("period_start", PERIODS_PER_BLOCK * length).alias("block")
+    spans = periods.groupBy("turbine_id", block).agg(
         F.min("period_start").alias("first"), F.max("period_end").alias("last")
     )
     start, end = F.greatest("opened_at", "first"), F.least("closed_at", "last")

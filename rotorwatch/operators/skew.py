@@ -81,6 +81,17 @@ def row_salt(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
+def join_planned(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`join_lookup` without any job or file, leaving the choice to adaptive execution.
+
+    That broadcasts a small lookup. It splits a hot key only between two plain shuffles, which is
+    why the lookup is first released from the partitioning of its own aggregation.
+    """
+    return rows.join(lookup.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.instants import HOUR, floor_to, local_date, shift
-from rotorwatch.operators.cleaning import usable_readings, wind_counts
-from rotorwatch.validation import require_whole_hours
+from rotorwatch.operators.cleaning import drop_turbines_without_wind, usable_readings, wind_counts
+from rotorwatch.validation import require_columns, require_whole_hours
 
 PERIOD_KEY = ("turbine_id", "period_start")
 POWER_STATISTICS = (
@@ -48,6 +48,7 @@ def summarise(cleaned: DataFrame, window_hours: int = 24, time_zone: str = "UTC"
 
     The zone only decides ``period_date``; it does not move the edges of the periods.
     """
+    require_columns(cleaned, ["turbine_id", "event_ts", "power_output_mw"])
     return _aggregate(cleaned, window_hours, time_zone)
 
 
@@ -65,14 +66,8 @@ def clean_and_summarise(readings: DataFrame, window_hours: int = 24) -> DataFram
     Filled wind values never reach a summary, so no median is computed, and turbines without wind
     are removed from the summary rows instead of from the readings.
     """
-    turbine = Window.partitionBy("turbine_id")
-    fewest = F.least(F.sum("speed_count").over(turbine), F.sum("direction_count").over(turbine))
-    return (
-        provisional_summary(readings, window_hours)
-        .withColumn("has_wind", fewest > 0)
-        .where("has_wind")
-        .select(*SUMMARY_COLUMNS)
-    )
+    provisional = provisional_summary(readings, window_hours)
+    return drop_turbines_without_wind(provisional).select(*SUMMARY_COLUMNS)
 
 
 def hourly_power(cleaned: DataFrame, *turbine_columns: str) -> DataFrame:

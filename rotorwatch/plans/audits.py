@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorwatch.jobs.quarantine import store_rejected
 from rotorwatch.plans.inputs import Fleet
 from rotorwatch.quality import coverage, exports, feed, instruments, rejections, repair
 from rotorwatch.sources.exports import read_exports_by_header
@@ -12,9 +13,8 @@ from rotorwatch.workspace import scratch_folder
 
 def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every delivered row that cleaning drops, and return them with their reasons."""
-    rejected = rejections.rejected_rows(Fleet(spark, data_dir).feed())
-    stored = replace_table(rejected, join_path(scratch_folder(spark), "quarantine"), ["reason"])
-    return rejections.with_finite_power(stored)
+    fleet = Fleet(spark, data_dir)
+    return rejections.rejection_report(store_rejected(fleet.scratch_store(), fleet.feed()))
 
 
 def file_quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def unregistered_turbine_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def over_rated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned readings more than 10% above their model's rated power."""
     fleet = Fleet(spark, data_dir)
-    return feed.over_rated(fleet.unfilled(), fleet.turbines(), fleet.models())
+    return feed.over_rated(fleet.usable(), fleet.turbines(), fleet.models())
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def implausible_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def power_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbine-days reported in kW, each of which distorts its day's fleet baseline."""
     fleet = Fleet(spark, data_dir)
-    return instruments.kilowatt_days(fleet.unfilled(), fleet.turbines(), fleet.models())
+    return instruments.kilowatt_days(fleet.usable(), fleet.turbines(), fleet.models())
 
 
 def wind_vane_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

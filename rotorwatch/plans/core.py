@@ -2,10 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotorwatch import transforms
 from rotorwatch.operators.cleaning import clean, usable_readings, wind_medians
 from rotorwatch.operators.readings import KEY, MEASURES, with_event_date
 from rotorwatch.operators.scoring import baseline_series
-from rotorwatch.operators.summaries import clean_and_summarise, rolling_windows
+from rotorwatch.operators.skew import join_planned
+from rotorwatch.operators.summaries import (
+    PERIOD_KEY,
+    clean_and_summarise,
+    rolling_windows,
+    with_period,
+)
 from rotorwatch.plans.inputs import Fleet
 from rotorwatch.sources.exports import read_exports
 from rotorwatch.workspace import materialise
@@ -50,3 +57,13 @@ def fleet_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_fleet_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's output level, spread and number of flags, hour by hour."""
     return baseline_series(Fleet(spark, data_dir).scores(window_hours=1))
+
+
+def library_transform_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned reading with its day's fleet score, by the transforms without side effects."""
+    cleaned = transforms.clean(transforms.standardise(Fleet(spark, data_dir).feed()))
+    scores = transforms.score_fleet(transforms.summarise(cleaned))
+    own = ["power_output_mw", "source_file", "received_at"]
+    return join_planned(with_period(cleaned), scores, PERIOD_KEY).select(
+        *KEY, *own, "avg_power_mw", "z_score", "is_anomaly"
+    )

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorwatch.anomalies import follow_up, history, peers, robust, tickets, trends
+from rotorwatch.anomalies import degradation, follow_up, history, peers, robust, tickets, trends
 from rotorwatch.functions.instants import HOUR, micros, micros_between
 from rotorwatch.operators.readings import keep_preferred_copy
 from rotorwatch.operators.scoring import score_fleet
@@ -66,6 +66,13 @@ def output_level_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.level_segments(Fleet(spark, data_dir).scores())
 
 
+def degradation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each turbine's output for a given wind declines, unmoved by single odd days."""
+    fleet = Fleet(spark, data_dir)
+    days = peers.daily_performance(fleet.unfilled(), fleet.turbines())
+    return degradation.performance_trends(days)
+
+
 def weakest_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inspection list: the three turbines of each site that fall furthest below the fleet."""
     fleet = Fleet(spark, data_dir)

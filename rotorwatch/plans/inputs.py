@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rotorwatch.operators.cleaning import clean_unfilled
+from rotorwatch.operators.cleaning import clean_unfilled, usable_readings
 from rotorwatch.operators.readings import RAW_COLUMNS, keyed_rows, standardise
 from rotorwatch.operators.scoring import score_fleet
 from rotorwatch.operators.summaries import clean_and_summarise
@@ -23,6 +23,10 @@ class Fleet(Dataset):
         """One row per reading. Only the named provenance columns go through the shuffle."""
         return standardise(self.feed().select(*RAW_COLUMNS, *provenance))
 
+    def usable(self) -> DataFrame:
+        """Readings with valid power and only measured wind values, for reports that scan once."""
+        return usable_readings(self.standardised())
+
     def unfilled(self, *provenance: str) -> DataFrame:
         """Cleaned readings, with null for the wind values that were not measured."""
         return clean_unfilled(self.standardised(*provenance))

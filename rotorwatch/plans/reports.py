@@ -2,9 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorwatch.operators.cleaning import usable_readings
 from rotorwatch.plans.inputs import Fleet
-from rotorwatch.production import curves, energy, neighbours, outages, ramps, reliability, wind
+from rotorwatch.production import (
+    annual,
+    curves,
+    derating,
+    energy,
+    neighbours,
+    outages,
+    ramps,
+    reliability,
+    wakes,
+    wind,
+)
 
 
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +48,14 @@ def datasheet_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def circular_direction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily wind direction as an angle, so that 350 and 10 degrees average to north."""
-    return wind.daily_directions(Fleet(spark, data_dir).unfilled())
+    return wind.daily_directions(Fleet(spark, data_dir).usable())
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """From where and how hard the wind blows at each site, and the power that it brings."""
     fleet = Fleet(spark, data_dir)
     # A reading with both wind values proves by itself that cleaning keeps its turbine.
-    return wind.site_roses(usable_readings(fleet.standardised()), fleet.turbines())
+    return wind.site_roses(fleet.usable(), fleet.turbines())
 
 
 def site_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +91,8 @@ def weekly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_energy_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's energy lost to faults, planned work and curtailment, or with no ticket."""
     fleet = Fleet(spark, data_dir)
-    return reliability.lost_energy(fleet.unfilled(), fleet.turbines(), fleet.tickets())
+    cleaned = fleet.unfilled()
+    return reliability.lost_energy(cleaned, fleet.turbines(), fleet.models(), fleet.tickets())
 
 
 def reliability_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +105,23 @@ def neighbour_power_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     """How closely turbines within a kilometre track each other, to choose ones to compare with."""
     fleet = Fleet(spark, data_dir)
     return neighbours.power_correlation(fleet.unfilled(), fleet.turbines())
+
+
+def wake_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The power that each turbine loses in the wind sectors where a neighbour stands upwind."""
+    fleet = Fleet(spark, data_dir)
+    return wakes.losses_by_sector(fleet.unfilled(), fleet.turbines(), fleet.models())
+
+
+def derating_plateaus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a turbine was held at one level although the wind allowed more."""
+    fleet = Fleet(spark, data_dir)
+    return derating.find_plateaus(fleet.unfilled(), fleet.turbines(), fleet.models())
+
+
+def annual_energy_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's yearly energy in its site's wind, as measured and as warranted."""
+    fleet = Fleet(spark, data_dir)
+    cleaned, turbines = fleet.unfilled(), fleet.turbines()
+    fits = wind.fit_weibull(cleaned, turbines)
+    return annual.estimate_energy(cleaned, turbines, fleet.models(), fits)

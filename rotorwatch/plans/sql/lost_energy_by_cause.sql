@@ -3,10 +3,13 @@ WITH hours AS (
     SELECT
         turbine_id,
         date_trunc('hour', event_ts) AS hour_start,
-        avg(power_output_mw) AS produced,
-        avg(median_power_mw) AS expected
+        avg(power_output_mw) FILTER (load_ratio IS NULL) AS produced,
+        avg(median_power_mw) FILTER (load_ratio IS NULL) AS expected,
+        count(load_ratio) AS impossible
     FROM binned_readings
     JOIN measured_power_curve USING (model_code, bin_start)
+    LEFT JOIN (SELECT turbine_id, event_ts, load_ratio FROM over_rated_readings)
+        USING (turbine_id, event_ts)
     GROUP BY ALL
 ), blamed AS (
     SELECT
@@ -27,9 +30,10 @@ WITH hours AS (
 SELECT
     turbine_id,
     cause,
-    count(*) AS hour_count,
-    sum(produced) AS produced_mwh,
-    sum(expected) AS expected_mwh,
+    count(produced) AS hour_count,
+    count(*) FILTER (impossible > 0) AS impossible_hours,
+    coalesce(sum(produced), 0) AS produced_mwh,
+    coalesce(sum(expected), 0) AS expected_mwh,
     expected_mwh - produced_mwh AS lost_mwh
 FROM blamed
 GROUP BY turbine_id, cause

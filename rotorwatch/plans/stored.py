@@ -2,18 +2,30 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.instants import midnight
-from rotorwatch.jobs import backfill, compaction, corrections, digests, incremental, retention
-from rotorwatch.jobs.inspection import range_summary
-from rotorwatch.jobs.tables import ANOMALIES, CLEANED, SUMMARY
+from rotorwatch.functions.instants import midnight, parse_instant, parse_legacy_instant, utc_date
+from rotorwatch.functions.measures import finite
+from rotorwatch.jobs import (
+    backfill,
+    compaction,
+    corrections,
+    digests,
+    gate,
+    incremental,
+    quarantine,
+    retention,
+    upkeep,
+)
+from rotorwatch.jobs.inspection import range_summary, with_stored_count
+from rotorwatch.jobs.tables import ANOMALIES, CLEANED, HOURLY, READINGS, SUMMARY
 from rotorwatch.operators.scoring import score_fleet
 from rotorwatch.operators.summaries import PERIOD_KEY, clean_and_summarise, roll_up
 from rotorwatch.plans.core import clean_readings, period_summary
 from rotorwatch.plans.inputs import Fleet
 from rotorwatch.sources.replay import weekly_deliveries
+from rotorwatch.workspace import materialise
 
 
 def rescore_stored_summary(
@@ -22,7 +34,7 @@ def rescore_stored_summary(
     """Store an unpartitioned 6-hour summary, and score it at threshold 3.0 from its means alone."""
     fleet = Fleet(spark, data_dir)
     summary = clean_and_summarise(fleet.standardised(), window_hours)
-    stored = fleet.scratch_store().overwrite(SUMMARY._replace(date_column=None), summary)
+    stored = fleet.scratch_store().overwrite(SUMMARY._replace(partition_column=None), summary)
     return score_fleet(stored.select(*PERIOD_KEY, "period_end", "avg_power_mw"), threshold)
 
 
@@ -50,7 +62,7 @@ def incremental_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     store, deliveries = fleet.scratch_store(), weekly_deliveries(fleet.feed())
     incremental.apply_deliveries(store, deliveries.batches(), incremental.upsert_readings)
-    return store.read(incremental.READINGS).drop("event_date")
+    return store.read(READINGS).drop("event_date")
 
 
 def incremental_anomaly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +135,70 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     per_delivery = digests.coverage_digests(fleet.keyed())
     stored = fleet.scratch_store().overwrite(digests.COVERAGE_DIGESTS, per_delivery)
     return digests.coverage_estimates(stored)
+
+
+def table_upkeep_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse loads, merges, a backfill and thinning on one folder, and count its readings."""
+
+    def received_before(day: date) -> Column:
+        return F.col("received_at") < midnight(day)
+
+    fleet = Fleet(spark, data_dir)
+    store, feed = fleet.scratch_store(), fleet.feed()
+    first, last = date(2025, 11, 1), date(2025, 11, 3)
+    loaded, merged = received_before(date(2025, 10, 27)), received_before(date(2025, 11, 3))
+    in_range = utc_date(parse_instant(F.col("timestamp"))).between(first, last).eqNullSafe(True)
+    backfilled = in_range & received_before(date(2025, 11, 5))
+
+    upkeep.load(store, feed.where(loaded))
+    retention.downsample_before(store, date(2025, 10, 20))
+    upkeep.load(store, feed.where(loaded))
+    upkeep.merge(store, feed.where(merged & ~loaded))
+    upkeep.backfill(store, feed.where(backfilled), first, last)
+    upkeep.merge(store, feed.where(~merged & ~backfilled))
+    retention.downsample_before(store, date(2025, 10, 29))
+
+    scores = with_stored_count(store.read(ANOMALIES), store.read(CLEANED), "raw_rows", F.count("*"))
+    return with_stored_count(scores, store.read(HOURLY), "thinned_rows", F.sum("reading_count"))
+
+
+def corrected_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry corrections week by week through the stored tables; the scores beside the old flags."""
+    fleet = Fleet(spark, data_dir)
+    store = fleet.scratch_store()
+    upkeep.load(store, fleet.feed())
+    flags = store.read(ANOMALIES).select(*PERIOD_KEY, F.col("is_anomaly").alias("was_anomaly"))
+    before = materialise(flags)
+    deliveries = weekly_deliveries(fleet.corrections(), time="issued_at")
+    incremental.apply_deliveries(store, deliveries.batches(), upkeep.correct)
+
+    cleaned = store.read(CLEANED)
+    scores = with_stored_count(store.read(ANOMALIES), cleaned, "cleaned_rows", F.count("*"))
+    return scores.join(before, list(PERIOD_KEY), "left")
+
+
+def gated_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed behind a quality gate, and report which dates were published or held back."""
+    fleet = Fleet(spark, data_dir)
+    store = fleet.scratch_store()
+    gate.publish_passing_dates(store, fleet.feed(), fleet.turbines(), fleet.models())
+    return gate.gate_report(store)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the quarantined rows with two older time notations, and tell what became of each."""
+    fleet = Fleet(spark, data_dir)
+    store, feed = fleet.scratch_store(), fleet.feed()
+    store.overwrite(READINGS, incremental.unique_readings(incremental.delivered_copies(feed)))
+    quarantine.store_rejected(store, feed)
+    return quarantine.replay_bad_times(store, parse_legacy_instant).select(
+        "outcome",
+        F.col("timestamp").alias("raw_time"),
+        "raw_id",
+        "event_ts",
+        "wind_speed",
+        "wind_direction",
+        finite("power_output_mw").alias("power_output_mw"),
+        "source_file",
+        "received_at",
+    )

@@ -76,27 +76,33 @@ def _curve_pieces(models: DataFrame) -> DataFrame:
     )
 
 
-def warranty_shortfall(cleaned: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
-    """Each turbine's mean power per UTC date against what its data sheet warrants in that wind.
+def with_warranted_power(readings: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``warranted_mw`` for each reading's ``model_code`` and measured speed.
 
-    The curve is interpolated between its points and is 0 outside them.
+    The curve is interpolated between its points and is 0 outside them. A ``left`` join keeps the
+    models without a curve, with null.
     """
     speed, start = F.col("wind_speed"), F.col("from_speed")
     slope = (F.col("to_mw") - F.col("from_mw")) / (F.col("to_speed") - start)
     between_points = F.coalesce(F.col("from_mw") + slope * (speed - start), F.lit(0.0))
-    warranted = F.when(speed == start, F.col("from_mw")).otherwise(between_points)
-
-    readings = with_model(cleaned.dropna(subset="wind_speed"), turbines).withColumn(
-        "whole_speed", F.floor(speed)
+    warranted = F.when(speed == start, F.col("from_mw")).when(speed > start, between_points)
+    rounded = readings.withColumn("whole_speed", F.floor(speed))
+    return (
+        join_lookup(rounded, _curve_pieces(models), ["model_code", "whole_speed"], how)
+        .where(start.isNull() | (start <= speed) & (speed < F.col("to_speed")))
+        .select(*readings.columns, warranted.alias("warranted_mw"))
     )
+
+
+def warranty_shortfall(cleaned: DataFrame, turbines: DataFrame, models: DataFrame) -> DataFrame:
+    """Each turbine's mean power per UTC date against what its data sheet warrants in that wind."""
     return (
-        join_lookup(readings, _curve_pieces(models), ["model_code", "whole_speed"])
-        .where((start <= speed) & (speed < F.col("to_speed")))
+        with_warranted_power(with_model(cleaned.dropna(subset="wind_speed"), turbines), models)
         .groupBy("turbine_id", utc_date("event_ts").alias("event_date"))
         .agg(
             F.count("*").alias("reading_count"),
             F.avg("power_output_mw").alias("avg_power_mw"),
-            F.avg(warranted).alias("avg_warranted_mw"),
+            F.avg("warranted_mw").alias("avg_warranted_mw"),
         )
         .withColumn("delivered_ratio", F.try_divide("avg_power_mw", "avg_warranted_mw"))
     )

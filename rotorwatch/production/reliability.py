@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.instants import HOUR, elapsed, floor_to
-from rotorwatch.operators.register import with_model
+from rotorwatch.functions.measures import is_over_rated
+from rotorwatch.operators.register import with_model, with_rating
 from rotorwatch.operators.service import fault_tickets, ticket_periods
 from rotorwatch.operators.summaries import PERIOD_KEY, with_period
 from rotorwatch.production.curves import with_typical_power
@@ -17,17 +18,29 @@ CAUSES = ("fault", "planned", "curtailment")
 
 
 def lost_energy(
-    cleaned: DataFrame, turbines: DataFrame, tickets: DataFrame, causes: Sequence[str] = CAUSES
+    cleaned: DataFrame,
+    turbines: DataFrame,
+    models: DataFrame,
+    tickets: DataFrame,
+    causes: Sequence[str] = CAUSES,
 ) -> DataFrame:
     """Per turbine and ``cause``, its energy against what its model typically gives in that wind.
 
     Each UTC hour with a measured speed counts in full, at its mean power. Its cause is the type of
     a ticket that covers some of it, or ``no_ticket``. ``lost_mwh`` is negative for a gain.
+
+    Spikes and kW readings are not energy. Power beyond the model's rating is kept out of both sums
+    and of ``hour_count``; ``impossible_hours`` counts the hours that had any.
     """
+    typical = with_typical_power(cleaned, turbines).drop("model_code")
     hours = (
-        with_typical_power(cleaned, turbines)
+        with_rating(typical, turbines, models, "left")
         .groupBy("turbine_id", floor_to("event_ts", HOUR).alias("period_start"))
-        .agg(F.avg("power_output_mw").alias("produced"), F.avg("typical_mw").alias("expected"))
+        .agg(
+            F.avg(F.when(~is_over_rated(), F.col("power_output_mw"))).alias("produced"),
+            F.avg(F.when(~is_over_rated(), F.col("typical_mw"))).alias("expected"),
+            F.max(is_over_rated()).alias("is_impossible"),
+        )
     )
     known = tickets.where(F.col("ticket_type").isin(*causes))
     precedence = F.array_position(F.lit(list(causes)), F.col("ticket_type"))
@@ -41,9 +54,10 @@ def lost_energy(
         .fillna({"cause": "no_ticket"})
         .groupBy("turbine_id", "cause")
         .agg(
-            F.count("*").alias("hour_count"),
-            F.sum("produced").alias("produced_mwh"),
-            F.sum("expected").alias("expected_mwh"),
+            F.count("produced").alias("hour_count"),
+            F.count_if("is_impossible").alias("impossible_hours"),
+            F.zeroifnull(F.sum("produced")).alias("produced_mwh"),
+            F.zeroifnull(F.sum("expected")).alias("expected_mwh"),
         )
         .withColumn("lost_mwh", F.col("expected_mwh") - F.col("produced_mwh"))
     )

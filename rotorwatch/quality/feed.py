@@ -12,6 +12,7 @@ from rotorwatch.functions.measures import (
     is_valid_power,
     is_valid_speed,
 )
+from rotorwatch.operators.cleaning import aggregate_cleaned
 from rotorwatch.operators.readings import KEY, MEASURES
 from rotorwatch.operators.register import with_rating
 from rotorwatch.operators.skew import join_lookup, join_stored
@@ -101,15 +102,17 @@ def unregistered_ids(keyed: DataFrame, turbines: DataFrame) -> DataFrame:
 
 
 def over_rated(
-    cleaned: DataFrame, turbines: DataFrame, models: DataFrame, max_ratio: float = MAX_LOAD_RATIO
+    usable: DataFrame, turbines: DataFrame, models: DataFrame, max_ratio: float = MAX_LOAD_RATIO
 ) -> DataFrame:
-    """Readings whose power is more than ``max_ratio`` times what their model is rated for."""
-    load_ratio = F.col("power_output_mw") / F.col("rated_mw")
-    return (
-        with_rating(cleaned, turbines, models)
-        .select(*KEY, "model_code", "power_output_mw", "rated_mw", load_ratio.alias("load_ratio"))
-        .where(F.col("load_ratio") > max_ratio)
-    )
+    """Cleaned readings whose power is more than ``max_ratio`` times their model's rating.
+
+    All other readings of a turbine shrink to one row, which shows whether cleaning keeps it.
+    """
+    ratio = F.col("power_output_mw") / F.col("rated_mw")
+    shown = "event_ts", "model_code", "power_output_mw", "rated_mw", ratio.alias("load_ratio")
+    reading = F.when(ratio > max_ratio, F.struct(*shown)).alias("reading")
+    groups = aggregate_cleaned(with_rating(usable, turbines, models), [reading])
+    return groups.dropna(subset="reading").select("turbine_id", "reading.*")
 
 
 def arrival_delays(keyed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.instants import DAY, HOUR, floor_to, micros, micros_between, utc_date
 from rotorwatch.functions.measures import MAX_LOAD_RATIO, MIN_STEADINESS
+from rotorwatch.operators.cleaning import aggregate_cleaned
 from rotorwatch.operators.readings import KEY
 from rotorwatch.operators.register import with_rating, with_registered, with_site
 from rotorwatch.operators.skew import join_lookup
@@ -48,27 +49,27 @@ def implausible_times(
 
 
 def kilowatt_days(
-    cleaned: DataFrame, turbines: DataFrame, models: DataFrame, min_readings: int = 3
+    usable: DataFrame, turbines: DataFrame, models: DataFrame, min_readings: int = 3
 ) -> DataFrame:
     """Turbine-days whose power is in kW, with the mean that they would have in MW.
 
     A reading is suspect if it is impossible in MW and possible in kW. A spike gives one of those;
     a wrong unit gives at least ``min_readings``, and more than half of the day's producing ones.
+    Only the suspect readings are converted, since the unit may change during a day.
     """
     power, possible = F.col("power_output_mw"), MAX_LOAD_RATIO * F.col("rated_mw")
     is_suspect = (power > possible) & (power <= possible * KILOWATTS_PER_MEGAWATT)
     suspects = F.col("suspect_readings")
-    return (
-        with_rating(cleaned, turbines, models)
-        .groupBy("turbine_id", utc_date("event_ts").alias("event_date"))
-        .agg(
-            F.count_if(power > 0).alias("producing_readings"),
-            F.count_if(is_suspect).alias("suspect_readings"),
-            F.avg(power).alias("reported_avg"),
-            (F.avg(power) / KILOWATTS_PER_MEGAWATT).alias("corrected_avg_mw"),
-        )
-        .where((suspects >= min_readings) & (2 * suspects > F.col("producing_readings")))
+    in_megawatts = F.when(is_suspect, power / KILOWATTS_PER_MEGAWATT).otherwise(power)
+    days = aggregate_cleaned(
+        with_rating(usable, turbines, models),
+        [utc_date("event_ts").alias("event_date")],
+        F.count_if(power > 0).alias("producing_readings"),
+        F.count_if(is_suspect).alias("suspect_readings"),
+        F.avg(power).alias("reported_avg"),
+        F.avg(in_megawatts).alias("corrected_avg_mw"),
     )
+    return days.where((suspects >= min_readings) & (2 * suspects > F.col("producing_readings")))
 
 
 def vane_offsets(cleaned: DataFrame, turbines: DataFrame, min_peers: int = 2) -> DataFrame:

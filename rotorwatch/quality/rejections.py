@@ -12,7 +12,6 @@ from rotorwatch.functions.measures import finite, is_valid_direction, is_valid_p
 from rotorwatch.operators.cleaning import turbines_without_wind, usable_readings, wind_counts
 from rotorwatch.operators.readings import (
     KEY,
-    MEASURES,
     RAW_COLUMNS,
     has_id,
     has_key,
@@ -36,17 +35,13 @@ def _mark_windless(rows: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
-    """One row per rejected row, with its ``reason`` and its values as they were delivered.
+    """Each rejected row with all its columns exactly as they were delivered, and its ``reason``.
 
     Losing copies are found by an anti-join on a row number that is fixed by being written down.
     Ranking the copies instead would bring all of one reading's copies into a single task.
     """
-    parsed = materialise(
-        with_keys(raw)
-        .withColumn("raw_time", F.when(~has_time(), F.col("timestamp")))
-        .withColumn("row_id", F.monotonically_increasing_id())
-        .drop("timestamp", "received_at")
-    )
+    marks = {"raw_id": F.col("turbine_id"), "row_id": F.monotonically_increasing_id()}
+    parsed = materialise(with_keys(raw.withColumns(marks)))
     kept = materialise(keep_preferred_copy(parsed.where(has_key())))
     not_kept = parsed.join(kept.select("row_id").hint("merge"), "row_id", "left_anti")
 
@@ -56,13 +51,22 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return (
         not_kept.withColumn("reason", _key_defect().otherwise("duplicate"))
         .unionByName(not_cleaned)
-        .select("reason", *KEY, *MEASURES, "raw_time", "source_file")
+        .withColumn("turbine_id", F.col("raw_id"))
+        .select(*raw.columns, "reason")
     )
 
 
-def with_finite_power(rejected: DataFrame) -> DataFrame:
-    """Blank NaN and infinite power, so that sums over rejected rows stay meaningful."""
-    return rejected.withColumn("power_output_mw", finite("power_output_mw"))
+def rejection_report(rejected: DataFrame) -> DataFrame:
+    """Rejected rows by their keys. Power that is not finite is blanked, so that sums make sense."""
+    return with_keys(rejected).select(
+        "reason",
+        *KEY,
+        "wind_speed",
+        "wind_direction",
+        finite("power_output_mw").alias("power_output_mw"),
+        F.when(~has_time(), F.col("timestamp")).alias("raw_time"),
+        "source_file",
+    )
 
 
 def file_funnel(raw: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions import csv_text
 from rotorwatch.functions.csv_text import DIALECT, EXPORT_COLUMNS, parse_number, text_schema
+from rotorwatch.functions.file_names import original_name
 from rotorwatch.operators.skew import join_lookup
 from rotorwatch.workspace import checkpoint
 
@@ -32,7 +33,7 @@ def _file_name() -> Column:
     # Spark reports the name as part of a URI, with spaces and percent signs escaped.
     name = F.col("_metadata.file_name")
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name).alias("source_file")
+    return original_name(F.when(name.contains("%"), decoded).otherwise(name)).alias("source_file")
 
 
 def _typed(fields: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.csv_text import is_blank
+from rotorwatch.functions.csv_text import BYTE_ORDER_MARK, is_blank
+from rotorwatch.functions.file_names import stored_name
 from rotorwatch.functions.instants import utc_date
 from rotorwatch.sources.dataset import stream_landed
 from rotorwatch.sources.files import Files, join_path
@@ -88,28 +89,40 @@ def export_deliveries(
         files.make_folder(join_path(waiting, name, "0"))
 
     delivery = F.pmod(F.xxhash64("file_name"), F.lit(count))
-    path = F.concat_ws("/", delivery, "volume", _readable_name(F.col("file_name")))
+    path = F.concat_ws("/", delivery, "volume", stored_name(F.col("file_name")))
     write_text_files(_in_volumes(lines, lines_per_file).withColumn("path", path), waiting)
     return Deliveries(spark, waiting, scratch_folder(spark), names)
 
 
 def _in_volumes(lines: DataFrame, lines_per_file: int) -> DataFrame:
+    """Number the volumes, and open each later one so that it reads as it would in the whole file.
+
+    The reader drops a byte-order mark at the very start of a file and nowhere else, and then skips
+    the first line that is not blank. So a later volume begins with an empty line, and with the
+    export's header if that came before.
+    """
     volume = F.floor(F.col("line_no") / lines_per_file).alias("volume")
-    all_are_short = lines.where(~F.col("line_no").between(0, lines_per_file - 1)).isEmpty()
     lines = lines.select("file_name", volume, "line_no", "line_text")
-    if all_are_short:
-        return lines
-    first_lines = (
-        lines.where(~is_blank(F.col("line_text")))
-        .groupBy("file_name", "volume")
-        .agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-        .withColumn("header", F.min("first").over(Window.partitionBy("file_name")))
+    line, text = F.struct("line_no", "line_text"), F.col("line_text")
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    is_bare_mark = text.startswith(BYTE_ORDER_MARK) & is_blank(unmarked)
+    bare_marks = F.slice(F.sort_array(F.collect_list(F.when(is_bare_mark, line))), 1, 2)
+    volumes = lines.groupBy("file_name", "volume").agg(
+        F.min("line_no").alias("opening"),
+        F.array_append(bare_marks, F.min(F.when(~is_blank(unmarked), line))).alias("candidates"),
     )
-    continued = first_lines.where(F.col("first") != F.col("header"))
-    return lines.union(continued.select("file_name", "volume", "header.*"))
 
-
-def _readable_name(name: Column) -> Column:
-    """The name, unless it leaves its folder or Spark's readers would skip or reject the file."""
-    refusal = F.raise_error(F.concat(F.lit("an export cannot be stored under the name "), name))
-    return F.when(name.rlike(r"^[^_./:][^/:]*+\z"), name).otherwise(refusal)
+    export = Window.partitionBy("file_name")
+    as_read = F.when(F.col("line_no") == F.col("start"), unmarked).otherwise(text)
+    # A stray carriage return ends the header as a line feed would.
+    header = F.regexp_extract("header.line_text", r"^[\x00-\x20]*+[^\r\n]*+", 0)
+    repeated = F.when(F.col("header.line_no") < F.col("opening"), header)
+    return lines.union(
+        volumes.select("*", F.inline("candidates"))
+        .withColumn("start", F.min("opening").over(export))
+        .withColumn("line_text", as_read)
+        .withColumn("header", F.min(F.when(~is_blank(text), line)).over(export))
+        .where(F.col("opening") > F.col("start"))
+        .select("file_name", "volume", "start", F.concat_ws("\n", F.lit(""), repeated))
+        .distinct()
+    )

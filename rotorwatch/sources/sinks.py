@@ -37,14 +37,13 @@ def replace_table(
     """Replace the rows, partitions and schema of the table at ``path``, and return it as stored.
 
     One shuffle gives a small partition few files and spreads a large one over many tasks. With
-    ``sort_by`` it also puts each partition in that order, for which ``rows`` is scanned twice.
+    ``sort_by`` each task also puts its rows in that order.
     """
     spark = rows.sparkSession
     require_writable(spark, path, table_format)
+    arranged = rows.hint("rebalance", *partition_by)
     if sort_by:
-        arranged = rows.orderBy(*partition_by, *sort_by)
-    else:
-        arranged = rows.hint("rebalance", *partition_by)
+        arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
     writer = arranged.write.options(partitionOverwriteMode="static", overwriteSchema=True)
     writer.save(path, table_format, "overwrite", list(partition_by))
     return read_table(spark, path, rows.schema, table_format)

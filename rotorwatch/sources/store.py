@@ -16,6 +16,7 @@ from rotorwatch.sources.files import Files, join_path
 from rotorwatch.sources.sinks import replace_table
 
 _CONCURRENT_WRITES = 8
+_BATCH = "batch_id"
 
 # Dates as they are written in partition names. A broken clock can give a year that Spark accepts
 # and Python's ``date`` does not.
@@ -23,15 +24,18 @@ Dates = Collection[str]
 
 
 class Table(NamedTuple):
-    """A table's folder name, its schema as DDL and the date column that partitions it, if any.
+    """A table's folder name, its schema as DDL and the column that partitions it, if any.
 
-    When the whole table is written, each partition is put in the order of ``sort_by``.
+    That column is a date in nearly all tables. When the whole table is written, each file is put in
+    the order of ``sort_by``. ``in_batches`` marks the view of an appended table that shows which
+    batch each row lies in.
     """
 
     name: str
     schema: str
-    date_column: str | None = None
+    partition_column: str | None = None
     sort_by: Sequence[str] = ()
+    in_batches: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -41,7 +45,7 @@ class Table(NamedTuple):
     @property
     def partition_by(self) -> list[str]:
         """The partition columns."""
-        return [self.date_column] if self.date_column else []
+        return [self.partition_column] if self.partition_column else []
 
 
 class Change(NamedTuple):
@@ -62,6 +66,14 @@ def distinct_dates(rows: DataFrame, column: str) -> list[str]:
     return sorted(day for (day,) in dates.collect())
 
 
+def _calendar_order(day: str) -> tuple[int, ...]:
+    return tuple(map(int, day.rsplit("-", 2)))
+
+
+def _with_batch(table: Table) -> Table:
+    return table._replace(schema=f"{table.schema}, {_BATCH} bigint", in_batches=True)
+
+
 class TableStore:
     """The tables below ``folder``. Opening it finishes a rewrite that a stop interrupted."""
 
@@ -76,15 +88,46 @@ class TableStore:
         """The table's folder."""
         return join_path(self.folder, table.name)
 
+    def exists(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        return self._files.exists(self.path(table))
+
+    def dates(self, table: Table, first: str | None = None, last: str | None = None) -> list[str]:
+        """The dates that have a folder, from ``first`` to ``last``. No file is opened."""
+        days = (name.partition("=")[2] for name in self._files.names_in(self.path(table)))
+        return [
+            day
+            for day in days
+            if _calendar_order(first or day) <= _calendar_order(day) <= _calendar_order(last or day)
+        ]
+
     def describe(self, name: str) -> Table:
-        """A stored table that is partitioned by date, with every column that its files have."""
-        path = join_path(self.folder, name)
-        schema = self.spark.read.parquet(path, mergeSchema=True).schema
-        # Spark puts the partition columns last.
-        last, entries = schema[-1], self._files.names_in(path)
-        if last.dataType != DateType() or not entries[0].startswith(f"{last.name}="):
-            raise ValueError(f"{path} is not partitioned by a date alone")
-        return Table(name, schema.toDDL(), last.name)
+        """A stored table with every column that its files have.
+
+        It must be partitioned by a date, by the batches that were appended to it, or by both.
+        """
+        path = folder = join_path(self.folder, name)
+        levels = []
+        while found := [entry for entry in self._files.names_in(folder) if "=" in entry]:
+            levels.append(found[0].partition("=")[0])
+            folder = join_path(folder, found[0])
+        schema = self.spark.read.parquet(path, mergeSchema=True).drop(*{_BATCH} & {*levels}).schema
+        dated = [level for level in levels if level != _BATCH]
+        if not levels or [schema[level].dataType for level in dated] not in ([], [DateType()]):
+            raise ValueError(f"{path} is partitioned neither by a date nor by batch")
+        return Table(name, schema.toDDL(), *dated)
+
+    def batches(self, table: Table) -> dict[str | None, list[int]]:
+        """The batches that have a folder, for each date that has any; None stands for no date."""
+        folders = {None: self.path(table)}
+        if table.partition_column:
+            folders = {day: self._folder(table, day) for day in self.dates(table)}
+        found = {}
+        for day, folder in folders.items():
+            for name in self._files.names_in(folder):
+                if name.startswith(f"{_BATCH}="):
+                    found.setdefault(day, []).append(int(name.partition("=")[2]))
+        return found
 
     def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """The table, or only some of its partitions. It is empty if it was never written."""
@@ -92,33 +135,53 @@ class TableStore:
 
     def read_before(self, table: Table, batch_id: int, dates: Dates | None = None) -> DataFrame:
         """What batches before ``batch_id`` appended, ignoring a failed attempt at that batch."""
-        rows = self._scan(table, f"{table.schema}, batch_id bigint", dates)
-        return rows.where(F.col("batch_id") < batch_id).select(table.columns)
+        rows = self._scan(table, _with_batch(table).schema, dates)
+        return rows.where(F.col(_BATCH) < batch_id).select(table.columns)
 
     def read_batch(self, table: Table, batch_id: int, dates: Dates | None = None) -> DataFrame:
         """What the batch ``batch_id`` appended."""
-        rows = self._scan(table, f"{table.schema}, batch_id bigint", dates)
-        return rows.where(F.col("batch_id") == batch_id).select(table.columns)
+        rows = self._scan(table, _with_batch(table).schema, dates)
+        return rows.where(F.col(_BATCH) == batch_id).select(table.columns)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
         rows = rows.select(table.columns)
         return replace_table(rows, self.path(table), table.partition_by, sort_by=table.sort_by)
 
+    def clear(self, *tables: Table) -> None:
+        """Leave those of the tables that exist without rows."""
+        for table in filter(self.exists, tables):
+            self.overwrite(table, self._no_rows(table.schema))
+
     def append(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows in a sub-partition of its own, so that a retry replaces them."""
         rows = rows.select(table.columns).hint("rebalance", *table.partition_by)
-        self._overwrite_partitions(table, rows.withColumn("batch_id", F.lit(batch_id)), "batch_id")
+        self._overwrite_partitions(table, rows.withColumn(_BATCH, F.lit(batch_id)), _BATCH)
+
+    def fold(self, table: Table) -> None:
+        """Gather the appended batches of each date in one folder, but for the table's newest.
+
+        Only the newest batch can still be retried. The others pass for the one just before it, so
+        a retry replaces its own rows and finds the same earlier ones.
+        """
+        batches = self.batches(table)
+        newest = max(map(max, batches.values()), default=0)
+        if dates := [day for day, ids in batches.items() if len({*ids} - {newest}) > 1]:
+            dates, table = dates if table.partition_column else None, _with_batch(table)
+            folded = F.greatest(_BATCH, F.lit(newest - 1))
+            self.rewrite(Change(table, self.read(table, dates).withColumn(_BATCH, folded), dates))
 
     def replace(self, change: Change) -> None:
         """Apply a change whose rows do not come from the table itself and can be made again."""
         table, rows, dates, arrange = change
-        if dates is None:
+        if table.in_batches:
+            self._overwrite_folders(table, rows, dates)
+        elif dates is None:
             self.overwrite(table, rows)
         elif dates:
-            rows = rows.select(table.columns).where(F.col(table.date_column).isin(list(dates)))
+            rows = rows.select(table.columns).where(F.col(table.partition_column).isin(list(dates)))
             before = {path: self._files.names_in(path) for path in self._partitions(table, dates)}
-            arranged = arrange(rows) if arrange else rows.hint("rebalance", table.date_column)
+            arranged = arrange(rows) if arrange else rows.hint("rebalance", table.partition_column)
             self._overwrite_partitions(table, arranged)
             # A dynamic overwrite skips the dates that it has no rows for.
             skipped = [path for path in before if self._files.names_in(path) == before[path]]
@@ -134,7 +197,9 @@ class TableStore:
         staging = self._files.make_temporary_folder(self.folder, "_staged")
         try:
             for table, rows, *_ in changes:
-                rows.select(table.columns).write.parquet(join_path(staging.path, table.name))
+                writer = rows.select(table.columns).write
+                by_date = table.partition_by if table.in_batches else []
+                writer.parquet(join_path(staging.path, table.name), partitionBy=by_date)
         except Exception:
             staging.remove()
             raise
@@ -169,7 +234,7 @@ class TableStore:
 
     def _partitions(self, table: Table, dates: Dates) -> list[str]:
         """The folders of those of the dates that are stored."""
-        wanted = {f"{table.date_column}={day}" for day in dates}
+        wanted = {f"{table.partition_column}={day}" for day in dates}
         stored = self._files.names_in(self.path(table))
         return [join_path(self.path(table), name) for name in stored if name in wanted]
 
@@ -189,9 +254,25 @@ class TableStore:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table), "overwrite", [*table.partition_by, *sub_partitions])
 
+    def _folder(self, table: Table, day: str) -> str:
+        return join_path(self.path(table), f"{table.partition_column}={day}")
+
+    def _overwrite_folders(self, table: Table, rows: DataFrame, dates: Dates | None) -> None:
+        """Overwrite each date on its own, as a dynamic overwrite would keep the old batches."""
+
+        def write(day: str | None) -> None:
+            part, folder = rows, self.path(table)
+            if day is not None:
+                part = rows.where(F.col(table.partition_column) == day).drop(*table.partition_by)
+                folder = self._folder(table, day)
+            replace_table(part, folder, [_BATCH])
+
+        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+            list(pool.map(write, [None] if dates is None else dates))
+
     def _overwrite_with_no_rows(self, table: Table, partitions: list[str]) -> None:
         if partitions:
-            nothing = self._no_rows(table.schema).drop(table.date_column)
+            nothing = self._no_rows(table.schema).drop(table.partition_column)
             with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
                 list(pool.map(lambda path: nothing.write.parquet(path, "overwrite"), partitions))
 

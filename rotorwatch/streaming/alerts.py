@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rotorwatch.functions.instants import HOUR, shift, utc_date
+from rotorwatch.functions.instants import DAY, HOUR, shift, utc_date
 from rotorwatch.jobs.tables import READING_FIELDS, SCORE_FIELDS
 from rotorwatch.operators.cleaning import usable_readings
 from rotorwatch.operators.readings import keep_preferred_copy, keyed_rows, with_event_date
 from rotorwatch.operators.scoring import score_fleet
 from rotorwatch.operators.summaries import summarise
-from rotorwatch.sources.store import Table, TableStore
+from rotorwatch.sources.store import Change, Table, TableStore
 from rotorwatch.streaming.runner import start_stream
 from rotorwatch.workspace import checkpoint, materialise
 
@@ -29,8 +29,8 @@ ALERTS = Table(
     "turbine_id string, period_start timestamp, period_end timestamp, reading_count bigint, "
     f"avg_power_mw double, {SCORE_FIELDS}",
 )
-# After each batch, the first day that is still open.
-CLOCK = Table("alert_clock", "open_from date")
+# The last batch that closed days, and the first open day before and after it.
+CLOCK = Table("alert_clock", "closing_batch bigint, open_before date, open_after date")
 _FINAL_BATCH = 2**63 - 1
 
 
@@ -59,15 +59,18 @@ def finish(store: TableStore) -> None:
 
 
 def _open_from(store: TableStore, batch_id: int) -> date | None:
-    return store.read_before(CLOCK, batch_id).agg(F.max("open_from")).first()[0]
+    """The first day that was open before the batch, also when the batch is being repeated."""
+    if (clock := store.read(CLOCK).first()) is None:
+        return None
+    return clock.open_before if clock.closing_batch == batch_id else clock.open_after
 
 
 def _close_days(store: TableStore, first: date | None, until: date, batch_id: int) -> None:
     if first and until <= first:
         return
-    closing = store.read(ON_TIME).where(F.col("event_date") < until)
-    if first:
-        closing = closing.where(F.col("event_date") >= first)
+    closing = store.read(ON_TIME, store.dates(ON_TIME, first and str(first), str(until - DAY)))
     summary = checkpoint(summarise(usable_readings(keep_preferred_copy(closing))))
     store.append(ALERTS, score_fleet(summary).where("is_anomaly"), batch_id)
-    store.append(CLOCK, store.spark.range(1).select(F.lit(until).alias("open_from")), batch_id)
+    values = F.lit(batch_id).cast("bigint"), F.lit(first).cast("date"), F.lit(until)
+    clock = store.spark.range(0, 1, numPartitions=1).select(*values).toDF(*CLOCK.columns)
+    store.rewrite(Change(CLOCK, clock))

@@ -14,7 +14,9 @@ from rotorwatch.operators.readings import MEASURES, copy_rank, keyed_rows
 from rotorwatch.sources.store import Table, TableStore
 from rotorwatch.streaming.runner import start_upserts
 
-LATEST = Table("latest_readings", READING_FIELDS)
+# A batch rewrites the buckets of the turbines that reported in it.
+BUCKETS = 32
+LATEST = Table("latest_readings", f"{READING_FIELDS}, bucket int", "bucket")
 
 
 def start(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -26,12 +28,13 @@ def start(feed: DataFrame, store: TableStore, every: str | None = None) -> Strea
         .groupBy("turbine_id")
         .agg(F.min_by(F.struct("event_ts", *MEASURES), newest_first).alias("reading"))
         .select("turbine_id", "reading.*")
+        .withColumn("bucket", F.pmod(F.hash("turbine_id"), F.lit(BUCKETS)))
     )
     return start_upserts(mask_wind(latest), store, LATEST, "turbine_id", every)
 
 
 def read_board(store: TableStore, stale_after: timedelta = 6 * HOUR) -> DataFrame:
     """The latest readings, with ``is_stale`` for those that lag the newest in the fleet."""
-    latest = store.read(LATEST)
+    latest = store.read(LATEST).drop("bucket")
     newest = latest.select(F.max("event_ts")).scalar()
     return latest.withColumn("is_stale", micros_between("event_ts", newest) > micros(stale_after))

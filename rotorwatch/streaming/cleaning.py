@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rotorwatch.jobs.tables import READING_FIELDS
-from rotorwatch.operators.cleaning import exact_wind_medians, fill_wind, lacks_wind, usable_readings
+from rotorwatch.jobs.tables import MEDIANS, READING_FIELDS
+from rotorwatch.operators.cleaning import fill_wind, lacks_wind, usable_readings, wind_medians
 from rotorwatch.operators.readings import RAW_COLUMNS, standardise
 from rotorwatch.sources.store import Table, TableStore
 from rotorwatch.streaming.runner import start_stream
 from rotorwatch.streaming.unique import record_first_arrivals
 from rotorwatch.workspace import materialise, scratch_scope
 
-MEDIANS = Table("wind_medians", "turbine_id string, median_speed double, median_direction double")
 CLEANED_ARRIVALS = Table(
     "cleaned_arrivals", f"{READING_FIELDS}, was_filled boolean, event_date date", "event_date"
 )
@@ -27,7 +26,7 @@ def prepare(history: DataFrame, store: TableStore) -> None:
         return
     with scratch_scope():
         usable = materialise(usable_readings(standardise(history.select(*RAW_COLUMNS))))
-        store.overwrite(MEDIANS, exact_wind_medians(usable))
+        store.overwrite(MEDIANS, wind_medians(usable))
         record_first_arrivals(store, history, _HISTORY_BATCH)
     store.add_receipt("history")
 

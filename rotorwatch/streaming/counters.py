@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rotorwatch.functions.instants import HOUR, floor_to
+from rotorwatch.functions.instants import HOUR, floor_to, utc_date
 from rotorwatch.functions.measures import is_valid_direction, is_valid_power, is_valid_speed
 from rotorwatch.operators.readings import has_id, has_time, with_keys
 from rotorwatch.sources.store import Table, TableStore
@@ -16,7 +16,8 @@ from rotorwatch.streaming.runner import start_upserts
 COUNTERS = Table(
     "quality_counters",
     "hour_start timestamp, row_count bigint, bad_time bigint, blank_id bigint, bad_power bigint, "
-    "bad_speed bigint, bad_direction bigint, sound_rows bigint",
+    "bad_speed bigint, bad_direction bigint, sound_rows bigint, month date",
+    "month",
 )
 
 
@@ -42,4 +43,10 @@ def count_defects(raw: DataFrame) -> DataFrame:
 
 def start(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep ``COUNTERS`` current; the state is one row per hour."""
-    return start_upserts(count_defects(feed), store, COUNTERS, "hour_start", every)
+    counts = count_defects(feed).withColumn("month", F.trunc(utc_date("hour_start"), "month"))
+    return start_upserts(counts, store, COUNTERS, "hour_start", every)
+
+
+def read_counters(store: TableStore) -> DataFrame:
+    """The stored counts of every hour."""
+    return store.read(COUNTERS).drop("month")

@@ -2,7 +2,7 @@
 
 Either side may be late by any margin, so a stream-stream join would hold every reading in its state
 for ever. Both sides are kept in tables instead, and a batch adds the pairs that have a new member:
-new readings with all tickets, and new tickets with the earlier readings.
+new readings with the tickets in their reach, and new tickets with the earlier readings.
 """
 
 from datetime import timedelta
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rotorwatch.functions.instants import HOUR, floor_to, period_starts, shift, utc_date
+from rotorwatch.functions.instants import DAY, HOUR, floor_to, period_starts, shift, utc_date
 from rotorwatch.jobs.tables import READING_FIELDS
 from rotorwatch.operators.service import fault_tickets
 from rotorwatch.operators.skew import join_lookup
@@ -21,7 +21,11 @@ from rotorwatch.streaming.unique import FIRST_ARRIVALS, record_first_arrivals
 
 LEAD_UP = 6 * HOUR
 
-FAULTS = Table("fault_tickets", "ticket_id bigint, turbine_id string, opened_at timestamp")
+FAULTS = Table(
+    "fault_tickets",
+    "ticket_id bigint, turbine_id string, opened_at timestamp, opened_on date",
+    "opened_on",
+)
 CONTEXT = Table("fault_context", f"ticket_id bigint, {READING_FIELDS}, opened_at timestamp")
 
 
@@ -33,7 +37,7 @@ def start(
     lead_up: timedelta = LEAD_UP,
 ) -> StreamingQuery:
     """Append to ``CONTEXT`` each pair of a fault and a reading in the ``lead_up`` before it."""
-    faults = fault_tickets(tickets).select(FAULTS.columns)
+    faults = fault_tickets(tickets).withColumn("opened_on", utc_date("opened_at"))
     is_ticket = F.col("ticket_id").isNotNull()
 
     def by_hour(some_faults: DataFrame) -> DataFrame:
@@ -55,8 +59,11 @@ def start(
 
         days = by_hour(new_faults).withColumn("day", utc_date("hour_start"))
         earlier_readings = store.read_before(FIRST_ARRIVALS, batch_id, distinct_dates(days, "day"))
-        added = pairs(new_readings, store.read(FAULTS)).union(pairs(earlier_readings, new_faults))
+        ahead = F.explode(period_starts("event_ts", shift("event_ts", lead_up), DAY))
+        days = new_readings.select(ahead.alias("start")).select(utc_date("start").alias("day"))
+        faults_in_reach = store.read(FAULTS, distinct_dates(days, "day"))
+        added = pairs(new_readings, faults_in_reach).union(pairs(earlier_readings, new_faults))
         store.append(CONTEXT, added, batch_id)
 
-    both = feed.unionByName(faults, allowMissingColumns=True)
+    both = feed.unionByName(faults.select(FAULTS.columns), allowMissingColumns=True)
     return start_stream(both, store, "faults", write_batch, every)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.sources.files import join_path
-from rotorwatch.sources.store import Change, Table, TableStore
+from rotorwatch.sources.store import Change, Table, TableStore, distinct_dates
 from rotorwatch.workspace import checkpoint, scratch_scope
 
 
@@ -43,11 +43,15 @@ def start_stream(
 def start_upserts(
     aggregate: DataFrame, store: TableStore, table: Table, key: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate, by upserting the rows that a batch changes."""
+    """Keep ``table`` equal to a streaming aggregate, rewriting only the partitions that change.
+
+    A row's partition must follow from its ``key``.
+    """
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         changed = checkpoint(batch)
-        unchanged = store.read(table).join(changed, key, "left_anti")
-        store.rewrite(Change(table, unchanged.unionByName(changed)))
+        partitions = distinct_dates(changed, table.partition_column)
+        unchanged = store.read(table, partitions).join(changed, key, "left_anti")
+        store.rewrite(Change(table, unchanged.unionByName(changed), partitions))
 
     return start_stream(aggregate, store, table.name, write_batch, every, "update")

@@ -11,7 +11,7 @@ from rotorwatch.operators.readings import KEY, keyed_rows, with_event_date
 from rotorwatch.operators.timeline import earlier_rows
 from rotorwatch.sources.store import Change, Table, TableStore, distinct_dates
 from rotorwatch.streaming.runner import start_stream
-from rotorwatch.workspace import materialise
+from rotorwatch.workspace import checkpoint, materialise
 
 MAX_SILENCE = 3 * HOUR
 
@@ -24,6 +24,8 @@ SESSIONS = Table(
     "end_date date",
     "end_date",
 )
+# One row per partition of the sessions: the time from its earliest start to its latest end.
+SPANS = Table("session_spans", "session_start timestamp, session_end timestamp, end_date date")
 
 
 def start(
@@ -45,19 +47,27 @@ def start(
         store.append(INSTANTS, with_event_date(unseen), batch_id)
 
         added = store.read_batch(INSTANTS, batch_id, dates)
-        end_dates = sorted({*dates, *_end_dates_in_reach(store.read(SESSIONS), dates, max_silence)})
-        sessions = add_to_sessions(store.read(SESSIONS, end_dates), added, max_silence)
-        store.rewrite(Change(SESSIONS, sessions, end_dates), receipt=receipt)
+        spans = store.read(SPANS)
+        end_dates = sorted({*dates, *_end_dates_in_reach(spans, dates, max_silence)})
+        sessions = checkpoint(add_to_sessions(store.read(SESSIONS, end_dates), added, max_silence))
+        spans = spans.where(~F.col("end_date").isin(end_dates)).unionByName(_spans(sessions))
+        store.rewrite(Change(SESSIONS, sessions, end_dates), Change(SPANS, spans), receipt=receipt)
 
     return start_stream(feed, store, "sessions", write_batch, every)
 
 
-def _end_dates_in_reach(sessions: DataFrame, dates: list[str], max_silence: timedelta) -> list[str]:
+def _spans(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy("end_date").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
+    )
+
+
+def _end_dates_in_reach(spans: DataFrame, dates: list[str], max_silence: timedelta) -> list[str]:
     """The partitions of the sessions that an instant on one of ``dates`` could join."""
     first, last = shift("session_start", -max_silence), shift("session_end", max_silence)
     touched = F.lit(dates).cast("array<date>")
     in_reach = F.exists(touched, lambda day: day.between(utc_date(first), utc_date(last)))
-    return distinct_dates(sessions.where(in_reach), "end_date")
+    return distinct_dates(spans.where(in_reach), "end_date")
 
 
 def add_to_sessions(sessions: DataFrame, instants: DataFrame, max_silence: timedelta) -> DataFrame:

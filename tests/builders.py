@@ -49,6 +49,21 @@ def frame(spark: SparkSession, fields: str, rows) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+def register(spark: SparkSession, *names: str) -> DataFrame:
+    """Turbines of the model M on site 1, always in service and with no known reporting rate."""
+    fields = f"{TURBINES}, report_seconds int, commissioned_on date, retired_on date"
+    return frame(spark, fields, [(name, 1, "M", 0, 0, None, None, None) for name in names])
+
+
+def data_sheets(spark: SparkSession) -> DataFrame:
+    """The model M, which runs from 3 to 25 m/s and reaches its 2 MW at 10 m/s."""
+    fields = (
+        "model_code string, rated_mw double, cut_in_speed double, cut_out_speed double, "
+        "power_curve array<struct<wind_speed double, power_mw double>>"
+    )
+    return frame(spark, fields, [("M", 2.0, 3.0, 25.0, [(0.0, 0.0), (10.0, 2.0), (25.0, 2.0)])])
+
+
 def daily_means(spark: SparkSession, *days: list[float]) -> DataFrame:
     """A summary with one list of means per day, for the turbines T00, T01 and so on."""
     rows = [

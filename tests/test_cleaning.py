@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotorwatch.operators.cleaning import clean, clean_unfilled, exact_wind_medians, wind_medians
+from rotorwatch.operators.quantiles import planned_quantiles
 from rotorwatch.operators.readings import KEY, MEASURES
+from rotorwatch.operators.skew import GROUP_ROWS
 from rotorwatch.plans import core
 from tests.builders import INF, NAN, READINGS, frame, hour, tuples, values
 from tests.comparison import assert_same_rows, run_statement
@@ -53,18 +55,18 @@ def test_a_turbine_without_any_speed_or_any_direction_loses_all_readings(spark):
         assert values(rule(frame(spark, READINGS, rows)), "turbine_id") == ["one of each"] * 2
 
 
-def test_medians_of_a_long_history_stay_within_their_rank_error(spark):
-    count = 200_000
-    usable = spark.range(count, numPartitions=8).select(
+@pytest.mark.parametrize(("group_rows", "partitions"), [(1_000_000, 8), (50_000, 3)])
+def test_medians_of_a_long_history_are_exact_whatever_the_settings(spark, group_rows, partitions):
+    session, count = spark.newSession(), 200_000
+    session.conf.set(GROUP_ROWS, group_rows)
+    usable = session.range(count, numPartitions=partitions).select(
         F.lit("T01").alias("turbine_id"),
-        (F.col("id") * 7919 % count / count * 75).alias("wind_speed"),
+        (F.col("id") * 7919 % count / count * 0.01).alias("wind_speed"),
         (F.col("id") / count * 360).alias("wind_direction"),
     )
-    sketched, exact = wind_medians(usable).first(), exact_wind_medians(usable).first()
-    assert sketched.speed_count == sketched.direction_count == count
-    for name, span in {"median_speed": 75, "median_direction": 360}.items():
-        assert exact[name] == (count / 2 - 1) / count * span
-        assert abs(sketched[name] - exact[name]) / span * count <= count / 5000
+    middle = (count / 2 - 1) / count
+    for medians in (wind_medians(usable), exact_wind_medians(usable, planned_quantiles)):
+        assert medians.collect() == [("T01", count, count, middle * 0.01, middle * 360)]
 
 
 @pytest.mark.parametrize(

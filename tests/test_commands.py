@@ -6,11 +6,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotorwatch.jobs import __main__ as upkeep
-from rotorwatch.jobs import corrections, retention
+from rotorwatch.jobs import retention
 from rotorwatch.jobs.tables import ANOMALIES, CLEANED, SUMMARY
 from rotorwatch.operators.readings import keyed_rows, with_event_date
+from rotorwatch.sources.store import TableStore
 from rotorwatch.streaming import __main__ as streaming
-from tests.builders import CORRECTIONS, FEED, TICKETS, data_files, delivered, frame, hour, tuples
+from tests.builders import (
+    CORRECTIONS,
+    FEED,
+    TICKETS,
+    Stopped,
+    data_files,
+    delivered,
+    frame,
+    hour,
+    stop_at_call,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -49,8 +61,10 @@ def test_corrections_stay_in_force_when_the_readings_are_loaded_afresh(store, pa
     for at in (1, 25):
         delete = (at, "A", hour(at), "delete", None, None, None, hour(99))
         delivery = parquet(f"corrections-{at}", CORRECTIONS, delete)
-        run_upkeep(store, f"correct --feed {feed} --corrections {delivery}")
-    assert tuples(store.read(corrections.CORRECTED), "event_ts") == [(hour(49),)]
+        run_upkeep(store, f"load --feed {feed}")
+        run_upkeep(store, f"correct --corrections {delivery}")
+    assert tuples(store.read(CLEANED), "event_ts") == [(hour(49),)]
+    assert tuples(store.read(ANOMALIES), "period_start") == [(hour(48),)]
 
 
 def test_compaction_keeps_every_stored_column_and_thinning_follows(spark, store):
@@ -65,11 +79,23 @@ def test_compaction_keeps_every_stored_column_and_thinning_follows(spark, store)
     assert tuples(retention.read_history(store), "tier", "reading_count") == [("hourly", 2)]
 
 
-def test_a_table_that_a_stream_appends_to_is_not_compacted(spark, store):
-    row = ("A", hour(0), 5.0, 5.0, 1.0, date(2025, 6, 2))
-    store.append(CLEANED, frame(spark, CLEANED.schema, [row]), batch_id=0)
-    with pytest.raises(ValueError, match="by a date alone"):
-        run_upkeep(store, f"compact --table {CLEANED.name}")
+@pytest.mark.parametrize("table", [CLEANED, CLEANED._replace(partition_column=None)])
+def test_appended_batches_are_compacted_and_the_newest_can_be_retried(store, monkeypatch, table):
+    def append(power, batch_id):
+        row = ("A", hour(0), 5.0, 5.0, float(power), date(2025, 6, 2))
+        store.append(table, frame(store.spark, table.schema, [row]), batch_id)
+
+    for batch_id in range(4):
+        append(batch_id, batch_id)
+    stop_at_call(monkeypatch, TableStore, "replace", 1)
+    with pytest.raises(Stopped):
+        run_upkeep(store, f"compact --table {table.name}")
+    run_upkeep(store, f"compact --table {table.name}")
+    assert len(data_files(store.path(table))) == 2
+
+    append(30, batch_id=3)
+    assert tuples(store.read_before(table, 3), "power_output_mw") == [(0.0,), (1.0,), (2.0,)]
+    assert tuples(store.read_batch(table, 3), "power_output_mw") == [(30.0,)]
 
 
 def test_streams_that_share_a_folder_keep_their_own_tables(spark, store, parquet):

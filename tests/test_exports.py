@@ -11,7 +11,7 @@ from rotorwatch.plans.core import csv_scan
 from rotorwatch.quality.exports import repeated_files
 from rotorwatch.sources.exports import read_exports, read_exports_by_header
 from rotorwatch.sources.replay import unpack_exports
-from tests.builders import HEADER, INF, frame, tuples, utc
+from tests.builders import HEADER, INF, frame, hour, tuples, utc
 from tests.comparison import assert_same_rows, run_statement
 
 LINES = "file_name string, line_no bigint, line_text string"
@@ -92,9 +92,27 @@ def test_a_long_export_is_unpacked_in_volumes_that_read_as_one(spark):
     assert tuples(rows, "timestamp", "source_file") == sorted((str(n), "a.csv") for n in range(20))
 
 
-def test_a_name_cannot_lead_out_of_the_folder(spark):
-    with pytest.raises((PySparkException, Py4JJavaError), match="cannot be stored"):
-        unpack_exports(frame(spark, LINES, [("../a.csv", 1, HEADER)]))
+@pytest.mark.parametrize("lines_per_file", [1, 2, 4, 1000])
+def test_volumes_never_change_what_is_read(spark, tmp_path, lines_per_file):
+    # Deliberately awkward beginnings, made up for this test.
+    mark, data = "\ufeff", [f"{number},T01,1,2,3" for number in range(7)]
+    beginnings = [[], [mark], [mark, HEADER], [mark + HEADER], ["", mark], [mark, mark], [""] * 5]
+    beginnings += [["", " ", mark + HEADER], [f"\r{HEADER}\rstray"], [HEADER, mark, mark + "x"]]
+    exports = {f"{number}.csv": [*lines, *data] for number, lines in enumerate(beginnings)}
+    for name, lines in exports.items():
+        write(tmp_path, name, *lines)
+    rows = [(name, *line) for name, lines in exports.items() for line in enumerate(lines, 1)]
+    unpacked = unpack_exports(frame(spark, LINES, rows), lines_per_file)
+    assert_same_rows(*(read_exports(spark, each, hour(0)) for each in (unpacked, str(tmp_path))))
+
+
+def test_any_name_loads_as_itself_and_stays_in_its_folder(spark):
+    names = ["export_10:00.csv", "_a.csv", ".a.csv", "../a.csv", "a.csv.gz", "", "a*[1] +%41é"]
+    names += ["escaped-name~a.csv", "a.csv"]
+    lines = [(name, *line) for name in names for line in enumerate([HEADER, "1,T01,1,2,3"], 1)]
+    glob = unpack_exports(frame(spark, LINES, lines))
+    assert tuples(read_exports(spark, glob), "source_file") == [(name,) for name in sorted(names)]
+    assert len(list(Path(glob).parents[1].glob("0/0/*"))) == len(names)
 
 
 def test_equal_files_are_found_across_blocks_and_gaps_in_the_numbering(spark):

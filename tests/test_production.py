@@ -9,7 +9,7 @@ import pytest
 
 from rotorwatch.plans.reports import site_weibull_fit
 from rotorwatch.production import energy, outages, reliability, wind
-from tests.builders import READINGS, TICKETS, TURBINES, frame, hour, tuples
+from tests.builders import READINGS, TICKETS, TURBINES, data_sheets, frame, hour, tuples
 from tests.comparison import run_statement
 
 RANGES = "model_code string, cut_in_speed double, cut_out_speed double"
@@ -32,6 +32,7 @@ def test_an_hour_under_two_tickets_is_lost_once_to_the_fault(any_spark):
     losses = reliability.lost_energy(
         frame(any_spark, READINGS, rows),
         frame(any_spark, TURBINES, [("A", 1, "big", 0, 0)]),
+        data_sheets(any_spark),
         frame(any_spark, TICKETS, log),
     )
     assert tuples(losses, "cause", "hour_count", "lost_mwh") == [

@@ -170,7 +170,7 @@ def test_counters_are_not_doubled_by_a_restart_and_can_run_continuously(store, f
         running.processAllAvailable()
     finally:
         running.stop()
-    assert tuples(store.read(counters.COUNTERS)) == [(hour(1), 3, 0, 1, 1, 1, 0, 1)]
+    assert tuples(counters.read_counters(store)) == [(hour(1), 3, 0, 1, 1, 1, 0, 1)]
 
 
 def test_tickets_and_readings_pair_once_in_either_order(spark, store, feed, tmp_path, run_twice):
@@ -191,3 +191,18 @@ def test_tickets_and_readings_pair_once_in_either_order(spark, store, feed, tmp_
         (3, hour(25)),
         (3, hour(26)),
     ]
+
+
+@pytest.mark.parametrize("job", [summaries, sessions, alerts, counters])
+def test_a_delivery_reads_only_nearby_dates_of_a_long_history(store, feed, job):
+    feed.add(*(delivered("A", 24 * day) for day in range(0, 200, 8)))
+    job.start(feed.stream(), store).awaitTermination()
+    old = [path for path in Path(store.folder).rglob("*.parquet") if "=2025-0" in str(path)]
+    assert old
+    for path in old:
+        # Deliberately corrupted, so that any read of an old date fails.
+        path.write_bytes(b"made up for this test")
+
+    feed.add(delivered("A", 24 * 200), delivered("NEW", 24 * 200))
+    job.start(feed.stream(), store).awaitTermination()
+    assert all(path.exists() for path in old)
