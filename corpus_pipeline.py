@@ -17,12 +17,21 @@ from rotorwatch.llm.lines import drop_repeated_lines
 from rotorwatch.session import open_session
 from rotorwatch.workspace import materialise_step
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def _send_texts_in_small_batches(spark: SparkSession) -> None:
+    """Spark's default of 64 MB is held several times outside the heap. A set value is respected."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. It learns from the ``labels`` of these documents.
 
     Null and empty texts score like ordinary ones, and without labels every document stays.
     """
+    _send_texts_in_small_batches(spark)
     return docs.where(queries.corpus_quality_model(docs, sf_dir).score() >= queries.MIN_QUALITY)
 
 
@@ -37,6 +46,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates. Texts without words all stay."""
+    _send_texts_in_small_batches(spark)
     return drop_similar_texts(docs)
 
 
@@ -50,6 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, with digests of them and of their decoding. Null has no tokens."""
+    _send_texts_in_small_batches(spark)
     return queries.with_tokens(docs)
 
 

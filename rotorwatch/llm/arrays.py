@@ -1,12 +1,15 @@
 """Small NumPy and Arrow helpers for the work inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+BatchTransform = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def lengths(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The bytes of each string or the items of each list; 0 for null."""
@@ -45,3 +48,23 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as one list each."""
     return pa.ListArray.from_arrays(pa.array(offsets(counts), pa.int32()), values)
+
+
+def release_memory() -> None:
+    """Hand the freed memory of Arrow and NumPy back to the system.
+
+    Spark keeps a Python worker for later stages, and it would stay as large as it ever was.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def then_releasing_memory(transform: BatchTransform) -> BatchTransform:
+    """Make a function for ``mapInArrow`` call :func:`release_memory` when its task is done."""
+
+    @wraps(transform)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        release_memory()
+
+    return run

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rotorwatch.functions.names import quoted
-from rotorwatch.llm.arrays import as_lists, lengths, offsets, spans
+from rotorwatch.llm.arrays import as_lists, lengths, offsets, spans, then_releasing_memory
 from rotorwatch.llm.merge_tree import Merges
 from rotorwatch.llm.words import WordCutter, byte_alphabet, token_bytes
 from rotorwatch.validation import require_columns
@@ -148,6 +148,7 @@ def _replace(
     kept = rows.drop(name, *fields.names).columns
     passing = rows.select(source, *map(quoted, kept)).toDF(*(f"_{n}" for n in range(len(kept) + 1)))
 
+    @then_releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in spans(lengths(batch[0]), BATCH_SIZE):

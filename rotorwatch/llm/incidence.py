@@ -19,16 +19,16 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.arrays import as_lists, lengths, runs, spans
+from rotorwatch.llm.arrays import as_lists, lengths, runs, spans, then_releasing_memory
 from rotorwatch.llm.ordering import task_count
 from rotorwatch.llm.shingles import HASH_BITS, shingle_sets
 from rotorwatch.operators.skew import group_rows
 
-STRIPE_ENTRIES = 2_000_000
+STRIPE_ENTRIES = 1_500_000
 # The list of frequent shingles is broadcast, at 16 bytes each.
 MAX_FREQUENT_SHINGLES = 1_000_000
 _SAMPLED_PER_FREQUENT_SHINGLE = 20
-_TEXT_BYTES_PER_PACKING = 8 << 20
+_TEXT_BYTES_PER_PACKING = 4 << 20
 _PACKED = "stripe int, nodes binary, values binary"
 
 
@@ -43,16 +43,19 @@ def shared_columns(texts: DataFrame, width: int, entries: int, frequent: np.ndar
     stripes = max(task_count(spark), math.ceil(entries / STRIPE_ENTRIES))
     known = spark.sparkContext.broadcast(frequent)
 
+    @then_releasing_memory
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes, hashes in _entries(batches, width):
             is_frequent = _look_up(known.value, hashes) > 0
             keys = np.where(is_frequent, _scattered(nodes), hashes)
             yield _pack(keys % stripes, nodes, hashes, HASH_BITS // 8)
 
+    @then_releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, columns = _keep_shared(*_unpack(batches), known.value)
         yield _pack(_scattered(nodes) % stripes, nodes, columns, columns.itemsize)
 
+    @then_releasing_memory
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, columns = _unpack(batches)
         order = np.lexsort((columns, nodes))

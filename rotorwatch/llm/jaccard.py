@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.names import quoted
-from rotorwatch.llm.arrays import lengths
+from rotorwatch.llm.arrays import lengths, release_memory
 from rotorwatch.llm.hashing import digest
 from rotorwatch.llm.incidence import frequent_shingles, shared_columns
 from rotorwatch.llm.linking import (
@@ -236,7 +236,9 @@ def _multiply(
         return F.col(smaller) * bound.denominator >= F.col(larger) * bound.numerator
 
     def accumulate(rows: pa.Table) -> pa.Table:
-        return _links_in_tile(rows.sort_by("block"), bound)
+        links = _links_in_tile(rows.sort_by("block"), bound)
+        release_memory()
+        return links
 
     visits = (
         join_lookup(seated, opposite, ["meeting", "is_host"])
