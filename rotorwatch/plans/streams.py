@@ -98,7 +98,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defects of the arriving feed, counted per hour of arrival."""
     fleet = Fleet(spark, data_dir)
-    return _replay(fleet.feed(), fleet.scratch_store(), counters.start).read(counters.COUNTERS)
+    return counters.read_counters(_replay(fleet.feed(), fleet.scratch_store(), counters.start))
 
 
 def stream_fault_context(spark: SparkSession, data_dir: str) -> DataFrame:

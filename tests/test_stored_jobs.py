@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from rotorwatch.jobs import backfill, compaction, corrections, incremental, retention
-from rotorwatch.jobs.tables import ANOMALIES, CLEANED, READINGS, SUMMARY
+from rotorwatch.jobs import backfill, compaction, corrections, incremental, retention, tables
+from rotorwatch.jobs.tables import ANOMALIES, CLEANED, SUMMARY
 from rotorwatch.operators.readings import standardise, with_event_date
 from rotorwatch.operators.scoring import score_fleet
 from rotorwatch.operators.summaries import clean_and_summarise
@@ -40,7 +40,7 @@ def test_an_upsert_rewrites_only_its_dates_and_can_be_repeated(spark, store):
         assert incremental.upsert_readings(store, frame(spark, FEED, second)) == ["2025-06-03"]
 
     assert files_of(store, "2025-06-02") == untouched
-    readings = store.read(READINGS)
+    readings = store.read(tables.READINGS)
     assert tuples(readings, "event_ts", "power_output_mw", "first_received") == [
         (hour(1), 1.0, hour(30)),
         (hour(25), 3.0, hour(30)),
