@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rotorwatch.functions.instants import midnight
 from rotorwatch.jobs.tables import SUMMARY
 from rotorwatch.plans.inputs import Fleet
+from rotorwatch.sources.arrivals import Arrivals
+from rotorwatch.sources.exports import delivered_exports
 from rotorwatch.sources.replay import even_deliveries, export_deliveries
 from rotorwatch.sources.store import TableStore
 from rotorwatch.streaming import (
@@ -33,7 +35,7 @@ DELIVERIES = 3
 
 
 def _replay(
-    feed: DataFrame, store: TableStore, start: Callable[[DataFrame, TableStore], StreamingQuery]
+    feed: DataFrame, store: TableStore, start: Callable[[Arrivals, TableStore], StreamingQuery]
 ) -> TableStore:
     deliveries = even_deliveries(feed, DELIVERIES)
     for _ in deliveries.land():
@@ -46,7 +48,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     store, deliveries = fleet.scratch_store(), export_deliveries(fleet.export_lines(), DELIVERIES)
     for _ in deliveries.land():
-        ingest.start(deliveries.landing, store).awaitTermination()
+        ingest.start(delivered_exports(spark, deliveries.landing), store).awaitTermination()
     return ingest.file_report(store)
 
 

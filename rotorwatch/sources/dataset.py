@@ -5,7 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.sources.exports import LANDING_OPTIONS
+from rotorwatch.sources.arrivals import (
+    DELIVERIES_PER_BATCH,
+    LANDING_OPTIONS,
+    Arrivals,
+    follow_manifests,
+)
 from rotorwatch.sources.files import join_path
 
 FEED_SCHEMA = (
@@ -34,10 +39,25 @@ def read_corrections(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).withColumnsRenamed(_WITH_UNIT)
 
 
-def stream_landed(spark: SparkSession, folder: str, schema: str = FEED_SCHEMA) -> DataFrame:
-    """The rows of the Parquet files that land anywhere below ``folder``, as a stream."""
+def delivered_rows(
+    spark: SparkSession,
+    folder: str,
+    schema: str = FEED_SCHEMA,
+    per_batch: int = DELIVERIES_PER_BATCH,
+) -> Arrivals:
+    """The rows of the Parquet files in each delivery that is announced in ``folder``."""
+
+    def read(paths: list[str]) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return rows.withColumnsRenamed(_WITH_UNIT)
+
+    return follow_manifests(spark, folder, read, per_batch)
+
+
+def loose_rows(spark: SparkSession, folder: str, schema: str = FEED_SCHEMA) -> Arrivals:
+    """The same for files that land without manifests. Spark must then remember every file."""
     reader = spark.readStream.schema(schema).options(**LANDING_OPTIONS)
-    return reader.parquet(folder).withColumnsRenamed(_WITH_UNIT)
+    return Arrivals(reader.parquet(folder).withColumnsRenamed(_WITH_UNIT))
 
 
 def use_idle_cores(scan: DataFrame, rows_per_stripe: int = 1024) -> DataFrame:

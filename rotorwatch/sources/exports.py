@@ -14,13 +14,16 @@ from rotorwatch.functions import csv_text
 from rotorwatch.functions.csv_text import DIALECT, EXPORT_COLUMNS, parse_number, text_schema
 from rotorwatch.functions.file_names import original_name
 from rotorwatch.operators.skew import join_lookup
+from rotorwatch.sources.arrivals import (
+    DELIVERIES_PER_BATCH,
+    LANDING_OPTIONS,
+    Arrivals,
+    follow_manifests,
+)
 from rotorwatch.workspace import checkpoint
 
 EXPORT_SCHEMA = text_schema(EXPORT_COLUMNS)
 
-# By default a stream skips files dated a week before the newest, and a copied file keeps its date.
-LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-
 
 class HeaderScan(NamedTuple):
     """The rows of the usable files, and ``source_file`` and ``missing_names`` of the others."""
@@ -47,6 +50,10 @@ def _typed(fields: DataFrame) -> DataFrame:
     )
 
 
+def _loaded(fields: DataFrame, load_time: Column) -> DataFrame:
+    return _typed(fields.select("*", _file_name())).withColumn("ingested_at", load_time)
+
+
 def read_exports(
     spark: SparkSession, path: str, ingested_at: datetime | None = None, strict: bool = False
 ) -> DataFrame:
@@ -56,15 +63,27 @@ def read_exports(
     header that does not name the five columns in order fails the read instead of being ignored.
     """
     fields = spark.read.csv(path, EXPORT_SCHEMA, header=True, enforceSchema=not strict, **DIALECT)
-    load_time = F.lit(ingested_at or datetime.now(timezone.utc))
-    return _typed(fields.select("*", _file_name())).withColumn("ingested_at", load_time)
+    return _loaded(fields, F.lit(ingested_at or datetime.now(timezone.utc)))
+
+
+def delivered_exports(
+    spark: SparkSession, folder: str, per_batch: int = DELIVERIES_PER_BATCH
+) -> Arrivals:
+    """The rows of :func:`read_exports` for each delivery that is announced in ``folder``."""
+
+    def read(paths: list[str]) -> DataFrame:
+        reader = spark.read.options(recursiveFileLookup=True)
+        fields = reader.csv(paths, EXPORT_SCHEMA, header=True, **DIALECT)
+        return _loaded(fields, F.lit(datetime.now(timezone.utc)))
+
+    return follow_manifests(spark, folder, read, per_batch)
 
 
-def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of :func:`read_exports` for each file that lands anywhere below ``folder``."""
+def loose_exports(spark: SparkSession, folder: str) -> Arrivals:
+    """The same for files that land without manifests. Spark must then remember every file."""
     reader = spark.readStream.options(**LANDING_OPTIONS)
     fields = reader.csv(folder, EXPORT_SCHEMA, header=True, **DIALECT)
-    return _typed(fields.select("*", _file_name())).withColumn("ingested_at", F.current_timestamp())
+    return Arrivals(_loaded(fields, F.current_timestamp()))
 
 
 def _read_headers(spark: SparkSession, path: str) -> DataFrame:

@@ -61,11 +61,15 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
     def write_json(self, path: str, value: Any) -> None:
+        """Write a small control file as JSON."""
+        self.write_text(path, json.dumps(value))
+
+    def write_text(self, path: str, text: str) -> None:
         """Write a small control file."""
         system, location = self._locate(path)
         stream = system.create(location, True)
         try:
-            stream.write(bytearray(json.dumps(value).encode()))
+            stream.write(bytearray(text.encode()))
         finally:
             stream.close()
 

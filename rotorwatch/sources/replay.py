@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.csv_text import BYTE_ORDER_MARK, is_blank
 from rotorwatch.functions.file_names import stored_name
 from rotorwatch.functions.instants import utc_date
-from rotorwatch.sources.dataset import stream_landed
+from rotorwatch.sources.arrivals import Arrivals, announce, open_landing
+from rotorwatch.sources.dataset import delivered_rows
 from rotorwatch.sources.files import Files, join_path
 from rotorwatch.sources.text_files import write_text_files
 from rotorwatch.workspace import scratch_folder
@@ -32,15 +33,16 @@ class Deliveries:
     schema: str | None = None
 
     def land(self) -> Iterator[str]:
-        """Move one delivery at a time to the landing folder, and yield its name."""
+        """Move one delivery at a time to the landing folder, announce it and yield its name."""
         files = Files(self.spark)
         for name in self.names:
             files.move(join_path(self.waiting, name), join_path(self.landing, name))
+            announce(self.spark, self.landing, name)
             yield name
 
-    def stream(self) -> DataFrame:
+    def stream(self) -> Arrivals:
         """The Parquet rows that land, as a stream."""
-        return stream_landed(self.spark, self.landing, self.schema)
+        return delivered_rows(self.spark, self.landing, self.schema)
 
     def batches(self) -> Iterator[tuple[str, DataFrame]]:
         """The name and the Parquet rows of each delivery."""
@@ -52,8 +54,8 @@ def _split(rows: DataFrame, delivery: Column) -> Deliveries:
     spark = rows.sparkSession
     waiting = join_path(scratch_folder(spark), "waiting")
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-    names = Files(spark).names_in(waiting)
-    return Deliveries(spark, waiting, scratch_folder(spark), names, rows.schema.toDDL())
+    names, landing = Files(spark).names_in(waiting), open_landing(spark, scratch_folder(spark))
+    return Deliveries(spark, waiting, landing, names, rows.schema.toDDL())
 
 
 def weekly_deliveries(rows: DataFrame, time: str = "received_at") -> Deliveries:
@@ -91,7 +93,7 @@ def export_deliveries(
     delivery = F.pmod(F.xxhash64("file_name"), F.lit(count))
     path = F.concat_ws("/", delivery, "volume", stored_name(F.col("file_name")))
     write_text_files(_in_volumes(lines, lines_per_file).withColumn("path", path), waiting)
-    return Deliveries(spark, waiting, scratch_folder(spark), names)
+    return Deliveries(spark, waiting, open_landing(spark, scratch_folder(spark)), names)
 
 
 def _in_volumes(lines: DataFrame, lines_per_file: int) -> DataFrame:

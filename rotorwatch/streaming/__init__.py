@@ -1,6 +1,5 @@
 """Structured Streaming jobs. Each has a ``start`` function and keeps its output in a table store.
 
-A reading counts however late it comes, so no job has a watermark. State that is bounded, by the
-fleet or by the calendar, lives in Spark's state store. State that grows with the readings lives in
-date-partitioned tables, of which a batch reads only the dates that it touches.
+A reading counts however late it comes, so no job has a watermark. Its state therefore lives in
+partitioned tables, of which a batch reads only the dates or buckets that it touches.
 """

@@ -2,12 +2,15 @@
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.session import open_session
-from rotorwatch.sources.dataset import TICKET_SCHEMA, read_feed, stream_landed
+from rotorwatch.sources.arrivals import DELIVERIES_PER_BATCH
+from rotorwatch.sources.dataset import TICKET_SCHEMA, delivered_rows, loose_rows, read_feed
+from rotorwatch.sources.exports import delivered_exports, loose_exports
 from rotorwatch.sources.files import join_path
 from rotorwatch.sources.store import TableStore
 from rotorwatch.streaming import (
@@ -44,26 +47,39 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         option = commands.add_parser(name, help=job.__doc__.splitlines()[0]).add_argument
-        option("--landing", required=True, metavar="FOLDER", help="where new files appear")
+        option("--landing", required=True, metavar="FOLDER", help="where deliveries appear")
         option("--tables", required=True, metavar="FOLDER", help=f"gets the subfolder {name}")
         option("--every", metavar="INTERVAL", help="such as '5 minutes'; else catch up and end")
+        option(
+            "--deliveries-per-batch",
+            type=int,
+            default=DELIVERIES_PER_BATCH,
+            metavar="N",
+            help="the most that one batch takes (default %(default)s)",
+        )
+        option("--loose-files", action="store_true", help="follow files instead of manifests")
         if job is cleaning:
             option("--history", required=True, metavar="PATH", help="readings for the medians")
         if job is faults:
             option("--tickets", required=True, metavar="FOLDER", help="where new tickets appear")
-    return parser.parse_args(arguments)
+    given = parser.parse_args(arguments)
+    if given.deliveries_per_batch < 1:
+        parser.error("--deliveries-per-batch must be above zero")
+    return given
 
 
 def start(spark: SparkSession, given: argparse.Namespace) -> StreamingQuery:
     """Start the job that the arguments name, in a table store of its own."""
     job, store = JOBS[given.job], TableStore(spark, join_path(given.tables, given.job))
-    if job is ingest:
-        return ingest.start(given.landing, store, given.every)
+    if given.loose_files:
+        follow = loose_exports if job is ingest else loose_rows
+    else:
+        delivered = delivered_exports if job is ingest else delivered_rows
+        follow = partial(delivered, per_batch=given.deliveries_per_batch)
 
-    feed = stream_landed(spark, given.landing)
+    feed = follow(spark, given.landing)
     if job is faults:
-        tickets = stream_landed(spark, given.tickets, TICKET_SCHEMA)
-        return faults.start(feed, tickets, store, given.every)
+        return faults.start(feed, follow(spark, given.tickets, TICKET_SCHEMA), store, given.every)
     if job is cleaning:
         cleaning.prepare(read_feed(spark, given.history), store)
     return job.start(feed, store, given.every)

@@ -16,6 +16,7 @@ from rotorwatch.operators.cleaning import usable_readings
 from rotorwatch.operators.readings import keep_preferred_copy, keyed_rows, with_event_date
 from rotorwatch.operators.scoring import score_fleet
 from rotorwatch.operators.summaries import summarise
+from rotorwatch.sources.arrivals import Arrivals
 from rotorwatch.sources.store import Change, Table, TableStore
 from rotorwatch.streaming.runner import start_stream
 from rotorwatch.workspace import checkpoint, materialise
@@ -35,7 +36,7 @@ _FINAL_BATCH = 2**63 - 1
 
 
 def start(
-    feed: DataFrame, store: TableStore, every: str | None = None, grace: timedelta = GRACE
+    feed: Arrivals, store: TableStore, every: str | None = None, grace: timedelta = GRACE
 ) -> StreamingQuery:
     """Alert on each day when it closes, and set aside the rows that come after that."""
     open_on_arrival = utc_date(shift("received_at", -grace))

@@ -11,30 +11,35 @@ from rotorwatch.functions.measures import is_valid_power
 from rotorwatch.jobs.tables import READING_FIELDS
 from rotorwatch.operators.cleaning import mask_wind
 from rotorwatch.operators.readings import MEASURES, copy_rank, keyed_rows
+from rotorwatch.sources.arrivals import Arrivals
 from rotorwatch.sources.store import Table, TableStore
 from rotorwatch.streaming.runner import start_upserts
 
 # A batch rewrites the buckets of the turbines that reported in it.
 BUCKETS = 32
-LATEST = Table("latest_readings", f"{READING_FIELDS}, bucket int", "bucket")
+# Readings are stored as delivered, so that a later copy can still be compared with them.
+LATEST = Table("latest_readings", f"{READING_FIELDS}, source_file string, bucket int", "bucket")
 
 
-def start(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start(feed: Arrivals, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep each turbine's newest reading with valid power; the state is one row per turbine."""
+    updates = feed.transform(lambda raw: _newest(keyed_rows(raw).where(is_valid_power())))
+    return start_upserts(updates, store, LATEST, _newest, every)
+
+
+def _newest(readings: DataFrame) -> DataFrame:
+    reading = F.struct("event_ts", *MEASURES, "source_file")
     newest_first = F.struct(-F.unix_micros("event_ts"), copy_rank())
-    latest = (
-        keyed_rows(feed)
-        .where(is_valid_power())
-        .groupBy("turbine_id")
-        .agg(F.min_by(F.struct("event_ts", *MEASURES), newest_first).alias("reading"))
+    return (
+        readings.groupBy("turbine_id")
+        .agg(F.min_by(reading, newest_first).alias("reading"))
         .select("turbine_id", "reading.*")
         .withColumn("bucket", F.pmod(F.hash("turbine_id"), F.lit(BUCKETS)))
     )
-    return start_upserts(mask_wind(latest), store, LATEST, "turbine_id", every)
 
 
 def read_board(store: TableStore, stale_after: timedelta = 6 * HOUR) -> DataFrame:
     """The latest readings, with ``is_stale`` for those that lag the newest in the fleet."""
-    latest = store.read(LATEST).drop("bucket")
+    latest = mask_wind(store.read(LATEST)).drop("source_file", "bucket")
     newest = latest.select(F.max("event_ts")).scalar()
     return latest.withColumn("is_stale", micros_between("event_ts", newest) > micros(stale_after))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rotorwatch.jobs.tables import MEDIANS, READING_FIELDS
 from rotorwatch.operators.cleaning import fill_wind, lacks_wind, usable_readings, wind_medians
 from rotorwatch.operators.readings import RAW_COLUMNS, standardise
+from rotorwatch.sources.arrivals import Arrivals
 from rotorwatch.sources.store import Table, TableStore
 from rotorwatch.streaming.runner import start_stream
 from rotorwatch.streaming.unique import record_first_arrivals
@@ -31,7 +32,7 @@ def prepare(history: DataFrame, store: TableStore) -> None:
     store.add_receipt("history")
 
 
-def start(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start(feed: Arrivals, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append each first arrival with valid power, filled from the stored medians if need be."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

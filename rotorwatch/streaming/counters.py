@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rotorwatch.functions.instants import HOUR, floor_to, utc_date
 from rotorwatch.functions.measures import is_valid_direction, is_valid_power, is_valid_speed
 from rotorwatch.operators.readings import has_id, has_time, with_keys
+from rotorwatch.sources.arrivals import Arrivals
 from rotorwatch.sources.store import Table, TableStore
 from rotorwatch.streaming.runner import start_upserts
 
@@ -41,10 +42,17 @@ def count_defects(raw: DataFrame) -> DataFrame:
     )
 
 
-def start(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start(feed: Arrivals, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep ``COUNTERS`` current; the state is one row per hour."""
-    counts = count_defects(feed).withColumn("month", F.trunc(utc_date("hour_start"), "month"))
-    return start_upserts(counts, store, COUNTERS, "hour_start", every)
+    month = F.trunc(utc_date("hour_start"), "month")
+    updates = feed.transform(lambda raw: count_defects(raw).withColumn("month", month))
+    return start_upserts(updates, store, COUNTERS, _added_up, every)
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    keys = "hour_start", "month"
+    totals = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
+    return counts.groupBy(*keys).agg(*totals)
 
 
 def read_counters(store: TableStore) -> DataFrame:

@@ -15,6 +15,7 @@ from rotorwatch.functions.instants import DAY, HOUR, floor_to, period_starts, sh
 from rotorwatch.jobs.tables import READING_FIELDS
 from rotorwatch.operators.service import fault_tickets
 from rotorwatch.operators.skew import join_lookup
+from rotorwatch.sources.arrivals import Arrivals
 from rotorwatch.sources.store import Table, TableStore, distinct_dates
 from rotorwatch.streaming.runner import start_stream
 from rotorwatch.streaming.unique import FIRST_ARRIVALS, record_first_arrivals
@@ -30,16 +31,19 @@ CONTEXT = Table("fault_context", f"ticket_id bigint, {READING_FIELDS}, opened_at
 
 
 def start(
-    feed: DataFrame,
-    tickets: DataFrame,
+    feed: Arrivals,
+    tickets: Arrivals,
     store: TableStore,
     every: str | None = None,
     lead_up: timedelta = LEAD_UP,
 ) -> StreamingQuery:
     """Append to ``CONTEXT`` each pair of a fault and a reading in the ``lead_up`` before it."""
-    faults = fault_tickets(tickets).withColumn("opened_on", utc_date("opened_at"))
     is_ticket = F.col("ticket_id").isNotNull()
 
+    def faults_among(some_tickets: DataFrame) -> DataFrame:
+        dated = fault_tickets(some_tickets).withColumn("opened_on", utc_date("opened_at"))
+        return dated.select(FAULTS.columns)
+
     def by_hour(some_faults: DataFrame) -> DataFrame:
         hours = period_starts(shift("opened_at", -lead_up), "opened_at", HOUR)
         return some_faults.withColumn("hour_start", F.explode(hours))
@@ -65,5 +69,5 @@ def start(
         added = pairs(new_readings, faults_in_reach).union(pairs(earlier_readings, new_faults))
         store.append(CONTEXT, added, batch_id)
 
-    both = feed.unionByName(faults.select(FAULTS.columns), allowMissingColumns=True)
+    both = feed.union(tickets.transform(faults_among))
     return start_stream(both, store, "faults", write_batch, every)

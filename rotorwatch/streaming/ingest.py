@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.jobs.tables import READING_FIELDS
 from rotorwatch.operators.readings import has_key, with_event_date, with_keys
-from rotorwatch.sources.exports import stream_exports
+from rotorwatch.sources.arrivals import Arrivals
 from rotorwatch.sources.store import Table, TableStore
 from rotorwatch.streaming.runner import start_stream
 from rotorwatch.workspace import materialise
@@ -16,16 +16,15 @@ LOADED = Table("loaded_rows", f"{_LOADED_FIELDS}, event_date date", "event_date"
 QUARANTINE = Table("quarantined_rows", f"timestamp string, {_LOADED_FIELDS}")
 
 
-def start(landing: str, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Load each file that appears below ``landing`` exactly once, repeats of rows included."""
+def start(exports: Arrivals, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Load each file that arrives exactly once, repeats of rows included."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = materialise(batch)
         store.append(LOADED, with_event_date(rows.where(has_key())), batch_id)
         store.append(QUARANTINE, rows.where(~has_key()), batch_id)
 
-    rows = with_keys(stream_exports(store.spark, landing))
-    return start_stream(rows, store, "ingest", write_batch, every)
+    return start_stream(exports.transform(with_keys), store, "ingest", write_batch, every)
 
 
 def file_report(store: TableStore) -> DataFrame:

@@ -5,18 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rotorwatch.sources.arrivals import Arrivals, Step
 from rotorwatch.sources.files import join_path
 from rotorwatch.sources.store import Change, Table, TableStore, distinct_dates
 from rotorwatch.workspace import checkpoint, scratch_scope
 
 
 def start_stream(
-    rows: DataFrame,
+    arrivals: Arrivals,
     store: TableStore,
     name: str,
     write_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume the stream called ``name``; its checkpoint lies beside the store's tables.
 
@@ -27,13 +27,12 @@ def start_stream(
 
     def in_own_scope(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            write_batch(batch, batch_id)
+            write_batch(arrivals.rows_of(batch), batch_id)
 
     store.recover()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(in_own_scope)
-        .outputMode(output_mode)
+        arrivals.stream.writeStream.foreachBatch(in_own_scope)
         .option("checkpointLocation", join_path(store.folder, "_checkpoints", name))
         .trigger(**trigger)
         .start()
@@ -41,17 +40,21 @@ def start_stream(
 
 
 def start_upserts(
-    aggregate: DataFrame, store: TableStore, table: Table, key: str, every: str | None = None
+    updates: Arrivals, store: TableStore, table: Table, merge: Step, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate, rewriting only the partitions that change.
+    """Fold each batch's ``updates`` into ``table`` once, rewriting only the partitions they touch.
 
-    A row's partition must follow from its ``key``.
+    Updates have the table's columns. ``merge`` reduces stored rows and updates to one row per key,
+    and a row's partition must follow from that key.
     """
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        receipt = f"{table.name}-{batch_id}"
+        if store.has_receipt(receipt):
+            return
         changed = checkpoint(batch)
         partitions = distinct_dates(changed, table.partition_column)
-        unchanged = store.read(table, partitions).join(changed, key, "left_anti")
-        store.rewrite(Change(table, unchanged.unionByName(changed), partitions))
+        merged = merge(store.read(table, partitions).unionByName(changed))
+        store.rewrite(Change(table, merged, partitions), receipt=receipt)
 
-    return start_stream(aggregate, store, table.name, write_batch, every, "update")
+    return start_stream(updates, store, table.name, write_batch, every)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rotorwatch.functions.instants import HOUR, floor_to, micros, micros_between, shift, utc_date
 from rotorwatch.operators.readings import KEY, keyed_rows, with_event_date
 from rotorwatch.operators.timeline import earlier_rows
+from rotorwatch.sources.arrivals import Arrivals
 from rotorwatch.sources.store import Change, Table, TableStore, distinct_dates
 from rotorwatch.streaming.runner import start_stream
 from rotorwatch.workspace import checkpoint, materialise
@@ -29,7 +30,7 @@ SPANS = Table("session_spans", "session_start timestamp, session_end timestamp,
 
 
 def start(
-    feed: DataFrame,
+    feed: Arrivals,
     store: TableStore,
     every: str | None = None,
     max_silence: timedelta = MAX_SILENCE,

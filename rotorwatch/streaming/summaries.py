@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.jobs.incremental import refresh_summary
+from rotorwatch.sources.arrivals import Arrivals
 from rotorwatch.sources.store import TableStore
 from rotorwatch.streaming.runner import start_stream
 
 
-def start(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start(feed: Arrivals, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Upsert the summaries of the dates that each batch changes.
 
     A streaming aggregate would not do: a better copy of a reading replaces the one already counted,

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.jobs.tables import READING_FIELDS
 from rotorwatch.operators.readings import KEY, keep_preferred_copy, keyed_rows, with_event_date
+from rotorwatch.sources.arrivals import Arrivals
 from rotorwatch.sources.store import Table, TableStore, distinct_dates
 from rotorwatch.streaming.runner import start_stream
 from rotorwatch.workspace import materialise
@@ -33,7 +34,7 @@ def record_first_arrivals(store: TableStore, raw: DataFrame, batch_id: int) -> D
     return store.read_batch(FIRST_ARRIVALS, batch_id, dates)
 
 
-def start(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start(feed: Arrivals, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep ``FIRST_ARRIVALS`` current from a stream of raw rows in order of arrival."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

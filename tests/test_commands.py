@@ -9,6 +9,7 @@ from rotorwatch.jobs import __main__ as upkeep
 from rotorwatch.jobs import retention
 from rotorwatch.jobs.tables import ANOMALIES, CLEANED, SUMMARY
 from rotorwatch.operators.readings import keyed_rows, with_event_date
+from rotorwatch.sources.arrivals import announce
 from rotorwatch.sources.store import TableStore
 from rotorwatch.streaming import __main__ as streaming
 from tests.builders import (
@@ -98,15 +99,18 @@ def test_appended_batches_are_compacted_and_the_newest_can_be_retried(store, mon
     assert tuples(store.read_batch(table, 3), "power_output_mw") == [(30.0,)]
 
 
-def test_streams_that_share_a_folder_keep_their_own_tables(spark, store, parquet):
+@pytest.mark.parametrize("mode", ["", "--loose-files"])
+def test_streams_that_share_a_folder_keep_their_own_tables(spark, store, parquet, mode):
     history = parquet("history", FEED, delivered("A", 0, speed=4.0))
-    landing = parquet("landing", FEED, delivered("A", 1, speed=None))
-    tickets = parquet("tickets", TICKETS, (7, "A", "fault", hour(2), None))
-    run_stream(store, f"cleaning --landing {landing} --history {history}")
-    run_stream(store, f"faults --landing {landing} --tickets {tickets}")
+    landing = parquet("landing/first", FEED, delivered("A", 1, speed=None)).parent
+    tickets = parquet("tickets/first", TICKETS, (7, "A", "fault", hour(2), None)).parent
+    for folder in [] if mode else [landing, tickets]:
+        announce(spark, str(folder), "first")
+    run_stream(store, f"cleaning --landing {landing} --history {history} {mode}")
+    run_stream(store, f"faults --landing {landing} --tickets {tickets} {mode}")
 
     stored = data_files(store.folder)
-    run_stream(store, f"cleaning --landing {landing} --history {history}")
+    run_stream(store, f"cleaning --landing {landing} --history {history} {mode}")
     assert data_files(store.folder) == stored
 
     cleaned = spark.read.parquet(f"{store.folder}/cleaning/cleaned_arrivals")
@@ -122,6 +126,7 @@ def test_streams_that_share_a_folder_keep_their_own_tables(spark, store, parquet
         (upkeep, "merge --tables t --feed f --threshold 0"),
         (upkeep, "thin --tables t --keep-from yesterday"),
         (streaming, "faults --landing l --tables t"),
+        (streaming, "board --landing l --tables t --deliveries-per-batch 0"),
         (streaming, "unknown --landing l --tables t"),
     ],
 )

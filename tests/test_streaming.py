@@ -1,6 +1,7 @@
 """Streams that are cut, reordered and stopped in the middle of a batch."""
 
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from rotorwatch.jobs.tables import SUMMARY
+from rotorwatch.sources.arrivals import announce, open_landing
+from rotorwatch.sources.dataset import delivered_rows
+from rotorwatch.sources.exports import delivered_exports, loose_exports
 from rotorwatch.streaming import (
     alerts,
     board,
@@ -26,14 +30,18 @@ class Landing:
     """A folder in which rows land, and the stream that reads it."""
 
     def __init__(self, spark, folder, fields):
-        folder.mkdir()
-        self.spark, self.folder, self.fields = spark, str(folder), fields
+        self.spark, self.folder, self.fields = spark, open_landing(spark, str(folder)), fields
+        self.names = (f"delivery-{number}" for number in count())
 
-    def add(self, *rows):
-        frame(self.spark, self.fields, rows).coalesce(1).write.parquet(self.folder, "append")
+    def add(self, *rows, rows_per_file=0, announced=True):
+        name, writer = next(self.names), frame(self.spark, self.fields, rows).coalesce(1).write
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{self.folder}/{name}")
+        if announced:
+            announce(self.spark, self.folder, name)
+        return name
 
-    def stream(self):
-        return self.spark.readStream.schema(self.fields).parquet(self.folder)
+    def stream(self, **settings):
+        return delivered_rows(self.spark, self.folder, self.fields, **settings)
 
 
 @pytest.fixture
@@ -63,20 +71,59 @@ def run_twice(monkeypatch):
     return run
 
 
-def test_each_file_is_loaded_once_however_old_it_looks(store, tmp_path, run_twice):
+def test_each_loose_file_is_loaded_once_however_old_it_looks(spark, store, tmp_path, run_twice):
     landing = tmp_path / "landing"
     landing.mkdir()
     (landing / "a.csv").write_text(f"{HEADER}\n2025-06-02,T01,1,2,3\njunk\n2025-06-02,T01,1,2,3")
-    ingest.start(str(landing), store).awaitTermination()
+    ingest.start(loose_exports(spark, str(landing)), store).awaitTermination()
     (landing / "b.csv").write_text(f"{HEADER}\n2025-06-02, ,1,2,3")
     os.utime(landing / "b.csv", (1e9, 1e9))
-    run_twice(lambda: ingest.start(str(landing), store))
+    run_twice(lambda: ingest.start(loose_exports(spark, str(landing)), store))
     assert tuples(ingest.file_report(store)) == [
         ("a.csv", 2, 1, hour(0), hour(0)),
         ("b.csv", 0, 1, None, None),
     ]
 
 
+def test_a_manifest_may_name_single_files_or_nothing_and_may_look_old(spark, store, tmp_path):
+    landing = Path(open_landing(spark, str(tmp_path / "landing")))
+    for name in ("a.csv", "b c.csv", "unannounced.csv"):
+        (landing / name).write_text(f"{HEADER}\n2025-06-02,T01,1,2,3\njunk")
+    announce(spark, str(landing), "first", ["a.csv", "a.csv"])
+    ingest.start(delivered_exports(spark, str(landing)), store).awaitTermination()
+
+    (landing / "manifests" / "empty").write_text("\n")
+    announce(spark, str(landing), "copied", ["b c.csv"])
+    os.utime(landing / "manifests" / "copied", (1e9, 1e9))
+    ingest.start(delivered_exports(spark, str(landing), per_batch=1), store).awaitTermination()
+    report = tuples(ingest.file_report(store), "source_file", "stored_rows", "quarantined_rows")
+    assert report == [("a.csv", 1, 1), ("b c.csv", 1, 1)]
+
+
+def test_a_backlog_is_taken_in_order_and_in_whole_deliveries(store, feed):
+    for number in range(3):
+        readings = (delivered("A", at, float(number), received=50 + number) for at in range(5))
+        feed.add(*list(readings)[: 3 + number], rows_per_file=1)
+    unique.start(feed.stream(per_batch=2), store).awaitTermination()
+
+    batches = [store.read_batch(unique.FIRST_ARRIVALS, batch_id) for batch_id in (0, 1)]
+    powers = [tuples(batch, "power_output_mw") for batch in batches]
+    assert powers == [[(0.0,), (0.0,), (0.0,), (1.0,)], [(2.0,)]]
+    logs = Path(store.folder).glob("_checkpoints/unique/sources/0/[0-9]*")
+    assert sum(log.read_text().count('"path"') for log in logs) == 3
+
+
+def test_a_delivery_is_announced_once_and_only_when_it_is_there(spark, feed):
+    name = feed.add(delivered("A", 0), announced=False)
+    with pytest.raises(FileNotFoundError, match="elsewhere"):
+        announce(spark, feed.folder, name, [name, "elsewhere"])
+    with pytest.raises(ValueError, match="would not see"):
+        announce(spark, feed.folder, "_hidden", [name])
+    announce(spark, feed.folder, name)
+    with pytest.raises(FileExistsError):
+        announce(spark, feed.folder, name)
+
+
 def test_the_first_arrival_stands_and_no_scratch_space_is_left(spark, store, feed, run_twice):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     scratch_before = set(shared.glob("rotorwatch-*"))
@@ -160,6 +207,13 @@ def test_an_older_reading_never_replaces_a_newer_one_on_the_board(store, feed, r
     ]
 
 
+def test_a_copy_with_an_invalid_speed_keeps_its_place_on_the_board(store, feed):
+    for speed in (99.0, 8.0):
+        feed.add(delivered("A", 1, speed=speed))
+    board.start(feed.stream(per_batch=1), store).awaitTermination()
+    assert tuples(board.read_board(store), "wind_speed") == [(None,)]
+
+
 def test_counters_are_not_doubled_by_a_restart_and_can_run_continuously(store, feed, run_twice):
     feed.add(delivered("A", 0), delivered(" ", 0, power=None))
     run_twice(lambda: counters.start(feed.stream(), store))
