@@ -28,10 +28,14 @@ def earlier_rows(window: WindowSpec) -> WindowSpec:
 def with_blocks(rows: DataFrame, keys: Sequence[str], time: str = "event_ts") -> DataFrame:
     """Add ``block``: the start of the row's UTC day, or of its minute if the day is ``crowded``."""
     by_day = rows.withColumn("block", floor_to(time, DAY))
+    crowded_days = hot_keys(by_day, [*keys, "block"])
+    if crowded_days.isEmpty():
+        # With a constant, Spark leaves all that a plan does for crowded days out of it.
+        return by_day.withColumn("crowded", F.lit(False))
     crowded = F.col("shares").isNotNull()
     block = F.when(crowded, floor_to(time, MINUTE)).otherwise(F.col("block"))
     return (
-        by_day.join(hot_keys(by_day, [*keys, "block"]), [*keys, "block"], "left")
+        by_day.join(crowded_days, [*keys, "block"], "left")
         .withColumns({"block": block, "crowded": crowded})
         .drop("shares")
     )
