@@ -80,7 +80,7 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of each day that each turbine in service covered, silent turbines included."""
     fleet = Fleet(spark, data_dir)
-    return coverage.completeness(fleet.unfilled(), fleet.turbines())
+    return coverage.completeness(fleet.usable(), fleet.turbines())
 
 
 def site_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +132,4 @@ def fill_speed_from_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_aligned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All turbines on one hourly grid, with the last power carried over gaps under three hours."""
-    return repair.align_to_hours(Fleet(spark, data_dir).unfilled())
+    return repair.align_to_hours(Fleet(spark, data_dir).usable())

@@ -31,7 +31,7 @@ def capacity_factor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power per turbine and calendar day of its site, daylight saving included."""
     fleet = Fleet(spark, data_dir)
-    return energy.local_day_summary(fleet.unfilled(), fleet.turbines(), fleet.sites())
+    return energy.local_day_summary(fleet.usable(), fleet.turbines(), fleet.sites())
 
 
 def measured_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:

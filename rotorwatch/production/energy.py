@@ -15,6 +15,7 @@ from rotorwatch.functions.instants import (
     shift,
     utc_date,
 )
+from rotorwatch.operators.cleaning import aggregate_cleaned
 from rotorwatch.operators.readings import KEY
 from rotorwatch.operators.register import with_rating, with_registered
 from rotorwatch.operators.skew import join_stored
@@ -79,19 +80,15 @@ def _is_zone_name(zone: Column) -> Column:
     return F.array_contains(names, zone) & probe.isNotNull()
 
 
-def local_day_summary(cleaned: DataFrame, turbines: DataFrame, sites: DataFrame) -> DataFrame:
+def local_day_summary(usable: DataFrame, turbines: DataFrame, sites: DataFrame) -> DataFrame:
     """Power per turbine and calendar day of its site, or of UTC where no zone is known."""
     known = sites.where(_is_zone_name(F.col("time_zone"))).select("site_id", "time_zone")
     zones = join_stored(turbines.select("turbine_id", "site_id"), known, "site_id")
-    return (
-        with_registered(cleaned, zones, "time_zone")
-        .fillna({"time_zone": "UTC"})
-        .withColumn("local_date", local_date("event_ts", F.col("time_zone")))
-        .groupBy("turbine_id", "local_date", "time_zone")
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.min("power_output_mw").alias("min_power_mw"),
-            F.max("power_output_mw").alias("max_power_mw"),
-            F.avg("power_output_mw").alias("avg_power_mw"),
-        )
+    return aggregate_cleaned(
+        with_registered(usable, zones, "time_zone").fillna({"time_zone": "UTC"}),
+        [local_date("event_ts", F.col("time_zone")).alias("local_date"), F.col("time_zone")],
+        F.count("*").alias("reading_count"),
+        F.min("power_output_mw").alias("min_power_mw"),
+        F.max("power_output_mw").alias("max_power_mw"),
+        F.avg("power_output_mw").alias("avg_power_mw"),
     )

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.instants import HOUR, SECOND, floor_to, micros, micros_between, utc_date
-from rotorwatch.operators.cleaning import mask_wind
+from rotorwatch.operators.cleaning import aggregate_cleaned, mask_wind
 from rotorwatch.operators.readings import KEY
 from rotorwatch.operators.register import with_registered, with_site
 from rotorwatch.operators.timeline import find_runs, look_around
-from rotorwatch.workspace import materialise
+from rotorwatch.workspace import checkpoint, materialise
 
 DEFAULT_REPORT_SECONDS = 3600
 MIN_FROZEN_READINGS = 6
@@ -55,22 +55,26 @@ def frozen_runs(readings: DataFrame, min_readings: int = MIN_FROZEN_READINGS) ->
     )
 
 
-def completeness(cleaned: DataFrame, turbines: DataFrame) -> DataFrame:
+def completeness(usable: DataFrame, turbines: DataFrame) -> DataFrame:
     """The share of each day's hours that each registered turbine covered, silent ones included.
 
     The days are those on which the fleet reported and the turbine was in service.
     """
     hour_of_day = F.pmod(F.unix_seconds(floor_to("event_ts", HOUR)) / 3600, F.lit(HOURS_PER_DAY))
     hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day.cast("int"))
-    dated = cleaned.withColumn("event_date", utc_date("event_ts"))
-    reported = dated.groupBy("turbine_id", "event_date").agg(
-        F.count("*").alias("reading_count"), F.bit_count(F.bit_or(hour_bit)).alias("hours_covered")
+    reported = checkpoint(
+        aggregate_cleaned(
+            usable,
+            [utc_date("event_ts").alias("event_date")],
+            F.count("*").alias("reading_count"),
+            F.bit_count(F.bit_or(hour_bit)).alias("hours_covered"),
+        )
     )
 
     def in_service(day: Column) -> Column:
         return day.between(F.coalesce("commissioned_on", day), F.coalesce("retired_on", day))
 
-    calendar = dated.select(F.collect_set("event_date")).scalar()
+    calendar = reported.select(F.collect_set("event_date")).scalar()
     expected = turbines.withColumn("calendar", calendar).select(
         "turbine_id", F.explode(F.filter("calendar", in_service)).alias("event_date")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.instants import HOUR, ceil_to, floor_to, micros, micros_between, shift
 from rotorwatch.functions.measures import is_valid_power, is_valid_speed
+from rotorwatch.operators.cleaning import aggregate_cleaned
 from rotorwatch.operators.readings import KEY
 from rotorwatch.operators.register import with_registered
 from rotorwatch.operators.skew import join_lookup
@@ -81,14 +82,16 @@ def speed_from_site(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     )
 
 
-def align_to_hours(cleaned: DataFrame, carry_hours: int = 3) -> DataFrame:
+def align_to_hours(usable: DataFrame, carry_hours: int = 3) -> DataFrame:
     """Each turbine's latest power at every whole hour, while it is under ``carry_hours`` old.
 
     Readings are first reduced to the last one before each hour, so the window that follows sees at
     most 24 rows a day, however often a turbine reports.
     """
     require_whole_hours("carry_hours", carry_hours)
-    latest = cleaned.groupBy("turbine_id", ceil_to("event_ts", HOUR).alias("first_hour")).agg(
+    latest = aggregate_cleaned(
+        usable,
+        [ceil_to("event_ts", HOUR).alias("first_hour")],
         F.max("event_ts").alias("source_ts"),
         F.max_by("power_output_mw", "event_ts").alias("power_output_mw"),
     )
