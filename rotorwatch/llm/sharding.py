@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.names import quoted, unused_name
+from rotorwatch.functions.names import quoted
 from rotorwatch.llm.ordering import with_position, with_totals_before
-from rotorwatch.operators.skew import join_lookup, join_stored
+from rotorwatch.operators.skew import join_stored
 from rotorwatch.validation import require_columns, require_positive
-from rotorwatch.workspace import materialise, materialise_step
+from rotorwatch.workspace import checkpoint, materialise, materialise_step, scratch_scope
 
 ROW_OVERHEAD_BYTES = 16
 # Equal texts stay together as long as they fill no more than this part of a shard.
@@ -53,7 +53,7 @@ def assign_shards(
     Equal texts move as one unless together they outweigh both ``GROUP_SHARE`` of a shard and the
     largest document. No shard is further from the mean than the greater of these two, so a document
     larger than a shard leaves others empty. A null text has no bytes. Null ids and repeated rows
-    get slots like any others, and an empty table gives an empty manifest.
+    are divided and get slots like any others, and an empty table gives an empty manifest.
     """
     require_columns(documents, ["doc_id", "text"])
     if (shards is None) == (target_bytes is None):
@@ -74,7 +74,7 @@ def assign_shards(
     total, largest, *widths = (value or 0 for value in corpus)
     shards = shards or max(1, math.ceil(total / target_bytes))
 
-    rows = _with_unit(rows, max(largest, GROUP_SHARE * total / shards))
+    rows = _with_unit(rows, axes, max(largest, GROUP_SHARE * total / shards))
     units = materialise(
         rows.groupBy("unit")
         .agg(F.sum("size").alias("size"), *(F.min(axis).alias(axis) for axis in axes))
@@ -90,21 +90,44 @@ def assign_shards(
 def write_shards(documents: DataFrame, manifest: DataFrame, path: str) -> None:
     """Write each shard of :func:`assign_shards` as a folder ``shard=N`` below the new ``path``.
 
-    The rows of a shard are in the order of their slots. This is the only shuffle of the texts.
+    The rows of a shard are in the order of their slots. Texts are shuffled once, except those of a
+    row that is repeated so often that it was divided among shards.
     """
-    rows = documents.drop("shard")
-    key, place = unused_name("key", rows), unused_name("place", rows)
-    entry = F.struct("doc_id", "size", "text_crc32").alias(key)
-    places = manifest.groupBy(entry).agg(F.min(F.struct("shard", "slot")).alias(place))
-    (
-        join_lookup(rows.withColumn(key, F.struct(*_entry())), places, key)
-        .withColumn("shard", F.col(place)["shard"])
-        .repartition("shard")
-        .sortWithinPartitions("shard", place)
-        .select(*map(quoted, rows.columns), "shard")
-        .write.partitionBy("shard")
-        .parquet(path)
+    row = F.struct(*map(quoted, documents.drop("shard").columns))
+    packed = documents.select(F.struct(*_entry()).alias("entry"), row.alias("row"))
+    entry = F.struct("doc_id", "size", "text_crc32")
+    listed = manifest.select(entry.alias("entry"), "shard", "slot")
+    with scratch_scope():
+        (
+            _with_places(packed, materialise(listed))
+            .repartition("shard")
+            .sortWithinPartitions("shard", "slot")
+            .select("row.*", "shard")
+            .write.partitionBy("shard")
+            .parquet(path)
+        )
+
+
+def _with_places(packed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each ``row`` with the ``shard`` and ``slot`` that are listed for its ``entry``.
+
+    The copies of a divided entry cannot be told apart, so they are counted off against its places.
+    """
+    places = checkpoint(
+        listed.groupBy("entry").agg(
+            *(F.min(name).alias(name) for name in ("shard", "slot")),
+            (F.min("shard") < F.max("shard")).alias("is_divided"),
+        )
     )
+    placed = join_stored(packed, places, "entry")
+    whole = placed.where(~F.col("is_divided")).select("row", "shard", "slot")
+    if (divided := places.where("is_divided").select("entry")).isEmpty():
+        return whole
+    copy = F.monotonically_increasing_id().alias("copy")
+    copies = materialise(placed.where("is_divided").select("entry", "row", copy))
+    seats = with_position(join_stored(listed, divided, "entry", "left_semi"), listed.columns)
+    dealt = with_position(copies, ["entry", "copy"]).join(seats, ["entry", "position"])
+    return whole.union(dealt.select(whole.columns))
 
 
 def _coordinate(value: Column) -> Column:
@@ -116,14 +139,15 @@ def _width(axis: str) -> Column:
     return F.max(axis) - F.min(axis)
 
 
-def _with_unit(rows: DataFrame, limit: float) -> DataFrame:
-    """Add ``unit``, shared by the rows that move together.
-
-    Each heavy text fills ``GROUP_SHARE`` of a shard, which bounds the list that is broadcast.
-    """
+def _with_unit(rows: DataFrame, axes: Sequence[str], limit: float) -> DataFrame:
+    """Add ``unit``, shared by the rows that move together. Each row of a heavy text moves alone."""
     weights = rows.groupBy("content").agg((F.sum("size") > limit).alias("is_heavy"))
-    unit = F.when(F.col("is_heavy"), F.xxhash64("content", "doc_id")).otherwise(F.col("content"))
-    return join_lookup(rows, weights.where("is_heavy"), "content", "left").withColumn("unit", unit)
+    heavy = checkpoint(weights.where("is_heavy").select("content"))
+    together = join_stored(rows, heavy, "content", "left_anti").withColumn("unit", F.col("content"))
+    copies = join_stored(rows, heavy, "content", "left_semi")
+    numbered = with_position(copies, ["content", "doc_id", *axes, "row"])
+    alone = numbered.withColumn("unit", F.xxhash64("content", "position")).drop("position")
+    return together.unionByName(alone)
 
 
 def _split(units: DataFrame, corpus_widths: dict[str, float], shard_bytes: float) -> DataFrame:

@@ -64,6 +64,20 @@ def test_a_heavy_group_is_split_and_light_ones_stay_whole(crowded_spark, tmp_pat
     assert_clashing_columns_kept(written[0])
 
 
+def test_a_row_that_is_repeated_through_much_of_the_corpus_is_divided(spark, tmp_path):
+    rows = [(7, "again", "a")] * 60 + [(None, None, None)] * 60
+    rows += [(i, f"text {i}", "b") for i in range(20)]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    manifest = assign_shards(documents, [category("source")], shards=4)
+    shards = by_shard(manifest)
+    assert_even(shards, 4)
+
+    write_shards(documents.repartition(3), manifest, str(tmp_path / "shards"))
+    for shard, placed in shards.items():
+        stored = pq.read_table(tmp_path / "shards" / f"shard={shard}")
+        assert stored["doc_id"].to_pylist() == [row.doc_id for row in placed]
+
+
 def test_an_empty_table(spark):
     assert assign_shards(spark.createDataFrame([], DOCUMENTS), [F.lit(0)], 2).collect() == []
 
