@@ -4,9 +4,10 @@ Nothing is shuffled. A task takes a few megabytes of text at a time, merges each
 them once with :mod:`rotorwatch.llm.merge_tree`, and hands back a batch of about that size.
 """
 
+import base64
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +42,7 @@ class Tokenizer:
         self._inner = np.array([ids[character] for character in byte_alphabet()], np.int32)
         self._final = np.array([ids[character + suffix] for character in byte_alphabet()], np.int32)
         self._cutter = WordCutter(definition)
+        self._whole_words = _by_id(ids, token_bytes) if model.get("ignore_merges") else None
 
         self._added = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -48,8 +50,7 @@ class Tokenizer:
 
         self._spells_bytes = definition["decoder"] is not None
         spell = token_bytes if self._spells_bytes else str.encode
-        tokens = {number: spell(token) for token, number in (ids | self._added).items()}
-        self._spellings = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
+        self._spellings = _by_id(ids | self._added, spell)
         self._special = [token["id"] for token in added if token["special"]]
 
     @classmethod
@@ -57,6 +58,44 @@ class Tokenizer:
         """Read a local file. Executors need no copy of it."""
         return cls(json.loads(Path(path).read_text(encoding="utf-8")))
 
+    @classmethod
+    def from_ranks(
+        cls, path: str | Path, pattern: str, special_tokens: Mapping[str, int] | None = None
+    ) -> "Tokenizer":
+        """Read a local ``tiktoken`` rank file, whose words are the matches of ``pattern``.
+
+        Such a file lists no merges. Any two tokens merge that spell a third, at the rank of that
+        one, and a word that is a token is taken whole.
+        """
+        letters = {byte: character for character, byte in byte_alphabet().items()}
+        lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
+        ids = {"".join(map(letters.get, base64.b64decode(data))): int(rank) for data, rank in lines}
+        merges = [
+            (token[:cut], token[cut:])
+            for token in sorted(ids, key=ids.get)
+            for cut in range(1, len(token))
+            if token[:cut] in ids and token[cut:] in ids
+        ]
+        steps = [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {
+                "type": "ByteLevel",
+                "add_prefix_space": False,
+                "trim_offsets": False,
+                "use_regex": False,
+            },
+        ]
+        special = (special_tokens or {}).items()
+        return cls(
+            {
+                "model": {"type": "BPE", "vocab": ids, "merges": merges, "ignore_merges": True},
+                "added_tokens": [{"content": c, "id": n, "special": True} for c, n in special],
+                "normalizer": None,
+                "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps},
+                "decoder": {"type": "ByteLevel"},
+            }
+        )
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text; none for null."""
         added_ids: list[int] = []
@@ -100,7 +139,11 @@ class Tokenizer:
         data = np.frombuffer(words.buffers()[2] or b"", np.uint8, sizes.sum())
         symbols, last = self._inner[data], np.cumsum(sizes[sizes > 0]) - 1
         symbols[last] = self._final[data[last]]
-        return as_lists(*self._merges.apply(symbols, sizes))
+        merged = as_lists(*self._merges.apply(symbols, sizes))
+        if self._whole_words is None:
+            return merged
+        found = pc.index_in(words.cast(pa.binary()), self._whole_words)
+        return pc.if_else(found.is_valid(), as_lists(found, np.ones(len(found), int)), merged)
 
 
 def encode(documents: DataFrame, tokenizer: Tokenizer, with_decoded: bool = False) -> DataFrame:
@@ -159,11 +202,17 @@ def _replace(
     return passing.mapInArrow(run, schema).toDF(*kept, *fields.names)
 
 
+def _by_id(ids: Mapping[str, int], spell: Callable[[str], bytes]) -> pa.Array:
+    """The bytes of each id, with null for unused ids and for one past the last."""
+    tokens = {number: spell(token) for token, number in ids.items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
+
+
 def _refuse_unsupported(definition: dict) -> None:
     model, decoder = definition["model"], definition["decoder"]
     if model.get("type") != "BPE" or decoder and decoder["type"] != "ByteLevel":
         raise ValueError("only byte-level BPE tokenizers are supported")
-    options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+    options = ("dropout", "continuing_subword_prefix", "byte_fallback")
     options += ("single_word", "lstrip", "rstrip")
     options += ("normalized",) * (definition["normalizer"] is not None)
     settings = [model, *definition["added_tokens"]]
