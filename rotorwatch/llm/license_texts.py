@@ -36,8 +36,12 @@ BSD_THIRD_CLAUSE = """
 Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission.
 """
+ZLIB = """
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions.
+"""
 
-# The published versions of the GNU licenses, and the variants of the Creative Commons licenses.
+# The published versions of the GNU licenses, and the variants and versions of Creative Commons.
 _GNU = (
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),
@@ -53,8 +57,9 @@ _CREATIVE_COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
-TEMPLATES = (
+_STATEMENTS = (
     Template("MIT", MIT),
     Template("MIT", "under the MIT License"),
     Template("MIT", "under the terms of the MIT License"),
@@ -62,6 +67,10 @@ TEMPLATES = (
     Template("BSD-2-Clause", BSD_TWO_CLAUSES),
     Template("BSD-3-Clause", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE),
     Template("Apache-2.0", "Apache License, Version 2.0"),
+    Template("Apache-2.0", "apache.org/licenses/LICENSE-2.0"),
+    Template("Zlib", ZLIB),
+    Template("BSL-1.0", "Boost Software License, Version 1.0"),
+    Template("EPL-2.0", "Eclipse Public License 2.0"),
     Template("MPL-2.0", "Mozilla Public License, v. 2.0"),
     Template("MPL-2.0", "Mozilla Public License Version 2.0"),
     Template("Unlicense", "This is free and unencumbered software released into the public domain"),
@@ -77,8 +86,20 @@ TEMPLATES = (
         )
     ),
     *(
-        Template(f"CC-{code}-4.0", wording)
+        Template(f"CC-{code}-{version}", wording)
         for code, name in _CREATIVE_COMMONS
-        for wording in (f"under CC {code} 4.0", f"Creative Commons {name} 4.0")
+        for version in _CREATIVE_COMMONS_VERSIONS
+        for title in [name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")]
+        for wording in (
+            f"under CC {code} {version}",
+            f"Creative Commons {title} {version}",
+            f"creativecommons.org/licenses/{code.lower()}/{version}",
+        )
     ),
 )
+
+# Each license may also be stated by its identifier alone, in a tag as source files have it.
+TEMPLATES = _STATEMENTS + tuple(
+    Template(identifier, f"SPDX-License-Identifier: {identifier}")
+    for identifier in dict.fromkeys(each.license for each in _STATEMENTS)
+)

@@ -31,7 +31,7 @@ MIN_SAVING = 0.3
 # Words whose presence or absence makes a statement another license, or none.
 DECISIVE_WORDS = frozenset(
     {"no", "not", "never", "neither", "nor", "lesser", "library", "affero"}
-    | {"nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"}
+    | {"nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike"}
 )
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")

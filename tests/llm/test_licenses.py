@@ -36,12 +36,18 @@ def test_every_template_is_found_as_itself_in_any_surroundings(words_around):
         ("This is not released under the MIT License.", []),
         ("Released under the XYZ License.", []),
         ("Apache License, Version 1.1", []),
-        ("Licensed under CC BY-NC 3.0.", []),
+        ("Licensed under CC BY-NC 1.0.", []),
+        ("Licensed under CC BY-NC 3.0.", ["CC-BY-NC-3.0"]),
+        ("Creative Commons Attribution-NoDerivs 2.5", ["CC-BY-ND-2.5"]),
+        ("Creative Commons Attribution-NoDerivs 4.0", []),
+        ("See https://creativecommons.org/licenses/by-nc-sa/3.0/de/", ["CC-BY-NC-SA-3.0"]),
+        ("// SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1"]),
+        ("# SPDX-License-Identifier: BSD-4-Clause", []),
         ("No rights reserved.", []),
         (MIT.replace("is hereby granted", "is not hereby granted"), []),
         ("She lost her license, and all her rights were reserved for later.", []),
     ],
-    ids=range(13),
+    ids=range(19),
 )
 def test_wording_decides(text, licenses):
     assert [found.license for found in scan(text)] == licenses
