@@ -47,6 +47,7 @@ class Tokenizer:
         self._added = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._any_added = "|".join(map(_arrow_literal, longest_first))
 
         self._spells_bytes = definition["decoder"] is not None
         spell = token_bytes if self._spells_bytes else str.encode
@@ -98,15 +99,14 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text; none for null."""
-        added_ids: list[int] = []
-        words = [self._words(text.as_py() or "", added_ids) for text in texts]
-        coded = pa.chunked_array(words, pa.string()).combine_chunks().dictionary_encode()
-        codes = coded.indices.fill_null(-1).to_numpy().copy()
-        codes[codes < 0] = len(coded.dictionary) + np.arange(len(added_ids))
-        singles = as_lists(np.array(added_ids, np.int32), np.ones(len(added_ids), int))
-        by_word = pa.concat_arrays([self._merge(coded.dictionary), singles]).take(codes)
-        ends = by_word.offsets.take(offsets(np.fromiter(map(len, words), int)))
-        return pa.ListArray.from_arrays(ends, by_word.values)
+        texts = texts.cast(pa.string())
+        is_plain = self._cutter.are_plain(texts)
+        if self._added and is_plain.any():
+            holds_added = pc.match_substring_regex(texts, self._any_added)
+            is_plain &= ~np.array(holds_added.fill_null(False))
+        plain, others = texts.filter(is_plain), texts.filter(~is_plain)
+        encoded = pa.concat_arrays([self._encode_each(others), self._encode_plain(plain)])
+        return encoded.take(np.argsort(np.argsort(is_plain, kind="stable")))
 
     def decode(self, token_ids: pa.Array, skip_special_tokens: bool = False) -> pa.Array:
         """The text of each list of ids. Ids that are null or unknown are passed over.
@@ -125,6 +125,24 @@ class Tokenizer:
         joined = pc.binary_join(tokens, b"").to_pylist()
         return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
+    def _encode_plain(self, texts: pa.Array) -> pa.ListArray:
+        """Cut only the distinct stretches between white space, and without a loop in Python."""
+
+        def encode_stretches(stretches: pa.Array) -> pa.ListArray:
+            return _encode_parts(self._cutter.plain_words(stretches), self._merge)
+
+        return _encode_parts(pc.ascii_split_whitespace(texts), encode_stretches)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        added_ids: list[int] = []
+        words = [self._words(text.as_py() or "", added_ids) for text in texts]
+        coded = pa.chunked_array(words, pa.string()).combine_chunks().dictionary_encode()
+        codes = coded.indices.fill_null(-1).to_numpy().copy()
+        codes[codes < 0] = len(coded.dictionary) + np.arange(len(added_ids))
+        singles = as_lists(np.array(added_ids, np.int32), np.ones(len(added_ids), int))
+        by_word = pa.concat_arrays([self._merge(coded.dictionary), singles]).take(codes)
+        return _chained(by_word, np.fromiter(map(len, words), int))
+
     def _words(self, text: str, added_ids: list[int]) -> pa.Array:
         """The words of a text, with null for each added token, whose id goes to ``added_ids``."""
         first, *rest = self._around_added.split(text)
@@ -143,7 +161,8 @@ class Tokenizer:
         if self._whole_words is None:
             return merged
         found = pc.index_in(words.cast(pa.binary()), self._whole_words)
-        return pc.if_else(found.is_valid(), as_lists(found, np.ones(len(found), int)), merged)
+        is_token = pc.and_(found.is_valid(), pa.array(sizes > 0))
+        return pc.if_else(is_token, as_lists(found, np.ones(len(found), int)), merged)
 
 
 def encode(documents: DataFrame, tokenizer: Tokenizer, with_decoded: bool = False) -> DataFrame:
@@ -202,6 +221,24 @@ def _replace(
     return passing.mapInArrow(run, schema).toDF(*kept, *fields.names)
 
 
+def _encode_parts(
+    parts: pa.ListArray, encode_distinct: Callable[[pa.Array], pa.ListArray]
+) -> pa.ListArray:
+    """The tokens of each list of strings. A string that comes again is encoded only once."""
+    coded = parts.flatten().dictionary_encode()
+    return _chained(encode_distinct(coded.dictionary).take(coded.indices), lengths(parts))
+
+
+def _chained(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
+    """Consecutive runs of ``lists``, each as one list."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets(counts)), lists.values)
+
+
+def _arrow_literal(text: str) -> str:
+    """A regular expression, in Arrow's syntax, that matches just this text."""
+    return "".join(rf"\x{{{ord(character):x}}}" for character in text)
+
+
 def _by_id(ids: Mapping[str, int], spell: Callable[[str], bytes]) -> pa.Array:
     """The bytes of each id, with null for unused ids and for one past the last."""
     tokens = {number: spell(token) for token, number in ids.items()}

@@ -17,6 +17,13 @@ GAP = -1
 # Fewer words of one width than this are quicker to merge one by one than side by side.
 MIN_WORDS_SIDE_BY_SIDE = 32
 _CELLS_AT_ONCE = 1 << 16
+_SLOT_BITS = 20
+# The multiplier of Fibonacci hashing: 2 ** 64 divided by the golden ratio.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * _GOLDEN >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 class Merges:
@@ -28,6 +35,10 @@ class Merges:
         self._ranks = {(left << 32) + right: rank for rank, (left, right, _) in enumerate(merges)}
         listed = [*sorted(self._ranks.items()), (np.iinfo(np.int64).max, self._unmergeable)]
         self._sorted_pairs, self._sorted_ranks = np.array(listed).T.copy()
+        # A slot names the one pair that hashes to it, or holds -1 if several do.
+        slots = _slots(self._sorted_pairs)
+        self._places = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._places[slots] = np.where(np.bincount(slots)[slots] == 1, np.arange(len(slots)), -1)
 
     def apply(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge within each word, a run of ``sizes`` symbols. Gives the tokens and their counts."""
@@ -107,10 +118,9 @@ class Merges:
     def _leaves(
         self, symbols: np.ndarray, following: np.ndarray, cells: np.ndarray, width: int
     ) -> np.ndarray:
-        left, right = symbols[cells], symbols[following[cells]]
-        is_pair = (left != GAP) & (right != GAP)
-        pairs = (left[is_pair] << 32) + right[is_pair]
-        found = np.searchsorted(self._sorted_pairs, pairs)
-        ranks = np.full(cells.shape, self._unmergeable)
-        ranks[is_pair] = self._sorted_ranks[np.where(self._sorted_pairs[found] == pairs, found, -1)]
+        pairs = (symbols[cells] << 32) + symbols[following[cells]]
+        found = self._places[_slots(pairs)].astype(np.int64)
+        is_shared = found < 0
+        found[is_shared] = np.searchsorted(self._sorted_pairs, pairs[is_shared])
+        ranks = self._sorted_ranks[np.where(self._sorted_pairs[found] == pairs, found, -1)]
         return ranks * width + (cells & width - 1)

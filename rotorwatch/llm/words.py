@@ -11,6 +11,9 @@ import unicodedata
 from collections.abc import Callable
 from functools import cache, partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tokenizers
 
@@ -18,6 +21,17 @@ import tokenizers
 _BYTE_LEVEL_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+# What vocabularies with word ends cut a text by. No match holds white space or depends on it.
+_SPACELESS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+# Latin and Cyrillic letters and common punctuation. Composing leaves them as they are, and Arrow
+# gives them the same classes and the same lower case as the ``tokenizers`` library.
+_PLAIN_TEXT = "^[\t\n\r -~\xa1-\u012f\u0131-\u017f\u0400-\u045f\u2010-\u2027\u20ac]*$"
+_LOWER_CASE = {"type": "Lowercase"}
+_STEPS_FOR_PLAIN_TEXT = (
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    _LOWER_CASE,
+)
 _BEYOND_LATIN = re.compile("[^\0-ſ]")
 
 
@@ -26,9 +40,28 @@ class WordCutter:
 
     def __init__(self, definition: dict):
         self._steps = {name: definition[name] for name in ("normalizer", "pre_tokenizer")}
-        self._normalisers = [_normaliser(step) for step in _unpacked(definition["normalizer"])]
+        normalising = _unpacked(definition["normalizer"])
+        self._normalisers = [_normaliser(step) for step in normalising]
         self._pattern = regex.compile(_word_pattern(_unpacked(definition["pre_tokenizer"])))
         self._library = None
+        self._lowers = _LOWER_CASE in normalising
+        self._cuts_in_bulk = self._pattern.pattern == _SPACELESS_PATTERN and all(
+            step in _STEPS_FOR_PLAIN_TEXT for step in normalising
+        )
+
+    def are_plain(self, texts: pa.Array) -> np.ndarray:
+        """Which texts may be split at white space first, and then given to :meth:`plain_words`."""
+        if not self._cuts_in_bulk:
+            return np.zeros(len(texts), bool)
+        return np.array(pc.match_substring_regex(texts, _PLAIN_TEXT).fill_null(False))
+
+    def plain_words(self, texts: pa.Array) -> pa.ListArray:
+        """:meth:`words` for many plain texts at once. Empty words may stand among the others."""
+        lowered = pc.utf8_lower(texts) if self._lowers else texts
+        is_one_word = pc.utf8_is_alpha(lowered)
+        mixed = pc.if_else(is_one_word, None, lowered)
+        spaced = pc.replace_substring_regex(mixed, _SPACELESS_PATTERN, r"\0 ")
+        return pc.ascii_split_whitespace(pc.coalesce(spaced, lowered))
 
     def words(self, text: str) -> list[str]:
         """The words of ``text``, as plain text."""
