@@ -64,8 +64,12 @@ _STATEMENTS = (
     Template("MIT", "under the MIT License"),
     Template("MIT", "under the terms of the MIT License"),
     Template("ISC", ISC),
+    Template("ISC", "under the ISC License"),
     Template("BSD-2-Clause", BSD_TWO_CLAUSES),
+    Template("BSD-2-Clause", "under the BSD 2-Clause License"),
     Template("BSD-3-Clause", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE),
+    Template("BSD-3-Clause", "under the BSD 3-Clause License"),
+    Template("Apache-2.0", "under the Apache 2.0 License"),
     Template("Apache-2.0", "Apache License, Version 2.0"),
     Template("Apache-2.0", "apache.org/licenses/LICENSE-2.0"),
     Template("Zlib", ZLIB),
@@ -75,6 +79,11 @@ _STATEMENTS = (
     Template("MPL-2.0", "Mozilla Public License Version 2.0"),
     Template("Unlicense", "This is free and unencumbered software released into the public domain"),
     Template("CC0-1.0", "CC0 1.0 Universal"),
+    Template("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    Template("GFDL-1.2", "GNU Free Documentation License, Version 1.2"),
+    Template("GFDL-1.3", "GNU Free Documentation License, Version 1.3"),
+    Template("ODbL-1.0", "opendatacommons.org/licenses/odbl/1.0"),
+    Template("OGL-UK-3.0", "Open Government Licence v3.0"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     *(
         Template(identifier, wording)

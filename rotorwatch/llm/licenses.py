@@ -10,7 +10,7 @@ Every document is scanned on its own, without a shuffle, and only those with a c
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
@@ -37,6 +37,11 @@ DECISIVE_WORDS = frozenset(
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 _DENIAL = re.compile(r"(?i)\b(?:not|never|no\s+longer)\s+(?:\w+\s+){0,3}$")
 _DENIAL_REACH = 80
+# An SPDX tag with several identifiers, which take turns with the operators between them.
+_EXPRESSION = re.compile(
+    r"(?i)(SPDX-License-Identifier:)[ \t(]*+[\w.+-]++(?:[ \t)]++(?:AND|OR|WITH)[ \t(]++[\w.+-]++)+"
+)
+_TERM = re.compile(r"[\w.+-]+")
 _BLOCK_WORDS = 128
 _FINDING = pa.struct(
     {
@@ -64,7 +69,8 @@ def scan_licenses(
     ``missing`` or ``added``. Case, punctuation and layout do not count. A template is refused if
     the text lacks its version or name, differs in one of ``DECISIVE_WORDS``, or denies it just
     before. Of findings that overlap, the one with the most agreeing words stays, and then the
-    better ranked.
+    better ranked. Each known license of an SPDX expression, such as ``MIT OR Apache-2.0``, is a
+    finding of its own; whether they apply together or as a choice is not reported.
 
     Every template must hold one of the ``cues``. A null or empty text gets empty lists. Each row is
     scanned for itself, so ids, repeated rows and empty tables need no rule.
@@ -141,7 +147,8 @@ class _Wording:
         self.data = " ".join(self.words).encode()
         self.compress = _compressor(b" " + self.data + b" ").compress
         name = {_normal(word) for word in _WORD.findall(template.license)}
-        self._essential = DECISIVE_WORDS | name | {word for word in self.words if word[0].isdigit()}
+        versions = {word for word in self.words if word.removeprefix("v")[:1].isdigit()}
+        self._essential = DECISIVE_WORDS | name | versions
 
     def alignments(self, words: list[str], min_similarity: float) -> Iterator[_Alignment]:
         """Every stretch of ``words`` that says what the template says, longest quotation first."""
@@ -191,8 +198,9 @@ class Scanner:
     def scan(self, text: str) -> list[Finding]:
         """The findings in ``text``, in the order in which they stand."""
         confirmed = [each for block in self._blocks(text) for each in self._confirm(block)]
-        claimed, findings = bytearray(len(text) if confirmed else 0), []
-        for _, finding in sorted(confirmed, key=lambda each: each[0]):
+        ranked = [*self._in_expressions(text), *_best_first(confirmed)]
+        claimed, findings = bytearray(len(text) if ranked else 0), []
+        for finding in ranked:
             if not any(claimed[finding.start : finding.end]):
                 claimed[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
                 findings.append(finding)
@@ -201,6 +209,15 @@ class Scanner:
             key=lambda each: each.start,
         )
 
+    def _in_expressions(self, text: str) -> Iterator[Finding]:
+        """Each identifier of an SPDX expression forms a block of its own with the tag."""
+        for expression in _EXPRESSION.finditer(text):
+            tag = list(_WORD.finditer(text, *expression.span(1)))
+            for term in list(_TERM.finditer(text, expression.end(1), expression.end()))[::2]:
+                block = [*tag, *_WORD.finditer(text, *term.span())]
+                for finding in _best_first(self._confirm(block)):
+                    yield finding._replace(start=term.start())
+
     def _blocks(self, text: str) -> Iterator[list[re.Match]]:
         """The words near cues, in blocks that overlap enough to hold each statement whole."""
         regions: list[list[int]] = []
@@ -232,5 +249,9 @@ class Scanner:
                 yield precedence, Finding(wording.license, *span, *evidence)
 
 
+def _best_first(confirmed: Iterable[tuple[tuple[int, int], Finding]]) -> list[Finding]:
+    return [finding for _, finding in sorted(confirmed, key=lambda each: each[0])]
+
+
 def _is_denied(text: str, start: int) -> bool:
     return bool(_DENIAL.search(text, max(0, start - _DENIAL_REACH), start))

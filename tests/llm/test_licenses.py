@@ -53,6 +53,29 @@ def test_wording_decides(text, licenses):
     assert [found.license for found in scan(text)] == licenses
 
 
+@pytest.mark.parametrize(
+    "expression, licenses",
+    [
+        ("MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+        ("MIT or BSD-3-Clause", ["MIT", "BSD-3-Clause"]),
+        ("((GPL-2.0+ WITH Some-exception) OR ISC) AND Zlib", ["GPL-2.0", "ISC", "Zlib"]),
+        ("Unheard-Of-1.0 OR CC-BY-NC-SA-4.0", ["CC-BY-NC-SA-4.0"]),
+        ("Apache-1.1 AND GPL-1.0", []),
+    ],
+)
+def test_each_license_of_an_expression_is_found_in_its_place(expression, licenses):
+    found = scan(text := f"/* SPDX-License-Identifier: {expression}\n OR MPL-2.0 */")
+    assert [each.license for each in found] == licenses
+    assert [text[each.start : each.end] for each in found] == licenses
+
+
+def test_licenses_of_documents_and_data_need_their_version():
+    notice = "Under the Open Government Licence v{} and the GNU Free Documentation License {}."
+    found = scan(notice.format("3.0", "1.3"))
+    assert [each.license for each in found] == ["OGL-UK-3.0", "GFDL-1.3"]
+    assert scan(notice.format("2.0", "1.1")) == []
+
+
 def test_the_exact_differences_are_reported():
     [found] = scan(BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE.replace("the copyright holder", "Acme Ltd"))
     assert found.license == "BSD-3-Clause" and found.saving > 0.3
