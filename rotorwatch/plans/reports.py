@@ -37,7 +37,7 @@ def site_local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def measured_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's power curve as the fleet measured it."""
     fleet = Fleet(spark, data_dir)
-    return curves.measured_curves(fleet.unfilled(), fleet.turbines())
+    return curves.measured_curves(fleet.usable(), fleet.turbines())
 
 
 def datasheet_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:

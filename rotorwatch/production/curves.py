@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.instants import utc_date
 from rotorwatch.functions.measures import MAX_WIND_SPEED, is_finite, speed_bin
+from rotorwatch.operators.cleaning import aggregate_cleaned
 from rotorwatch.operators.quantiles import MEDIAN, exact_median, exact_quantiles
 from rotorwatch.operators.register import with_model
 from rotorwatch.operators.skew import join_lookup
+from rotorwatch.workspace import checkpoint, materialise
 
 CURVE_QUANTILES = {
     "p10_power_mw": Fraction(1, 10),
@@ -24,16 +26,31 @@ def _binned(cleaned: DataFrame, turbines: DataFrame) -> DataFrame:
     return measured.withColumn("bin_start", speed_bin())
 
 
-def measured_curves(cleaned: DataFrame, turbines: DataFrame) -> DataFrame:
-    """Mean and exact quantiles of power per model and 0.5 m/s bin of measured speed."""
-    binned = _binned(cleaned, turbines)
-    means = binned.groupBy(*_CELL).agg(
-        F.count("*").alias("reading_count"),
-        F.count_distinct("turbine_id").alias("turbine_count"),
-        F.avg("wind_speed").alias("avg_speed"),
-        F.avg("power_output_mw").alias("avg_power_mw"),
+def measured_curves(usable: DataFrame, turbines: DataFrame) -> DataFrame:
+    """Mean and exact quantiles of power per model and 0.5 m/s bin of measured speed.
+
+    One pass sums the readings per turbine and bin, which gives the counts, the means and the
+    turbines that cleaning keeps. Only the quantiles go back to the readings.
+    """
+    measures = usable.select("turbine_id", "wind_speed", "wind_direction", "power_output_mw")
+    binned = materialise(measures).withColumn("bin_start", speed_bin())
+    sums = aggregate_cleaned(
+        binned,
+        [F.col("bin_start")],
+        F.count("*").alias("readings"),
+        F.sum("wind_speed").alias("speed"),
+        F.sum("power_output_mw").alias("power"),
+    )
+    sums = checkpoint(with_model(sums.dropna(subset="bin_start"), turbines))
+    means = sums.groupBy(*_CELL).agg(
+        F.sum("readings").alias("reading_count"),
+        F.count("*").alias("turbine_count"),
+        (F.sum("speed") / F.sum("readings")).alias("avg_speed"),
+        (F.sum("power") / F.sum("readings")).alias("avg_power_mw"),
     )
-    quantiles = exact_quantiles(binned, _CELL, "power_output_mw", CURVE_QUANTILES)
+    models = sums.select("turbine_id", "model_code").distinct()
+    measured = join_lookup(binned.dropna(subset="wind_speed"), models, "turbine_id")
+    quantiles = exact_quantiles(measured, _CELL, "power_output_mw", CURVE_QUANTILES)
     return means.join(quantiles.drop("value_count"), _CELL)
 
 
