@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.csv_text import BYTE_ORDER_MARK, is_blank
 from rotorwatch.functions.file_names import stored_name
 from rotorwatch.functions.instants import utc_date
+from rotorwatch.operators.skew import join_lookup
 from rotorwatch.sources.arrivals import Arrivals, announce, open_landing
 from rotorwatch.sources.dataset import delivered_rows
 from rotorwatch.sources.files import Files, join_path
@@ -101,7 +102,7 @@ def _in_volumes(lines: DataFrame, lines_per_file: int) -> DataFrame:
 
     The reader drops a byte-order mark at the very start of a file and nowhere else, and then skips
     the first line that is not blank. So a later volume begins with an empty line, and with the
-    export's header if that came before.
+    export's header if that came before. Only the exports that have a later volume are searched.
     """
     volume = F.floor(F.col("line_no") / lines_per_file).alias("volume")
     lines = lines.select("file_name", volume, "line_no", "line_text")
@@ -109,7 +110,9 @@ def _in_volumes(lines: DataFrame, lines_per_file: int) -> DataFrame:
     unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     is_bare_mark = text.startswith(BYTE_ORDER_MARK) & is_blank(unmarked)
     bare_marks = F.slice(F.sort_array(F.collect_list(F.when(is_bare_mark, line))), 1, 2)
-    volumes = lines.groupBy("file_name", "volume").agg(
+    extents = lines.groupBy("file_name").agg((F.min("volume") < F.max("volume")).alias("is_split"))
+    split = join_lookup(lines, extents.where("is_split"), "file_name", "left_semi")
+    volumes = split.groupBy("file_name", "volume").agg(
         F.min("line_no").alias("opening"),
         F.array_append(bare_marks, F.min(F.when(~is_blank(unmarked), line))).alias("candidates"),
     )
