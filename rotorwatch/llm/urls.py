@@ -6,12 +6,14 @@ rules that may fit it. All matching is by equi-joins on distinct URLs; the pages
 joined once, with the outcome.
 """
 
-import math
 import string
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rotorwatch.functions.names import quoted
 from rotorwatch.operators.skew import join_lookup, join_stored
@@ -20,6 +22,17 @@ from rotorwatch.workspace import checkpoint, materialise
 
 ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_RULE = pa.schema(
+    {
+        "tokens": pa.list_(pa.string()),
+        "verdict": pa.string(),
+        "confidence": pa.float64(),
+        "urls": pa.int64(),
+        "anchor": pa.string(),
+    }
+)
+# A conditional pattern base: the number of URLs by their further tokens, rarest first, and verdict.
+_Base = Counter[tuple[tuple[int, ...], str]]
 
 
 def url_host(url: Column | str = "url") -> Column:
@@ -81,7 +94,6 @@ def mine_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.9,
     min_urls: int = 5,
-    tokens_per_url: int = 8,
 ) -> DataFrame:
     """Learn rules from every distinct ``url`` and ``verdict`` of ``labelled``.
 
@@ -89,43 +101,37 @@ def mine_rules(
     and the number of ``urls`` that support it: at least ``min_urls`` and ``min_support`` of all. It
     is dropped if a rule with one token fewer is at least as confident.
 
-    A site whose URLs all share n tokens has 2 ** n frequent combinations. Each URL therefore
-    teaches with the ``tokens_per_url`` frequent tokens that tell most about the verdict. Null URLs
+    Every token of every URL counts. A site whose URLs all share n tokens has 2 ** n frequent
+    combinations, so those that cannot lead to a rule are not grown; see :func:`_grow`. Null URLs
     and unknown verdicts teach nothing, and without examples there are no rules.
     """
     require_columns(labelled, ["url", "verdict"])
     require_positive("min_support", min_support)
-    require_positive("tokens_per_url", tokens_per_url)
     valid = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict").dropna()
     examples = materialise(valid.distinct())
-    total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
-    needed = max(min_support * total, min_urls)
+    needed = max(min_support * examples.count(), min_urls)
 
     occurrences = examples.withColumn("token", F.explode(url_tokens()))
-    surplus = F.count_if(F.col("verdict") == BLOCK) - F.count("*") * (blocked / max(total, 1))
     frequent = checkpoint(
-        occurrences.groupBy("token")
-        .agg(F.count("*").alias("urls"), (F.abs(surplus) / F.sqrt(F.count("*"))).alias("evidence"))
-        .where(F.col("urls") >= needed)
+        occurrences.groupBy("token").agg(F.count("*").alias("urls")).where(F.col("urls") >= needed)
     )
-    telling = F.sort_array(F.collect_list(F.struct("evidence", "token")), asc=False)["token"]
-    baskets = materialise(
+    baskets = (
         join_stored(occurrences, frequent, "token")
         .groupBy("url", "verdict")
-        .agg(F.array_append(F.slice(telling, 1, tokens_per_url), F.col("verdict")).alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_list(F.struct("urls", "token"))).alias("items"))
+        .groupBy("items", "verdict")
+        .count()
     )
-    size = max(baskets.count(), 1)
-    # Half a URL less keeps the miner's rounding up from asking for one too many.
-    support = min(1.0, (math.ceil(needed) - 0.5) / size)
-    mined = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets).associationRules
-    rules = mined.select(
-        F.sort_array("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        F.round(F.col("support") * size).cast("long").alias("urls"),
+    commoner = F.slice("items", F.col("place") + 2, F.array_size("items"))
+    bases = (
+        baskets.select("*", F.posexplode("items.token").alias("place", "anchor"))
+        .groupBy("anchor", commoner.alias("commoner"), "verdict")
+        .agg(F.sum("count").alias("count"))
+    )
+    rules = bases.groupBy("anchor").applyInArrow(
+        lambda base: _anchored_rules(base, needed, min_confidence), from_arrow_schema(_RULE)
     )
-    return _essential(checkpoint(rules.where(F.col("verdict").isin(ALLOW, BLOCK))), frequent)
+    return _essential(checkpoint(rules))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -191,19 +197,61 @@ def _distinct(urls: DataFrame) -> DataFrame:
     return urls.select("url").dropna().distinct()
 
 
-def _essential(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The rules in which every token raises the confidence, each with its ``anchor``."""
+def _anchored_rules(rows: pa.Table, needed: float, min_confidence: float) -> pa.Table:
+    """The confident rules that grow from the conditional pattern base of one anchor."""
+    anchor = rows["anchor"][0].as_py()
+    paths = [[(item["urls"], item["token"]) for item in path.as_py()] for path in rows["commoner"]]
+    items = sorted({item for path in paths for item in path})
+    numbers = {item: number for number, item in enumerate(items)}
+    base: _Base = Counter()
+    for path, label, count in zip(paths, rows["verdict"].to_pylist(), rows["count"].to_pylist()):
+        base[tuple(numbers[item] for item in path), label] = count
+    rules = [
+        (sorted([anchor, *(items[number][1] for number in added)]), verdict, share, urls, anchor)
+        for verdict in (ALLOW, BLOCK)
+        for added, urls, against in _grow((), base, verdict, needed, {})
+        if (share := urls / (urls + against)) >= min_confidence
+    ]
+    return pa.Table.from_struct_array(pa.array(rules, pa.struct(_RULE)))
+
+
+def _grow(
+    added: tuple[int, ...], base: _Base, verdict: str, needed: float, seen: dict[tuple, int]
+) -> Iterator[tuple[tuple[int, ...], int, int]]:
+    """The tokens ``added`` to an anchor and their extensions, each with its URLs for and against.
+
+    A token that excludes no URL of the other verdict cannot raise the confidence, neither here nor
+    in any longer combination, so stopping there loses no rule. The commonest tokens go first: each
+    shorter combination has then been ``seen``, with its URLs against, unless it was stopped itself.
+    """
+    urls = sum(count for (_, label), count in base.items() if label == verdict)
+    against = base.total() - urls
+    shorter = (added[:place] + added[place + 1 :] for place in range(len(added)))
+    if urls < needed or any(seen.get(rest, 0) <= against for rest in shorter):
+        return
+    yield added, urls, against
+    if not against:
+        return
+    seen[added] = against
+    bases: dict[int, _Base] = defaultdict(Counter)
+    for (path, label), count in base.items():
+        for place, token in enumerate(path):
+            bases[token][path[place + 1 :], label] += count
+    for token in sorted(bases, reverse=True):
+        yield from _grow((*added, token), bases.pop(token), verdict, needed, seen)
+
+
+def _essential(rules: DataFrame) -> DataFrame:
+    """The rules in which every token raises the confidence."""
     shorter = rules.select(
         F.col("tokens").alias("rest"), "verdict", F.col("confidence").alias("without")
     )
-    rarity = frequent.select("token", F.struct("urls", "token").alias("rarity"))
-    each_token = rules.withColumn("token", F.explode("tokens"))
     return checkpoint(
-        join_stored(each_token, rarity, "token")
+        rules.withColumn("token", F.explode("tokens"))
         .withColumn("rest", F.array_remove("tokens", F.col("token")))
         .join(shorter, ["rest", "verdict"], "left")
         .groupBy(*rules.columns)
-        .agg(F.min("rarity")["token"].alias("anchor"), F.max("without").alias("without"))
+        .agg(F.max("without").alias("without"))
         .where(F.col("without").isNull() | (F.col("without") < F.col("confidence")))
         .drop("without")
     )

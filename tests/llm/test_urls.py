@@ -1,6 +1,8 @@
 """All URLs here are made up for the tests."""
 
 import itertools
+import random
+from collections import Counter
 
 import pytest
 
@@ -74,7 +76,44 @@ def test_a_site_with_many_constant_tokens_does_not_swamp_the_miner(spark):
     path = "/".join(f"part{number}" for number in range(60))
     rows = [(f"http://spam.test/{path}/{n}", "block") for n in range(30)] + labelled_urls(range(2))
     mined = mine_rules(spark.createDataFrame(rows, LABELLED), min_urls=20).collect()
-    assert [(len(row.tokens), row.verdict) for row in mined] == [(1, "block")] * 8
+    tokens = sorted(["host:spam", *(f"path:part{number}" for number in range(60))])
+    assert sorted((*row.tokens, row.verdict) for row in mined) == [(t, "block") for t in tokens]
+
+
+def test_nested_paths_with_both_verdicts_do_not_swamp_the_miner(spark):
+    parts = [f"part{number}" for number in range(60)]
+    rows = [
+        (f"http://deep.test/{'/'.join(parts[:depth])}?{verdict}", verdict)
+        for depth, verdict in itertools.product(range(61), ("allow", "block"))
+    ]
+    mined = mine_rules(spark.createDataFrame(rows, LABELLED)).collect()
+    assert {(*row.tokens, row.urls) for row in mined} == {("query:allow", 61), ("query:block", 61)}
+
+
+@pytest.mark.parametrize("seed, min_confidence", [(0, 0.9), (1, 0.6)])
+def test_rules_from_long_urls_equal_those_of_an_exhaustive_search(any_spark, seed, min_confidence):
+    draw, rows, counts = random.Random(seed), [], Counter()
+    for number in range(120):
+        words = {"z", *draw.sample("abcdefghijk", draw.randint(6, 10))}
+        words |= {"twin"} if "a" in words else set()
+        verdict = "block" if ("a" in words) ^ ("b" in words) ^ (draw.random() < 0.1) else "allow"
+        rows.append((f"http:///{'/'.join(sorted(words))}#{number}", verdict))
+        tokens = sorted(f"path:{word}" for word in words)
+        for size in range(1, len(tokens) + 1):
+            counts.update((some, verdict) for some in itertools.combinations(tokens, size))
+
+    def total(tokens):
+        return counts[tokens, "allow"] + counts[tokens, "block"]
+
+    expected = [
+        (list(tokens), verdict, share, urls, min(tokens, key=lambda token: total((token,))))
+        for (tokens, verdict), urls in counts.items()
+        if urls >= 5 and (share := urls / total(tokens)) >= min_confidence
+        for shorter in [itertools.combinations(tokens, len(tokens) - 1)]
+        if all(counts[rest, verdict] / total(rest) < share for rest in shorter if rest)
+    ]
+    mined = mine_rules(any_spark.createDataFrame(rows, LABELLED), min_confidence=min_confidence)
+    assert expected and sorted(map(tuple, mined.collect())) == sorted(expected)
 
 
 def test_the_query_follows_the_list_and_lets_mined_rules_decide_the_rest(spark, small_fleet):
