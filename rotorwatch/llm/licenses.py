@@ -1,10 +1,10 @@
 """Finding license statements by conditional compression.
 
-A block of text compresses much better once the compressor has seen a template that it repeats. The
-blocks around legal cue words are therefore compressed with every template as a raw zstandard
-dictionary, and the templates are ranked by the bytes that they save. Compression cannot tell "may"
-from "may not", so each winner is then aligned with the block word by word, and stands only if its
-exact differences are few and harmless.
+The blocks around legal cue words are aligned, word by word, with every template of which they hold
+enough words. A statement stands only if its exact differences are few and harmless. It compresses
+much better once the compressor has seen the template as a raw zstandard dictionary, and the bytes
+saved rank the templates that fit equally well. Compression never rules a template out: it cannot
+tell "may" from "may not", and may save nothing on a short notice.
 
 Every document is scanned on its own, without a shuffle, and only those with a cue leave the JVM.
 """
@@ -26,8 +26,6 @@ from rotorwatch.validation import require_columns
 # Stems of which nearly every license statement has one, in the syntax of both Python and Java.
 CUES = r"(?i)licen[sc]|rights|copyright|permission|redistribut|domain|commons|\bcc(?:0|\b)"
 MIN_SIMILARITY = 0.85
-# A template wins if it saves so many bytes per byte of its own. A quotation saves 0.7 or more.
-MIN_SAVING = 0.3
 # Words whose presence or absence makes a statement another license, or none.
 DECISIVE_WORDS = frozenset(
     {"no", "not", "never", "neither", "nor", "lesser", "library", "affero"}
@@ -149,6 +147,15 @@ class _Wording:
         name = {_normal(word) for word in _WORD.findall(template.license)}
         versions = {word for word in self.words if word.removeprefix("v")[:1].isdigit()}
         self._essential = DECISIVE_WORDS | name | versions
+        self._required = self._essential.intersection(self.words)
+
+    def may_occur(self, present: set[str], min_similarity: float) -> bool:
+        """Whether the template would stand if all words that are ``present`` were in its order."""
+        if not self._required <= present:
+            return False
+        missing = [word for word in self.words if word not in present]
+        at_best = _Alignment(0, len(self.words) - len(missing), missing, [])
+        return at_best.agreeing > 0 and at_best.similarity >= min_similarity
 
     def alignments(self, words: list[str], min_similarity: float) -> Iterator[_Alignment]:
         """Every stretch of ``words`` that says what the template says, longest quotation first."""
@@ -230,26 +237,29 @@ class Scanner:
             for first in range(0, max(1, len(words) - self._overlap), _BLOCK_WORDS):
                 yield words[first : first + _BLOCK_WORDS + self._overlap]
 
-    def _winners(self, words: list[str]) -> list[tuple[float, _Wording]]:
-        """The templates that shorten the block enough, best first."""
+    def _saving(self, wording: _Wording, words: list[str]) -> float:
+        """The bytes that a template saves on the ``words`` of a statement, per byte of its own."""
         # zstandard gives up on a block that hardly shrinks, so each gets a tail that does.
         data = f" {' '.join(words)} ".encode() + bytes(64 + len(words))
-        unaided = len(self._unaided(data))
-        savings = (((unaided - len(w.compress(data))) / len(w.data), w) for w in self._wordings)
-        return sorted((each for each in savings if each[0] >= MIN_SAVING), key=lambda e: -e[0])
+        return (len(self._unaided(data)) - len(wording.compress(data))) / len(wording.data)
 
-    def _confirm(self, block: list[re.Match]) -> Iterator[tuple[tuple[int, int], Finding]]:
+    def _confirm(self, block: list[re.Match]) -> Iterator[tuple[tuple[int, float], Finding]]:
         """The findings in one block, each after its precedence."""
         words = [_normal(word[0]) for word in block]
-        for rank, (saving, wording) in enumerate(self._winners(words)):
+        present = set(words)
+        for wording in self._wordings:
+            if not wording.may_occur(present, self._min_similarity):
+                continue
             for found in wording.alignments(words, self._min_similarity):
                 span = block[found.first].start(), block[found.stop - 1].end()
+                # Only the statement is compressed, as zstandard skips ahead in unmatched text.
+                saving = self._saving(wording, words[found.first : found.stop])
                 evidence = saving, found.similarity, found.missing, found.added
-                precedence = found.differing - found.agreeing, rank
+                precedence = found.differing - found.agreeing, -saving
                 yield precedence, Finding(wording.license, *span, *evidence)
 
 
-def _best_first(confirmed: Iterable[tuple[tuple[int, int], Finding]]) -> list[Finding]:
+def _best_first(confirmed: Iterable[tuple[tuple[int, float], Finding]]) -> list[Finding]:
     return [finding for _, finding in sorted(confirmed, key=lambda each: each[0])]
 
 

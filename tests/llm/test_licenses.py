@@ -1,5 +1,6 @@
 """All notices and altered licenses here are made up for the tests."""
 
+import itertools
 import re
 import textwrap
 
@@ -24,6 +25,21 @@ def test_every_template_is_found_as_itself_in_any_surroundings(words_around):
         assert text[found.start : found.end] == template.text.strip(".\n")
 
 
+def test_the_shortest_notices_are_found_after_every_sample_document(spark, small_fleet):
+    texts = [row.text for row in read_table(spark, small_fleet, "documents").collect()]
+    texts = [text for text in texts if not re.search(CUES, text)]
+    notices = [(each.text, each.license) for each in TEMPLATES if len(each.text) < 20]
+    notices.append(("Licensed under CC BY 4.0.", "CC-BY-4.0"))
+    assert texts
+    for text, (notice, license) in itertools.product(texts, notices):
+        assert [found.license for found in scan(f"{text}\n{notice}")] == [license]
+
+
+def test_a_short_notice_with_one_more_word_is_found_however_little_it_saves():
+    [found] = scan("Licensed under the CC BY 4.0.")
+    assert (found.license, found.added) == ("CC-BY-4.0", ["the"])
+
+
 @pytest.mark.parametrize(
     "text, licenses",
     [
