@@ -5,13 +5,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """One way in which a ``license`` is stated."""
+    """One way in which a ``license`` is stated: a ``text``, and the ``ending`` that may follow."""
 
     license: str
     text: str
+    ending: str = ""
 
 
-# The public texts of short permissive licenses, without titles, holders and clause numbers.
+# The public texts of short permissive licenses, without titles, holders and clause numbers. Each
+# is in parts: the opening identifies the license, and documents often quote no more than that.
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -20,11 +22,29 @@ sublicense, and/or sell copies of the Software, and to permit persons to whom th
 furnished to do so, subject to the following conditions: The above copyright notice and this
 permission notice shall be included in all copies or substantial portions of the Software.
 """
+MIT_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+JSON_CLAUSE = """
+The Software shall be used for Good, not Evil.
+"""
 ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without
 fee is hereby granted, provided that the above copyright notice and this permission notice appear
 in all copies.
 """
+ISC_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE.
+"""
 BSD_TWO_CLAUSES = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: Redistributions of source code must retain the
@@ -36,10 +56,39 @@ BSD_THIRD_CLAUSE = """
 Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission.
 """
+BSD_AUTHOR_CLAUSE = """
+The name of the author may not be used to endorse or promote products derived from this software
+without specific prior written permission.
+"""
+BSD_ADVERTISING_CLAUSE = """
+All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder.
+"""
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+ZLIB_DISCLAIMER = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software.
+"""
 ZLIB = """
 Permission is granted to anyone to use this software for any purpose, including commercial
 applications, and to alter it and redistribute it freely, subject to the following restrictions.
 """
+ZLIB_RESTRICTIONS = """
+The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required. Altered source versions must be plainly
+marked as such, and must not be misrepresented as being the original software. This notice may not
+be removed or altered from any source distribution.
+"""
 
 # The published versions of the GNU licenses, and the variants and versions of Creative Commons.
 _GNU = (
@@ -60,19 +109,21 @@ _CREATIVE_COMMONS = (
 _CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 _STATEMENTS = (
-    Template("MIT", MIT),
+    Template("MIT", MIT, MIT_DISCLAIMER),
     Template("MIT", "under the MIT License"),
     Template("MIT", "under the terms of the MIT License"),
-    Template("ISC", ISC),
+    Template("ISC", ISC, ISC_DISCLAIMER),
     Template("ISC", "under the ISC License"),
-    Template("BSD-2-Clause", BSD_TWO_CLAUSES),
+    Template("BSD-2-Clause", BSD_TWO_CLAUSES, BSD_DISCLAIMER),
     Template("BSD-2-Clause", "under the BSD 2-Clause License"),
-    Template("BSD-3-Clause", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE),
+    Template("BSD-3-Clause", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE, BSD_DISCLAIMER),
+    Template("BSD-3-Clause", BSD_TWO_CLAUSES + BSD_AUTHOR_CLAUSE, BSD_DISCLAIMER),
     Template("BSD-3-Clause", "under the BSD 3-Clause License"),
     Template("Apache-2.0", "under the Apache 2.0 License"),
     Template("Apache-2.0", "Apache License, Version 2.0"),
     Template("Apache-2.0", "apache.org/licenses/LICENSE-2.0"),
-    Template("Zlib", ZLIB),
+    Template("Zlib", ZLIB, ZLIB_RESTRICTIONS),
+    Template("Zlib", ZLIB_DISCLAIMER + ZLIB, ZLIB_RESTRICTIONS),
     Template("BSL-1.0", "Boost Software License, Version 1.0"),
     Template("EPL-2.0", "Eclipse Public License 2.0"),
     Template("MPL-2.0", "Mozilla Public License, v. 2.0"),
@@ -107,8 +158,19 @@ _STATEMENTS = (
     ),
 )
 
-# Each license may also be stated by its identifier alone, in a tag as source files have it.
-TEMPLATES = _STATEMENTS + tuple(
+# Each of those licenses may also be stated by its identifier alone, in a tag as in source files.
+_TAGS = tuple(
     Template(identifier, f"SPDX-License-Identifier: {identifier}")
     for identifier in dict.fromkeys(each.license for each in _STATEMENTS)
 )
+
+# Texts that add one restriction to a permissive license, and would otherwise pass for it.
+_LOOKALIKES = (
+    Template("JSON", MIT + JSON_CLAUSE, MIT_DISCLAIMER),
+    *(
+        Template("BSD-4-Clause", BSD_TWO_CLAUSES + BSD_ADVERTISING_CLAUSE + last, BSD_DISCLAIMER)
+        for last in (BSD_THIRD_CLAUSE, BSD_AUTHOR_CLAUSE)
+    ),
+)
+
+TEMPLATES = _STATEMENTS + _TAGS + _LOOKALIKES

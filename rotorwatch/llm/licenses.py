@@ -41,6 +41,8 @@ _EXPRESSION = re.compile(
 )
 _TERM = re.compile(r"[\w.+-]+")
 _BLOCK_WORDS = 128
+# So many words of a license's ending in a row are a quotation, and not a stock legal phrase.
+_QUOTED_WORDS = 8
 _FINDING = pa.struct(
     {
         "license": pa.string(),
@@ -70,6 +72,10 @@ def scan_licenses(
     better ranked. Each known license of an SPDX expression, such as ``MIT OR Apache-2.0``, is a
     finding of its own; whether they apply together or as a choice is not reported.
 
+    Where a text goes on to quote the ``ending`` of a template, the finding reaches as far as the
+    quotation, and is compared with the whole license. Inserted terms and an unquoted rest may then
+    take its similarity below ``min_similarity``; only a decisive difference refuses it.
+
     Every template must hold one of the ``cues``. A null or empty text gets empty lists. Each row is
     scanned for itself, so ids, repeated rows and empty tables need no rule.
     """
@@ -127,6 +133,20 @@ def _normal(word: str) -> str:
     return word.lower().replace("licenc", "licens").removesuffix(".0")
 
 
+def _runs(words: list[str]) -> Iterator[tuple[str, ...]]:
+    return zip(*(words[shift:] for shift in range(_QUOTED_WORDS)))
+
+
+def _align(template: list[str], words: list[str], low: int, high: int) -> _Alignment:
+    matcher = SequenceMatcher(None, template, words[low:high], autojunk=False)
+    same = {a + i: low + b + i for a, b, n in matcher.get_matching_blocks() for i in range(n)}
+    quoted = set(same.values())
+    first, stop = min(quoted), max(quoted) + 1
+    missing = [word for place, word in enumerate(template) if place not in same]
+    added = [words[place] for place in range(first, stop) if place not in quoted]
+    return _Alignment(first, stop, missing, added)
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     raw = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     # A fast mode stores literals as they are. Coding them would hide the few bytes a notice saves.
@@ -148,6 +168,8 @@ class _Wording:
         versions = {word for word in self.words if word.removeprefix("v")[:1].isdigit()}
         self._essential = DECISIVE_WORDS | name | versions
         self._required = self._essential.intersection(self.words)
+        whole = Template(template.license, f"{template.text} {template.ending}")
+        self.whole = _Wording(whole) if template.ending else None
 
     def may_occur(self, present: set[str], min_similarity: float) -> bool:
         """Whether the template would stand if all words that are ``present`` were in its order."""
@@ -168,26 +190,43 @@ class _Wording:
             if anchor.size < min(2, len(self.words)):
                 continue
             origin = anchor.b - anchor.a
-            found = self._align(
-                words, max(low, origin - slack), min(high, origin + len(self.words) + slack)
-            )
-            if found.similarity >= min_similarity and self._is_harmless(found):
+            window = max(low, origin - slack), min(high, origin + len(self.words) + slack)
+            found = _align(self.words, words, *window)
+            if found.similarity >= min_similarity and self.is_harmless(found):
                 yield found
                 unread += [(low, found.first), (found.stop, high)]
             else:
                 unread += [(low, anchor.b), (anchor.b + anchor.size, high)]
 
-    def _align(self, words: list[str], low: int, high: int) -> _Alignment:
-        matcher = SequenceMatcher(None, self.words, words[low:high], autojunk=False)
-        same = {a + i: low + b + i for a, b, n in matcher.get_matching_blocks() for i in range(n)}
-        quoted = set(same.values())
-        first, stop = min(quoted), max(quoted) + 1
-        missing = [word for place, word in enumerate(self.words) if place not in same]
-        added = [words[place] for place in range(first, stop) if place not in quoted]
-        return _Alignment(first, stop, missing, added)
+    def quoted_ending(self, words: list[str], low: int) -> tuple[int, int] | None:
+        """Where the first quotation of the ending stops, in the whole license and in ``words``."""
+        ending = self.whole.words[len(self.words) :]
+        places = {run: place for place, run in enumerate(_runs(ending))}
+        for first, run in enumerate(_runs(words[low:]), low):
+            if run in places:
+                rest = ending[places[run] :]
+                following = words[first : first + 2 * len(rest)]
+                same = SequenceMatcher(None, rest, following, autojunk=False).get_matching_blocks()
+                # One or two words agree by chance with whatever follows the quotation.
+                a, b, size = [each for each in same if each.size > 2][-1]
+                return len(self.words) + places[run] + a + size, first + b + size
+        return None
+
+    def is_harmless(self, found: _Alignment) -> bool:
+        # Disclaimers add and drop "including but not limited to", which denies nothing.
+        missing, added = (
+            " ".join(words).replace("not limited", "").split()
+            for words in (found.missing, found.added)
+        )
+        return self._essential.isdisjoint(missing) and DECISIVE_WORDS.isdisjoint(added)
 
-    def _is_harmless(self, found: _Alignment) -> bool:
-        return self._essential.isdisjoint(found.missing) and DECISIVE_WORDS.isdisjoint(found.added)
+
+class _Confirmed(NamedTuple):
+    """A finding with its template. Of those that overlap, the lowest ``precedence`` stays."""
+
+    precedence: tuple[int, float]
+    finding: Finding
+    wording: _Wording
 
 
 class Scanner:
@@ -206,24 +245,43 @@ class Scanner:
         """The findings in ``text``, in the order in which they stand."""
         confirmed = [each for block in self._blocks(text) for each in self._confirm(block)]
         ranked = [*self._in_expressions(text), *_best_first(confirmed)]
-        claimed, findings = bytearray(len(text) if ranked else 0), []
-        for finding in ranked:
+        claimed, kept = bytearray(len(text) if ranked else 0), []
+        for _, finding, wording in ranked:
             if not any(claimed[finding.start : finding.end]):
                 claimed[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
+                kept.append((finding, wording))
+        findings, limit = [], len(text)
+        for finding, wording in sorted(kept, key=lambda each: -each[0].start):
+            if wording.whole:
+                finding, limit = self._completed(finding, wording, text, limit), finding.start
+            if finding and not _is_denied(text, finding.start):
                 findings.append(finding)
-        return sorted(
-            (each for each in findings if not _is_denied(text, each.start)),
-            key=lambda each: each.start,
-        )
+        return findings[::-1]
 
-    def _in_expressions(self, text: str) -> Iterator[Finding]:
+    def _completed(
+        self, opening: Finding, wording: _Wording, text: str, limit: int
+    ) -> Finding | None:
+        """``opening`` with what follows of its ending before ``limit``; none if that refuses it."""
+        block = list(_WORD.finditer(text, opening.start, limit))
+        words = [_normal(word[0]) for word in block]
+        ending = wording.quoted_ending(words, len(_WORD.findall(text, opening.start, opening.end)))
+        if not ending:
+            return opening
+        whole, (quoted, stop) = wording.whole, ending
+        found = _align(whole.words[:quoted], words, 0, stop)
+        if not whole.is_harmless(found):
+            return None
+        found = found._replace(missing=found.missing + whole.words[quoted:])
+        return self._finding(whole, found, block, words)
+
+    def _in_expressions(self, text: str) -> Iterator[_Confirmed]:
         """Each identifier of an SPDX expression forms a block of its own with the tag."""
         for expression in _EXPRESSION.finditer(text):
             tag = list(_WORD.finditer(text, *expression.span(1)))
             for term in list(_TERM.finditer(text, expression.end(1), expression.end()))[::2]:
                 block = [*tag, *_WORD.finditer(text, *term.span())]
-                for finding in _best_first(self._confirm(block)):
-                    yield finding._replace(start=term.start())
+                for each in _best_first(self._confirm(block)):
+                    yield each._replace(finding=each.finding._replace(start=term.start()))
 
     def _blocks(self, text: str) -> Iterator[list[re.Match]]:
         """The words near cues, in blocks that overlap enough to hold each statement whole."""
@@ -243,7 +301,15 @@ class Scanner:
         data = f" {' '.join(words)} ".encode() + bytes(64 + len(words))
         return (len(self._unaided(data)) - len(wording.compress(data))) / len(wording.data)
 
-    def _confirm(self, block: list[re.Match]) -> Iterator[tuple[tuple[int, float], Finding]]:
+    def _finding(
+        self, wording: _Wording, found: _Alignment, block: list[re.Match], words: list[str]
+    ) -> Finding:
+        span = block[found.first].start(), block[found.stop - 1].end()
+        # Only the statement is compressed, as zstandard skips ahead in unmatched text.
+        saving = self._saving(wording, words[found.first : found.stop])
+        return Finding(wording.license, *span, saving, found.similarity, found.missing, found.added)
+
+    def _confirm(self, block: list[re.Match]) -> Iterator[_Confirmed]:
         """The findings in one block, each after its precedence."""
         words = [_normal(word[0]) for word in block]
         present = set(words)
@@ -251,16 +317,13 @@ class Scanner:
             if not wording.may_occur(present, self._min_similarity):
                 continue
             for found in wording.alignments(words, self._min_similarity):
-                span = block[found.first].start(), block[found.stop - 1].end()
-                # Only the statement is compressed, as zstandard skips ahead in unmatched text.
-                saving = self._saving(wording, words[found.first : found.stop])
-                evidence = saving, found.similarity, found.missing, found.added
-                precedence = found.differing - found.agreeing, -saving
-                yield precedence, Finding(wording.license, *span, *evidence)
+                finding = self._finding(wording, found, block, words)
+                precedence = found.differing - found.agreeing, -finding.saving
+                yield _Confirmed(precedence, finding, wording)
 
 
-def _best_first(confirmed: Iterable[tuple[tuple[int, float], Finding]]) -> list[Finding]:
-    return [finding for _, finding in sorted(confirmed, key=lambda each: each[0])]
+def _best_first(confirmed: Iterable[_Confirmed]) -> list[_Confirmed]:
+    return sorted(confirmed, key=lambda each: each.precedence)
 
 
 def _is_denied(text: str, start: int) -> bool:

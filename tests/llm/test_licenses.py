@@ -6,7 +6,18 @@ import textwrap
 
 import pytest
 
-from rotorwatch.llm.license_texts import BSD_THIRD_CLAUSE, BSD_TWO_CLAUSES, MIT, TEMPLATES, Template
+from rotorwatch.llm.license_texts import (
+    BSD_ADVERTISING_CLAUSE,
+    BSD_DISCLAIMER,
+    BSD_THIRD_CLAUSE,
+    BSD_TWO_CLAUSES,
+    MIT,
+    MIT_DISCLAIMER,
+    TEMPLATES,
+    ZLIB,
+    ZLIB_RESTRICTIONS,
+    Template,
+)
 from rotorwatch.llm.licenses import CUES, MIN_SIMILARITY, Scanner, scan_licenses
 from rotorwatch.llm.queries import read_table, stated_licenses
 from tests.llm.corpora import assert_clashing_columns_kept, prose, with_clashing_columns
@@ -98,6 +109,47 @@ def test_the_exact_differences_are_reported():
     assert (found.missing, found.added) == (["the", "copyright", "holder"], ["acme", "ltd"])
 
 
+def test_every_whole_license_is_found_from_its_first_to_its_last_word():
+    wholes = [(each.license, each.text + each.ending) for each in TEMPLATES if each.ending]
+    found = scan(text := "".join(whole for _, whole in wholes))
+    assert wholes and {each.similarity for each in found} == {1.0}
+    assert [(each.license, text[each.start : each.end]) for each in found] == [
+        (license, whole.strip(".\n")) for license, whole in wholes
+    ]
+
+
+@pytest.mark.parametrize("repeats", [1, 200])
+def test_terms_added_after_the_opening_are_reported(repeats):
+    [found] = scan(MIT + "Users pay yearly fees. " * repeats + MIT_DISCLAIMER)
+    assert (found.missing, found.added) == ([], ["users", "pay", "yearly", "fees"] * repeats)
+    assert found.license == "MIT" and found.similarity < 1
+
+
+def test_a_license_that_breaks_off_in_its_ending_stands_with_the_rest_missing():
+    [found] = scan(MIT + MIT_DISCLAIMER.partition("IN NO EVENT")[0])
+    assert (found.license, found.missing[:3], found.added) == ("MIT", ["in", "no", "event"], [])
+
+
+@pytest.mark.parametrize(
+    "parts, licenses",
+    [
+        ([MIT, "The Software shall be used for Good, not Evil.", MIT_DISCLAIMER], ["JSON"]),
+        (
+            [BSD_TWO_CLAUSES, BSD_ADVERTISING_CLAUSE, BSD_THIRD_CLAUSE, BSD_DISCLAIMER],
+            ["BSD-4-Clause"],
+        ),
+        ([MIT, "Banks may not run it.", MIT_DISCLAIMER], []),
+        ([MIT, "The Software shall not be used for profit.", MIT_DISCLAIMER], []),
+        ([ZLIB, ZLIB_RESTRICTIONS.replace("must not claim", "may claim")], []),
+        ([MIT, "Or take the Apache License, Version 2.0.", MIT_DISCLAIMER], ["MIT", "Apache-2.0"]),
+        ([MIT, MIT_DISCLAIMER.replace("CLAIM,", "CLAIM, INCLUDING BUT NOT LIMITED TO")], ["MIT"]),
+    ],
+    ids=range(7),
+)
+def test_terms_after_the_opening_decide(parts, licenses):
+    assert [found.license for found in scan("".join(parts))] == licenses
+
+
 def test_the_query_finds_what_a_plain_search_finds(spark, small_fleet):
     marks = {"MIT License": "MIT", "Apache License": "Apache-2.0", "rights reserved": RESERVED}
     marks |= {"Public License, version 3": "GPL-3.0", "BY-NC 4.0": "CC-BY-NC-4.0"}
