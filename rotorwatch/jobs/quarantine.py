@@ -14,9 +14,10 @@ from rotorwatch.operators.readings import (
     has_time,
     with_event_date,
 )
-from rotorwatch.operators.skew import join_lookup
+from rotorwatch.operators.skew import join_lookup, sift
 from rotorwatch.quality.rejections import rejected_rows
 from rotorwatch.sources.dataset import FEED_SCHEMA
+from rotorwatch.sources.sinks import as_they_lie
 from rotorwatch.sources.store import Change, Table, TableStore, distinct_dates
 from rotorwatch.workspace import materialise
 
@@ -52,10 +53,11 @@ def replay_bad_times(store: TableStore, parse: Callable[[Column], Column]) -> Da
     is_restored = F.col("outcome") == "restored"
     restored = judged.where(is_restored).withColumnRenamed("received_at", "first_received")
     if dates := distinct_dates(restored, "event_date"):
-        readings = store.read(READINGS, dates).union(restored.select(READINGS.columns))
+        added = restored.select(READINGS.columns).hint("rebalance", "event_date")
+        readings = store.read(READINGS, dates).union(added)
         remaining = judged.where(~is_restored).withColumn("turbine_id", F.col("raw_id"))
         store.rewrite(
-            Change(READINGS, readings, dates),
+            Change(READINGS, readings, dates, as_they_lie),
             Change(QUARANTINE, _as_delivered(remaining), _UNREADABLE),
         )
     return judged
@@ -63,7 +65,7 @@ def replay_bad_times(store: TableStore, parse: Callable[[Column], Column]) -> Da
 
 def _with_outcome(rows: DataFrame, store: TableStore) -> DataFrame:
     keyed = rows.where(has_key())
-    stored = store.read(READINGS, distinct_dates(keyed, "event_date"))
+    stored, _ = sift(store.read(READINGS, distinct_dates(keyed, "event_date")), keyed, KEY)
     preference = F.struct(copy_rank(), "received_at", "timestamp", "raw_id")
     keys = (
         keyed.groupBy(*KEY)

@@ -8,20 +8,23 @@ speed, or never a direction).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotorwatch.functions.instants import utc_date
 from rotorwatch.functions.measures import finite, is_valid_direction, is_valid_power, is_valid_speed
+from rotorwatch.functions.names import unused_name
 from rotorwatch.operators.cleaning import turbines_without_wind, usable_readings, wind_counts
+from rotorwatch.operators.ranges import plan_ranges
 from rotorwatch.operators.readings import (
     KEY,
     RAW_COLUMNS,
+    copy_place,
     has_id,
     has_key,
     has_time,
-    keep_preferred_copy,
     standardise,
     with_keys,
 )
-from rotorwatch.operators.skew import join_lookup
-from rotorwatch.workspace import checkpoint, materialise
+from rotorwatch.operators.skew import join_lookup, row_salt
+from rotorwatch.workspace import checkpoint, materialise_dense
 
 
 def _key_defect() -> Column:
@@ -34,16 +37,38 @@ def _mark_windless(rows: DataFrame, counts: DataFrame) -> DataFrame:
     return join_lookup(rows, windless, "turbine_id", "left")
 
 
+def _with_place(keyed: DataFrame, place: str) -> DataFrame:
+    """Every copy, stored with a column ``place`` that is 1 for the preferred one alone.
+
+    The copies of a hot reading first compete in shares, so that only their winners meet in a task.
+    """
+    day, share = unused_name("day", keyed), unused_name("share", keyed)
+    dated = keyed.withColumn(day, utc_date("event_ts"))
+    ranges = plan_ranges(dated, [day, *KEY])
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return ranges.deal(rows).withColumn(place, copy_place(rows, day))
+
+    if not ranges.crowded:
+        return materialise_dense(placed(dated).drop(day))
+    dealt = F.pmod(row_salt(dated), F.lit(ranges.tasks))
+    hot = dated.where(ranges.is_crowded()).withColumn(share, dealt)
+    hot = materialise_dense(hot.withColumn(place, copy_place(hot, share)).drop(share))
+    winners, losers = hot.where(F.col(place) == 1).drop(place), hot.where(F.col(place) > 1)
+    contenders = dated.where(~ranges.is_crowded()).union(winners)
+    return materialise_dense(placed(contenders).union(losers).drop(day))
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Each rejected row with all its columns exactly as they were delivered, and its ``reason``.
 
-    Losing copies are found by an anti-join on a row number that is fixed by being written down.
-    Ranking the copies instead would bring all of one reading's copies into a single task.
+    ``raw`` is scanned more than once, and its keyed rows are shuffled and written down once.
     """
-    marks = {"raw_id": F.col("turbine_id"), "row_id": F.monotonically_increasing_id()}
-    parsed = materialise(with_keys(raw.withColumns(marks)))
-    kept = materialise(keep_preferred_copy(parsed.where(has_key())))
-    not_kept = parsed.join(kept.select("row_id").hint("merge"), "row_id", "left_anti")
+    parsed = with_keys(raw.withColumn("raw_id", F.col("turbine_id")))
+    place = unused_name("place", parsed)
+    copies = _with_place(parsed.where(has_key()), place)
+    kept = copies.where(F.col(place) == 1).drop(place)
+    not_kept = parsed.where(~has_key()).union(copies.where(F.col(place) > 1).drop(place))
 
     counts = usable_readings(kept).groupBy("turbine_id").agg(*wind_counts())
     reason = F.when(~is_valid_power(), "bad_power").otherwise(F.col("reason"))
