@@ -129,6 +129,13 @@ def test_a_sparse_join_equals_a_plain_one(crowded_spark, how):
     assert tuples(join_sparse(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
 
 
+def test_corrections_reach_the_cleaned_table_without_a_shuffle_by_date(spark, store, plans):
+    upkeep.load(store, frame(spark, FEED, ROWS))
+    upkeep.correct(store, frame(spark, CORRECTIONS, DELETE))
+    assert store.read(upkeep.TRACED).count() == 8
+    assert not scatters(plans["cleaned_measurements"], "event_date")
+
+
 def test_all_copies_of_a_hot_reading_but_the_best_are_rejected(any_spark):
     rows = [delivered("A", 1)] * 40 + [delivered("A", 1, power=2.0)] * 2 + [delivered("A", 2)]
     rejected = rejected_rows(frame(any_spark, FEED, rows))
