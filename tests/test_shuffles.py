@@ -136,6 +136,11 @@ def test_corrections_reach_the_cleaned_table_without_a_shuffle_by_date(spark, st
     assert not scatters(plans["cleaned_measurements"], "event_date")
 
 
+def test_a_backfill_stores_its_readings_from_one_shuffle(spark, store, plans):
+    upkeep.backfill(store, frame(spark, FEED, ROWS), date(2025, 6, 2), date(2025, 6, 2))
+    assert not scatters(plans["unique_readings"], "event_ts", "event_date")
+
+
 def test_all_copies_of_a_hot_reading_but_the_best_are_rejected(any_spark):
     rows = [delivered("A", 1)] * 40 + [delivered("A", 1, power=2.0)] * 2 + [delivered("A", 2)]
     rejected = rejected_rows(frame(any_spark, FEED, rows))
