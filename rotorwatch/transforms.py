@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 
 from rotorwatch.operators import cleaning, scoring
 from rotorwatch.operators.quantiles import planned_quantiles
-from rotorwatch.operators.readings import MEASURES, standardise
+from rotorwatch.operators.ranges import reduce_planned
+from rotorwatch.operators.readings import MEASURES
+from rotorwatch.operators.readings import standardise as standardise_with
 from rotorwatch.operators.skew import join_planned
 from rotorwatch.operators.summaries import summarise
 from rotorwatch.validation import require_columns
@@ -18,6 +20,11 @@ from rotorwatch.validation import require_columns
 __all__ = ["standardise", "clean", "summarise", "score_fleet"]
 
 
+def standardise(raw: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """One row per trimmed id and parsed instant. Values and extra columns pass unchanged."""
+    return standardise_with(raw, time_zone, reduce_planned)
+
+
 def clean(readings: DataFrame) -> DataFrame:
     """Keep valid power, and fill invalid wind values with the turbine's exact median.
 

@@ -141,6 +141,14 @@ def test_a_backfill_stores_its_readings_from_one_shuffle(spark, store, plans):
     assert not scatters(plans["unique_readings"], "event_ts", "event_date")
 
 
+def test_one_shuffle_for_all_branches_of_the_transform_chain(run):
+    scored = run("library_transform_chain")
+    assert len(scored.collect()) == 9
+    ran = plan_of(scored).partition("== Initial Plan ==")[0].splitlines()
+    shuffles = [line for line in ran if "Exchange" in line and "event_ts#" in line]
+    assert len([line for line in shuffles if "ReusedExchange" not in line]) == 1
+
+
 def test_all_copies_of_a_hot_reading_but_the_best_are_rejected(any_spark):
     rows = [delivered("A", 1)] * 40 + [delivered("A", 1, power=2.0)] * 2 + [delivered("A", 2)]
     rejected = rejected_rows(frame(any_spark, FEED, rows))
