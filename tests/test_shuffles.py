@@ -149,6 +149,11 @@ def test_one_shuffle_for_all_branches_of_the_transform_chain(run):
     assert len([line for line in shuffles if "ReusedExchange" not in line]) == 1
 
 
+def test_a_refresh_scores_the_stored_summary_where_it_lies(spark, store, plans):
+    incremental.refresh_anomalies(store, frame(spark, FEED, ROWS))
+    assert not scatters(plans["turbine_anomalies"], "period_date")
+
+
 def test_all_copies_of_a_hot_reading_but_the_best_are_rejected(any_spark):
     rows = [delivered("A", 1)] * 40 + [delivered("A", 1, power=2.0)] * 2 + [delivered("A", 2)]
     rejected = rejected_rows(frame(any_spark, FEED, rows))
