@@ -154,6 +154,20 @@ def test_a_refresh_scores_the_stored_summary_where_it_lies(spark, store, plans):
     assert not scatters(plans["turbine_anomalies"], "period_date")
 
 
+def test_an_upsert_shuffles_only_the_stored_readings_that_arrive_again(spark, store, monkeypatch):
+    incremental.upsert_readings(store, frame(spark, FEED, ROWS))
+    merge, shuffled = incremental.unique_readings, []
+
+    def counting(copies):
+        shuffled.append(copies.count())
+        return merge(copies)
+
+    monkeypatch.setattr(incremental, "unique_readings", counting)
+    incremental.upsert_readings(store, frame(spark, FEED, [delivered("A", 1, power=2.0)]))
+    assert shuffled == [2]
+    assert tuples(store.read(incremental.READINGS), "power_output_mw") == [(1.0,)] * 8 + [(2.0,)]
+
+
 def test_all_copies_of_a_hot_reading_but_the_best_are_rejected(any_spark):
     rows = [delivered("A", 1)] * 40 + [delivered("A", 1, power=2.0)] * 2 + [delivered("A", 2)]
     rejected = rejected_rows(frame(any_spark, FEED, rows))
