@@ -168,6 +168,11 @@ def test_an_upsert_shuffles_only_the_stored_readings_that_arrive_again(spark, st
     assert tuples(store.read(incremental.READINGS), "power_output_mw") == [(1.0,)] * 8 + [(2.0,)]
 
 
+def test_streamed_summaries_are_arranged_by_date_once_for_both_tables(run, plans):
+    assert run("stream_period_summary").count() == 6
+    assert not scatters(plans["turbine_summary"] + plans["provisional_summary"], "period_date")
+
+
 def test_all_copies_of_a_hot_reading_but_the_best_are_rejected(any_spark):
     rows = [delivered("A", 1)] * 40 + [delivered("A", 1, power=2.0)] * 2 + [delivered("A", 2)]
     rejected = rejected_rows(frame(any_spark, FEED, rows))
