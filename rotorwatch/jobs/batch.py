@@ -16,15 +16,22 @@ from pyspark.sql.types import StructType
 
 from rotorwatch.jobs.tables import ANOMALIES, CLEANED, SUMMARY, UPKEEP_TABLES
 from rotorwatch.operators.cleaning import clean
+from rotorwatch.operators.ranges import reduce_in_ranges
 from rotorwatch.operators.readings import RAW_COLUMNS, standardise, with_event_date
 from rotorwatch.operators.scoring import DEFAULT_THRESHOLD, score_fleet
 from rotorwatch.operators.summaries import summarise
 from rotorwatch.sources.exports import read_exports
 from rotorwatch.sources.files import Files, join_path
-from rotorwatch.sources.sinks import read_table, replace_table, require_format, require_writable
+from rotorwatch.sources.sinks import (
+    as_they_lie,
+    read_table,
+    replace_table,
+    require_format,
+    require_writable,
+)
 from rotorwatch.sources.store import TableStore
 from rotorwatch.validation import require_columns, require_positive, require_whole_hours
-from rotorwatch.workspace import scratch_scope
+from rotorwatch.workspace import materialise_dense, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -58,6 +65,11 @@ class JobTables(NamedTuple):
     anomalies: DataFrame
 
 
+def _cleaned(raw: DataFrame, zone: str) -> DataFrame:
+    readings = standardise(materialise_dense(raw), zone, reduce_in_ranges)
+    return with_event_date(clean(readings), zone)
+
+
 def write_stages(
     raw: DataFrame, output: str, settings: JobSettings = JobSettings(), run_id: str | None = None
 ) -> Iterator[DataFrame]:
@@ -68,7 +80,7 @@ def write_stages(
     """
     spark, zone, table_format = raw.sparkSession, settings.time_zone, settings.table_format
     stages = {
-        CLEANED: lambda rows: with_event_date(clean(standardise(rows, zone)), zone),
+        CLEANED: lambda rows: _cleaned(rows, zone),
         SUMMARY: lambda rows: summarise(rows, settings.window_hours, zone),
         ANOMALIES: lambda rows: score_fleet(rows, settings.threshold),
     }
@@ -90,9 +102,11 @@ def write_stages(
         if schema := progress["finished"].get(table.name):
             rows = read_table(spark, path, StructType.fromJson(schema), table_format)
         else:
+            # Only summarising takes the rows out of their order by date.
+            arrange = None if table is SUMMARY else as_they_lie
             with scratch_scope():
                 rows = replace_table(
-                    compute(rows), path, table.partition_by, table_format, table.sort_by
+                    compute(rows), path, table.partition_by, table_format, table.sort_by, arrange
                 )
             progress["finished"][table.name] = rows.schema.jsonValue()
             files.write_json(progress_path, progress)

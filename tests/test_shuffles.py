@@ -173,6 +173,11 @@ def test_streamed_summaries_are_arranged_by_date_once_for_both_tables(run, plans
     assert not scatters(plans["turbine_summary"] + plans["provisional_summary"], "period_date")
 
 
+def test_a_rerun_stores_cleaned_readings_from_one_shuffle(run, plans):
+    assert run("rerun_replaces_tables").isEmpty()
+    assert not scatters(plans["rows"] + plans["cleaned_measurements"], "event_ts", "event_date")
+
+
 def test_all_copies_of_a_hot_reading_but_the_best_are_rejected(any_spark):
     rows = [delivered("A", 1)] * 40 + [delivered("A", 1, power=2.0)] * 2 + [delivered("A", 2)]
     rejected = rejected_rows(frame(any_spark, FEED, rows))
