@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.measures import is_over_rated
 from rotorwatch.jobs.batch import write_tables
 from rotorwatch.jobs.tables import ANOMALIES, CLEANED, SUMMARY, UPKEEP_TABLES
-from rotorwatch.operators.readings import KEY, keyed_rows, with_event_date
+from rotorwatch.operators.ranges import reduce_in_ranges
+from rotorwatch.operators.readings import DATED_KEY, keyed_rows, with_event_date
 from rotorwatch.operators.register import with_rating
 from rotorwatch.quality.coverage import completeness
+from rotorwatch.sources.sinks import as_they_lie
 from rotorwatch.sources.store import Table, TableStore, distinct_dates
 from rotorwatch.workspace import scratch_folder, scratch_scope
 
@@ -44,6 +46,14 @@ def held(table: Table) -> Table:
     return table._replace(name=f"held_{table.name}")
 
 
+def _copies_per_reading(raw: DataFrame) -> DataFrame:
+    def added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*DATED_KEY).agg(F.sum("copies").alias("copies"))
+
+    copies = with_event_date(keyed_rows(raw)).select(*DATED_KEY, F.lit(1).alias("copies"))
+    return reduce_in_ranges(copies, DATED_KEY, added_up)
+
+
 def audit_dates(
     raw: DataFrame, cleaned: DataFrame, turbines: DataFrame, models: DataFrame
 ) -> DataFrame:
@@ -55,10 +65,10 @@ def audit_dates(
         return rows.groupBy("event_date").agg(share.alias(name))
 
     missing = per_date(completeness(cleaned, turbines), "missing_share", 1 - F.avg("completeness"))
-    repeated = 1 - F.count_distinct(*KEY) / F.count("*")
+    repeated = 1 - F.count("*") / F.sum("copies")
     return (
         per_date(with_rating(cleaned, turbines, models, "left"), "impossible_share", impossible)
-        .join(per_date(with_event_date(keyed_rows(raw)), "duplicate_share", repeated), "event_date")
+        .join(per_date(_copies_per_reading(raw), "duplicate_share", repeated), "event_date")
         .join(missing, "event_date", "left")
         .fillna({"missing_share": 1.0, "impossible_share": 0.0})
     )
@@ -81,8 +91,8 @@ def publish_passing_dates(
     for table, rows in zip((CLEANED, SUMMARY, ANOMALIES), tables):
         whole = table._replace(schema=rows.schema.toDDL())
         passes = F.col(table.partition_column).isin(passing)
-        store.overwrite(held(whole), rows.where(~passes))
-        store.overwrite(whole, rows.where(passes))
+        store.overwrite(held(whole), rows.where(~passes), as_they_lie)
+        store.overwrite(whole, rows.where(passes), as_they_lie)
 
 
 def gate_report(store: TableStore) -> DataFrame:

@@ -178,6 +178,12 @@ def test_a_rerun_stores_cleaned_readings_from_one_shuffle(run, plans):
     assert not scatters(plans["rows"] + plans["cleaned_measurements"], "event_ts", "event_date")
 
 
+def test_the_gate_audits_and_publishes_without_scattering_readings(run, plans):
+    assert tuples(run("gated_publish_job"), "duplicate_share") == [(0.0,), (0.0,)]
+    assert not scatters(plans["date_audit"], "event_ts")
+    assert not scatters(plans["held_cleaned_measurements"], "event_date")
+
+
 def test_all_copies_of_a_hot_reading_but_the_best_are_rejected(any_spark):
     rows = [delivered("A", 1)] * 40 + [delivered("A", 1, power=2.0)] * 2 + [delivered("A", 2)]
     rejected = rejected_rows(frame(any_spark, FEED, rows))
