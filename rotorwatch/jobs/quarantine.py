@@ -19,12 +19,13 @@ from rotorwatch.quality.rejections import rejected_rows
 from rotorwatch.sources.dataset import FEED_SCHEMA
 from rotorwatch.sources.sinks import as_they_lie
 from rotorwatch.sources.store import Change, Table, TableStore, distinct_dates
-from rotorwatch.workspace import materialise
+from rotorwatch.workspace import materialise, scratch_scope
 
 QUARANTINE = Table("quarantine", f"{FEED_SCHEMA}, reason string", "reason")
 _UNREADABLE = ["bad_time"]
 
 
+@scratch_scope()
 def store_rejected(store: TableStore, raw: DataFrame) -> DataFrame:
     """Replace the quarantine by the rows that cleaning drops from ``raw``, and return them."""
     return _with_unit(store.overwrite(QUARANTINE, _as_delivered(rejected_rows(raw))))

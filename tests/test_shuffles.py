@@ -190,3 +190,10 @@ def test_all_copies_of_a_hot_reading_but_the_best_are_rejected(any_spark):
     expected = [("duplicate", 1.0)] * 40 + [("duplicate", 2.0)]
     assert tuples(rejected, "reason", "power_output_mw") == expected
     assert "LeftAnti" not in plan_of(rejected)
+
+
+def test_storing_the_quarantine_leaves_no_copy_of_the_feed_behind(spark, run):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rows"))
+    run("rejected_readings")
+    assert set(shared.glob("*/rows")) == before
