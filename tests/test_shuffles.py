@@ -197,3 +197,8 @@ def test_storing_the_quarantine_leaves_no_copy_of_the_feed_behind(spark, run):
     before = set(shared.glob("*/rows"))
     run("rejected_readings")
     assert set(shared.glob("*/rows")) == before
+
+
+def test_corrected_readings_are_stored_and_rewritten_where_they_lie(run, plans):
+    assert run("apply_corrections").count() == 8
+    assert not scatters(plans[corrections.CORRECTED.name], "event_ts", "event_date")
