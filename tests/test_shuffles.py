@@ -202,3 +202,8 @@ def test_storing_the_quarantine_leaves_no_copy_of_the_feed_behind(spark, run):
 def test_corrected_readings_are_stored_and_rewritten_where_they_lie(run, plans):
     assert run("apply_corrections").count() == 8
     assert not scatters(plans[corrections.CORRECTED.name], "event_ts", "event_date")
+
+
+def test_a_restart_scores_the_stored_summary_where_it_lies(run, plans):
+    assert run("restart_after_stop").count() == 6
+    assert not scatters(plans["turbine_anomalies"], "period_date")
