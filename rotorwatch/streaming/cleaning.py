@@ -5,12 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.jobs.tables import MEDIANS, READING_FIELDS
 from rotorwatch.operators.cleaning import fill_wind, lacks_wind, usable_readings, wind_medians
+from rotorwatch.operators.ranges import reduce_in_ranges
 from rotorwatch.operators.readings import RAW_COLUMNS, standardise
 from rotorwatch.sources.arrivals import Arrivals
+from rotorwatch.sources.sinks import as_they_lie
 from rotorwatch.sources.store import Table, TableStore
 from rotorwatch.streaming.runner import start_stream
 from rotorwatch.streaming.unique import record_first_arrivals
-from rotorwatch.workspace import materialise, scratch_scope
+from rotorwatch.workspace import materialise_dense, scratch_scope
 
 CLEANED_ARRIVALS = Table(
     "cleaned_arrivals", f"{READING_FIELDS}, was_filled boolean, event_date date", "event_date"
@@ -26,7 +28,8 @@ def prepare(history: DataFrame, store: TableStore) -> None:
     if store.has_receipt("history"):
         return
     with scratch_scope():
-        usable = materialise(usable_readings(standardise(history.select(*RAW_COLUMNS))))
+        readings = standardise(history.select(*RAW_COLUMNS), reducer=reduce_in_ranges)
+        usable = materialise_dense(usable_readings(readings))
         store.overwrite(MEDIANS, wind_medians(usable))
         record_first_arrivals(store, history, _HISTORY_BATCH)
     store.add_receipt("history")
@@ -38,6 +41,6 @@ def start(feed: Arrivals, store: TableStore, every: str | None = None) -> Stream
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         usable = usable_readings(record_first_arrivals(store, batch, batch_id))
         cleaned = fill_wind(usable.withColumn("was_filled", lacks_wind()), store.read(MEDIANS))
-        store.append(CLEANED_ARRIVALS, cleaned, batch_id)
+        store.append(CLEANED_ARRIVALS, cleaned, batch_id, as_they_lie)
 
     return start_stream(feed, store, "cleaning", write_batch, every)

@@ -207,3 +207,8 @@ def test_corrected_readings_are_stored_and_rewritten_where_they_lie(run, plans):
 def test_a_restart_scores_the_stored_summary_where_it_lies(run, plans):
     assert run("restart_after_stop").count() == 6
     assert not scatters(plans["turbine_anomalies"], "period_date")
+
+
+def test_cleaned_arrivals_are_appended_without_a_shuffle(run, plans):
+    assert run("stream_clean_readings", live_from=date(2025, 6, 1)).count() == 9
+    assert not scatters(plans["cleaned_arrivals"], "event_date")
