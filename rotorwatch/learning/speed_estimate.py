@@ -10,14 +10,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.instants import HOUR, floor_to
 from rotorwatch.functions.measures import MAX_WIND_SPEED
 from rotorwatch.functions.statistics import clamp
 from rotorwatch.learning.median_curves import Axis, apply_curves, fit_curves
 from rotorwatch.operators.readings import KEY
 from rotorwatch.operators.skew import join_lookup
 from rotorwatch.quality.repair import peer_speeds
-from rotorwatch.workspace import checkpoint, materialise
+from rotorwatch.workspace import checkpoint, materialise_dense
 
 _POWER = Axis("power_output_mw", step=0.05, limit=20.0)
 # Ridge penalty, in (m/s)^2, that pulls the share of a rarely seen level towards one half.
@@ -28,13 +27,10 @@ def estimate_speeds(cleaned: DataFrame, turbines: DataFrame, train_before: datet
     """Learn from the readings before ``train_before``, and estimate the speed of all later ones."""
     is_training = (F.col("event_ts") < train_before) & F.col("wind_speed").isNotNull()
     curves = checkpoint(fit_curves(cleaned.where(is_training), turbines, _POWER, "wind_speed"))
-    by_power = apply_curves(cleaned, turbines, curves, _POWER, "curve_speed")
-    clues = materialise(
-        join_lookup(
-            by_power.withColumn("hour_start", floor_to("event_ts", HOUR)),
-            peer_speeds(cleaned, turbines).select("turbine_id", "hour_start", "peer_speed"),
-            ["turbine_id", "hour_start"],
-        ).select(*KEY, "wind_speed", "curve", "knot", "curve_speed", "peer_speed")
+    with_peers = peer_speeds(cleaned, turbines, per_reading=True)
+    by_power = apply_curves(with_peers, turbines, curves, _POWER, "curve_speed")
+    clues = materialise_dense(
+        by_power.select(*KEY, "wind_speed", "curve", "knot", "curve_speed", "peer_speed")
     )
 
     pull = F.col("peer_speed") - F.col("curve_speed")

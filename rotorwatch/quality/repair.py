@@ -10,6 +10,7 @@ from rotorwatch.functions.measures import is_valid_power, is_valid_speed
 from rotorwatch.operators.cleaning import aggregate_cleaned
 from rotorwatch.operators.readings import KEY
 from rotorwatch.operators.register import with_registered
+from rotorwatch.operators.site_hours import site_hours, with_site_hour
 from rotorwatch.operators.skew import join_lookup
 from rotorwatch.operators.timeline import look_around
 from rotorwatch.validation import require_whole_hours
@@ -39,33 +40,36 @@ def interpolate_speed(cleaned: DataFrame, max_span: timedelta = 6 * HOUR) -> Dat
     )
 
 
-def peer_speeds(readings: DataFrame, turbines: DataFrame) -> DataFrame:
+def peer_speeds(readings: DataFrame, turbines: DataFrame, per_reading: bool = False) -> DataFrame:
     """For each turbine and hour with a reading, its ``own_speed`` and the rest of its site's.
 
     ``peer_speed`` is the mean of the hourly means of ``peer_count`` turbines, or null without any.
     It comes from the site's total less the turbine's own part, so no pairs are formed.
-    ``unmeasured`` counts the turbine's own readings in that hour that lack a valid speed.
+    ``unmeasured`` counts the turbine's own readings in that hour that lack a valid speed. With
+    ``per_reading`` these columns are added to every reading, which spares joining them back.
     """
-    hourly = readings.groupBy("turbine_id", floor_to("event_ts", HOUR).alias("hour_start")).agg(
-        F.avg(F.when(is_valid_speed(), F.col("wind_speed"))).alias("own_speed"),
-        F.count_if(~is_valid_speed()).alias("unmeasured"),
+    by_hour, kept = (
+        (with_site_hour, readings.columns) if per_reading else (site_hours, ["turbine_id"])
     )
-    hourly = with_registered(materialise(hourly), turbines, "site_id")
     # Decimals add and subtract exactly, so no trace of a turbine's own speed stays in its peers'.
     own_speed = F.col("own_speed").cast("decimal(18,15)")
-    sites = (
-        hourly.dropna(subset=["site_id", "own_speed"])
-        .groupBy("site_id", "hour_start")
-        .agg(F.count("*").alias("site_count"), F.sum(own_speed).alias("site_total"))
+    own_count = F.col("own_speed").isNotNull().cast("int")
+    hourly = by_hour(
+        with_registered(readings, turbines, "site_id"),
+        own={
+            "own_speed": F.avg(F.when(is_valid_speed(), F.col("wind_speed"))),
+            "unmeasured": F.count(F.when(~is_valid_speed(), True)),
+        },
+        summed={"site_count": own_count, "site_total": own_speed},
     )
-    peer_count = F.col("site_count") - F.col("own_speed").isNotNull().cast("int")
+    peer_count = F.coalesce(F.col("site_count") - own_count, F.lit(0))
     peer_total = F.coalesce(F.col("site_total") - own_speed, "site_total").cast("double")
-    return join_lookup(hourly, sites, ["site_id", "hour_start"], "left").select(
-        "turbine_id",
+    return hourly.select(
+        *kept,
         "hour_start",
         "own_speed",
         "unmeasured",
-        F.coalesce(peer_count, F.lit(0)).alias("peer_count"),
+        peer_count.alias("peer_count"),
         F.try_divide(peer_total, peer_count).alias("peer_speed"),
     )
 

@@ -212,3 +212,20 @@ def test_a_restart_scores_the_stored_summary_where_it_lies(run, plans):
 def test_cleaned_arrivals_are_appended_without_a_shuffle(run, plans):
     assert run("stream_clean_readings", live_from=date(2025, 6, 1)).count() == 9
     assert not scatters(plans["cleaned_arrivals"], "event_date")
+
+
+def test_each_reading_gets_the_speed_of_its_peers_with_each_turbine_counted_once(any_spark):
+    speeds = {"A": [2.0] * 11 + [14.0], "B": [5.0], "C": [None], "ALONE": [9.0], "APART": [1.0]}
+    rows = [
+        (name, hour(place / 60), speed, 90.0, 1.0)
+        for name, series in speeds.items()
+        for place, speed in enumerate(series)
+    ]
+    peers = peer_speeds(frame(any_spark, READINGS, rows), register(any_spark, *"ABC"), True)
+    assert tuples(peers, "turbine_id", "peer_count", "peer_speed") == [
+        *[("A", 1, 5.0)] * 12,
+        ("ALONE", 0, None),
+        ("APART", 0, None),
+        ("B", 1, 3.0),
+        ("C", 2, 4.0),
+    ]
