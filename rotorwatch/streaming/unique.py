@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.jobs.tables import READING_FIELDS
+from rotorwatch.operators.ranges import reduce_in_ranges
 from rotorwatch.operators.readings import KEY, keep_preferred_copy, keyed_rows, with_event_date
 from rotorwatch.sources.arrivals import Arrivals
+from rotorwatch.sources.sinks import as_they_lie
 from rotorwatch.sources.store import Table, TableStore, distinct_dates
 from rotorwatch.streaming.runner import start_stream
-from rotorwatch.workspace import materialise
+from rotorwatch.workspace import materialise_dense
 
 FIRST_ARRIVALS = Table(
     "first_arrivals",
@@ -24,13 +26,14 @@ def record_first_arrivals(store: TableStore, raw: DataFrame, batch_id: int) -> D
     Among copies in the batch the earliest arrival wins, and then the usual preference, which
     ``dropDuplicates`` could not promise.
     """
-    arrived = materialise(with_event_date(keyed_rows(raw)))
+    arrived = materialise_dense(with_event_date(keyed_rows(raw)))
     dates = distinct_dates(arrived, "event_date")
     known = store.read_before(FIRST_ARRIVALS, batch_id, dates).select(*KEY)
     # A stored key competes as a copy that always wins, so one shuffle settles both kinds of repeat.
     copies = arrived.unionByName(known.withColumn("stored", F.lit(True)), allowMissingColumns=True)
-    winners = keep_preferred_copy(copies, prefer=[F.desc("stored"), F.asc("received_at")])
-    store.append(FIRST_ARRIVALS, winners.where(F.col("stored").isNull()), batch_id)
+    earliest = [F.desc("stored"), F.asc("received_at")]
+    winners = keep_preferred_copy(copies, prefer=earliest, reducer=reduce_in_ranges)
+    store.append(FIRST_ARRIVALS, winners.where(F.col("stored").isNull()), batch_id, as_they_lie)
     return store.read_batch(FIRST_ARRIVALS, batch_id, dates)
 
 

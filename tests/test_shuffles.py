@@ -229,3 +229,8 @@ def test_each_reading_gets_the_speed_of_its_peers_with_each_turbine_counted_once
         ("B", 1, 3.0),
         ("C", 2, 4.0),
     ]
+
+
+def test_first_arrivals_are_appended_from_one_shuffle(run, plans):
+    assert run("stream_unique_readings").count() == 9
+    assert not scatters(plans["first_arrivals"], "event_ts", "event_date")
