@@ -5,14 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.instants import DAY, HOUR, floor_to, micros, micros_between, utc_date
+from rotorwatch.functions.instants import DAY, micros, micros_between, utc_date
 from rotorwatch.functions.measures import MAX_LOAD_RATIO, MIN_STEADINESS
 from rotorwatch.operators.cleaning import aggregate_cleaned
 from rotorwatch.operators.readings import KEY
 from rotorwatch.operators.register import with_rating, with_registered, with_site
-from rotorwatch.operators.skew import join_lookup
+from rotorwatch.operators.site_hours import site_hours
 from rotorwatch.quality.repair import peer_speeds
-from rotorwatch.workspace import materialise
 
 KILOWATTS_PER_MEGAWATT = 1000
 
@@ -79,24 +78,18 @@ def vane_offsets(cleaned: DataFrame, turbines: DataFrame, min_peers: int = 2) ->
     site's sum less its own. ``consistency``, from 0 to 1, tells a fixed misalignment from noise.
     """
     angle = F.radians("wind_direction")
-    hourly = cleaned.dropna(subset="wind_direction").groupBy(
-        "turbine_id", floor_to("event_ts", HOUR).alias("hour_start")
-    )
-    vectors = hourly.agg(F.avg(F.sin(angle)).alias("east"), F.avg(F.cos(angle)).alias("north"))
-    vectors = with_site(materialise(vectors), turbines)
-    sites = vectors.groupBy("site_id", "hour_start").agg(
-        F.count("*").alias("site_count"),
-        F.sum("east").alias("site_east"),
-        F.sum("north").alias("site_north"),
+    vectors = site_hours(
+        with_site(cleaned.dropna(subset="wind_direction"), turbines),
+        own={"east": F.avg(F.sin(angle)), "north": F.avg(F.cos(angle))},
+        summed={"site_count": F.lit(1), "site_east": F.col("east"), "site_north": F.col("north")},
     )
 
     own = F.col("east"), F.col("north")
     peers = F.col("site_east") - F.col("east"), F.col("site_north") - F.col("north")
     offset = F.atan2(*own) - F.atan2(*peers)
     mean_offset = F.avg(F.sin(offset)), F.avg(F.cos(offset))
-    with_peers = sites.where(F.col("site_count") > min_peers)
     return (
-        join_lookup(vectors, with_peers, ["site_id", "hour_start"])
+        vectors.where(F.col("site_count") > min_peers)
         .where(F.least(F.hypot(*own), F.hypot(*peers)) >= MIN_STEADINESS)
         .groupBy("turbine_id", "site_id")
         .agg(

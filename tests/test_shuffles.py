@@ -234,3 +234,9 @@ def test_each_reading_gets_the_speed_of_its_peers_with_each_turbine_counted_once
 def test_first_arrivals_are_appended_from_one_shuffle(run, plans):
     assert run("stream_unique_readings").count() == 9
     assert not scatters(plans["first_arrivals"], "event_ts", "event_date")
+
+
+def test_vanes_are_compared_without_storing_or_scattering_their_hours(run, plans):
+    offsets = run("wind_vane_offsets")
+    assert values(offsets, "compared_hours") == [3, 3, 3]
+    assert not scatters([plan_of(offsets), *plans["checkpoint"]], "hour_start")
