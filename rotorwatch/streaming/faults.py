@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rotorwatch.functions.instants import DAY, HOUR, floor_to, period_starts, shift, utc_date
 from rotorwatch.jobs.tables import READING_FIELDS
 from rotorwatch.operators.service import fault_tickets
-from rotorwatch.operators.skew import join_lookup
+from rotorwatch.operators.skew import join_sparse
 from rotorwatch.sources.arrivals import Arrivals
 from rotorwatch.sources.store import Table, TableStore, distinct_dates
 from rotorwatch.streaming.runner import start_stream
@@ -51,7 +51,7 @@ def start(
     def pairs(readings: DataFrame, some_faults: DataFrame) -> DataFrame:
         hourly = readings.withColumn("hour_start", floor_to("event_ts", HOUR))
         return (
-            join_lookup(hourly, by_hour(some_faults), ["turbine_id", "hour_start"])
+            join_sparse(hourly, by_hour(some_faults), ["turbine_id", "hour_start"])
             .where(F.col("event_ts") >= shift("opened_at", -lead_up))
             .where(F.col("event_ts") < F.col("opened_at"))
         )

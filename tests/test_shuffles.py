@@ -240,3 +240,11 @@ def test_vanes_are_compared_without_storing_or_scattering_their_hours(run, plans
     offsets = run("wind_vane_offsets")
     assert values(offsets, "compared_hours") == [3, 3, 3]
     assert not scatters([plan_of(offsets), *plans["checkpoint"]], "hour_start")
+
+
+def test_readings_are_sifted_before_they_meet_faults_too_many_to_broadcast(
+    crowded_spark, run, plans
+):
+    context = run("stream_fault_context", crowded_spark)
+    assert tuples(context, *KEY) == [("A", hour(1)), ("A", hour(2))]
+    assert "bit_or" in "".join(plans["fault_context"])
