@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.anomalies import degradation, follow_up, history, peers, robust, tickets, trends
 from rotorwatch.functions.instants import HOUR, micros, micros_between
+from rotorwatch.operators.ranges import reduce_in_ranges
 from rotorwatch.operators.readings import keep_preferred_copy
 from rotorwatch.operators.scoring import score_fleet
 from rotorwatch.operators.summaries import clean_and_summarise, summarise
 from rotorwatch.plans.inputs import Fleet
-from rotorwatch.workspace import checkpoint, materialise
+from rotorwatch.workspace import checkpoint, materialise_dense
 
 
 def model_baseline_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +108,11 @@ def late_data_restatement(
     spark: SparkSession, data_dir: str, on_time: timedelta = 48 * HOUR
 ) -> DataFrame:
     """The summaries and flags that change once rows more than 48 hours late are counted."""
-    keyed = materialise(Fleet(spark, data_dir).keyed().drop("source_file"))
+    keyed = materialise_dense(Fleet(spark, data_dir).keyed().drop("source_file"))
 
     def scores(rows: DataFrame) -> DataFrame:
-        return score_fleet(checkpoint(clean_and_summarise(keep_preferred_copy(rows))))
+        readings = keep_preferred_copy(rows, reducer=reduce_in_ranges)
+        return score_fleet(checkpoint(clean_and_summarise(readings)))
 
     punctual = keyed.where(micros_between("event_ts", "received_at") <= micros(on_time))
     return follow_up.restatements(old=scores(punctual), new=scores(keyed))

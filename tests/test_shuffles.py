@@ -248,3 +248,8 @@ def test_readings_are_sifted_before_they_meet_faults_too_many_to_broadcast(
     context = run("stream_fault_context", crowded_spark)
     assert tuples(context, *KEY) == [("A", hour(1)), ("A", hour(2))]
     assert "bit_or" in "".join(plans["fault_context"])
+
+
+def test_a_restatement_summarises_readings_where_they_were_deduplicated(run, plans):
+    assert run("late_data_restatement").isEmpty()
+    assert not scatters(plans["checkpoint"], "event_ts")
