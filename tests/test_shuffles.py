@@ -253,3 +253,8 @@ def test_readings_are_sifted_before_they_meet_faults_too_many_to_broadcast(
 def test_a_restatement_summarises_readings_where_they_were_deduplicated(run, plans):
     assert run("late_data_restatement").isEmpty()
     assert not scatters(plans["checkpoint"], "event_ts")
+
+
+def test_hourly_summaries_are_pooled_and_stored_from_one_shuffle(run, plans):
+    assert tuples(run("retention_downsample"), "tier") == [("hourly",)] * 9
+    assert not scatters(plans["hourly_power"] + plans["cleaned_measurements"], "event_date")
