@@ -19,7 +19,7 @@ from rotorwatch.operators.readings import KEY, MEASURES
 from rotorwatch.operators.register import with_registered
 from rotorwatch.operators.skew import join_stored
 from rotorwatch.operators.timeline import look_around
-from rotorwatch.workspace import checkpoint, materialise
+from rotorwatch.workspace import checkpoint, materialise_dense
 
 # A reading is compared with the one before only if that is at most this old.
 MAX_STEP = 3 * HOUR
@@ -63,7 +63,7 @@ def score_readings(cleaned: DataFrame, turbines: DataFrame) -> DataFrame:
     is_recent = micros_between("previous.event_ts", "event_ts") <= micros(MAX_STEP)
     readings = with_registered(cleaned.select(*KEY, *MEASURES), turbines, "model_code")
     views = _views()
-    placed = materialise(
+    placed = materialise_dense(
         look_around(readings, ["turbine_id"], max_before=previous)
         .withColumn("previous", F.when(is_recent, F.col("previous")))
         .select(*KEY, *MEASURES, *(_place(name, *view).alias(name) for name, view in views.items()))

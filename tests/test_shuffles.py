@@ -258,3 +258,9 @@ def test_a_restatement_summarises_readings_where_they_were_deduplicated(run, pla
 def test_hourly_summaries_are_pooled_and_stored_from_one_shuffle(run, plans):
     assert tuples(run("retention_downsample"), "tier") == [("hourly",)] * 9
     assert not scatters(plans["hourly_power"] + plans["cleaned_measurements"], "event_date")
+
+
+def test_the_readings_to_be_scored_are_kept_in_dense_files(run):
+    scores = run("unusual_reading_scores")
+    assert scores.count() == 9
+    assert {name.rsplit(".", 2)[1] for name in scores.inputFiles()} == {dense.CODEC}
