@@ -47,7 +47,7 @@ def stored_range_summary(
 ) -> DataFrame:
     """Store the cleaned readings, and summarise one week from just its partitions."""
     store = Fleet(spark, data_dir).scratch_store()
-    stored = store.overwrite(CLEANED, clean_readings(spark, data_dir))
+    stored = store.overwrite(CLEANED, clean_readings(spark, data_dir), as_they_lie)
     return range_summary(stored, first, last)
 
 

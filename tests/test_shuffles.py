@@ -264,3 +264,9 @@ def test_the_readings_to_be_scored_are_kept_in_dense_files(run):
     scores = run("unusual_reading_scores")
     assert scores.count() == 9
     assert {name.rsplit(".", 2)[1] for name in scores.inputFiles()} == {dense.CODEC}
+
+
+def test_a_range_is_summarised_from_readings_that_were_stored_without_a_shuffle(run, plans):
+    summary = run("stored_range_summary", first=date(2025, 6, 2), last=date(2025, 6, 2))
+    assert values(summary, "reading_count") == [2, 2, 2]
+    assert not scatters(plans["cleaned_measurements"], "event_date")
