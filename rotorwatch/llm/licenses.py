@@ -1,10 +1,11 @@
 """Finding license statements by conditional compression.
 
-The blocks around legal cue words are aligned, word by word, with every template of which they hold
-enough words. A statement stands only if its exact differences are few and harmless. It compresses
-much better once the compressor has seen the template as a raw zstandard dictionary, and the bytes
-saved rank the templates that fit equally well. Compression never rules a template out: it cannot
-tell "may" from "may not", and may save nothing on a short notice.
+A block of text compresses much better once the compressor has seen a template that it repeats. The
+blocks around legal cue words are therefore compressed with every template as a raw zstandard
+dictionary, and the templates that save enough are ranked by their saving. Words are spelled as
+codes of one length for this, so that "CC BY 4.0" saves as surely as long words do. Compression
+cannot tell "may" from "may not", so each winner is then aligned with the block word by word, and
+stands only if its exact differences are few and harmless.
 
 Every document is scanned on its own, without a shuffle, and only those with a cue leave the JVM.
 """
@@ -12,6 +13,7 @@ Every document is scanned on its own, without a shuffle, and only those with a c
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,6 +43,9 @@ _EXPRESSION = re.compile(
 )
 _TERM = re.compile(r"[\w.+-]+")
 _BLOCK_WORDS = 128
+_CODE_BYTES = 24
+# A code found in the dictionary saves its length less some four bytes; this leaves a wide margin.
+_LEAST_SAVING_PER_WORD = 14
 # So many words of a license's ending in a row are a quotation, and not a stock legal phrase.
 _QUOTED_WORDS = 8
 _FINDING = pa.struct(
@@ -156,28 +161,45 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 
 
+def _code(word: str) -> bytes:
+    return blake2b(word.encode(), digest_size=_CODE_BYTES).digest()
+
+
+def _block_compressor(words: Sequence[str]) -> zstandard.ZstdCompressor:
+    dictionary = b"".join(map(_code, ["", *words, ""]))
+    raw = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+    # The faster strategies skip ahead in unmatched text, and would pass over a short notice.
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_BTOPT,
+        target_length=_CODE_BYTES // 2,
+        min_match=6,
+        search_log=6,
+        hash_log=14,
+        chain_log=16,
+        window_log=20,
+    )
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
+
+
 class _Wording:
-    """A template as words, with a compressor that has seen them."""
+    """A template as words, with compressors that have seen them as text and as codes."""
 
     def __init__(self, template: Template):
         self.license = template.license
         self.words = [_normal(word) for word in _WORD.findall(template.text)]
         self.data = " ".join(self.words).encode()
         self.compress = _compressor(b" " + self.data + b" ").compress
+        self.compress_block = _block_compressor(self.words).compress
         name = {_normal(word) for word in _WORD.findall(template.license)}
         versions = {word for word in self.words if word.removeprefix("v")[:1].isdigit()}
         self._essential = DECISIVE_WORDS | name | versions
-        self._required = self._essential.intersection(self.words)
         whole = Template(template.license, f"{template.text} {template.ending}")
         self.whole = _Wording(whole) if template.ending else None
 
-    def may_occur(self, present: set[str], min_similarity: float) -> bool:
-        """Whether the template would stand if all words that are ``present`` were in its order."""
-        if not self._required <= present:
-            return False
-        missing = [word for word in self.words if word not in present]
-        at_best = _Alignment(0, len(self.words) - len(missing), missing, [])
-        return at_best.agreeing > 0 and at_best.similarity >= min_similarity
+    def least_saving(self, min_similarity: float) -> int:
+        """The bytes saved on a block that lacks as many words as ``min_similarity`` allows."""
+        missing = int(round(len(self.words) * (2 - 2 * min_similarity) / (2 - min_similarity), 6))
+        return _LEAST_SAVING_PER_WORD * max(1, len(set(self.words)) - missing)
 
     def alignments(self, words: list[str], min_similarity: float) -> Iterator[_Alignment]:
         """Every stretch of ``words`` that says what the template says, longest quotation first."""
@@ -236,6 +258,9 @@ class Scanner:
         self._wordings = [_Wording(template) for template in templates]
         self._cues, self._min_similarity = re.compile(cues), min_similarity
         self._unaided = _compressor(bytes(8)).compress
+        self._unaided_block = _block_compressor([]).compress
+        self._codes = {word: _code(word) for each in self._wordings for word in each.words}
+        self._least_savings = [each.least_saving(min_similarity) for each in self._wordings]
         self._overlap = 2 * max((len(each.words) for each in self._wordings), default=0)
         # No word of a template is further from a cue. Twice that allows for indented comments.
         gaps = (len(gap) for each in templates for gap in self._cues.split(each.text) if gap)
@@ -295,6 +320,19 @@ class Scanner:
             for first in range(0, max(1, len(words) - self._overlap), _BLOCK_WORDS):
                 yield words[first : first + _BLOCK_WORDS + self._overlap]
 
+    def _winners(self, words: list[str]) -> list[_Wording]:
+        """The templates that shorten a block enough, by their saving per word, best first."""
+        # A word of no template costs the same under every dictionary, so it needs no code.
+        codes = b"".join(self._codes.get(word, b"") for word in words)
+        data = codes + bytes(64 + len(codes) // 32)
+        unaided = len(self._unaided_block(data))
+        savings = {
+            wording: saved / len(wording.words)
+            for wording, least in zip(self._wordings, self._least_savings)
+            if (saved := unaided - len(wording.compress_block(data))) >= least
+        }
+        return sorted(savings, key=savings.get, reverse=True)
+
     def _saving(self, wording: _Wording, words: list[str]) -> float:
         """The bytes that a template saves on the ``words`` of a statement, per byte of its own."""
         # zstandard gives up on a block that hardly shrinks, so each gets a tail that does.
@@ -312,10 +350,7 @@ class Scanner:
     def _confirm(self, block: list[re.Match]) -> Iterator[_Confirmed]:
         """The findings in one block, each after its precedence."""
         words = [_normal(word[0]) for word in block]
-        present = set(words)
-        for wording in self._wordings:
-            if not wording.may_occur(present, self._min_similarity):
-                continue
+        for wording in self._winners(words):
             for found in wording.alignments(words, self._min_similarity):
                 finding = self._finding(wording, found, block, words)
                 precedence = found.differing - found.agreeing, -finding.saving

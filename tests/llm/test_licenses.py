@@ -3,6 +3,7 @@
 import itertools
 import re
 import textwrap
+from unittest import mock
 
 import pytest
 
@@ -51,6 +52,20 @@ def test_a_short_notice_with_one_more_word_is_found_however_little_it_saves():
     assert (found.license, found.added) == ("CC-BY-4.0", ["the"])
 
 
+def test_only_templates_that_compress_the_block_are_compared():
+    with mock.patch("zstandard.ZstdCompressor", return_value=mock.Mock(compress=bytes)):
+        saves_nothing = Scanner(TEMPLATES, CUES, MIN_SIMILARITY)
+    assert saves_nothing.scan(MIT) == []
+    assert [found.license for found in scan(MIT)] == ["MIT"]
+
+
+def test_a_quotation_with_a_gap_after_every_third_word_still_compresses_enough():
+    words = [f"w{number}" for number in range(39)] + ["license"]
+    scanner = Scanner([Template("Own", " ".join(words))], CUES, MIN_SIMILARITY)
+    [found] = scanner.scan(" ".join(word for place, word in enumerate(words) if place % 4))
+    assert found.missing == words[::4]
+
+
 @pytest.mark.parametrize(
     "text, licenses",
     [
