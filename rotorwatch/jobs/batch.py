@@ -1,6 +1,6 @@
 """The full load: raw telemetry in; cleaned readings, summaries and fleet scores out.
 
-Each table is computed from the stored table before it. The input is therefore parsed once, and the
+Each table is computed from the stored table before it. The input is therefore cleaned once, and the
 three tables always agree with each other. Whatever upkeep had derived from an earlier load, such
 as hourly summaries, is emptied first.
 """
@@ -20,6 +20,7 @@ from rotorwatch.operators.ranges import reduce_in_ranges
 from rotorwatch.operators.readings import RAW_COLUMNS, standardise, with_event_date
 from rotorwatch.operators.scoring import DEFAULT_THRESHOLD, score_fleet
 from rotorwatch.operators.summaries import summarise
+from rotorwatch.sources.dense import is_dense_scan
 from rotorwatch.sources.exports import read_exports
 from rotorwatch.sources.files import Files, join_path
 from rotorwatch.sources.sinks import (
@@ -66,7 +67,9 @@ class JobTables(NamedTuple):
 
 
 def _cleaned(raw: DataFrame, zone: str) -> DataFrame:
-    readings = standardise(materialise_dense(raw), zone, reduce_in_ranges)
+    # Sizing, sampling and filling the ranges each scan the input.
+    stored = raw if is_dense_scan(raw) else materialise_dense(raw)
+    readings = standardise(stored, zone, reduce_in_ranges)
     return with_event_date(clean(readings), zone)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rotorwatch.jobs import corrections, incremental, upkeep
+from rotorwatch.jobs.batch import load_exports
 from rotorwatch.operators.ranges import reduce_in_ranges, reduce_planned
 from rotorwatch.operators.readings import KEY, standardise
 from rotorwatch.operators.skew import join_sparse, sift
@@ -18,6 +19,7 @@ from rotorwatch.sources import dense
 from tests.builders import (
     CORRECTIONS,
     FEED,
+    HEADER,
     READINGS,
     TICKETS,
     data_sheets,
@@ -210,6 +212,30 @@ def test_a_restart_scores_the_stored_summary_where_it_lies(run, plans):
     assert not scatters(plans["turbine_anomalies"], "period_date")
 
 
+def test_a_restart_copies_only_the_usable_readings_and_not_the_stored_feed(run, plans):
+    assert tuples(run("restart_after_stop"), "cleaned_rows") == [(1,)] * 3 + [(2,)] * 3
+    assert ["row_number" in plan for plan in plans["rows"]] == [True]
+
+
+def test_a_load_parses_its_csv_files_once(spark, tmp_path, plans):
+    (exports := tmp_path / "exports.csv").write_text(f"{HEADER}\n{hour(1).isoformat()},A,8,90,1")
+    assert load_exports(spark, str(exports), str(tmp_path / "out")).cleaned.count() == 1
+    assert ["FileScan csv" in plan for plan in plans["rows"]] == [True, False]
+
+
+def test_only_repeatable_scans_of_parquet_in_small_splits_are_dense(spark, tmp_path, monkeypatch):
+    spark.range(20_000, numPartitions=1).write.parquet(path := str(tmp_path / "rows"))
+    assert dense.is_dense_scan(spark.read.parquet(path))
+
+    monkeypatch.setattr(dense, "SPLIT_BYTES", 8192)
+    rows = dense.read_dense(spark, [path], "id bigint")
+    assert dense.is_dense_scan(rows.where("id > 5").repartition("id").toDF("number"))
+    assert not dense.is_dense_scan(spark.read.parquet(path))
+    assert not dense.is_dense_scan(rows.where(F.rand() < 0.5))
+    assert not dense.is_dense_scan(rows.join(spark.range(5), "id"))
+    assert not dense.is_dense_scan(rows.limit(5))
+
+
 def test_cleaned_arrivals_are_appended_without_a_shuffle(run, plans):
     assert run("stream_clean_readings", live_from=date(2025, 6, 1)).count() == 9
     assert not scatters(plans["cleaned_arrivals"], "event_date")
